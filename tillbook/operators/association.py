@@ -1,0 +1,121 @@
+"""Which departments have their good weeks together: pair rules, bundles and advice from both."""
+
+import math
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth, FPGrowthModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.columns import STORE_WEEK
+from tillbook.operators.baskets import is_active
+from tillbook.operators.co_movement import product_sums
+from tillbook.operators.ranking import top_ranked
+from tillbook.sources.storage import materialize
+
+MIN_SUPPORT = 0.2
+MIN_CONFIDENCE = 0.6
+MAX_DEPARTMENTS = 25
+TOP_RULES = 15
+TOP_RECOMMENDATIONS = 5
+
+MEASURES = ("support", "confidence", "lift")
+
+
+def _label(dept: Column | str) -> Column:
+    return F.format_string("Dept_%d", dept)
+
+
+def pair_rules(
+    judged: DataFrame,
+    n_baskets: int,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    max_departments: int = MAX_DEPARTMENTS,
+    top_n: int = TOP_RULES,
+) -> DataFrame:
+    """The ``top_n`` rules by lift between two of the ``max_departments`` most active departments.
+
+    ``judged`` holds the sales rows with their ``median_sales``.
+    """
+    active = judged.where(is_active())
+    activity = active.groupBy("dept").agg(F.count("*").cast("double").alias("n_active"))
+    leaders = materialize(activity.orderBy(F.desc("n_active"), "dept").limit(max_departments))
+    # With ones for amounts, a sum of products counts the baskets in which both are active.
+    together = product_sums(active.join(leaders, "dept", "left_semi"), F.lit(1.0))
+
+    directed = together.select(F.stack(F.lit(2), "dept_a", "dept_b", "dept_b", "dept_a").alias("a", "b"), "product")
+    counted = directed.join(leaders.toDF("a", "n_a"), "a").join(leaders.toDF("b", "n_b"), "b")
+    # Each measure is a single division of whole numbers, so equal fractions give equal doubles.
+    n_both, n_a, n_b = F.col("product"), F.col("n_a"), F.col("n_b")
+    rules = counted.withColumns(
+        {"support": n_both / n_baskets, "confidence": n_both / n_a, "lift": n_both * n_baskets / (n_a * n_b)}
+    ).where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
+    return top_ranked(rules, [F.desc("lift"), "a", "b"], top_n, "rule_rank").select(
+        _label("a").alias("antecedent"),
+        _label("b").alias("consequent"),
+        *[F.bround(measure, 3).alias(measure) for measure in MEASURES],
+        "rule_rank",
+    )
+
+
+def _mine_bundles(judged: DataFrame, n_baskets: int, min_support: float, min_confidence: float) -> FPGrowthModel:
+    active_departments = F.collect_list(F.when(is_active(), F.col("dept"))).alias("items")
+    baskets = materialize(judged.groupBy(*STORE_WEEK).agg(active_departments).select("items"))
+    # FP-growth multiplies support and count in floating point and takes the ceiling, which can miss
+    # a set that is exactly on the limit. Aiming half a basket lower gives the exact count.
+    min_baskets = max(math.ceil(Fraction(str(min_support)) * n_baskets), 1)
+    support = (min_baskets - 0.5) / max(n_baskets, 1)
+    return FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
+
+
+def frequent_bundles(judged: DataFrame, n_baskets: int, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """All sets of departments that are active together in at least ``min_support`` of the baskets."""
+    return _mine_bundles(judged, n_baskets, min_support, MIN_CONFIDENCE).freqItemsets.select(
+        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("itemset"),
+        F.size("items").alias("n_depts"),
+        F.col("freq").alias("n_baskets"),
+        (F.col("freq") / n_baskets).alias("support"),
+    )
+
+
+def bundle_rules(
+    judged: DataFrame, n_baskets: int, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Every rule from a set of active departments, of any size, to one further department."""
+    rules = _mine_bundles(judged, n_baskets, min_support, min_confidence).associationRules
+    sides = [
+        F.array_join(F.transform(F.sort_array(side), _label), ", ").alias(side) for side in ("antecedent", "consequent")
+    ]
+    return rules.select(*sides, *MEASURES)
+
+
+def cross_selling_advice(pairs: DataFrame, rules: DataFrame, top_n: int = TOP_RECOMMENDATIONS) -> DataFrame:
+    """Turn the best ranked correlated pairs and pair rules into one list of recommendations."""
+    from_pairs = pairs.select(
+        F.lit("correlation").alias("source"),
+        F.col("pair_rank").alias("source_rank"),
+        F.format_string("Dept %d & Dept %d", "dept_a", "dept_b").alias("departments"),
+        F.col("correlation").alias("strength"),
+        F.lit(None).cast("double").alias("confidence"),
+        F.lit("colocate_or_bundle").alias("advice"),
+        F.format_string(
+            "Departments %d and %d move in step: shelve them side by side or offer them as a bundle.",
+            "dept_a",
+            "dept_b",
+        ).alias("recommendation"),
+    )
+    from_rules = rules.select(
+        F.lit("rule").alias("source"),
+        F.col("rule_rank").alias("source_rank"),
+        F.concat_ws(" -> ", "antecedent", "consequent").alias("departments"),
+        F.col("lift").alias("strength"),
+        "confidence",
+        F.lit("promote_consequent").alias("advice"),
+        F.format_string(
+            "A good week for %1$s is usually one for %2$s as well: advertise %2$s to the shoppers of %1$s.",
+            "antecedent",
+            "consequent",
+        ).alias("recommendation"),
+    )
+    return from_pairs.unionByName(from_rules).where(F.col("source_rank") <= top_n)

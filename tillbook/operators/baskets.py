@@ -1,0 +1,79 @@
+"""Baskets: what one store sold on one day, by department.
+
+There are no till receipts, so a store-week stands in for a transaction. A department without a row
+in a basket counts as 0 there. Most stores carry few of the departments, so those zeros are
+accounted for arithmetically and never written out, except in the matrix itself.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.columns import SERIES, STORE_WEEK
+from tillbook.operators.quantiles import exact_quantiles
+from tillbook.sources.storage import materialize
+
+DEPARTMENT_PREFIX = "dept_"
+
+
+def all_baskets(sales: DataFrame) -> DataFrame:
+    return sales.select(*STORE_WEEK).distinct()
+
+
+def sales_matrix(sales: DataFrame) -> DataFrame:
+    """One row per basket: ``n_depts`` with a row in it, and ``dept_<number>`` in ascending order.
+
+    Like any pivot, this refuses more columns than ``spark.sql.pivotMaxValues``.
+    """
+    pivoted = sales.groupBy(*STORE_WEEK).pivot("dept").sum("weekly_sales")
+    departments = pivoted.columns[len(STORE_WEEK) :]
+    all_amounts = ", ".join(f"`{dept}`" for dept in departments)
+    return pivoted.selectExpr(
+        *STORE_WEEK,
+        f"size(array_compact(array({all_amounts}))) AS n_depts",
+        *[f"coalesce(`{dept}`, 0D) AS `{DEPARTMENT_PREFIX}{dept}`" for dept in departments],
+    )
+
+
+def pack_amounts(matrix: DataFrame) -> DataFrame:
+    """The matrix with its department columns gathered, in order, in the array ``amounts``."""
+    amounts = F.array(*[f"`{name}`" for name in matrix.columns if name.startswith(DEPARTMENT_PREFIX)])
+    return matrix.select(*STORE_WEEK, "n_depts", amounts.cast("array<double>").alias("amounts"))
+
+
+def chain_medians(sales: DataFrame, n_baskets: int) -> DataFrame:
+    """Each department's exact ``median_sales`` over all baskets of the chain, zeros included."""
+    present = sales.select("dept", "weekly_sales", F.lit(1).alias("n_baskets"))
+    absent = sales.groupBy("dept").agg(F.lit(0.0).alias("weekly_sales"), (n_baskets - F.count("*")).alias("n_baskets"))
+    values = present.unionByName(materialize(absent))
+    return materialize(exact_quantiles(values, "weekly_sales", {"median_sales": 0.5}, ["dept"], "n_baskets"))
+
+
+def store_medians(sales: DataFrame) -> DataFrame:
+    """Each series' exact ``median_sales`` over all baskets of its own store, zeros included."""
+    series = sales.groupBy(*SERIES).agg(F.collect_list("weekly_sales").alias("amounts"))
+    store_baskets = all_baskets(sales).groupBy("store").agg(F.count("*").cast("int").alias("n_baskets"))
+    # A store has at most one basket per day, so the padded series is no longer than the calendar.
+    n_baskets = F.col("n_baskets")
+    padded = F.sort_array(F.concat("amounts", F.array_repeat(F.lit(0.0), n_baskets - F.size("amounts"))))
+    middle = (F.get("padded", F.shiftright(n_baskets - 1, 1)) + F.get("padded", F.shiftright(n_baskets, 1))) / 2
+    medians = series.join(store_baskets, "store").withColumn("padded", padded)
+    return materialize(medians.select(*SERIES, middle.alias("median_sales")))
+
+
+def is_active() -> Column:
+    """A department is active in a basket when it sells strictly above its median."""
+    return F.col("weekly_sales") > F.col("median_sales")
+
+
+def with_medians(sales: DataFrame, n_baskets: int, per_store: bool = False) -> DataFrame:
+    """Add ``median_sales``: the department's median in the chain, or in the row's own store."""
+    if per_store:
+        return sales.join(store_medians(sales), SERIES)
+    return sales.join(chain_medians(sales, n_baskets), "dept")
+
+
+def activity_rates(sales: DataFrame, n_baskets: int) -> DataFrame:
+    """How often each department is active, and the mean of that rate over the departments."""
+    counts = with_medians(sales, n_baskets).groupBy("dept", "median_sales").agg(F.count_if(is_active()).alias("n_active"))
+    rates = materialize(counts.withColumn("activity_rate", F.col("n_active") / n_baskets))
+    return rates.withColumn("mean_activity_rate", rates.agg(F.avg("activity_rate")).scalar())

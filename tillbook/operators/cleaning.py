@@ -1,0 +1,73 @@
+"""From raw sales and features rows to one dated row per key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.columns import SALES_KEY, STORE_FACTORS, STORE_WEEK
+from tillbook.functions.dates import parse_day_first
+from tillbook.functions.numbers import at_least, finite
+
+
+def with_week_date(raw: DataFrame) -> DataFrame:
+    """Add ``week_date``, which is null where ``date_text`` is unreadable."""
+    return raw.withColumn("week_date", parse_day_first("date_text"))
+
+
+def rejection_reason() -> Column:
+    """Why a dated sales row or feed report cannot be used; null if it can."""
+    return (
+        F.when(F.col("store").isNull() | F.col("dept").isNull(), "missing_key")
+        .when(F.col("week_date").isNull(), "unreadable_date")
+        .when(finite("weekly_sales").isNull(), "missing_amount")
+    )
+
+
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """The sales rows or feed reports that cleaning leaves out, as they came, with a ``reason``."""
+    judged = with_week_date(raw).select(*raw.columns, rejection_reason().alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
+
+
+def clean(raw_sales: DataFrame, floor: float = 0.0) -> DataFrame:
+    """One amount per store, department and day.
+
+    Where a key repeats, the greatest amount wins, since a partial total gives way to the full one,
+    and the day is a holiday if any usable row says so. Net returns are raised to ``floor``. Copies
+    collapse before the shuffle, so afterwards no series is longer than the calendar.
+    """
+    # Masking unusable rows, rather than filtering them first, has each date parsed only once.
+    usable = rejection_reason().isNull()
+    merged = with_week_date(raw_sales).groupBy(*SALES_KEY).agg(
+        at_least(F.max(F.when(usable, F.col("weekly_sales"))), floor).alias("weekly_sales"),
+        F.bool_or(usable & F.col("is_holiday").eqNullSafe(True)).alias("is_holiday"),
+    )
+    return merged.where(F.col("weekly_sales").isNotNull())
+
+
+def greatest_factors() -> list[Column]:
+    """Aggregates that merge the rows of one store and day: each factor's greatest finite value."""
+    return [F.max(finite(factor)).alias(factor) for factor in STORE_FACTORS]
+
+
+def reported_factors(raw_features: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per store and readable date, within each value of the ``scope`` columns."""
+    dated = with_week_date(raw_features).dropna(subset=STORE_WEEK)
+    return dated.groupBy(*scope, *STORE_WEEK).agg(*greatest_factors())
+
+
+def merge_sources(
+    raw_sales: DataFrame, stores: DataFrame, raw_features: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Put its store's type and size and its week's factors on every sales row, losing none.
+
+    Rows only match within the same value of the ``scope`` columns, such as one upload.
+    """
+    sales = with_week_date(raw_sales).withColumn("weekly_sales", finite("weekly_sales"))
+    own_columns = ["week_date" if name == "date_text" else name for name in raw_sales.columns]
+    return (
+        sales.join(stores.select(*scope, "store", "store_type", "store_size"), [*scope, "store"], "left")
+        .join(reported_factors(raw_features, scope), [*scope, *STORE_WEEK], "left")
+        .select(*own_columns, "store_type", "store_size", *STORE_FACTORS)
+    )

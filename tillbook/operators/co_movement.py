@@ -1,0 +1,151 @@
+"""Pearson correlation between departments across all baskets.
+
+Baskets are never expanded into their pairs. Each task multiplies its batch of baskets with itself
+as a matrix and emits one partial sum per pair of departments. The sums are then finished tile by
+tile, and a tile hands on only the pairs that a report can use. The work is linear in the baskets,
+and no task holds more than one tile of the correlation matrix.
+"""
+
+import math
+from collections.abc import Iterator
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.columns import STORE_WEEK
+from tillbook.functions.aggregates import varies
+from tillbook.operators.ranking import top_ranked
+from tillbook.sources.storage import materialize
+
+TOP_PAIRS = 15
+CONFLICT_THRESHOLD = 0.9
+DEPARTMENTS_PER_TILE = 512
+
+# Correlations are compared at this precision, so that floating-point noise cannot break a tie.
+COMPARED_DECIMALS = 9
+
+
+def _department_moments(sales: DataFrame, n_baskets: int) -> DataFrame:
+    """Mean and deviation over all baskets of every department whose value varies.
+
+    A department that is in every basket is measured from its mean, as ``origin``. Its products then
+    keep their precision even if it barely varies. The others need their zeros to stay zeros.
+    """
+    share, mean = F.count("*") / n_baskets, F.avg("weekly_sales")
+    origin = F.when(share == 1, mean).otherwise(0.0)
+    moments = sales.groupBy("dept").agg(
+        origin.alias("origin"),
+        (share * mean - origin).alias("mean"),
+        F.sqrt(share * (F.var_pop("weekly_sales") + (1 - share) * mean * mean)).alias("deviation"),
+        (varies("weekly_sales") | ((share < 1) & (mean != 0))).alias("varies"),
+    )
+    return moments.where("varies").drop("varies")
+
+
+def _batch_products(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Sum the products of every two departments over each batch, ``width`` departments at a time."""
+    for batch in batches:
+        basket = np.repeat(np.arange(batch.num_rows), batch["depts"].value_lengths())
+        depts, column = np.unique(batch["depts"].flatten(), return_inverse=True)
+        amounts, stripe = batch["amounts"].flatten().to_numpy(), column // width
+
+        def dense(number: int) -> np.ndarray:
+            chosen = stripe == number
+            matrix = np.zeros((batch.num_rows, min(width, len(depts) - number * width)))
+            matrix[basket[chosen], column[chosen] % width] = amounts[chosen]
+            return matrix
+
+        for first, second in combinations_with_replacement(range(math.ceil(len(depts) / width)), 2):
+            products = dense(first).T @ dense(second)
+            left, right = np.nonzero(np.triu(products, 1) if first == second else products)
+            pairs = {"dept_a": depts[first * width + left], "dept_b": depts[second * width + right]}
+            yield pa.record_batch({**pairs, "product": products[left, right]})
+
+
+def product_sums(rows: DataFrame, amount: Column, width: int = DEPARTMENTS_PER_TILE) -> DataFrame:
+    """For departments ``dept_a < dept_b`` that share baskets, the summed ``product`` of their amounts."""
+    baskets = rows.groupBy(*STORE_WEEK).agg(
+        F.collect_list("dept").alias("depts"), F.collect_list(amount).alias("amounts")
+    )
+    partial_sums = baskets.select("depts", "amounts").mapInArrow(
+        lambda batches: _batch_products(batches, width), "dept_a long, dept_b long, product double"
+    )
+    return partial_sums.groupBy("dept_a", "dept_b").agg(F.sum("product").alias("product"))
+
+
+def _tile_correlations(rows: pa.Table, columns: pa.Table, sums: pa.Table, n_baskets: int) -> np.ndarray:
+    """Correlations between two sorted lists of departments; pairs without a sum never met."""
+    products = np.zeros((rows.num_rows, columns.num_rows))
+    places = np.searchsorted(rows["dept"], sums["dept_a"]), np.searchsorted(columns["dept"], sums["dept_b"])
+    products[places] = sums["product"].to_numpy()
+    covariance = products / n_baskets - np.outer(rows["mean"], columns["mean"])
+    return np.clip(covariance / np.outer(rows["deviation"], columns["deviation"]), -1.0, 1.0)
+
+
+def _among_best(score: np.ndarray, count: int, axis: int) -> np.ndarray:
+    best = np.argsort(-score, axis=axis, kind="stable").take(range(min(count, score.shape[axis])), axis=axis)
+    chosen = np.zeros(score.shape, bool)
+    np.put_along_axis(chosen, best, True, axis=axis)
+    return chosen
+
+
+def leading_pairs(
+    sales: DataFrame, n_baskets: int, per_dept: int, above: float = math.inf, width: int = DEPARTMENTS_PER_TILE
+) -> DataFrame:
+    """Pairs ``dept_a < dept_b`` with their ``correlation``, whether or not they share a basket.
+
+    The result holds at least each department's ``per_dept`` closest partners and every pair that
+    correlates above ``above``. Departments whose value never varies have no correlation.
+    """
+    moments = materialize(_department_moments(sales, n_baskets))
+    n_stripes = max(1, math.ceil(moments.count() / width))
+
+    def stripe_of(dept: str) -> Column:
+        return F.pmod(F.hash(dept), n_stripes)
+
+    spread = moments.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_stripes - 1))))
+    as_row = {"tile": stripe_of("dept") * n_stripes + F.col("other"), "is_row": F.lit(True)}
+    as_column = {"tile": F.col("other") * n_stripes + stripe_of("dept"), "is_row": F.lit(False)}
+    edges = spread.withColumns(as_row).unionByName(spread.withColumns(as_column))
+    sums = product_sums(sales.join(moments, "dept"), F.col("weekly_sales") - F.col("origin"), width)
+    sums = sums.withColumn("tile", stripe_of("dept_a") * n_stripes + stripe_of("dept_b"))
+
+    def finish_tile(tile_edges: pa.Table, tile_sums: pa.Table) -> pa.Table:
+        ordered = tile_edges.sort_by("dept")
+        is_row = ordered["is_row"].to_numpy()
+        rows, columns = ordered.filter(is_row), ordered.filter(~is_row)
+        correlation = _tile_correlations(rows, columns, tile_sums, n_baskets)
+        dept_a, dept_b = rows["dept"].to_numpy(), columns["dept"].to_numpy()
+        is_pair = dept_a[:, None] < dept_b
+        score = np.where(is_pair, correlation.round(COMPARED_DECIMALS), -np.inf)
+        leads = _among_best(score, per_dept, 0) | _among_best(score, per_dept, 1) | (correlation > above)
+        left, right = np.nonzero(is_pair & leads)
+        return pa.table({"dept_a": dept_a[left], "dept_b": dept_b[right], "correlation": correlation[left, right]})
+
+    tiles = edges.groupBy("tile").cogroup(sums.groupBy("tile"))
+    return tiles.applyInArrow(finish_tile, "dept_a long, dept_b long, correlation double")
+
+
+def top_pairs(sales: DataFrame, n_baskets: int, top_n: int = TOP_PAIRS) -> DataFrame:
+    """The ``top_n`` pairs with the highest signed correlation, ties to the smaller numbers."""
+    order = [F.bround("correlation", COMPARED_DECIMALS).desc(), "dept_a", "dept_b"]
+    return top_ranked(leading_pairs(sales, n_baskets, per_dept=top_n), order, top_n, "pair_rank")
+
+
+def close_partners(sales: DataFrame, n_baskets: int, threshold: float = CONFLICT_THRESHOLD) -> DataFrame:
+    """For every department: those that correlate above ``threshold`` with it, and the closest one."""
+    pairs = leading_pairs(sales, n_baskets, per_dept=1, above=threshold)
+    both_ways = pairs.select(
+        F.stack(F.lit(2), "dept_a", "dept_b", "dept_b", "dept_a").alias("dept", "partner"), "correlation"
+    )
+    closeness = F.struct(-F.bround("correlation", COMPARED_DECIMALS), "partner")
+    partners = both_ways.groupBy("dept").agg(
+        F.sort_array(F.collect_list(F.when(F.col("correlation") > threshold, F.col("partner")))).alias("conflicts"),
+        F.min_by("partner", closeness).alias("closest_dept"),
+        F.min_by("correlation", closeness).alias("closest_correlation"),
+    )
+    departments = sales.select("dept").distinct().join(partners, "dept", "left")
+    return departments.withColumn("conflicts", F.coalesce("conflicts", F.array().cast("array<bigint>")))

@@ -1,0 +1,94 @@
+"""Classical seasonal decomposition of many weekly series at once, in window expressions.
+
+Every step works within a series, so all of them run behind one shuffle, and each is linear in the
+length of the series.
+"""
+
+import operator
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tillbook.functions.numbers import TOLERANCE, exceeds
+
+WEEKS_PER_YEAR = 52
+RESIDUAL_THRESHOLD = 2.5
+
+# How each model takes a component out of a series.
+_REMOVE = {"additive": operator.sub, "multiplicative": F.try_divide}
+
+
+def decompose(
+    weekly: DataFrame, by: Sequence[str], period: int = WEEKS_PER_YEAR, model: str = "additive"
+) -> DataFrame:
+    """Split gap-free series into ``observed``, ``trend``, ``seasonal`` and ``residual``.
+
+    The parts add up, or multiply, to the observed value. They are null for a series with fewer than
+    two periods or with a null value, and in the multiplicative model for one that is not positive
+    throughout.
+    """
+    if model not in _REMOVE:
+        raise ValueError(f"model must be one of {', '.join(_REMOVE)}, not {model!r}")
+    if period < 2:
+        raise ValueError(f"period must be at least 2, not {period}")
+    remove = _REMOVE[model]
+    series = Window.partitionBy(*by)
+    observed, trend, week_no = F.col("observed"), F.col("trend"), F.col("week_no")
+
+    rows = _with_trend(weekly.select(*by, "week_date", F.col("weekly_sales").alias("observed")), series, period)
+    rows = rows.withColumns({"detrended": remove(observed, trend), "phase": week_no % period})
+    rows = rows.withColumn("phase_mean", F.avg("detrended").over(Window.partitionBy(*by, "phase")))
+    mean_of_phases = F.avg(F.when(week_no < period, F.col("phase_mean"))).over(series)
+
+    decomposable = (F.col("n_weeks") >= 2 * period) & (F.col("n_known") == F.col("n_weeks"))
+    if model == "multiplicative":
+        decomposable &= F.min(F.least(observed, trend)).over(series) > 0
+    rows = rows.withColumns({"seasonal": remove(F.col("phase_mean"), mean_of_phases), "decomposable": decomposable})
+
+    parts = {"trend": trend, "seasonal": F.col("seasonal"), "residual": remove(F.col("detrended"), F.col("seasonal"))}
+    return rows.select(
+        *by, "week_date", observed, *[F.when(F.col("decomposable"), part).alias(name) for name, part in parts.items()]
+    )
+
+
+def _with_trend(rows: DataFrame, series: WindowSpec, period: int) -> DataFrame:
+    """Add ``week_no`` and ``trend``: a centred moving average, continued by a line at either end."""
+    by_date = series.orderBy("week_date")
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    observed, running, week_no = F.col("observed"), F.col("running_total"), F.col("week_no")
+    rows = rows.withColumns(
+        {
+            "week_no": F.row_number().over(by_date) - 1,
+            "n_weeks": F.count("*").over(whole),
+            "n_known": F.count(observed).over(whole),
+            "running_total": F.sum(observed).over(so_far),
+        }
+    )
+
+    # The moving sum is a difference of running totals. An even period spans one week more than its
+    # length and gives the two outermost weeks half their weight.
+    reach = period // 2
+    outer_weight = 0.5 if period % 2 == 0 else 1.0
+    up_to_end = F.lead(running - (1 - outer_weight) * observed, reach).over(by_date)
+    before_start = F.lag(running - outer_weight * observed, reach).over(by_date)
+    rows = rows.withColumn("centred", (up_to_end - before_start) / period)
+
+    def line_through(chosen: Column) -> Column:
+        average = F.when(chosen, F.col("centred"))
+        return F.regr_intercept(average, week_no).over(whole) + F.regr_slope(average, week_no).over(whole) * week_no
+
+    # Each line is fitted to one period of averages, leaving out the very last average.
+    last_centred = F.col("n_weeks") - 1 - reach
+    head = line_through((week_no < last_centred) & (week_no < reach + period))
+    tail = line_through((week_no < last_centred) & (week_no >= last_centred - period))
+    return rows.withColumn("trend", F.coalesce("centred", F.when(week_no < reach, head).otherwise(tail)))
+
+
+def flag_residuals(parts: DataFrame, by: Sequence[str], threshold: float = RESIDUAL_THRESHOLD) -> DataFrame:
+    """Flag the weeks whose residual is more than ``threshold`` deviations from the series' mean."""
+    series = Window.partitionBy(*by)
+    deviation = F.stddev_samp("residual").over(series)
+    z_score = F.when(deviation >= TOLERANCE, (F.col("residual") - F.avg("residual").over(series)) / deviation)
+    return parts.withColumn("residual_z", z_score).withColumn("is_time_anomaly", exceeds("residual_z", threshold))

@@ -1,0 +1,80 @@
+"""The figures behind charts of how sales are distributed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.columns import SERIES
+from tillbook.functions.labels import chain_and_own_scope
+from tillbook.functions.numbers import TOLERANCE, percent
+from tillbook.operators.anomalies import IQR_FACTOR
+from tillbook.operators.quantiles import exact_quantiles
+from tillbook.sources.storage import materialize
+
+HISTOGRAM_BINS = 80
+SKETCH_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+
+# A sketch misplaces a quantile by at most one part in this many of the rows.
+SKETCH_ACCURACY = 10_000
+
+
+def histogram(sales: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Equal bins from the least to the greatest amount, empty ones included."""
+    low, high = sales.agg(F.min("weekly_sales"), F.max("weekly_sales")).first()
+    if low is None:
+        return sales.sparkSession.createDataFrame([], "bin_no int, bin_low double, bin_high double, n_rows long")
+
+    place = F.floor(F.try_divide(n_bins * (F.col("weekly_sales") - low), F.lit(high - low)))
+    bin_of_amount = F.least(F.coalesce(place, F.lit(0)), F.lit(n_bins - 1))
+    counts = sales.groupBy(bin_of_amount.alias("id")).agg(F.count("*").alias("n_rows"))
+
+    number, width = F.col("id"), (high - low) / n_bins
+    return sales.sparkSession.range(n_bins, numPartitions=1).join(counts, "id", "left").select(
+        number.cast("int").alias("bin_no"),
+        (low + number * width).alias("bin_low"),
+        F.when(number == n_bins - 1, high).otherwise(low + (number + 1) * width).alias("bin_high"),
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+    )
+
+
+def box_figures(sales: DataFrame, group: str) -> DataFrame:
+    """Range, exact quartiles, whiskers and number of outliers for each non-null ``group``."""
+    rows = sales.dropna(subset=[group])
+    probabilities = {"q1": 0.25, "median_sales": 0.5, "q3": 0.75}
+    quartiles = materialize(exact_quantiles(rows, "weekly_sales", probabilities, by=[group]))
+
+    amount, q1, q3 = F.col("weekly_sales"), F.col("q1"), F.col("q3")
+    reach = IQR_FACTOR * (q3 - q1) + TOLERANCE
+    inside = amount.between(q1 - reach, q3 + reach)
+    return rows.join(quartiles, group).groupBy(group).agg(
+        F.count("*").alias("n_rows"),
+        F.min(amount).alias("min_sales"),
+        F.min(F.when(inside, amount)).alias("whisker_low"),
+        *[F.first(name).alias(name) for name in probabilities],
+        F.max(F.when(inside, amount)).alias("whisker_high"),
+        F.max(amount).alias("max_sales"),
+        F.count_if(~inside).alias("n_outliers"),
+    )
+
+
+def sketch_quantiles(sales: DataFrame) -> DataFrame:
+    """Approximate quantiles for the chain and each department, from sketches merged in one pass."""
+    estimates = F.percentile_approx("weekly_sales", list(SKETCH_QUANTILES.values()), SKETCH_ACCURACY)
+    scoped = sales.select(chain_and_own_scope("dept", "dept"), "weekly_sales")
+    sketched = scoped.groupBy("scope").agg(F.count("*").alias("n_rows"), estimates.alias("estimates"))
+    named = [F.col("estimates")[position].alias(name) for position, name in enumerate(SKETCH_QUANTILES)]
+    return sketched.select("scope", "n_rows", *named)
+
+
+def index_against_chain(sales: DataFrame) -> DataFrame:
+    """Each series' mean amount as a percentage of its department's mean in the whole chain."""
+    series = sales.groupBy(*SERIES).agg(F.count("*").alias("n_weeks"), F.sum("weekly_sales").alias("total"))
+    # A join rather than a window: a department that every store carries would fill one task.
+    departments = series.groupBy("dept").agg((F.sum("total") / F.sum("n_weeks")).alias("dept_avg_sales"))
+    average = F.col("total") / F.col("n_weeks")
+    return series.join(departments, "dept").select(
+        *SERIES,
+        "n_weeks",
+        average.alias("avg_sales"),
+        "dept_avg_sales",
+        percent(average, "dept_avg_sales").alias("sales_index"),
+    )

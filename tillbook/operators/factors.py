@@ -1,0 +1,132 @@
+"""How prices, jobs, fuel, weather and promotions go together with sales.
+
+Each analysis is one aggregation over the panel; only a handful of moments leaves the executors.
+"""
+
+from collections.abc import Sequence
+from itertools import combinations, combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.columns import MARKDOWNS
+from tillbook.functions.aggregates import correlation, mean_where, varies
+from tillbook.functions.labels import lookup
+from tillbook.operators.ranking import top_ranked
+from tillbook.operators.scopes import by_chain_and_type
+from tillbook.session import local_frame
+
+EXTERNAL_FACTORS = ("cpi", "unemployment", "fuel_price", "temperature", "markdown_total")
+REGRESSION_FEATURES = (*EXTERNAL_FACTORS, "log_size", "type_encoded")
+
+# Directions with less variance than this, relative to the strongest, count as exact collinearity.
+COLLINEARITY_LIMIT = 1e-11
+
+IMPLICATIONS = {
+    "Positive": {
+        "cpi": "Sales hold up where prices are higher, so there is room to pass on moderate cost increases.",
+        "unemployment": "Sales are higher where jobs are scarce; rule out a regional effect before relying on it.",
+        "fuel_price": "Sales are higher when fuel is dear; rule out a shared trend before relying on it.",
+        "temperature": "Warm weeks sell more, so plan stock and staff with the weather forecast.",
+        "markdown_total": "Weeks with more discount spend sell more; keep funding the promotions that pay.",
+    },
+    "Negative": {
+        "cpi": "Sales are softer where prices are higher, so protect the entry-level price points.",
+        "unemployment": "Sales are softer where jobs are scarce; size stock and shifts to the local labour market.",
+        "fuel_price": "Sales are softer when fuel is dear; reward bigger baskets in stores that people drive to.",
+        "temperature": "Cold weeks sell more, so shift stock and staff towards the cold season.",
+        "markdown_total": "Discounts coincide with weak weeks; check whether they react to poor sales before cutting them.",
+    },
+}
+UNKNOWN_IMPLICATION = "There is no standing advice for this factor."
+
+
+def _present(panel: DataFrame, columns: Sequence[str]) -> list[str]:
+    return [name for name in columns if name in panel.columns]
+
+
+def _sales_correlation(factor: str) -> Column:
+    return F.bround(correlation(factor, "weekly_sales"), 3).alias(factor)
+
+
+def sales_correlations(panel: DataFrame, by: Sequence[str], factors: Sequence[str] = EXTERNAL_FACTORS) -> DataFrame:
+    """Per group: ``n_rows`` and, in a column per factor, its correlation with the amounts."""
+    return panel.groupBy(*by).agg(F.count("*").alias("n_rows"), *map(_sales_correlation, _present(panel, factors)))
+
+
+def chain_correlations(panel: DataFrame, factors: Sequence[str] = EXTERNAL_FACTORS) -> DataFrame:
+    """One row per factor: its correlation with sales, ranked by strength and put into words."""
+    factors = _present(panel, factors)
+    rows = sales_correlations(panel, [], factors).unpivot([], factors, "factor", "correlation")
+    rows = rows.withColumn("direction", F.when(F.col("correlation") > 0, "Positive").otherwise("Negative"))
+    ranked = top_ranked(rows, [F.abs("correlation").desc_nulls_last(), "factor"], len(factors), "factor_rank")
+    advice = [F.when(F.col("direction") == sign, lookup("factor", texts)) for sign, texts in IMPLICATIONS.items()]
+    return ranked.withColumn("implication", F.coalesce(*advice, F.lit(UNKNOWN_IMPLICATION)))
+
+
+def correlation_matrix(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per pair of columns, correlated over the rows in which both are known."""
+    pairs = list(combinations(columns, 2))
+    # Stacked, all pairs share one small aggregate in generated code instead of hundreds of buffers.
+    stacked = [
+        F.struct(F.lit(number).alias("pair"), F.col(first).alias("x"), F.col(second).alias("y"))
+        for number, (first, second) in enumerate(pairs)
+    ]
+    values = panel.select(*[F.col(name).cast("double") for name in columns]).select(F.inline(F.array(*stacked)))
+    moments = values.dropna().groupBy("pair").agg(
+        F.count("*").alias("n_rows"), F.bround(correlation("x", "y"), 3).alias("correlation")
+    )
+    first_names, second_names = zip(*pairs)
+    names = local_frame(panel.sparkSession, pair=range(len(pairs)), column_a=first_names, column_b=second_names)
+    return names.join(moments, "pair", "left").fillna(0, ["n_rows"]).drop("pair")
+
+
+def _covariances(rows: DataFrame) -> tuple[int, np.ndarray]:
+    """The row count and the population covariance matrix, exactly 0 for constant columns."""
+    names = rows.columns
+    upper = [F.covar_pop(first, second) for first, second in combinations_with_replacement(names, 2)]
+    n_rows, entries, varying = rows.agg(F.count("*"), F.array(*upper), F.array(*map(varies, names))).first()
+    matrix = np.zeros((len(names), len(names)))
+    if n_rows:
+        matrix[np.triu_indices(len(names))] = entries
+        matrix = (matrix + np.triu(matrix, 1).T) * np.outer(varying, varying)
+    return n_rows, matrix
+
+
+def regress_sales(panel: DataFrame, features: Sequence[str] = REGRESSION_FEATURES) -> DataFrame:
+    """Least-squares effect on sales of one standard deviation of each feature, others held equal.
+
+    All complete rows count. The normal equations are solved with a pseudo-inverse, so a constant
+    feature gets 0 and collinear features share their effect evenly.
+    """
+    features = _present(panel, features)
+    n_rows, covariance = _covariances(panel.select(*features, "weekly_sales").dropna())
+    deviation = np.sqrt(np.diag(covariance)[:-1])
+    scale = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+    between_features = covariance[:-1, :-1] * np.outer(scale, scale)
+    with_sales, sales_variance = covariance[:-1, -1] * scale, covariance[-1, -1]
+    coefficients = np.linalg.pinv(between_features, rcond=COLLINEARITY_LIMIT, hermitian=True) @ with_sales
+    r_squared = float(coefficients @ with_sales / sales_variance) if sales_variance > 0 else None
+
+    rows = local_frame(panel.sparkSession, feature=features, coefficient=coefficients).where(F.lit(n_rows > 0))
+    rows = rows.withColumn("coefficient", F.bround("coefficient", 2))
+    ranked = top_ranked(rows, [F.abs("coefficient").desc(), "feature"], len(features), "feature_rank")
+    return ranked.withColumns({"r_squared": F.lit(r_squared).cast("double"), "n_rows": F.lit(n_rows).cast("long")})
+
+
+def markdown_effect(panel: DataFrame) -> DataFrame:
+    """Mean sales with and without a markdown, per channel, for the chain and each store type."""
+    channels = {"any": F.col("has_markdown") == 1, **{channel: F.col(channel) > 0 for channel in MARKDOWNS}}
+    comparisons = [
+        F.struct(
+            F.lit(channel).alias("channel"),
+            F.count_if(active).alias("n_active"),
+            F.count_if(~active).alias("n_inactive"),
+            mean_where(active, "weekly_sales").alias("active_avg"),
+            mean_where(~active, "weekly_sales").alias("inactive_avg"),
+        )
+        for channel, active in channels.items()
+    ]
+    rows = by_chain_and_type(panel).agg(F.array(*comparisons).alias("channels")).select("scope", F.inline("channels"))
+    return rows.withColumn("uplift", F.col("active_avg") - F.col("inactive_avg"))

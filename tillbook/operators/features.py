@@ -1,0 +1,94 @@
+"""Feature engineering, each feature at its own grain: store, store-week or series."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.columns import MARKDOWNS, PANEL_COLUMNS, SERIES, STORE_WEEK
+from tillbook.functions.dates import calendar_features
+from tillbook.functions.labels import lookup
+from tillbook.functions.numbers import add_up
+from tillbook.operators.cleaning import reported_factors
+from tillbook.operators.imputation import fill_markdowns, impute_factors
+
+# Tier codes of the store types; A is the largest format.
+TYPE_CODES = {"A": 2, "B": 1, "C": 0}
+
+# Size buckets by the floor area, in square feet, that a store has to exceed.
+SIZE_BUCKETS = {"Small": 0, "Medium": 50_000, "Large": 100_000, "XLarge": 170_000}
+
+CHANGE_OF = {"cpi_change": "cpi", "unemployment_change": "unemployment", "fuel_change": "fuel_price"}
+LAG_DEPTH = 4
+
+
+def encode_stores(stores: DataFrame) -> DataFrame:
+    """Add ``log_size``, ``size_bucket`` and ``type_encoded``; implausible values give null."""
+    size = F.col("store_size")
+    buckets = [F.when(size > floor, name) for name, floor in reversed(SIZE_BUCKETS.items())]
+    return stores.withColumns(
+        {
+            "log_size": F.when(size >= 0, F.log1p(size)),
+            "size_bucket": F.coalesce(*buckets),
+            "type_encoded": lookup("store_type", TYPE_CODES),
+        }
+    )
+
+
+def with_markdown_total(factors: DataFrame) -> DataFrame:
+    """Add the spend over all channels and whether there was any."""
+    total = add_up(F.col(channel) for channel in MARKDOWNS)
+    return factors.withColumns({"markdown_total": total, "has_markdown": (total > 0).cast("int")})
+
+
+def with_markdowns(sales: DataFrame, raw_features: DataFrame) -> DataFrame:
+    """Add just the promotion columns of the panel, which need none of the other imputation."""
+    markdowns = reported_factors(raw_features).select(*STORE_WEEK, *MARKDOWNS)
+    return with_markdown_total(fill_markdowns(sales.join(markdowns, STORE_WEEK, "left")))
+
+
+def with_factor_changes(factors: DataFrame) -> DataFrame:
+    """Add the promotion total and each indicator's change since the store's previous row."""
+    by_date = Window.partitionBy("store").orderBy("week_date")
+    changes = {
+        change: F.coalesce(F.col(factor) - F.lag(factor).over(by_date), F.lit(0.0))
+        for change, factor in CHANGE_OF.items()
+    }
+    return with_markdown_total(factors).withColumns(changes)
+
+
+def lag_features(previous: Sequence[Column]) -> dict[str, Column]:
+    """Lag features from the ``LAG_DEPTH`` preceding amounts, latest first and null where absent."""
+    zero = F.lit(0.0)
+    total = add_up(F.coalesce(amount, zero) for amount in reversed(previous))
+    known = add_up(amount.isNotNull().cast("int") for amount in previous)
+    return {
+        "sales_lag1": F.coalesce(previous[0], zero),
+        "sales_lag4": F.coalesce(previous[-1], zero),
+        "sales_roll4": F.coalesce(F.try_divide(total, known), zero),
+    }
+
+
+def with_lag_features(sales: DataFrame) -> DataFrame:
+    """Add features from earlier rows of the series only, so no amount can predict itself."""
+    by_date = Window.partitionBy(*SERIES).orderBy("week_date")
+    previous = {f"back_{n}": F.lag("weekly_sales", n).over(by_date) for n in range(1, LAG_DEPTH + 1)}
+    features = lag_features([F.col(name) for name in previous])
+    return sales.withColumns(previous).withColumns(features).drop(*previous)
+
+
+def store_week_features(sales: DataFrame, stores: DataFrame, raw_features: DataFrame) -> DataFrame:
+    """Everything that the departments of one store and day have in common."""
+    factors = with_factor_changes(impute_factors(sales, raw_features))
+    return factors.join(encode_stores(stores), "store", "left")
+
+
+def assemble_panel(sales: DataFrame, store_weeks: DataFrame) -> DataFrame:
+    """The modelling panel: one row per clean sales row, with all features.
+
+    The sales meet everything else in a single join on store and day, a key that spreads even a
+    dominant store over the calendar. Lags come first, while the rows are still narrow.
+    """
+    panel = with_lag_features(sales).join(store_weeks, STORE_WEEK, "left")
+    panel = panel.withColumns({"is_holiday": F.col("is_holiday").cast("int"), **calendar_features("week_date")})
+    return panel.select(*PANEL_COLUMNS)

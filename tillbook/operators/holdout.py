@@ -1,0 +1,91 @@
+"""Holding out the latest weeks, benchmark forecasts for them, and scoring forecasts."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.columns import SALES_KEY, SERIES
+from tillbook.functions.aggregates import SMALL_AMOUNT, mae, mape, rmse
+from tillbook.operators.features import with_lag_features
+from tillbook.sources.storage import materialize
+
+TEST_WEEKS = 8
+
+
+def holdout_dates(sales: DataFrame, test_weeks: int = TEST_WEEKS) -> list[date]:
+    """The latest ``test_weeks`` distinct dates, in order, refusing sales that have fewer."""
+    if test_weeks < 1:
+        raise ValueError(f"test_weeks must be at least 1, not {test_weeks}")
+    latest = sales.select("week_date").distinct().orderBy(F.desc("week_date")).take(test_weeks)
+    if len(latest) < test_weeks:
+        raise ValueError(f"Cannot hold out {test_weeks} dates: the sales have only {len(latest)} distinct dates.")
+    return sorted(row.week_date for row in latest)
+
+
+def cutoff_date(sales: DataFrame, test_weeks: int = TEST_WEEKS) -> date:
+    """The first date of the holdout, which is the same for all series."""
+    return holdout_dates(sales, test_weeks)[0]
+
+
+def split_at(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The training rows before the cutoff and the test rows from it on."""
+    is_training = F.col("week_date") < cutoff
+    return rows.where(is_training), rows.where(~is_training)
+
+
+def with_split(rows: DataFrame, cutoff: date) -> DataFrame:
+    return rows.withColumn("split", F.when(F.col("week_date") < cutoff, "train").otherwise("test"))
+
+
+def forecast_errors(
+    forecasts: DataFrame, by: Sequence[str] = (), decimals: int | None = None, min_actual: float = SMALL_AMOUNT
+) -> DataFrame:
+    """Row count, RMSE, MAE and MAPE of ``forecast`` against ``actual``, and MAPE above ``min_actual``."""
+    errors = {"rmse": rmse(), "mae": mae(), "mape": mape(), f"mape_over_{min_actual:.0f}": mape(above=min_actual)}
+    shown = [(error if decimals is None else F.bround(error, decimals)).alias(name) for name, error in errors.items()]
+    return forecasts.groupBy(*by).agg(F.count("*").alias("n_rows"), *shown)
+
+
+def benchmark_forecasts(sales: DataFrame, cutoff: date) -> DataFrame:
+    """Each test row forecast by each simple ``model`` that a real one has to beat."""
+    training, _ = split_at(sales, cutoff)
+    _, test = split_at(with_lag_features(sales), cutoff)
+    models = {
+        "train_mean": training.agg(F.avg("weekly_sales")).scalar(),
+        "lag1": F.col("sales_lag1"),
+        "lag4": F.col("sales_lag4"),
+        "roll4": F.col("sales_roll4"),
+    }
+    side_by_side = test.withColumns({"actual": F.col("weekly_sales"), **models})
+    return side_by_side.unpivot([*SALES_KEY, "actual"], list(models), "model", "forecast")
+
+
+def cold_start_forecasts(sales: DataFrame, attributes: DataFrame, cutoff: date) -> DataFrame:
+    """Forecast the test rows of series without training rows by the mean of their closest peers.
+
+    The ``basis`` is the same department in stores of the same type and size bucket, failing that
+    the same department anywhere, and failing that the whole chain.
+    """
+    training, test = split_at(sales, cutoff)
+    peer_group = ["dept", "type_encoded", "size_bucket"]
+    formats = attributes.select("store", "type_encoded", "size_bucket")
+    trained = materialize(training.groupBy(*SERIES).agg(F.sum("weekly_sales").alias("total"), F.count("*").alias("n")))
+
+    def priors(basis: str, by: Sequence[str]) -> DataFrame:
+        prior = F.struct(
+            (F.sum("total") / F.sum("n")).alias("forecast"),
+            F.lit(basis).alias("basis"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_basis"),
+        )
+        return trained.join(formats, "store", "left").groupBy(*by).agg(prior.alias(f"{basis}_prior"))
+
+    newcomers = (
+        test.join(trained, SERIES, "left_anti")
+        .join(formats, "store", "left")
+        .join(priors("type_size", peer_group), peer_group, "left")
+        .join(priors("dept", ["dept"]), "dept", "left")
+        .withColumn("prior", F.coalesce("type_size_prior", "dept_prior", priors("chain", []).scalar()))
+    )
+    return newcomers.select(*SALES_KEY, F.col("weekly_sales").alias("actual"), "prior.*")

@@ -1,0 +1,53 @@
+"""Filling the gaps in the stores' weekly factors.
+
+The work is done on one row per store and day, before any join with the departments. A store's
+window is therefore no longer than the calendar, however many sales rows the store has.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.columns import MARKDOWNS, STORE_FACTORS, STORE_WEEK
+from tillbook.operators.cleaning import greatest_factors, with_week_date
+from tillbook.operators.quantiles import exact_quantiles
+from tillbook.sources.storage import materialize
+
+# Regional indicators move slowly, so a store's nearest known value is the best guess.
+CARRIED_FACTORS = ["cpi", "unemployment"]
+CHAIN_MEDIAN_FACTORS = [*CARRIED_FACTORS, "fuel_price"]
+
+
+def impute_factors(sales: DataFrame, raw_features: DataFrame) -> DataFrame:
+    """Complete factors for every store and day that has clean sales or a features row."""
+    reported = with_week_date(raw_features).dropna(subset=STORE_WEEK).select(*STORE_WEEK, *STORE_FACTORS)
+    store_weeks = reported.unionByName(sales.select(*STORE_WEEK), allowMissingColumns=True)
+    factors = store_weeks.groupBy(*STORE_WEEK).agg(*greatest_factors())
+    return fill_from_chain(materialize(fill_from_own_store(fill_markdowns(factors))))
+
+
+def fill_markdowns(factors: DataFrame) -> DataFrame:
+    """A missing markdown means that there was no promotion."""
+    return factors.fillna(0.0, MARKDOWNS)
+
+
+def fill_from_own_store(factors: DataFrame) -> DataFrame:
+    """Carry the indicators forward, else back; fill temperatures with the store's median."""
+    by_date = Window.partitionBy("store").orderBy("week_date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_store = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # With nothing earlier, the next known value is the store's first, which takes one linear pass.
+    filled = {
+        factor: F.coalesce(
+            F.last(factor, ignorenulls=True).over(so_far), F.first(factor, ignorenulls=True).over(whole_store)
+        )
+        for factor in CARRIED_FACTORS
+    }
+    filled["temperature"] = F.coalesce("temperature", F.percentile("temperature", 0.5).over(whole_store))
+    return factors.withColumns(filled)
+
+
+def fill_from_chain(factors: DataFrame) -> DataFrame:
+    """Fill what is still missing with the exact median of the whole chain, if it has any value."""
+    readings = factors.unpivot([], CHAIN_MEDIAN_FACTORS, "factor", "reading")
+    medians = dict(exact_quantiles(readings, "reading", {"median": 0.5}, by=["factor"]).collect())
+    return factors.fillna(medians) if medians else factors

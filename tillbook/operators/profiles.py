@@ -1,0 +1,63 @@
+"""Store profiles, and summaries and names for groups of stores."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.columns import PROFILE_FIGURES
+from tillbook.functions.aggregates import mean_where
+from tillbook.functions.labels import lookup
+
+# The names of four segments, by ascending average sales.
+SEGMENT_NAMES = ("C - Low Performers", "B - Mid Performers", "A - High Performers", "S - Super Performers")
+
+
+def _mean(column: str) -> Column:
+    """A mean that returns a constant column's value exactly.
+
+    Stores that share one value, such as an imputed index, must not differ by summation noise:
+    standardising would blow that noise up into a full dimension of the segmentation.
+    """
+    return F.when(F.min(column) == F.max(column), F.min(column)).otherwise(F.avg(column))
+
+
+def store_profiles(panel: DataFrame) -> DataFrame:
+    """Ten figures per store, each taken over the store's panel rows."""
+    is_holiday = F.col("is_holiday").cast("boolean")
+    holiday_lift = F.try_divide(mean_where(is_holiday, "weekly_sales"), mean_where(~is_holiday, "weekly_sales"))
+    return panel.groupBy("store").agg(
+        F.sum("weekly_sales").alias("total_sales"),
+        _mean("weekly_sales").alias("avg_weekly_sales"),
+        F.stddev_samp("weekly_sales").alias("sales_std"),
+        _mean("markdown_total").alias("avg_markdown"),
+        F.avg("has_markdown").alias("markdown_freq"),
+        F.max("store_size").alias("store_size"),
+        F.max("type_encoded").alias("type_encoded"),
+        _mean("cpi").alias("avg_cpi"),
+        _mean("unemployment").alias("avg_unemployment"),
+        F.coalesce(holiday_lift, F.lit(1.0)).alias("holiday_lift"),
+    )
+
+
+def complete_profiles(profiles: DataFrame) -> DataFrame:
+    return profiles.dropna(subset=PROFILE_FIGURES)
+
+
+def incomplete_profiles(profiles: DataFrame) -> DataFrame:
+    """The stores that cannot be segmented, each with the names of its ``missing`` figures."""
+    missing = F.array_compact(F.array(*[F.when(F.isnull(figure), figure) for figure in PROFILE_FIGURES]))
+    return profiles.select("store", missing.alias("missing")).where(F.size("missing") > 0)
+
+
+def mean_profiles(profiles: DataFrame, group: str) -> DataFrame:
+    """Per group: ``n_stores`` and the unweighted mean of each figure, to two decimals."""
+    means = [F.bround(F.avg(figure), 2).alias(figure) for figure in PROFILE_FIGURES]
+    return profiles.groupBy(group).agg(F.count("*").alias("n_stores"), *means)
+
+
+def name_by_sales(groups: DataFrame, tie_breaker: Column | str) -> DataFrame:
+    """Rank the few rows of ``mean_profiles`` by ascending sales and give each a unique name."""
+    rank = F.row_number().over(Window.orderBy("avg_weekly_sales", tie_breaker))
+    has_standard_names = F.count("*").over(Window.partitionBy()) == len(SEGMENT_NAMES)
+    standard_name = lookup("sales_rank", dict(enumerate(SEGMENT_NAMES, start=1)))
+    name = F.when(has_standard_names, standard_name).otherwise(F.format_string("Segment %d", "sales_rank"))
+    return groups.withColumn("sales_rank", rank).withColumn("segment", name)

@@ -1,0 +1,52 @@
+"""How months and holidays move sales."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.functions.aggregates import mean_where
+from tillbook.functions.numbers import percent
+from tillbook.operators.scopes import by_chain_and_type
+
+
+def monthly_index(sales: DataFrame) -> DataFrame:
+    """Mean sales per calendar month, indexed against the unweighted mean of the months."""
+    months = sales.groupBy(F.month("week_date").alias("cal_month")).agg(
+        F.count("*").alias("n_rows"), F.avg("weekly_sales").alias("mean")
+    )
+    twelve_months = Window.partitionBy()
+    return months.select(
+        "cal_month",
+        "n_rows",
+        F.bround("mean", 0).alias("avg_sales"),
+        F.bround(percent("mean", F.avg("mean").over(twelve_months)), 1).alias("seasonal_index"),
+    )
+
+
+def holiday_lift(sales: DataFrame) -> DataFrame:
+    """Mean sales in ordinary and in holiday weeks, for the chain and for each store type."""
+    is_holiday = F.col("is_holiday").cast("boolean")
+    means = by_chain_and_type(sales).agg(
+        mean_where(~is_holiday, "weekly_sales").alias("non_holiday_avg"),
+        mean_where(is_holiday, "weekly_sales").alias("holiday_avg"),
+    )
+    return means.withColumn("lift_pct", 100 * (F.try_divide("holiday_avg", "non_holiday_avg") - 1))
+
+
+def mark_holiday_weeks(weeks: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add ``is_holiday_week``: whether any sales row of the chain calls that date a holiday."""
+    holidays = sales.where(F.col("is_holiday").cast("boolean")).select("week_date").distinct()
+    marked = weeks.join(holidays.withColumn("is_holiday_week", F.lit(True)), "week_date", "left")
+    return marked.fillna(False, ["is_holiday_week"]).select(*weeks.columns, "is_holiday_week")
+
+
+def holiday_overlap(weeks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The share of holidays among a series' flagged weeks, beside their share of all its weeks."""
+    flagged, holiday = F.col("is_time_anomaly"), F.col("is_holiday_week")
+    return weeks.groupBy(*by).agg(
+        F.count("*").alias("n_weeks"),
+        F.count_if(flagged).alias("n_flagged"),
+        F.bround(percent(F.count_if(flagged & holiday), F.count_if(flagged)), 1).alias("flagged_holiday_pct"),
+        F.bround(percent(F.count_if(holiday), F.count("*")), 1).alias("base_holiday_pct"),
+    )

@@ -1,0 +1,64 @@
+"""Inventory, pricing and marketing advice for groups of stores.
+
+Each rule takes the few rows of ``mean_profiles`` and sets a group against the median group.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.functions.labels import lookup
+
+# Holiday weeks that sell more than this multiple of ordinary weeks are worth stocking up for.
+PREBUILD_LIFT = 1.10
+
+ADVICE_IN_WORDS = {
+    "reduce_safety_stock": "Demand is steadier than in most groups, so safety stock can come down.",
+    "keep_safety_stock": "Demand swings at least as much as in the typical group, so keep the safety stock.",
+    "prebuild": "Holidays lift sales clearly: start building stock a month or more ahead.",
+    "standard_reorder": "Holidays change little: the usual reorder cycle will do.",
+    "premium": "Sales are strong enough to hold a small price premium instead of discounting.",
+    "markdown_driven": "Volume depends on price: keep using markdowns, which now run in {share} of weeks.",
+    "value_local": "Unemployment is comparatively high, so advertise value and local ties.",
+    "loyalty_premium": "Employment is comparatively sound, so invest in loyalty offers and premium ranges.",
+}
+
+INVENTORY_COLUMNS = [
+    "n_stores",
+    "avg_weekly_sales",
+    "sales_std",
+    "holiday_lift",
+    "volatility_ratio",
+    "stock_advice",
+    "holiday_advice",
+]
+PRICING_COLUMNS = ["avg_weekly_sales", "avg_markdown", "markdown_freq", "pricing_advice"]
+MARKETING_COLUMNS = ["avg_unemployment", "avg_cpi", "marketing_advice"]
+ADVICE_COLUMNS = ["stock_advice", "holiday_advice", "pricing_advice", "marketing_advice"]
+
+
+def _median_group(figure: str) -> Column:
+    return F.median(figure).over(Window.partitionBy())
+
+
+def advise(groups: DataFrame) -> DataFrame:
+    """Add ``volatility_ratio`` and the four advice codes."""
+    rated = groups.withColumn("volatility_ratio", F.bround(F.try_divide("sales_std", "avg_weekly_sales"), 2))
+    is_steady = F.col("volatility_ratio") < _median_group("volatility_ratio")
+    peaks_on_holidays = F.col("holiday_lift") > PREBUILD_LIFT
+    sells_well = F.col("avg_weekly_sales") >= _median_group("avg_weekly_sales")
+    lacks_jobs = F.col("avg_unemployment") > _median_group("avg_unemployment")
+    return rated.withColumns(
+        {
+            "stock_advice": F.when(is_steady, "reduce_safety_stock").otherwise("keep_safety_stock"),
+            "holiday_advice": F.when(peaks_on_holidays, "prebuild").otherwise("standard_reorder"),
+            "pricing_advice": F.when(sells_well, "premium").otherwise("markdown_driven"),
+            "marketing_advice": F.when(lacks_jobs, "value_local").otherwise("loyalty_premium"),
+        }
+    )
+
+
+def recommendation(*advice_columns: str) -> Column:
+    """The codes in the given columns of ``advise`` as sentences."""
+    sentences = F.concat_ws(" ", *[lookup(column, ADVICE_IN_WORDS) for column in advice_columns])
+    share = F.format_string("%d%%", F.bround(100 * F.col("markdown_freq")).cast("int"))
+    return F.replace(sentences, F.lit("{share}"), share).alias("recommendation")

@@ -1,0 +1,142 @@
+"""Training rows dealt into shards, and the passes that tree ensembles are built from.
+
+Spark ML searches splits level by level over all rows, at one job per level. For 500 boosted trees
+that is 3,500 jobs in sequence, and for a deep forest a shuffle of gigabytes of histograms. Here a
+tree's splits are searched within one random shard, so many trees grow at once without talking to
+each other. A pass over all shards then sets every leaf from all training rows. Splits need only
+enough rows to fill the leaves, so the search costs the same at any scale, and the rest is a map and
+a small aggregation.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.trees import TREE_SCHEMA, Tree, collect_trees, sum_of_leaves, trees_to_arrow
+from tillbook.sources.storage import checkpoint
+
+MAX_BINS = 256
+ROWS_FOR_BIN_EDGES = 20_000
+
+# Shards are sized by the data alone, so a model does not depend on the cluster that trained it.
+MIN_SHARD_ROWS = 4_096
+MAX_SHARD_ROWS = 65_536
+PREFERRED_SHARDS = 8
+MAX_SHARDS_PER_TASK = 32
+
+_SHARD_SCHEMA = "number int, bins binary, target binary"
+
+
+class Shard(NamedTuple):
+    """``bins`` has a line per feature and a place per row; ``target`` is what is left to explain."""
+
+    number: int
+    bins: np.ndarray
+    target: np.ndarray
+
+
+def _pack(shard: Shard) -> pa.Table:
+    number = pa.array([shard.number], pa.int32())
+    return pa.table({"number": number, "bins": [shard.bins.tobytes()], "target": [shard.target.tobytes()]})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            target = np.frombuffer(row["target"])
+            yield Shard(row["number"], np.frombuffer(row["bins"], np.uint8).reshape(-1, len(target)), target)
+
+
+def _bin_edges(examples: DataFrame, features: Sequence[str], n_rows: int) -> list[np.ndarray]:
+    sample = examples.where(F.col("draw") < ROWS_FOR_BIN_EDGES / n_rows).select(*features).toArrow()
+    levels = np.arange(1, MAX_BINS) / MAX_BINS
+    return [np.unique(np.quantile(column, levels, method="lower")) for column in sample.columns]
+
+
+@dataclass(frozen=True)
+class TrainingShards:
+    """All training rows, binned to a byte per feature and packed into one row of ``frame`` per shard."""
+
+    frame: DataFrame
+    n_shards: int
+    edges: list[np.ndarray]
+    mean_label: float
+
+    @classmethod
+    def deal(cls, examples: DataFrame, features: Sequence[str]) -> "TrainingShards":
+        """Shard rows that have the features, a ``label`` and a uniform random ``draw``."""
+        n_rows, mean_label = examples.agg(F.count("*"), F.avg("label").cast("float").cast("double")).first()
+        if n_rows == 0:
+            raise ValueError("There are no rows to train on.")
+        edges = _bin_edges(examples, features, n_rows)
+        n_shards = max(math.ceil(n_rows / MAX_SHARD_ROWS), min(n_rows // MIN_SHARD_ROWS, PREFERRED_SHARDS))
+        n_cores = examples.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(min(n_shards, n_cores), math.ceil(n_shards / MAX_SHARDS_PER_TASK))
+
+        def pack_rows(rows: pa.Table) -> pa.Table:
+            ordered = rows.sort_by("draw")
+            bins = np.array([cuts.searchsorted(ordered[name]) for name, cuts in zip(features, edges)], np.uint8)
+            return _pack(Shard(rows["number"][0].as_py(), bins, ordered["label"].to_numpy() - mean_label))
+
+        dealt = examples.withColumn("number", (F.col("draw") * n_shards).cast("int"))
+        packed = dealt.repartitionById(n_tasks, "number").groupBy("number").applyInArrow(pack_rows, _SHARD_SCHEMA)
+        return cls(checkpoint(packed), n_shards, edges, mean_label)
+
+    def grow(self, growers: Sequence[int], grow_trees: Callable[[Shard], dict[int, Tree]]) -> list[Tree]:
+        """Have the given shards grow numbered trees, and return these in the order of their numbers."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _unpack(batches):
+                yield from trees_to_arrow(grow_trees(shard)).to_batches()
+
+        return collect_trees(self.frame.where(F.col("number").isin(list(growers))).mapInArrow(run, TREE_SCHEMA))
+
+    def fit_leaves(
+        self, trees: list[Tree], visit: Callable[[Shard], Iterable[tuple[np.ndarray, np.ndarray]]], weight: float
+    ) -> list[Tree]:
+        """Set every leaf to ``weight`` times the mean target of its rows in all shards.
+
+        For one shard, ``visit`` yields tree by tree the leaves that its rows reach and their targets.
+        """
+        shape = len(trees), len(trees[0].value)
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts, totals = np.zeros(shape), np.zeros(shape)
+            for shard in _unpack(batches):
+                for place, (leaves, target) in enumerate(visit(shard)):
+                    counts[place] += np.bincount(leaves, minlength=shape[1])
+                    totals[place] += np.bincount(leaves, target, shape[1])
+            reached = np.flatnonzero(counts)
+            yield pa.record_batch({"leaf": reached, "n_rows": counts.flat[reached], "total": totals.flat[reached]})
+
+        # Single precision hides the order in which Spark added up, so reruns give the same model.
+        mean = (F.sum("total") / F.sum("n_rows")).cast("float")
+        tallies = self.frame.mapInArrow(tally, "leaf long, n_rows double, total double")
+        leaves = tallies.groupBy("leaf").agg(mean.alias("mean"), F.sum("n_rows").alias("n_rows")).toArrow()
+        means, n_rows = np.zeros(shape), np.zeros(shape)
+        means.put(leaves["leaf"], leaves["mean"])
+        n_rows.put(leaves["leaf"], leaves["n_rows"])
+        return [tree._replace(value=weight * means[place], n_rows=n_rows[place]) for place, tree in enumerate(trees)]
+
+    def subtract(self, trees: list[Tree]) -> "TrainingShards":
+        """The shards with what the trees explain taken out of their targets."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _unpack(batches):
+                yield from _pack(shard._replace(target=shard.target - sum_of_leaves(trees, shard.bins))).to_batches()
+
+        return replace(self, frame=checkpoint(self.frame.mapInArrow(run, _SHARD_SCHEMA)))
+
+    def unbin(self, tree: Tree) -> Tree:
+        """The same tree with thresholds on the features' values instead of on their bins."""
+        threshold = tree.threshold.copy()
+        for feature, cuts in enumerate(self.edges):
+            nodes = (tree.feature == feature) & np.isfinite(tree.threshold)
+            threshold[nodes] = cuts[tree.threshold[nodes].astype(int)]
+        return tree._replace(threshold=threshold)

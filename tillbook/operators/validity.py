@@ -1,0 +1,134 @@
+"""Scores for a grouping of stores: separation, alignment with store types and stability."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.functions.points import mean_point, squared_distance
+from tillbook.operators.features import TYPE_CODES
+from tillbook.operators.silhouette import silhouette_report
+from tillbook.session import local_frame, run_concurrently
+from tillbook.sources.storage import materialize
+
+# Davies-Bouldin compares every group's centre with every other, which is done in one place.
+MAX_GROUPS = 10_000
+
+STRONG_AGREEMENT = 0.6
+MODERATE_AGREEMENT = 0.3
+
+
+def _group_shapes(points: DataFrame, group: str) -> pa.Table:
+    centres = materialize(points.groupBy(group).agg(mean_point("point").alias("centre")))
+    if centres.count() > MAX_GROUPS:
+        raise ValueError(f"{group} has more than {MAX_GROUPS} values, too many to be a segmentation")
+    offsets = points.join(F.broadcast(centres), group).withColumn("squared", squared_distance("point", "centre"))
+    shapes = offsets.groupBy(group).agg(
+        F.count("*").alias("size"),
+        F.first("centre").alias("centre"),
+        F.avg(F.sqrt("squared")).alias("spread"),
+        F.sum("squared").alias("sum_of_squares"),
+    )
+    return shapes.toArrow()
+
+
+def _davies_bouldin(centres: np.ndarray, spreads: np.ndarray) -> float:
+    worst_ratios = []
+    for centre, spread in zip(centres, spreads):
+        gaps = np.linalg.norm(centres - centre, axis=1)
+        worst_ratios.append(np.max((spreads + spread) / np.where(np.isclose(gaps, 0), np.inf, gaps)))
+    return float(np.mean(worst_ratios))
+
+
+def _calinski_harabasz(centres: np.ndarray, sizes: np.ndarray, within: float) -> float:
+    if np.isclose(np.sqrt(within), 0):
+        return 1.0
+    between = sizes @ ((centres - np.average(centres, axis=0, weights=sizes)) ** 2).sum(axis=1)
+    return float(between * (sizes.sum() - len(sizes)) / (within * (len(sizes) - 1)))
+
+
+def separation_scores(points: DataFrame, group: str) -> DataFrame:
+    """One row with Davies-Bouldin (lower is better) and Calinski-Harabasz (higher is better).
+
+    Both are null unless there are at least two groups and more stores than groups.
+    """
+    shapes = _group_shapes(points, group)
+    sizes, centres = shapes["size"].to_numpy(), np.array(shapes["centre"].to_pylist())
+    davies_bouldin = calinski_harabasz = None
+    if 2 <= len(sizes) < sizes.sum():
+        davies_bouldin = _davies_bouldin(centres, shapes["spread"].to_numpy())
+        calinski_harabasz = _calinski_harabasz(centres, sizes, shapes["sum_of_squares"].to_numpy().sum())
+    return local_frame(
+        points.sparkSession,
+        n_stores=[int(sizes.sum())],
+        n_groups=pa.array([len(sizes)], pa.int32()),
+        davies_bouldin=pa.array([davies_bouldin], pa.float64()),
+        calinski_harabasz=pa.array([calinski_harabasz], pa.float64()),
+    )
+
+
+def type_crosstab(stores: DataFrame, group: str) -> DataFrame:
+    """Each group's stores by type, the share of its dominant type and the mean of those shares."""
+    counts = {f"type_{name.lower()}": F.count_if(F.col("type_encoded") == code) for name, code in TYPE_CODES.items()}
+    typed = stores.dropna(subset=[group, "type_encoded"])
+    crosstab = typed.groupBy(group).agg(
+        *[count.alias(name) for name, count in counts.items()],
+        (F.greatest(*counts.values()) / F.count("*")).alias("dominant_share"),
+    )
+    all_groups = Window.partitionBy()
+    return crosstab.withColumn("purity", F.avg("dominant_share").over(all_groups))
+
+
+def agreement(stores: DataFrame, first: str, second: str) -> DataFrame:
+    """One row with the adjusted Rand index of two groupings and a ``verdict`` in words.
+
+    Pairs of stores are counted from the sizes of the groups, never listed.
+    """
+    labelled = stores.select(F.col(first).alias("a"), F.col(second).alias("b")).dropna()
+    cells = labelled.cube("a", "b").agg(F.count("*").alias("size"))
+    size, has_a, has_b = F.col("size"), F.isnotnull("a"), F.isnotnull("b")
+
+    def pairs_within(cell: Column) -> Column:
+        return F.sum(F.when(cell, size * (size - 1) / 2))
+
+    in_both, in_all = pairs_within(has_a & has_b), pairs_within(~has_a & ~has_b)
+    in_a, in_b = pairs_within(has_a & ~has_b), pairs_within(~has_a & has_b)
+    # Multiplied through by the number of pairs, the divisor is exactly 0 when it should be.
+    index = F.try_divide(2 * (in_both * in_all - in_a * in_b), in_a * (in_all - in_b) + in_b * (in_all - in_a))
+    scored = cells.agg(
+        F.coalesce(F.max(size), F.lit(0)).alias("n_stores"), F.coalesce(index, F.lit(1.0)).alias("adjusted_rand")
+    )
+    return scored.withColumn(
+        "verdict",
+        F.when(F.col("adjusted_rand") > STRONG_AGREEMENT, "Strong agreement")
+        .when(F.col("adjusted_rand") > MODERATE_AGREEMENT, "Moderate agreement")
+        .otherwise("Weak agreement"),
+    )
+
+
+def evaluate_grouping(points: DataFrame, group: str, second_opinion: str | None = None) -> DataFrame:
+    """All scores of a grouping, one row per group, with the overall figures repeated on each.
+
+    Stability is the agreement with the ``second_opinion`` column, and null without one.
+    """
+    silhouettes, separation, stability = run_concurrently(
+        points.sparkSession,
+        lambda: materialize(silhouette_report(points, group)),
+        lambda: separation_scores(points, group).first(),
+        lambda: agreement(points, group, second_opinion).first().asDict() if second_opinion else {},
+    )
+    return silhouettes.join(type_crosstab(points, group), group).select(
+        group,
+        "n_stores",
+        "mean_silhouette",
+        "min_silhouette",
+        "type_a",
+        "type_b",
+        "type_c",
+        "silhouette",
+        F.lit(separation.davies_bouldin).cast("double").alias("davies_bouldin"),
+        F.lit(separation.calinski_harabasz).cast("double").alias("calinski_harabasz"),
+        "purity",
+        F.lit(stability.get("adjusted_rand")).cast("double").alias("adjusted_rand"),
+        F.lit(stability.get("verdict")).cast("string").alias("verdict"),
+    )

@@ -1,0 +1,92 @@
+"""Putting series on a regular calendar of Fridays.
+
+Each known week emits itself and the missing weeks up to the next known one. That takes no calendar
+table and no join, and it keeps the rows partitioned by series for whatever follows.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.columns import SERIES
+from tillbook.functions.dates import DAYS_PER_WEEK, friday_on_or_after, friday_on_or_before, is_friday
+
+
+def daily_totals(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The total amount per date for each value of ``by``; without any, for the whole chain."""
+    return sales.groupBy(*by, "week_date").agg(F.sum("weekly_sales").alias("weekly_sales"))
+
+
+def totals_at_all_levels(sales: DataFrame) -> DataFrame:
+    """Totals per date for the chain, each store, each department and each series, by ``level``."""
+    coarser = [["week_date"], ["store", "week_date"], ["dept", "week_date"]]
+    totals = sales.groupingSets(coarser, *SERIES, "week_date").agg(F.sum("weekly_sales").alias("weekly_sales"))
+    kept_keys = F.concat_ws("_", *[F.when(F.isnotnull(key), key) for key in SERIES])
+    level = F.when(kept_keys == "", "chain").otherwise(kept_keys)
+    return totals.unionByName(sales.select(*totals.columns)).select(level.alias("level"), "*")
+
+
+def _repeat_weekly(rows: DataFrame, first_friday: Column, last_friday: Column) -> DataFrame:
+    """Repeat each row for every ``friday`` of its span; an empty span drops the row."""
+    spans = rows.withColumns({"span_start": first_friday, "span_days": F.datediff(last_friday, first_friday)})
+    offsets = F.explode(F.sequence(F.lit(0), "span_days", F.lit(DAYS_PER_WEEK)))
+    weeks = spans.where(F.col("span_days") >= 0).withColumn("offset", offsets)
+    return weeks.withColumn("friday", F.date_add("span_start", "offset"))
+
+
+def interpolate_fridays(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per Friday of each series' span, with ``is_filled`` marking the weeks it lacked.
+
+    ``totals`` has one row per series and date. Other weekdays widen the span but their amounts are
+    dropped. A gap lies on the line between its neighbours, and at either end on the nearest value.
+    """
+    day = F.col("week_date")
+    by_date = Window.partitionBy(*by).orderBy(day)
+    series = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spanned = totals.withColumns(
+        {
+            "first_day": F.min(day).over(series),
+            "last_day": F.max(day).over(series),
+            "has_friday": F.bool_or(is_friday(day)).over(series),
+            "amount": F.when(is_friday(day), F.col("weekly_sales")),
+        }
+    )
+    # A series without any Friday keeps one row, which has no amount, to stand for its whole span.
+    known = spanned.where(is_friday(day) | (~F.col("has_friday") & (day == F.col("first_day")))).withColumns(
+        {
+            "is_first": F.lag(day).over(by_date).isNull(),
+            "next_day": F.lead(day).over(by_date),
+            "next_amount": F.lead("amount").over(by_date),
+        }
+    )
+    weeks = _repeat_weekly(
+        known,
+        F.when(F.col("is_first"), friday_on_or_after("first_day")).otherwise(day),
+        F.coalesce(F.date_sub("next_day", DAYS_PER_WEEK), friday_on_or_before("last_day")),
+    )
+
+    friday, amount = F.col("friday"), F.col("amount")
+    on_line = amount + (F.col("next_amount") - amount) * F.datediff(friday, day) / F.datediff("next_day", day)
+    return weeks.select(
+        *by,
+        friday.alias("week_date"),
+        F.coalesce(F.when(friday > day, on_line), amount).alias("weekly_sales"),
+        (friday != day).alias("is_filled"),
+    )
+
+
+def resample_to_weeks(sales: DataFrame) -> DataFrame:
+    """Sum each clean series by Saturday-to-Friday week; weeks without rows get 0."""
+    # Partitioning by series once serves both the aggregation and the window.
+    weekly = (
+        sales.repartition(*SERIES)
+        .groupBy(*SERIES, friday_on_or_after("week_date").alias("week_date"))
+        .agg(F.sum("weekly_sales").alias("weekly_sales"), F.count("*").alias("n_rows"))
+    )
+    week = F.col("week_date")
+    linked = weekly.withColumn("next_week", F.lead(week).over(Window.partitionBy(*SERIES).orderBy(week)))
+    weeks = _repeat_weekly(linked, week, F.coalesce(F.date_sub("next_week", DAYS_PER_WEEK), week))
+    has_rows = F.col("friday") == week
+    figures = [F.when(has_rows, F.col(name)).otherwise(0).alias(name) for name in ("weekly_sales", "n_rows")]
+    return weeks.select(*SERIES, F.col("friday").alias("week_date"), *figures)
