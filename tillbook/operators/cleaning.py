@@ -46,6 +46,12 @@ def clean(raw_sales: DataFrame, floor: float = 0.0) -> DataFrame:
     return merged.where(F.col("weekly_sales").isNotNull())
 
 
+def trading_days(raw_sales: DataFrame) -> DataFrame:
+    """The stores and dates that ``clean`` keeps, with repeats and null dates, but without its shuffle."""
+    has_amount = raw_sales.where(F.col("dept").isNotNull() & finite("weekly_sales").isNotNull())
+    return with_week_date(has_amount).select(*STORE_WEEK)
+
+
 def greatest_factors() -> list[Column]:
     """Aggregates that merge the rows of one store and day: each factor's greatest finite value."""
     return [F.max(finite(factor)).alias(factor) for factor in STORE_FACTORS]

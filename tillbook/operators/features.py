@@ -10,7 +10,7 @@ from tillbook.functions.dates import calendar_features
 from tillbook.functions.labels import lookup
 from tillbook.functions.numbers import add_up
 from tillbook.operators.cleaning import reported_factors
-from tillbook.operators.imputation import fill_markdowns, impute_factors
+from tillbook.operators.imputation import factor_calendar, fill_from_chain, fill_from_own_store, fill_markdowns
 
 # Tier codes of the store types; A is the largest format.
 TYPE_CODES = {"A": 2, "B": 1, "C": 0}
@@ -77,10 +77,10 @@ def with_lag_features(sales: DataFrame) -> DataFrame:
     return sales.withColumns(previous).withColumns(features).drop(*previous)
 
 
-def store_week_features(sales: DataFrame, stores: DataFrame, raw_features: DataFrame) -> DataFrame:
-    """Everything that the departments of one store and day have in common."""
-    factors = with_factor_changes(impute_factors(sales, raw_features))
-    return factors.join(encode_stores(stores), "store", "left")
+def store_week_features(trading_days: DataFrame, stores: DataFrame, raw_features: DataFrame) -> DataFrame:
+    """Everything that the departments of one store and day have in common, with the gaps filled."""
+    factors = fill_from_own_store(factor_calendar(trading_days, raw_features))
+    return with_factor_changes(fill_from_chain(factors.join(encode_stores(stores), "store", "left")))
 
 
 def assemble_panel(sales: DataFrame, store_weeks: DataFrame) -> DataFrame:

@@ -17,12 +17,13 @@ CARRIED_FACTORS = ["cpi", "unemployment"]
 CHAIN_MEDIAN_FACTORS = [*CARRIED_FACTORS, "fuel_price"]
 
 
-def impute_factors(sales: DataFrame, raw_features: DataFrame) -> DataFrame:
-    """Complete factors for every store and day that has clean sales or a features row."""
-    reported = with_week_date(raw_features).dropna(subset=STORE_WEEK).select(*STORE_WEEK, *STORE_FACTORS)
-    store_weeks = reported.unionByName(sales.select(*STORE_WEEK), allowMissingColumns=True)
-    factors = store_weeks.groupBy(*STORE_WEEK).agg(*greatest_factors())
-    return fill_from_chain(materialize(fill_from_own_store(fill_markdowns(factors))))
+def factor_calendar(trading_days: DataFrame, raw_features: DataFrame) -> DataFrame:
+    """The reported factors for every store and date found in either input; undated rows are ignored."""
+    reported = with_week_date(raw_features).select(*STORE_WEEK, *STORE_FACTORS)
+    store_weeks = reported.unionByName(trading_days.select(*STORE_WEEK), allowMissingColumns=True)
+    # Dropping undated rows by an aggregate, rather than by a filter, has each date parsed only once.
+    factors = store_weeks.groupBy(*STORE_WEEK).agg(*greatest_factors(), F.count("week_date").alias("n_dated"))
+    return factors.where("n_dated > 0 AND store IS NOT NULL").drop("n_dated")
 
 
 def fill_markdowns(factors: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def fill_markdowns(factors: DataFrame) -> DataFrame:
 
 
 def fill_from_own_store(factors: DataFrame) -> DataFrame:
-    """Carry the indicators forward, else back; fill temperatures with the store's median."""
+    """Fill markdowns with 0 and temperatures with the store's median; carry indicators forward, else back."""
     by_date = Window.partitionBy("store").orderBy("week_date")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_store = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -43,11 +44,12 @@ def fill_from_own_store(factors: DataFrame) -> DataFrame:
         for factor in CARRIED_FACTORS
     }
     filled["temperature"] = F.coalesce("temperature", F.percentile("temperature", 0.5).over(whole_store))
-    return factors.withColumns(filled)
+    return fill_markdowns(factors).withColumns(filled)
 
 
 def fill_from_chain(factors: DataFrame) -> DataFrame:
     """Fill what is still missing with the exact median of the whole chain, if it has any value."""
+    factors = materialize(factors)
     readings = factors.unpivot([], CHAIN_MEDIAN_FACTORS, "factor", "reading")
     medians = dict(exact_quantiles(readings, "reading", {"median": 0.5}, by=["factor"]).collect())
     return factors.fillna(medians) if medians else factors

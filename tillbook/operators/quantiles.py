@@ -18,7 +18,7 @@ from tillbook.sources.storage import materialize
 # The first histogram is logarithmic, so it needs no pass to find the range of the values.
 BUCKETS_PER_LOG_UNIT = 128
 BINS_PER_REFINEMENT = 4096
-MAX_SORTED_ROWS = 1_000_000
+MAX_SORTED_ROWS = 500_000
 
 
 def exact_quantiles(
@@ -31,27 +31,34 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group of ``by``, with a column per named probability.
 
-    Quantiles are interpolated linearly at position p(n - 1) of a group's sorted finite values;
-    groups without any get no row. ``frequency`` names a column that says how often a row counts.
-    ``rows`` is read at least twice, so it should be a stored table or cheap to compute.
+    Quantiles are interpolated linearly at position p(n - 1) of a group's sorted finite values.
+    ``frequency`` names a column that says how often a row counts. No task ever sorts more than
+    ``max_sorted_rows``. ``rows`` is read several times, so it should be stored or cheap to compute.
     """
     value = F.col("value")
     values = rows.select(
         F.struct(*by or [F.lit(0)]).alias("group"),
         finite(F.col(column).cast("double")).alias("value"),
         (F.col(frequency) if frequency else F.lit(1)).cast("long").alias("frequency"),
-    ).where(value.isNotNull() & (F.col("frequency") > 0))
-    values = values.withColumn("bucket", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT))
+    ).where("value IS NOT NULL AND frequency > 0")
+    groups = [F.col("group")[name].alias(name) for name in by]
+
+    if rows.count() <= max_sorted_rows:
+        found = F.percentile(value, list(probabilities.values()), F.col("frequency"))
+        return values.groupBy(*groups).agg(*[found[place].alias(name) for place, name in enumerate(probabilities)])
+    order_statistics = _order_statistics(values, list(probabilities.values()), max_sorted_rows)
+    return order_statistics.groupBy(*groups).agg(*[_interpolate(p).alias(name) for name, p in probabilities.items()])
+
 
-    brackets = materialize(_first_brackets(values, list(probabilities.values())))
-    low, high = F.col("low"), F.col("high")
+def _order_statistics(values: DataFrame, probabilities: list[float], max_sorted_rows: int) -> DataFrame:
+    """Each group's value, as ``low``, at the ranks on either side of every wanted position."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    values = values.withColumn("bucket", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT))
+    brackets = materialize(_first_brackets(values, probabilities))
     while not brackets.where((F.col("n_rows") > max_sorted_rows) & (low < high)).isEmpty():
         equal_width_bin = F.floor(F.try_divide(value - low, high - low) * BINS_PER_REFINEMENT)
         brackets = materialize(_narrow(values, brackets, equal_width_bin))
-
-    order_statistics = _narrow(values, brackets, value)
-    quantiles = [_interpolate(probability).alias(name) for name, probability in probabilities.items()]
-    return order_statistics.groupBy(*[F.col("group")[name].alias(name) for name in by]).agg(*quantiles)
+    return _narrow(values, brackets, value)
 
 
 def _position(probability: float) -> Column:

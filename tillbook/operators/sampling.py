@@ -21,9 +21,9 @@ def uniform_draw(key: Sequence[Column | str], seed: int = SEED) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(2**53)
 
 
-def candidate_share(size: int, n_rows: int) -> float:
-    """The share of ``n_rows`` to keep so that at least ``size`` remain."""
-    return min(1.0, (math.sqrt(size) + _SAFETY_MARGIN / 2) ** 2 / max(n_rows, 1))
+def candidates_for(size: int) -> float:
+    """How many rows a random filter should keep on average so that at least ``size`` remain."""
+    return (math.sqrt(size) + _SAFETY_MARGIN / 2) ** 2
 
 
 def sample_rows(rows: DataFrame, key: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
@@ -33,7 +33,7 @@ def sample_rows(rows: DataFrame, key: Sequence[str], size: int, seed: int = SEED
     costs the same however large the input is. ``rows`` is read twice.
     """
     draw = uniform_draw(key, seed)
-    return rows.where(draw < candidate_share(size, rows.count())).orderBy(draw, *key).limit(size)
+    return rows.where(draw * rows.count() < candidates_for(size)).orderBy(draw, *key).limit(size)
 
 
 def first_stores(sales: DataFrame, n_stores: int) -> list[int]:

@@ -10,7 +10,7 @@ from tillbook.operators import factors
 from tillbook.operators.factors import EXTERNAL_FACTORS, REGRESSION_FEATURES
 from tillbook.operators.features import with_markdowns
 from tillbook.operators.sampling import SEED, sample_rows
-from tillbook.plans.inputs import load_panel, load_sales, with_store_type
+from tillbook.plans.inputs import load_panel, load_sales, panel_of, stored_sales, with_store_type
 from tillbook.plans.segmentation import segmented_stores
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output, materialize
@@ -38,7 +38,7 @@ def factor_correlation_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_correlation_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how closely each learned segment's sales follow each external factor."""
-    panel = load_panel(spark, data_dir)
+    panel = panel_of(spark, data_dir, stored_sales(spark, data_dir))
     segments = materialize(segmented_stores(panel).select("store", "segment"))
     sizes = segments.groupBy("segment").agg(F.count("*").alias("n_stores"))
     return sizes.join(factors.sales_correlations(panel.join(segments, "store"), ["segment"]), "segment")
@@ -54,7 +54,7 @@ def factor_regression(
 def regression_sample(spark: SparkSession, data_dir: str, *, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Draw a repeatable random sample of complete panel rows for quick regression work."""
     complete = load_panel(spark, data_dir).select(*SALES_KEY, "weekly_sales", *REGRESSION_FEATURES).dropna()
-    return sample_rows(complete, SALES_KEY, size, seed)
+    return sample_rows(materialize(complete), SALES_KEY, size, seed)
 
 
 def markdown_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +82,5 @@ def analyze_external_factors(spark: SparkSession, data_dir: str, out_dir: str |
 
     Writes ``chain_correlations``, ``type_correlations`` and ``regression``.
     """
-    return factor_stage(load_panel(spark, data_dir), Output.for_job(spark, "analyze_external_factors", out_dir))
+    panel = materialize(load_panel(spark, data_dir).select("store_type", "weekly_sales", *REGRESSION_FEATURES))
+    return factor_stage(panel, Output.for_job(spark, "analyze_external_factors", out_dir))

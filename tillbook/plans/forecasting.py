@@ -294,6 +294,6 @@ def forecast_demand(
     """
     output = Output.for_job(spark, "forecast_demand", out_dir)
     anomalies = output.child("anomalies")
-    anomaly_stage(load_panel(spark, data_dir), anomalies, "cap")
+    anomaly_stage(materialize(load_panel(spark, data_dir)), anomalies, "cap")
     comparison = forecast_stage(anomalies.read("treated_panel"), output, test_weeks, learners)
     return comparison.select("model", "n_rows", "rmse", "mae", "mape")

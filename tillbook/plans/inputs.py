@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.cleaning import clean
+from tillbook.operators.cleaning import clean, trading_days
 from tillbook.operators.features import assemble_panel, store_week_features
 from tillbook.sources.storage import materialize
 from tillbook.sources.tables import read_features, read_sales, read_stores
@@ -23,15 +23,20 @@ def with_store_type(spark: SparkSession, data_dir: str, rows: DataFrame) -> Data
     return rows.join(read_stores(spark, data_dir).select("store", "store_type"), "store", "left")
 
 
-def load_store_weeks(spark: SparkSession, data_dir: str, sales: DataFrame) -> DataFrame:
-    """Store attributes and imputed factors for the days of ``sales`` and of the features source."""
-    return store_week_features(sales, read_stores(spark, data_dir), read_features(spark, data_dir))
+def load_store_weeks(spark: SparkSession, data_dir: str, days: DataFrame) -> DataFrame:
+    """Store attributes and imputed factors for the stores and dates of ``days`` and of the features."""
+    return store_week_features(days, read_stores(spark, data_dir), read_features(spark, data_dir))
 
 
-def load_panel(spark: SparkSession, data_dir: str, sales: DataFrame | None = None) -> DataFrame:
-    """The modelling panel of ``sales``, by default of the clean history.
+def panel_of(spark: SparkSession, data_dir: str, sales: DataFrame) -> DataFrame:
+    """The modelling panel of stored clean sales, cheap enough to read several times."""
+    return assemble_panel(sales, load_store_weeks(spark, data_dir, sales))
+
 
-    The features stay lazy, so a job pays only for the columns it uses.
+def load_panel(spark: SparkSession, data_dir: str, floor: float = 0.0) -> DataFrame:
+    """The modelling panel of the history as a lazy plan, for jobs that read it once.
+
+    Only the store-weeks are computed up front, and a job pays just for the columns it uses.
     """
-    sales = stored_sales(spark, data_dir) if sales is None else sales
-    return assemble_panel(sales, load_store_weeks(spark, data_dir, sales))
+    raw_sales = read_sales(spark, data_dir)
+    return assemble_panel(clean(raw_sales, floor), load_store_weeks(spark, data_dir, trading_days(raw_sales)))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.columns import FACTOR_CHANGES, LAG_FEATURES, MARKDOWNS, SALES_KEY, STORE_WEEK
-from tillbook.operators import cleaning, features, quality
-from tillbook.operators.imputation import impute_factors
+from tillbook.operators import cleaning, features, imputation, quality
 from tillbook.operators.sampling import first_stores
 from tillbook.plans.inputs import load_panel, load_sales
 from tillbook.session import run_concurrently
@@ -55,8 +54,7 @@ def preprocess_panel(
     raw_sales = read_sales(spark, data_dir)
 
     def write_panel() -> DataFrame:
-        sales = materialize(cleaning.clean(raw_sales, floor))
-        panel = output.write("panel", load_panel(spark, data_dir, sales))
+        panel = output.write("panel", load_panel(spark, data_dir, floor))
         output.report(nulls_after=quality.null_counts(panel, "after"))
         return panel
 
@@ -72,7 +70,9 @@ def preprocess_panel(
 
 def impute_store_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the missing markdowns, indicators, temperatures and fuel prices of each store and week."""
-    return impute_factors(load_sales(spark, data_dir), read_features(spark, data_dir))
+    days = cleaning.trading_days(read_sales(spark, data_dir))
+    reported = imputation.factor_calendar(days, read_features(spark, data_dir))
+    return imputation.fill_from_chain(imputation.fill_from_own_store(reported))
 
 
 def store_factor_changes(spark: SparkSession, data_dir: str) -> DataFrame:

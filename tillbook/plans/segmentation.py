@@ -14,7 +14,7 @@ from tillbook.operators.feed import standing_reports, upsert_reports, usable_rep
 from tillbook.operators.ranking import top_ranked
 from tillbook.operators.segments import N_SEGMENTS, SegmentModel, learn_segments, locate_stores
 from tillbook.operators.silhouette import silhouette_report, store_silhouettes
-from tillbook.plans.inputs import load_panel, stored_sales
+from tillbook.plans.inputs import load_panel, panel_of, stored_sales
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output, materialize
 from tillbook.sources.tables import read_feed, read_stores
@@ -193,7 +193,7 @@ def assign_saved_segments(
     history = stored_sales(spark, data_dir)
 
     def load_model() -> tuple[SegmentModel | None, DataFrame]:
-        past_profiles = materialize(profiles.store_profiles(load_panel(spark, data_dir, history)))
+        past_profiles = materialize(profiles.store_profiles(panel_of(spark, data_dir, history)))
         if model_dir is not None:
             return SegmentModel.load(Output(spark, model_dir)), past_profiles
         fitted, _ = learn_segments(*locate_stores(past_profiles))
@@ -206,7 +206,7 @@ def assign_saved_segments(
     def rebuild_profiles() -> DataFrame:
         reports = standing_reports(usable_reports(read_feed(spark, data_dir)))
         sales = materialize(upsert_reports(history, reports))
-        return materialize(profiles.store_profiles(load_panel(spark, data_dir, sales)))
+        return materialize(profiles.store_profiles(panel_of(spark, data_dir, sales)))
 
     (model, past), current = run_concurrently(spark, load_model, rebuild_profiles)
     if model is None:

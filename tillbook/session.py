@@ -13,13 +13,19 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# From this many rows per core on, Spark splits a stored table finely enough by itself.
+ROWS_WORTH_A_TASK = 100_000
+
 # These settings only affect speed: every job returns the same rows in a default session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split the join partitions of a dominant store even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sales compress to a few bytes per row, so even a small file is worth several tasks.
+    # Sales compress to a few bytes per row, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The jobs share many plan fragments, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams accept reports however late they are, so their state has to spill to disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,6 +46,12 @@ def local_frame(spark: SparkSession, **columns: Any) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def spread_over_cores(stored: DataFrame) -> DataFrame:
+    """Give every core a share of a table that is small in bytes but costly per row."""
+    n_cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(n_cores) if stored.count() < n_cores * ROWS_WORTH_A_TASK else stored
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -55,7 +55,7 @@ def stream_forest_alerts(
         history = assemble_panel(sales, store_weeks).select(*SALES_KEY, *ANOMALY_FEATURES)
         run_concurrently(
             spark,
-            lambda: IsolationForest().fit_and_flag(history, SALES_KEY)[0].save(saved_model),
+            lambda: IsolationForest().fit_and_flag(materialize(history), SALES_KEY)[0].save(saved_model),
             lambda: FactorTimeline.build(store_weeks.select(*STORE_WEEK, *EXTERNAL_FACTORS), saved_factors),
         )
     model, timeline = IsolationModel.load(saved_model), FactorTimeline.load(saved_factors)
