@@ -74,6 +74,7 @@ def with_medians(sales: DataFrame, n_baskets: int, per_store: bool = False) -> D
 
 def activity_rates(sales: DataFrame, n_baskets: int) -> DataFrame:
     """How often each department is active, and the mean of that rate over the departments."""
-    counts = with_medians(sales, n_baskets).groupBy("dept", "median_sales").agg(F.count_if(is_active()).alias("n_active"))
+    judged = with_medians(sales, n_baskets)
+    counts = judged.groupBy("dept", "median_sales").agg(F.count_if(is_active()).alias("n_active"))
     rates = materialize(counts.withColumn("activity_rate", F.col("n_active") / n_baskets))
     return rates.withColumn("mean_activity_rate", rates.agg(F.avg("activity_rate")).scalar())

@@ -36,7 +36,7 @@ IMPLICATIONS = {
         "unemployment": "Sales are softer where jobs are scarce; size stock and shifts to the local labour market.",
         "fuel_price": "Sales are softer when fuel is dear; reward bigger baskets in stores that people drive to.",
         "temperature": "Cold weeks sell more, so shift stock and staff towards the cold season.",
-        "markdown_total": "Discounts coincide with weak weeks; check whether they react to poor sales before cutting them.",
+        "markdown_total": "Discounts coincide with weak weeks; they may follow poor sales rather than cause them.",
     },
 }
 UNKNOWN_IMPLICATION = "There is no standing advice for this factor."

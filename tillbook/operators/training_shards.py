@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.trees import TREE_SCHEMA, Tree, collect_trees, sum_of_leaves, trees_to_arrow
 from tillbook.sources.storage import checkpoint
 
-MAX_BINS = 256
+MAX_BINS = 128
 ROWS_FOR_BIN_EDGES = 20_000
 
 # Shards are sized by the data alone, so a model does not depend on the cluster that trained it.

@@ -10,8 +10,8 @@ from tillbook.operators import factors
 from tillbook.operators.factors import EXTERNAL_FACTORS, REGRESSION_FEATURES
 from tillbook.operators.features import with_markdowns
 from tillbook.operators.sampling import SEED, sample_rows
+from tillbook.operators.segments import segmented_stores
 from tillbook.plans.inputs import load_panel, load_sales, panel_of, stored_sales, with_store_type
-from tillbook.plans.segmentation import segmented_stores
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output, materialize
 from tillbook.sources.tables import read_features

@@ -85,13 +85,16 @@ def sarima_series_forecast(
     *,
     horizon: int = TEST_WEEKS,
     model: Sarima = Sarima(),
+    store: int | None = None,
+    dept: int | None = None,
 ) -> DataFrame:
     """Fit a seasonal ARIMA model to every series and forecast its last ``horizon`` weeks.
 
-    Writes the returned ``forecasts`` and reports the ``errors`` of each series.
+    Writes the returned ``forecasts`` and reports the ``errors`` of each series. ``store`` and
+    ``dept`` optionally restrict the series.
     """
     output = Output.for_job(spark, "sarima_series_forecast", out_dir)
-    weekly = resample_to_weeks(load_sales(spark, data_dir))
+    weekly = resample_to_weeks(load_sales(spark, data_dir, store, dept))
     forecasts = output.write("forecasts", forecast_holdout(weekly, horizon, model))
     output.report(errors=holdout.forecast_errors(forecasts, [*SERIES, "method"]))
     return forecasts

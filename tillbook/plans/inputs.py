@@ -1,16 +1,23 @@
 """The cleaned inputs that most jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.functions.labels import lookup
 from tillbook.operators.cleaning import clean, trading_days
-from tillbook.operators.features import assemble_panel, store_week_features
+from tillbook.operators.features import TYPE_CODES, assemble_panel, store_week_features
+from tillbook.operators.profiles import complete_profiles, store_profiles
 from tillbook.sources.storage import materialize
 from tillbook.sources.tables import read_features, read_sales, read_stores
 
 
-def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean sales history as a lazy plan, for jobs that read it once."""
-    return clean(read_sales(spark, data_dir))
+def load_sales(spark: SparkSession, data_dir: str, store: int | None = None, dept: int | None = None) -> DataFrame:
+    """The clean sales history as a lazy plan, optionally of one store, one department or both."""
+    sales = clean(read_sales(spark, data_dir))
+    for column, wanted in (("store", store), ("dept", dept)):
+        if wanted is not None:
+            sales = sales.where(F.col(column) == wanted)
+    return sales
 
 
 def stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +47,9 @@ def load_panel(spark: SparkSession, data_dir: str, floor: float = 0.0) -> DataFr
     """
     raw_sales = read_sales(spark, data_dir)
     return assemble_panel(clean(raw_sales, floor), load_store_weeks(spark, data_dir, trading_days(raw_sales)))
+
+
+def load_typed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete store profiles with their ``store_type``."""
+    store_type = lookup("type_encoded", {code: name for name, code in TYPE_CODES.items()})
+    return complete_profiles(store_profiles(load_panel(spark, data_dir))).withColumn("store_type", store_type)

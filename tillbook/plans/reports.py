@@ -11,9 +11,9 @@ from tillbook.operators.ensembles import RandomForest
 from tillbook.operators.factors import markdown_effect
 from tillbook.operators.learning import Learner, train
 from tillbook.operators.seasonality import holiday_lift
+from tillbook.operators.segments import segmented_stores
 from tillbook.operators.silhouette import silhouette_report
 from tillbook.plans.inputs import load_panel, load_sales, stored_sales, with_store_type
-from tillbook.plans.segmentation import segmented_stores
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import materialize
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tillbook.columns import PROFILE_FIGURES
 from tillbook.functions.labels import lookup
 from tillbook.operators import clustering, profiles, validity
-from tillbook.operators.features import SIZE_BUCKETS, TYPE_CODES, encode_stores
+from tillbook.operators.features import SIZE_BUCKETS, encode_stores
 from tillbook.operators.feed import standing_reports, upsert_reports, usable_reports
 from tillbook.operators.ranking import top_ranked
 from tillbook.operators.segments import N_SEGMENTS, SegmentModel, learn_segments, locate_stores
 from tillbook.operators.silhouette import silhouette_report, store_silhouettes
-from tillbook.plans.inputs import load_panel, panel_of, stored_sales
+from tillbook.plans.inputs import load_panel, load_typed_profiles, panel_of, stored_sales
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output, materialize
 from tillbook.sources.tables import read_feed, read_stores
@@ -28,23 +28,11 @@ def store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.store_profiles(load_panel(spark, data_dir))
 
 
-def typed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete profiles with their ``store_type``."""
-    store_type = lookup("type_encoded", {code: name for name, code in TYPE_CODES.items()})
-    return profiles.complete_profiles(store_profile(spark, data_dir)).withColumn("store_type", store_type)
-
-
 def _typed_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, points = locate_stores(materialize(typed_profiles(spark, data_dir)))
+    _, points = locate_stores(materialize(load_typed_profiles(spark, data_dir)))
     return points
 
 
-def segmented_stores(panel: DataFrame) -> DataFrame:
-    """The complete profiles of a panel with their segment in the standard segmentation."""
-    _, stores = learn_segments(*locate_stores(materialize(profiles.store_profiles(panel))))
-    return stores
-
-
 def scaled_store_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Standardise the complete store profiles so that every figure weighs the same in distances.
 
@@ -91,7 +79,7 @@ def ward_store_clusters(spark: SparkSession, data_dir: str, *, n_clusters: int =
 
 def name_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stores of each size bucket and name the buckets by their sales."""
-    bucketed = encode_stores(typed_profiles(spark, data_dir)).dropna(subset=["size_bucket"])
+    bucketed = encode_stores(load_typed_profiles(spark, data_dir)).dropna(subset=["size_bucket"])
     return profiles.name_by_sales(profiles.mean_profiles(bucketed, "size_bucket"), lookup("size_bucket", SIZE_BUCKETS))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.profiles import mean_profiles
+from tillbook.operators.segments import segmented_stores
 from tillbook.operators.strategy import (
     ADVICE_COLUMNS,
     INVENTORY_COLUMNS,
@@ -11,8 +12,7 @@ from tillbook.operators.strategy import (
     advise,
     recommendation,
 )
-from tillbook.plans.inputs import load_panel
-from tillbook.plans.segmentation import segmented_stores, typed_profiles
+from tillbook.plans.inputs import load_panel, load_typed_profiles
 from tillbook.sources.storage import Output, materialize
 
 SEGMENT_FIGURES = [
@@ -28,7 +28,7 @@ SEGMENT_FIGURES = [
 
 
 def _advice_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return advise(mean_profiles(typed_profiles(spark, data_dir), "store_type"))
+    return advise(mean_profiles(load_typed_profiles(spark, data_dir), "store_type"))
 
 
 def inventory_strategy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,7 @@ def weekly_series(
 
     ``store`` and ``dept`` optionally restrict the sales that are totalled.
     """
-    sales = load_sales(spark, data_dir)
-    for column, wanted in (("store", store), ("dept", dept)):
-        if wanted is not None:
-            sales = sales.where(F.col(column) == wanted)
+    sales = load_sales(spark, data_dir, store, dept)
     return interpolate_fridays(totals_at_all_levels(sales), ["level", *SERIES])
 
 
