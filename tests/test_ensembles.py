@@ -12,6 +12,7 @@ from tillbook.operators.ensembles import BoostedTrees, RandomForest
 from tillbook.operators.fine_tuning import adjust_forecasts, fit_store_adjustments
 from tillbook.operators.learning import MISSING, train
 from tillbook.operators.shapley import explain_predictions, tree_contributions
+from tillbook.operators.spark_ml import InSparkMl
 from tillbook.operators.trees import grow_regression_tree, leaf_of_rows, node_totals, sum_of_leaves
 from tillbook.session import map_concurrently
 from tillbook.sources.storage import Output, materialize
@@ -50,7 +51,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def models(spark, training):
-    learners = LEARNERS | {f"spark {name}": learner.in_spark_ml() for name, learner in LEARNERS.items()}
+    learners = LEARNERS | {f"spark {name}": InSparkMl(learner) for name, learner in LEARNERS.items()}
     return dict(zip(learners, map_concurrently(spark, lambda name: learners[name].fit(training, FEATURES), learners)))
 
 

@@ -19,19 +19,23 @@ def all_baskets(sales: DataFrame) -> DataFrame:
     return sales.select(*STORE_WEEK).distinct()
 
 
+def _list_departments(sales: DataFrame) -> list[int]:
+    """The departments in ascending order, refusing more than the session allows a pivot to have."""
+    setting = "spark.sql.pivotMaxValues"
+    max_columns = int(sales.sparkSession.conf.get(setting))
+    departments = sales.select("dept").distinct().orderBy("dept").take(max_columns + 1)
+    if len(departments) > max_columns:
+        raise ValueError(f"A column per department would take more than {max_columns} columns; raise {setting}.")
+    return [row.dept for row in departments]
+
+
 def sales_matrix(sales: DataFrame) -> DataFrame:
-    """One row per basket: ``n_depts`` with a row in it, and ``dept_<number>`` in ascending order.
-
-    Like any pivot, this refuses more columns than ``spark.sql.pivotMaxValues``.
-    """
-    pivoted = sales.groupBy(*STORE_WEEK).pivot("dept").sum("weekly_sales")
-    departments = pivoted.columns[len(STORE_WEEK) :]
-    all_amounts = ", ".join(f"`{dept}`" for dept in departments)
-    return pivoted.selectExpr(
-        *STORE_WEEK,
-        f"size(array_compact(array({all_amounts}))) AS n_depts",
-        *[f"coalesce(`{dept}`, 0D) AS `{DEPARTMENT_PREFIX}{dept}`" for dept in departments],
-    )
+    """One row per basket: ``n_depts`` with a row in it, and ``dept_<number>`` in ascending order."""
+    # Unlike ``pivot``, this shuffles each basket's few amounts once and widens them only afterwards.
+    sold = F.map_from_entries(F.collect_list(F.struct("dept", "weekly_sales")))
+    baskets = sales.groupBy(*STORE_WEEK).agg(sold.alias("sold"))
+    amounts = [f"coalesce(sold[{dept}], 0D) AS `{DEPARTMENT_PREFIX}{dept}`" for dept in _list_departments(sales)]
+    return baskets.selectExpr(*STORE_WEEK, "size(sold) AS n_depts", *amounts)
 
 
 def pack_amounts(matrix: DataFrame) -> DataFrame:

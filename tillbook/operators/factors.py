@@ -1,6 +1,6 @@
 """How prices, jobs, fuel, weather and promotions go together with sales.
 
-Each analysis is one aggregation over the panel; only a handful of moments leaves the executors.
+The analyses are plain aggregations over the panel; only a handful of moments leaves the executors.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.columns import MARKDOWNS
-from tillbook.functions.aggregates import correlation, mean_where, varies
+from tillbook.functions.aggregates import correlation, mean_where
 from tillbook.functions.labels import lookup
 from tillbook.operators.ranking import top_ranked
+from tillbook.operators.scaling import Scaling
 from tillbook.operators.scopes import by_chain_and_type
 from tillbook.session import local_frame
 
@@ -82,35 +83,32 @@ def correlation_matrix(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(moments, "pair", "left").fillna(0, ["n_rows"]).drop("pair")
 
 
-def _covariances(rows: DataFrame) -> tuple[int, np.ndarray]:
-    """The row count and the population covariance matrix, exactly 0 for constant columns."""
-    names = rows.columns
-    upper = [F.covar_pop(first, second) for first, second in combinations_with_replacement(names, 2)]
-    n_rows, entries, varying = rows.agg(F.count("*"), F.array(*upper), F.array(*map(varies, names))).first()
-    matrix = np.zeros((len(names), len(names)))
+def _mean_products(rows: DataFrame) -> tuple[int, np.ndarray]:
+    """The row count and the matrix of the mean products of every two columns."""
+    pairs = combinations_with_replacement(rows.columns, 2)
+    n_rows, *sums = rows.selectExpr("count(*)", *[f"sum(`{first}` * `{second}`)" for first, second in pairs]).first()
+    matrix = np.zeros((len(rows.columns),) * 2)
     if n_rows:
-        matrix[np.triu_indices(len(names))] = entries
-        matrix = (matrix + np.triu(matrix, 1).T) * np.outer(varying, varying)
-    return n_rows, matrix
+        matrix[np.triu_indices(len(matrix))] = np.array(sums) / n_rows
+    return n_rows, matrix + np.triu(matrix, 1).T
 
 
 def regress_sales(panel: DataFrame, features: Sequence[str] = REGRESSION_FEATURES) -> DataFrame:
     """Least-squares effect on sales of one standard deviation of each feature, others held equal.
 
     All complete rows count. The normal equations are solved with a pseudo-inverse, so a constant
-    feature gets 0 and collinear features share their effect evenly.
+    feature gets 0 and collinear features share their effect evenly. ``panel`` is read twice.
     """
     features = _present(panel, features)
-    n_rows, covariance = _covariances(panel.select(*features, "weekly_sales").dropna())
-    deviation = np.sqrt(np.diag(covariance)[:-1])
-    scale = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)
-    between_features = covariance[:-1, :-1] * np.outer(scale, scale)
-    with_sales, sales_variance = covariance[:-1, -1] * scale, covariance[-1, -1]
-    coefficients = np.linalg.pinv(between_features, rcond=COLLINEARITY_LIMIT, hermitian=True) @ with_sales
-    r_squared = float(coefficients @ with_sales / sales_variance) if sales_variance > 0 else None
-
-    rows = local_frame(panel.sparkSession, feature=features, coefficient=coefficients).where(F.lit(n_rows > 0))
-    rows = rows.withColumn("coefficient", F.bround("coefficient", 2))
+    complete = panel.select(*features, "weekly_sales").dropna()
+    scaling = Scaling.fit(complete, complete.columns)
+    n_rows, correlations = _mean_products(scaling.transform(complete))
+    with_sales, sales_deviation = correlations[:-1, -1], scaling.deviations[-1]
+    effects = np.linalg.pinv(correlations[:-1, :-1], rcond=COLLINEARITY_LIMIT, hermitian=True) @ with_sales
+    r_squared = float(effects @ with_sales) if sales_deviation > 0 else None
+
+    rows = local_frame(panel.sparkSession, feature=features, coefficient=effects * sales_deviation)
+    rows = rows.where(F.lit(n_rows > 0)).withColumn("coefficient", F.bround("coefficient", 2))
     ranked = top_ranked(rows, [F.abs("coefficient").desc(), "feature"], len(features), "feature_rank")
     return ranked.withColumns({"r_squared": F.lit(r_squared).cast("double"), "n_rows": F.lit(n_rows).cast("long")})
 

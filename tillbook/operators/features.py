@@ -83,12 +83,12 @@ def store_week_features(trading_days: DataFrame, stores: DataFrame, raw_features
     return with_factor_changes(fill_from_chain(factors.join(encode_stores(stores), "store", "left")))
 
 
-def assemble_panel(sales: DataFrame, store_weeks: DataFrame) -> DataFrame:
-    """The modelling panel: one row per clean sales row, with all features.
+def assemble_panel(lagged_sales: DataFrame, store_weeks: DataFrame) -> DataFrame:
+    """The modelling panel from the results of ``with_lag_features`` and ``store_week_features``.
 
     The sales meet everything else in a single join on store and day, a key that spreads even a
-    dominant store over the calendar. Lags come first, while the rows are still narrow.
+    dominant store over the calendar. It comes last, so that only narrow rows are ever shuffled.
     """
-    panel = with_lag_features(sales).join(store_weeks, STORE_WEEK, "left")
+    panel = lagged_sales.join(store_weeks, STORE_WEEK, "left")
     panel = panel.withColumns({"is_holiday": F.col("is_holiday").cast("int"), **calendar_features("week_date")})
     return panel.select(*PANEL_COLUMNS)

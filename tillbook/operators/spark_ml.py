@@ -1,0 +1,73 @@
+"""Spark ML's tree regressors as learners for the forecasting jobs.
+
+They search every split over all rows, which takes far longer than the sharded ensembles do.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.ensembles import BoostedTrees, RandomForest
+from tillbook.operators.learning import feature_values, training_examples, with_forecast
+from tillbook.sources.storage import Output, checkpoint
+
+ROWS_PER_TASK = 50_000
+
+
+@dataclass(frozen=True)
+class SparkMlModel:
+    """A fitted Spark ML pipeline of a vector assembler and a tree regressor."""
+
+    pipeline: PipelineModel
+
+    @property
+    def features(self) -> list[str]:
+        return self.pipeline.stages[0].getInputCols()
+
+    def forecast(self, rows: DataFrame) -> DataFrame:
+        inputs = rows.select(F.struct("*").alias("row"), *feature_values(self.features))
+        predicted = self.pipeline.transform(inputs).select("row.*", "prediction")
+        return with_forecast(predicted, F.col("prediction")).drop("prediction")
+
+    def importances(self) -> dict[str, float]:
+        return dict(zip(self.features, self.pipeline.stages[-1].featureImportances.toArray().tolist()))
+
+    def save(self, output: Output) -> None:
+        self.pipeline.write().overwrite().save(output.path("spark_ml"))
+
+    @classmethod
+    def load(cls, output: Output) -> "SparkMlModel":
+        return cls(PipelineModel.load(output.path("spark_ml")))
+
+
+@dataclass(frozen=True)
+class InSparkMl:
+    """Spark ML's counterpart of an ensemble, with the same settings."""
+
+    settings: RandomForest | BoostedTrees
+
+    def _regressor(self) -> Estimator:
+        settings = self.settings
+        shared = {"maxDepth": settings.max_depth, "minInstancesPerNode": settings.min_leaf_rows, "seed": settings.seed}
+        if isinstance(settings, RandomForest):
+            return RandomForestRegressor(numTrees=settings.n_trees, featureSubsetStrategy="all", **shared)
+        return GBTRegressor(
+            maxIter=settings.n_trees,
+            # Spark ML fits the gradient of the squared error, which is twice the residual.
+            stepSize=settings.learning_rate / 2,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            **shared,
+        )
+
+    def fit(self, rows: DataFrame, features: Sequence[str]) -> SparkMlModel:
+        examples = training_examples(rows, features, self.settings.seed)
+        # Spark ML samples by partition and position, so the layout is fixed by the data alone.
+        laid_out = examples.repartition(rows.count() // ROWS_PER_TASK + 1, "draw").sortWithinPartitions("draw")
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        return SparkMlModel(Pipeline(stages=[assembler, self._regressor()]).fit(checkpoint(laid_out)))

@@ -59,6 +59,18 @@ def _bin_edges(examples: DataFrame, features: Sequence[str], n_rows: int) -> lis
     return [np.unique(np.quantile(column, levels, method="lower")) for column in sample.columns]
 
 
+def _binned(examples: DataFrame, features: Sequence[str], edges: list[np.ndarray]) -> DataFrame:
+    """Shrink the features to a byte each, in ``bins``, before the rows are shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = np.array([cuts.searchsorted(batch[name]) for name, cuts in zip(features, edges)], np.uint8)
+            by_row = pa.Array.from_buffers(pa.binary(len(bins)), len(batch), [None, pa.py_buffer(bins.T.tobytes())])
+            yield pa.record_batch({"draw": batch["draw"], "label": batch["label"], "bins": by_row.cast(pa.binary())})
+
+    return examples.mapInArrow(run, "draw double, label double, bins binary")
+
+
 @dataclass(frozen=True)
 class TrainingShards:
     """All training rows, binned to a byte per feature and packed into one row of ``frame`` per shard."""
@@ -81,10 +93,10 @@ class TrainingShards:
 
         def pack_rows(rows: pa.Table) -> pa.Table:
             ordered = rows.sort_by("draw")
-            bins = np.array([cuts.searchsorted(ordered[name]) for name, cuts in zip(features, edges)], np.uint8)
+            bins = np.frombuffer(b"".join(ordered["bins"].to_numpy()), np.uint8).reshape(len(ordered), -1).T
             return _pack(Shard(rows["number"][0].as_py(), bins, ordered["label"].to_numpy() - mean_label))
 
-        dealt = examples.withColumn("number", (F.col("draw") * n_shards).cast("int"))
+        dealt = _binned(examples, features, edges).withColumn("number", (F.col("draw") * n_shards).cast("int"))
         packed = dealt.repartitionById(n_tasks, "number").groupBy("number").applyInArrow(pack_rows, _SHARD_SCHEMA)
         return cls(checkpoint(packed), n_shards, edges, mean_label)
 

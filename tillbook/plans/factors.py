@@ -48,7 +48,7 @@ def factor_regression(
     spark: SparkSession, data_dir: str, *, features: Sequence[str] = REGRESSION_FEATURES
 ) -> DataFrame:
     """Estimate each factor's effect on sales while the others, store size and type are held equal."""
-    return factors.regress_sales(load_panel(spark, data_dir), features)
+    return factors.regress_sales(panel_of(spark, data_dir, stored_sales(spark, data_dir)), features)
 
 
 def regression_sample(spark: SparkSession, data_dir: str, *, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:

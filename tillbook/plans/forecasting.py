@@ -20,7 +20,7 @@ from tillbook.operators.sarima import Sarima, forecast_holdout
 from tillbook.operators.shapley import explain_predictions
 from tillbook.operators.weekly_calendar import resample_to_weeks
 from tillbook.plans.anomalies import anomaly_stage
-from tillbook.plans.inputs import load_panel, load_sales, load_store_weeks, stored_sales
+from tillbook.plans.inputs import load_panel, load_sales, panel_of, stored_panel, stored_panel_parts, stored_sales
 from tillbook.session import local_frame, map_concurrently, run_concurrently
 from tillbook.sources.storage import Output, materialize
 from tillbook.sources.tables import read_features, read_stores
@@ -38,7 +38,7 @@ def _beside_actuals(forecasts: DataFrame, *further_columns: str) -> DataFrame:
 
 
 def _split_panel(spark: SparkSession, data_dir: str, test_weeks: int) -> tuple[DataFrame, DataFrame]:
-    panel = materialize(load_panel(spark, data_dir))
+    panel = stored_panel(spark, data_dir)
     return holdout.split_at(panel, holdout.cutoff_date(panel, test_weeks))
 
 
@@ -169,9 +169,8 @@ def rolling_eight_week_forecast(
     of its own origin and keeps all others.
     """
     output = Output.for_job(spark, "rolling_eight_week_forecast", out_dir)
-    sales = stored_sales(spark, data_dir)
+    sales, store_weeks = stored_panel_parts(spark, data_dir)
     origin = holdout.cutoff_date(sales, test_weeks=1)
-    store_weeks = materialize(load_store_weeks(spark, data_dir, sales))
 
     def coming_weeks() -> DataFrame:
         timeline = FactorTimeline.build(store_weeks, output.child("factor_timeline"))
@@ -179,7 +178,7 @@ def rolling_eight_week_forecast(
 
     model, series, coming = run_concurrently(
         spark,
-        lambda: train(learner, materialize(assemble_panel(sales, store_weeks))),
+        lambda: train(learner, assemble_panel(sales, store_weeks)),
         lambda: materialize(outlook.recent_amounts(sales, origin)),
         coming_weeks,
     )
@@ -297,6 +296,6 @@ def forecast_demand(
     """
     output = Output.for_job(spark, "forecast_demand", out_dir)
     anomalies = output.child("anomalies")
-    anomaly_stage(materialize(load_panel(spark, data_dir)), anomalies, "cap")
+    anomaly_stage(panel_of(spark, data_dir, stored_sales(spark, data_dir)), anomalies, "cap")
     comparison = forecast_stage(anomalies.read("treated_panel"), output, test_weeks, learners)
     return comparison.select("model", "n_rows", "rmse", "mae", "mape")

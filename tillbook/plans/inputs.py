@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import lookup
 from tillbook.operators.cleaning import clean, trading_days
-from tillbook.operators.features import TYPE_CODES, assemble_panel, store_week_features
+from tillbook.operators.features import TYPE_CODES, assemble_panel, store_week_features, with_lag_features
 from tillbook.operators.profiles import complete_profiles, store_profiles
 from tillbook.sources.storage import materialize
 from tillbook.sources.tables import read_features, read_sales, read_stores
@@ -36,8 +36,22 @@ def load_store_weeks(spark: SparkSession, data_dir: str, days: DataFrame) -> Dat
 
 
 def panel_of(spark: SparkSession, data_dir: str, sales: DataFrame) -> DataFrame:
-    """The modelling panel of stored clean sales, cheap enough to read several times."""
-    return assemble_panel(sales, load_store_weeks(spark, data_dir, sales))
+    """The modelling panel of stored clean sales; cheap to read again as long as no lags are used."""
+    return assemble_panel(with_lag_features(sales), load_store_weeks(spark, data_dir, sales))
+
+
+def stored_panel_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The sales with their lags and the store-weeks, both computed up front."""
+    lagged_sales = materialize(with_lag_features(load_sales(spark, data_dir)))
+    return lagged_sales, materialize(load_store_weeks(spark, data_dir, lagged_sales))
+
+
+def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling panel for jobs that make several passes over it.
+
+    Joining its two parts again for each pass costs less than writing the wide rows out.
+    """
+    return assemble_panel(*stored_panel_parts(spark, data_dir))
 
 
 def load_panel(spark: SparkSession, data_dir: str, floor: float = 0.0) -> DataFrame:
@@ -46,7 +60,8 @@ def load_panel(spark: SparkSession, data_dir: str, floor: float = 0.0) -> DataFr
     Only the store-weeks are computed up front, and a job pays just for the columns it uses.
     """
     raw_sales = read_sales(spark, data_dir)
-    return assemble_panel(clean(raw_sales, floor), load_store_weeks(spark, data_dir, trading_days(raw_sales)))
+    store_weeks = load_store_weeks(spark, data_dir, trading_days(raw_sales))
+    return assemble_panel(with_lag_features(clean(raw_sales, floor)), store_weeks)
 
 
 def load_typed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

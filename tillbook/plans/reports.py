@@ -13,7 +13,7 @@ from tillbook.operators.learning import Learner, train
 from tillbook.operators.seasonality import holiday_lift
 from tillbook.operators.segments import segmented_stores
 from tillbook.operators.silhouette import silhouette_report
-from tillbook.plans.inputs import load_panel, load_sales, stored_sales, with_store_type
+from tillbook.plans.inputs import load_sales, stored_panel, stored_sales, with_store_type
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import materialize
 
@@ -55,7 +55,7 @@ def kpi_summary(spark: SparkSession, data_dir: str, *, learner: Learner = Random
 
     A figure is null when there is too little data for it.
     """
-    panel = materialize(load_panel(spark, data_dir))
+    panel = stored_panel(spark, data_dir)
     (overall_mape, large_amount_mape), silhouette = run_concurrently(
         spark, lambda: _forecast_quality(panel, learner), lambda: _segment_quality(panel)
     )

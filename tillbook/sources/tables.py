@@ -10,6 +10,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillbook.sources import files
 from tillbook.sources.schemas import FEATURES, FEED, SALES, STORES, UPLOAD_LINES, Source
 
+# In CSV text, a null is written as NA or left empty, and a quote inside quotes is doubled.
+CSV_OPTIONS = {"nullValue": "NA", "emptyValue": "NA", "escape": '"'}
+
 # CSV headers that differ from the column's name by more than case and punctuation.
 HEADER_ALIASES = {"date": "date_text", "type": "store_type", "size": "store_size"}
 
@@ -46,8 +49,7 @@ def _read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
         fields.append(declared.get(name, StructField(f"ignored_{position}", StringType())))
     _require_columns(source, [field.name for field in fields], path)
 
-    rows = spark.read.csv(path, schema=StructType(fields), header=True, nullValue="NA", escape='"')
-    return rows.select(*source.schema.names).replace("", None)
+    return spark.read.options(**CSV_OPTIONS).csv(path, StructType(fields), header=True).select(*source.schema.names)
 
 
 def _read(spark: SparkSession, path: str, source: Source) -> DataFrame:

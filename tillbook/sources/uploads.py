@@ -1,70 +1,70 @@
 """Validating and typing uploaded CSV files that arrive as a table of text lines.
 
-Each line is judged on its own by column expressions, so one huge upload spreads over as many tasks
-as any other data and nothing is shuffled.
+Each line is judged on its own against patterns derived from the declared schemas, so one huge upload
+spreads over as many tasks as any other data and nothing is shuffled.
 """
 
-import operator
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from tillbook.functions.numbers import finite
 from tillbook.sources.schemas import CSV_SOURCES, UPLOAD_LINES, Source
+from tillbook.sources.tables import CSV_OPTIONS
 
 HEADER_LINE = 1
-NULL_TOKENS = ["", "NA"]
 REQUIRED_VALUES = ("store", "dept", "is_holiday")
 
-# A quoted or a bare field and its comma. Possessive quantifiers keep run-on lines linear.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_ENCLOSING_QUOTES = r'(?s)\A"(.*)"\z'
+# A quoted or a bare field. Possessive quantifiers keep the matching of run-on lines linear.
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_NULL = "NA|"
+_UNPARSED = "unparsed_line"
 
-# Stricter than a cast, which would also take padding, exponents, "yes" or "1" for true.
+# Stricter than Spark's CSV parser, which would also take padding, exponents or NaN.
 _SPELLING = {
-    LongType(): r"\A-?[0-9]++\z",
-    IntegerType(): r"\A-?[0-9]++\z",
-    DoubleType(): r"\A-?[0-9]++(\.[0-9]++)?\z",
-    BooleanType(): r"(?i)\A(true|false)\z",
+    LongType(): "-?[0-9]++",
+    IntegerType(): "-?[0-9]++",
+    DoubleType(): r"-?(?=[0-9])0*+[0-9]{0,308}+(?:\.[0-9]++)?",
+    BooleanType(): "(?i:true|false)",
 }
 
 
-def _split_fields(line: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    unquoted = F.transform(
-        written,
-        lambda text: F.when(
-            text.startswith('"'),
-            F.replace(F.regexp_replace(text, _ENCLOSING_QUOTES, "$1"), F.lit('""'), F.lit('"')),
-        ).otherwise(text),
-    )
-    return F.transform(unquoted, lambda text: F.when(~text.isin(NULL_TOKENS), text))
+def _bare_or_quoted(pattern: str) -> str:
+    return f'(?:{pattern}|"(?:{pattern})")'
+
+
+def _value_or_null(field: StructField) -> str:
+    spelling = _SPELLING.get(field.dataType)
+    return _bare_or_quoted(f"{spelling}|{_NULL}") if spelling else _ANY_FIELD
+
+
+def _value_if_required(field: StructField) -> str:
+    return _bare_or_quoted(_SPELLING[field.dataType]) if field.name in REQUIRED_VALUES else _value_or_null(field)
+
+
+def _every_field_is(source: Source, pattern_of: Callable[[StructField], str]) -> Column:
+    return F.col("line_text").rlike(r"\A" + ",".join(map(pattern_of, source.schema)) + r"\z")
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    """The value of a field, or null if it does not fit the type."""
-    if data_type not in _SPELLING:
-        return text
-    value = F.when(text.rlike(_SPELLING[data_type]), text.try_cast(data_type))
-    return finite(value) if data_type == DoubleType() else value
+def _record(source: Source) -> Column:
+    schema = StructType(list(source.schema)).add(_UNPARSED, "string")
+    return F.from_csv("line_text", schema.toDDL(), {**CSV_OPTIONS, "columnNameOfCorruptRecord": _UNPARSED})
 
 
 def _first_fault(source: Source) -> Column:
-    fields = F.col("fields")
-    texts = [(field, fields[position]) for position, field in enumerate(source.schema)]
-    misfits = [text.isNotNull() & _typed(text, field.dataType).isNull() for field, text in texts]
-    gaps = [text.isNull() for field, text in texts if field.name in REQUIRED_VALUES]
+    # Only a long run of digits can be out of range, so other lines need not be parsed to find out.
+    out_of_range = F.col("line_text").rlike("[0-9]{10}") & _record(source)[_UNPARSED].isNotNull()
     return (
-        F.when(F.size(fields) != len(texts), "field_count")
-        .when(reduce(operator.or_, misfits), "bad_value")
-        .when(reduce(operator.or_, gaps), "missing_value")
+        F.when(_every_field_is(source, _value_if_required) & ~out_of_range, None)
+        .when(~_every_field_is(source, lambda field: _ANY_FIELD), "field_count")
+        .when(~_every_field_is(source, _value_or_null) | out_of_range, "bad_value")
+        .otherwise("missing_value")
     )
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
-    """Add the split ``fields`` and the ``reason`` for rejection, null if the line is accepted.
+    """Add the ``reason`` for rejecting a line, which is null if the line is accepted.
 
     Headers, empty lines and files of unknown kinds are skipped.
     """
@@ -74,23 +74,19 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         & (F.col("line_text") != "")
     )
     faults = [F.when(F.col("file_kind") == source.kind, _first_fault(source)) for source in CSV_SOURCES]
-    split = records.withColumn("fields", _split_fields(F.col("line_text")))
-    return split.withColumn("reason", F.coalesce(*faults))
+    return records.select(*UPLOAD_LINES.schema.names, F.coalesce(*faults).alias("reason"))
 
 
 def rejected_lines(validated: DataFrame) -> DataFrame:
     """The rejected lines, uncut, with their reason."""
-    return validated.where(F.col("reason").isNotNull()).select(*UPLOAD_LINES.schema.names, "reason")
+    return validated.where(F.col("reason").isNotNull())
 
 
 def accepted_rows(validated: DataFrame, source: Source) -> DataFrame:
     """The accepted lines of one kind of file in its declared schema, with line and upload ids."""
-    accepted = validated.where(F.col("reason").isNull() & (F.col("file_kind") == source.kind))
-    values = [
-        F.get("fields", position).try_cast(field.dataType).alias(field.name)
-        for position, field in enumerate(source.schema)
-    ]
-    return accepted.select("line_id", "upload_id", *values)
+    accepted = validated.where((F.col("file_kind") == source.kind) & F.col("reason").isNull())
+    records = accepted.select("line_id", "upload_id", _record(source).alias("record"))
+    return records.select("line_id", "upload_id", "record.*").drop(_UNPARSED)
 
 
 def first_store_lines(stores: DataFrame) -> DataFrame:

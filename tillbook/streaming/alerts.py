@@ -11,7 +11,7 @@ from tillbook.columns import SALES_KEY, SERIES, STORE_WEEK
 from tillbook.operators.anomalies import check_limits, series_statistics
 from tillbook.operators.as_of import FactorTimeline
 from tillbook.operators.factors import EXTERNAL_FACTORS
-from tillbook.operators.features import assemble_panel, encode_stores
+from tillbook.operators.features import assemble_panel, encode_stores, with_lag_features
 from tillbook.operators.feed import first_deliveries, usable_reports
 from tillbook.operators.isolation_forest import ANOMALY_FEATURES, IsolationForest, IsolationModel
 from tillbook.plans.inputs import load_sales, load_store_weeks, stored_sales
@@ -52,7 +52,7 @@ def stream_forest_alerts(
     if not (IsolationModel.is_saved(saved_model) and FactorTimeline.is_saved(saved_factors)):
         sales = stored_sales(spark, data_dir)
         store_weeks = load_store_weeks(spark, data_dir, sales)
-        history = assemble_panel(sales, store_weeks).select(*SALES_KEY, *ANOMALY_FEATURES)
+        history = assemble_panel(with_lag_features(sales), store_weeks).select(*SALES_KEY, *ANOMALY_FEATURES)
         run_concurrently(
             spark,
             lambda: IsolationForest().fit_and_flag(materialize(history), SALES_KEY)[0].save(saved_model),
