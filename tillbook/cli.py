@@ -76,6 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the source tables or CSV files")
         command.add_argument("--out-dir", help="folder for the job's tables and models, and for its result")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.set_defaults(job=job)
         _add_job_options(command, job)
     return parser
@@ -84,12 +85,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, out_dir = options.pop("job"), options.pop("data_dir"), options.pop("out_dir")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = out_dir
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    spark = build_session(f"tillbook {job.__name__}")
+    spark = build_session(f"tillbook {job.__name__}", settings)
     result = job(spark, data_dir, **options)
     if out_dir:
         result = Output(spark, out_dir).write("result", result)

@@ -45,24 +45,27 @@ def _department_moments(sales: DataFrame, n_baskets: int) -> DataFrame:
     return moments.where("varies").drop("varies")
 
 
+def _stripes(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For ``width`` departments at a time: their numbers, the baskets they are in and those amounts."""
+    basket = np.repeat(np.arange(batch.num_rows), batch["depts"].value_lengths())
+    depts, column = np.unique(batch["depts"].flatten(), return_inverse=True)
+    amounts = batch["amounts"].flatten().to_numpy()
+    for first in range(0, len(depts), width):
+        chosen = (column >= first) & (column < first + width)
+        baskets, row = np.unique(basket[chosen], return_inverse=True)
+        matrix = np.zeros((len(baskets), min(width, len(depts) - first)))
+        matrix[row, column[chosen] - first] = amounts[chosen]
+        yield depts[first : first + width], baskets, matrix
+
+
 def _batch_products(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Sum the products of every two departments over each batch, ``width`` departments at a time."""
+    """Sum the products of every two departments over each batch of baskets."""
     for batch in batches:
-        basket = np.repeat(np.arange(batch.num_rows), batch["depts"].value_lengths())
-        depts, column = np.unique(batch["depts"].flatten(), return_inverse=True)
-        amounts, stripe = batch["amounts"].flatten().to_numpy(), column // width
-
-        def dense(number: int) -> np.ndarray:
-            chosen = stripe == number
-            matrix = np.zeros((batch.num_rows, min(width, len(depts) - number * width)))
-            matrix[basket[chosen], column[chosen] % width] = amounts[chosen]
-            return matrix
-
-        for first, second in combinations_with_replacement(range(math.ceil(len(depts) / width)), 2):
-            products = dense(first).T @ dense(second)
-            left, right = np.nonzero(np.triu(products, 1) if first == second else products)
-            pairs = {"dept_a": depts[first * width + left], "dept_b": depts[second * width + right]}
-            yield pa.record_batch({**pairs, "product": products[left, right]})
+        for first, second in combinations_with_replacement(_stripes(batch, width), 2):
+            (dept_a, baskets_a, matrix_a), (dept_b, baskets_b, matrix_b) = first, second
+            products = matrix_a[np.isin(baskets_a, baskets_b)].T @ matrix_b[np.isin(baskets_b, baskets_a)]
+            left, right = np.nonzero((dept_a[:, None] < dept_b) & (products != 0))
+            yield pa.record_batch({"dept_a": dept_a[left], "dept_b": dept_b[right], "product": products[left, right]})
 
 
 def product_sums(rows: DataFrame, amount: Column, width: int = DEPARTMENTS_PER_TILE) -> DataFrame:

@@ -10,12 +10,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.columns import MARKDOWNS
-from tillbook.functions.aggregates import correlation, mean_where
+from tillbook.functions.aggregates import correlation
 from tillbook.functions.labels import lookup
 from tillbook.operators.ranking import top_ranked
 from tillbook.operators.scaling import Scaling
-from tillbook.operators.scopes import by_chain_and_type
 from tillbook.session import local_frame
 
 EXTERNAL_FACTORS = ("cpi", "unemployment", "fuel_price", "temperature", "markdown_total")
@@ -111,20 +109,3 @@ def regress_sales(panel: DataFrame, features: Sequence[str] = REGRESSION_FEATURE
     rows = rows.where(F.lit(n_rows > 0)).withColumn("coefficient", F.bround("coefficient", 2))
     ranked = top_ranked(rows, [F.abs("coefficient").desc(), "feature"], len(features), "feature_rank")
     return ranked.withColumns({"r_squared": F.lit(r_squared).cast("double"), "n_rows": F.lit(n_rows).cast("long")})
-
-
-def markdown_effect(panel: DataFrame) -> DataFrame:
-    """Mean sales with and without a markdown, per channel, for the chain and each store type."""
-    channels = {"any": F.col("has_markdown") == 1, **{channel: F.col(channel) > 0 for channel in MARKDOWNS}}
-    comparisons = [
-        F.struct(
-            F.lit(channel).alias("channel"),
-            F.count_if(active).alias("n_active"),
-            F.count_if(~active).alias("n_inactive"),
-            mean_where(active, "weekly_sales").alias("active_avg"),
-            mean_where(~active, "weekly_sales").alias("inactive_avg"),
-        )
-        for channel, active in channels.items()
-    ]
-    rows = by_chain_and_type(panel).agg(F.array(*comparisons).alias("channels")).select("scope", F.inline("channels"))
-    return rows.withColumn("uplift", F.col("active_avg") - F.col("inactive_avg"))

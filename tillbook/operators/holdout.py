@@ -20,7 +20,7 @@ def holdout_dates(sales: DataFrame, test_weeks: int = TEST_WEEKS) -> list[date]:
         raise ValueError(f"test_weeks must be at least 1, not {test_weeks}")
     latest = sales.select("week_date").distinct().orderBy(F.desc("week_date")).take(test_weeks)
     if len(latest) < test_weeks:
-        raise ValueError(f"Cannot hold out {test_weeks} dates: the sales have only {len(latest)} distinct dates.")
+        raise ValueError(f"The sales have only {len(latest)} distinct dates, but at least {test_weeks} are needed.")
     return sorted(row.week_date for row in latest)
 
 

@@ -1,0 +1,71 @@
+"""What markdowns bring in, and when they bring in most."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.columns import MARKDOWNS
+from tillbook.functions.aggregates import correlation, mean_where, varies
+from tillbook.functions.dates import DAYS_PER_WEEK
+from tillbook.functions.numbers import percent
+from tillbook.operators.scopes import by_chain_and_type
+
+SPEND_BY_CHANNEL = {"any": "markdown_total", **{channel: channel for channel in MARKDOWNS}}
+
+# Weeks further than this ahead of a holiday count as ordinary weeks.
+RUN_UP_WEEKS = 4
+
+
+def markdown_effect(panel: DataFrame) -> DataFrame:
+    """Mean sales with and without a markdown, per channel, for the chain and each store type."""
+    comparisons = []
+    for channel, spend in SPEND_BY_CHANNEL.items():
+        active = F.col(spend) > 0
+        comparison = F.struct(
+            F.lit(channel).alias("channel"),
+            F.count_if(active).alias("n_active"),
+            F.count_if(~active).alias("n_inactive"),
+            mean_where(active, "weekly_sales").alias("active_avg"),
+            mean_where(~active, "weekly_sales").alias("inactive_avg"),
+        )
+        comparisons.append(comparison)
+    rows = by_chain_and_type(panel).agg(F.array(*comparisons).alias("channels")).select("scope", F.inline("channels"))
+    return rows.withColumn("uplift", F.col("active_avg") - F.col("inactive_avg"))
+
+
+def return_per_store(store_weeks: DataFrame) -> DataFrame:
+    """Per store: its markdown spend, and the slope of its weekly total on that spend with its fit.
+
+    Holiday weeks are left out, since they raise spend and sales alike. The slope is null for a
+    store whose spend never varies.
+    """
+    sales, spend = F.col("weekly_sales"), F.col("markdown_total")
+    return store_weeks.where(~F.col("is_holiday")).groupBy("store").agg(
+        F.count("*").alias("n_weeks"),
+        F.sum(spend).alias("markdown_spend"),
+        F.when(varies(spend), F.regr_slope(sales, spend)).alias("sales_per_dollar"),
+        F.pow(correlation("markdown_total", "weekly_sales"), 2).alias("r_squared"),
+    )
+
+
+def uplift_by_holiday_distance(store_weeks: DataFrame, run_up_weeks: int = RUN_UP_WEEKS) -> DataFrame:
+    """Store-weeks with and without a markdown, compared at each distance to the next holiday.
+
+    ``weeks_to_holiday`` is 0 in a holiday week and null outside the run-up. Each week is indexed
+    against the mean of its store, so that large stores do not decide the comparison.
+    """
+    store, day = Window.partitionBy("store"), F.col("week_date")
+    next_holiday = F.min(F.when(F.col("is_holiday"), day)).over(store.orderBy(day.desc()))
+    weeks = store_weeks.withColumns(
+        {
+            "weeks_ahead": F.ceil(F.datediff(next_holiday, day) / DAYS_PER_WEEK).cast("int"),
+            "sales_index": percent("weekly_sales", F.avg("weekly_sales").over(store)),
+        }
+    )
+    active, ahead = F.col("markdown_total") > 0, F.col("weeks_ahead")
+    compared = weeks.groupBy(F.when(ahead <= run_up_weeks, ahead).alias("weeks_to_holiday")).agg(
+        F.count_if(active).alias("n_active"),
+        F.count_if(~active).alias("n_inactive"),
+        mean_where(active, "sales_index").alias("active_index"),
+        mean_where(~active, "sales_index").alias("inactive_index"),
+    )
+    return compared.withColumn("uplift_points", F.col("active_index") - F.col("inactive_index"))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.columns import SALES_KEY
-from tillbook.operators import factors
+from tillbook.columns import SALES_KEY, STORE_WEEK
+from tillbook.functions.dates import friday_on_or_after
+from tillbook.operators import factors, promotions
 from tillbook.operators.factors import EXTERNAL_FACTORS, REGRESSION_FEATURES
 from tillbook.operators.features import with_markdowns
 from tillbook.operators.sampling import SEED, sample_rows
@@ -60,7 +61,24 @@ def regression_sample(spark: SparkSession, data_dir: str, *, size: int = SAMPLE_
 def markdown_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the extra sales of weeks with a markdown, per channel and per store type."""
     sales = with_markdowns(load_sales(spark, data_dir), read_features(spark, data_dir))
-    return factors.markdown_effect(with_store_type(spark, data_dir, sales))
+    return promotions.markdown_effect(with_store_type(spark, data_dir, sales))
+
+
+def _store_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's total per Saturday-to-Friday week, with the markdowns reported for that Friday."""
+    weeks = load_sales(spark, data_dir).withColumn("week_date", friday_on_or_after("week_date")).groupBy(*STORE_WEEK)
+    totals = weeks.agg(F.sum("weekly_sales").alias("weekly_sales"), F.bool_or("is_holiday").alias("is_holiday"))
+    return with_markdowns(totals, read_features(spark, data_dir))
+
+
+def markdown_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for each store how much more it sells per dollar of markdowns in ordinary weeks."""
+    return promotions.return_per_store(_store_week_totals(spark, data_dir))
+
+
+def markdown_timing(spark: SparkSession, data_dir: str, *, run_up_weeks: int = promotions.RUN_UP_WEEKS) -> DataFrame:
+    """Show in which of the weeks before a holiday a markdown goes with the largest gain in sales."""
+    return promotions.uplift_by_holiday_distance(_store_week_totals(spark, data_dir), run_up_weeks)
 
 
 def factor_stage(panel: DataFrame, output: Output) -> DataFrame:

@@ -3,7 +3,7 @@
 from itertools import combinations
 
 from tillbook.columns import MARKDOWNS
-from tillbook.plans.preparation_sql import PREPROCESS_PANEL, in_scopes
+from tillbook.plans.preparation_sql import CLEAN_SALES, PREPROCESS_PANEL, STORE_FACTOR_CHANGES, WEEK_ENDING, in_scopes
 
 _FACTORS = ["cpi", "unemployment", "fuel_price", "temperature", "markdown_total"]
 _WITH_PANEL = f"WITH panel AS MATERIALIZED ({PREPROCESS_PANEL})"
@@ -55,3 +55,36 @@ FROM scoped GROUP BY scope
 """
     for channel, spend in zip(["any", *MARKDOWNS], ["markdown_total", *MARKDOWNS])
 )
+
+_STORE_WEEK_TOTALS = f"""
+SELECT store, week_date, total, holiday, coalesce(markdown_total, 0) AS spend
+FROM (
+    SELECT store, {WEEK_ENDING} AS week_date, sum(weekly_sales) AS total, bool_or(is_holiday) AS holiday
+    FROM ({CLEAN_SALES}) GROUP BY ALL
+)
+LEFT JOIN ({STORE_FACTOR_CHANGES}) USING (store, week_date)
+"""
+
+MARKDOWN_RETURN = f"""
+SELECT store, count(*) AS n_weeks, sum(spend) AS markdown_spend,
+       CASE WHEN count(DISTINCT spend) > 1 THEN covar_pop(total, spend) / var_pop(spend) END AS sales_per_dollar,
+       CASE WHEN count(DISTINCT spend) > 1 AND count(DISTINCT total) > 1 THEN regr_r2(total, spend) END AS r_squared
+FROM ({_STORE_WEEK_TOTALS})
+WHERE NOT holiday
+GROUP BY store
+"""
+
+MARKDOWN_TIMING = f"""
+WITH weeks AS MATERIALIZED (
+    SELECT *, 100 * total / nullif(avg(total) OVER (PARTITION BY store), 0) AS sales_index FROM ({_STORE_WEEK_TOTALS})
+), timed AS (
+    SELECT *, (SELECT min(h.week_date - w.week_date) // 7 FROM weeks h
+               WHERE h.store = w.store AND h.holiday AND h.week_date - w.week_date BETWEEN 0 AND 28)::INT AS ahead
+    FROM weeks w
+)
+SELECT ahead AS weeks_to_holiday, count(*) FILTER (spend > 0) AS n_active, count(*) FILTER (spend <= 0) AS n_inactive,
+       avg(sales_index) FILTER (spend > 0) AS active_index, avg(sales_index) FILTER (spend <= 0) AS inactive_index,
+       active_index - inactive_index AS uplift_points
+FROM timed
+GROUP BY ahead
+"""

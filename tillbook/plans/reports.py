@@ -8,8 +8,8 @@ from tillbook.functions.aggregates import SMALL_AMOUNT, mape
 from tillbook.functions.labels import CHAIN
 from tillbook.operators import distributions, holdout
 from tillbook.operators.ensembles import RandomForest
-from tillbook.operators.factors import markdown_effect
 from tillbook.operators.learning import Learner, train
+from tillbook.operators.promotions import markdown_effect
 from tillbook.operators.seasonality import holiday_lift
 from tillbook.operators.segments import segmented_stores
 from tillbook.operators.silhouette import silhouette_report

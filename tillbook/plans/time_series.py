@@ -76,9 +76,11 @@ def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.holiday_lift(with_store_type(spark, data_dir, load_sales(spark, data_dir)))
 
 
-def time_series_stage(sales: DataFrame, output: Output, period: int = WEEKS_PER_YEAR) -> DataFrame:
+def time_series_stage(
+    sales: DataFrame, output: Output, period: int = WEEKS_PER_YEAR, model: str = "additive"
+) -> DataFrame:
     """Analyse sales that carry ``store_type``, write the stage's tables and return ``chain_weeks``."""
-    flagged = flag_residuals(decompose(_friday_totals(sales, []), [], period), [])
+    flagged = flag_residuals(decompose(_friday_totals(sales, []), [], period, model), [])
     tables = output.write_all(
         chain_weeks=seasonality.mark_holiday_weeks(flagged, sales),
         monthly_seasonality=seasonality.monthly_index(sales),
@@ -89,7 +91,12 @@ def time_series_stage(sales: DataFrame, output: Output, period: int = WEEKS_PER_
 
 
 def analyze_time_series(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period: int = WEEKS_PER_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    period: int = WEEKS_PER_YEAR,
+    model: str = "additive",
 ) -> DataFrame:
     """Decompose the chain's weekly sales, flag irregular weeks and set them against the holidays.
 
@@ -97,4 +104,4 @@ def analyze_time_series(
     ``holiday_overlap``, the holiday rate among flagged weeks and among all weeks.
     """
     sales = with_store_type(spark, data_dir, stored_sales(spark, data_dir))
-    return time_series_stage(sales, Output.for_job(spark, "analyze_time_series", out_dir), period)
+    return time_series_stage(sales, Output.for_job(spark, "analyze_time_series", out_dir), period, model)

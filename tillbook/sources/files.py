@@ -10,7 +10,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -25,6 +25,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.deleteOnExit(hadoop_path)
+
+
 def version_of(spark: SparkSession, path: str) -> str:
     """A text that changes when the file, or the files in the folder, are replaced or added to."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -43,11 +43,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and return a scan of it.
 
     For frames that several passes read. Unlike a cache, the table survives the loss of executors,
-    holds no memory, and tells the planner its true size when it decides what to broadcast.
+    holds no memory, and tells the planner its true size when it decides what to broadcast. It gets
+    a new folder of its own, which is removed when the application ends.
     """
     spark = frame.sparkSession
     path = _fresh_folder(spark, "stage")
-    frame.write.parquet(path)
+    frame.write.mode("errorifexists").parquet(path)
+    files.remove_on_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,9 +1,9 @@
 """Jobs on the live sales feed, built on Structured Streaming.
 
-Each job reads the reports that have arrived since it last ran, updates its tables in ``out_dir``,
-stops, and returns the whole current table; a scheduler runs it as often as fresh figures are
-wanted. Offsets and state are checkpointed in ``out_dir`` too, so a job that is stopped at any point
-goes on from there without losing or repeating a report.
+Each job reads the reports that have arrived since it last ran, updates its tables in ``out_dir`` and
+returns the whole current table. With ``poll_seconds`` it keeps running instead and looks for new
+reports that often. Offsets and state are checkpointed in ``out_dir`` too, so a job that is stopped
+at any point goes on from there without losing or repeating a report.
 
 No job sets a watermark: stores restate weeks months later, and every such report has to count.
 """

@@ -24,7 +24,12 @@ _REPORT_COLUMNS = ["report_id", *SALES_KEY, "weekly_sales"]
 
 
 def stream_anomaly_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append to ``alerts`` each report that breaks its series' Z-score limit or quartile fences."""
     output = Output.for_job(spark, "stream_anomaly_alerts", out_dir)
@@ -36,11 +41,16 @@ def stream_anomaly_alerts(
         *_REPORT_COLUMNS, "z_score", "anomaly_zscore", "anomaly_iqr", direction.alias("direction")
     )
     # Copies get the same verdict, so they are dropped last and the state holds only the alerts.
-    return keep_appending(first_deliveries(alerts), output, "alerts")
+    return keep_appending(first_deliveries(alerts), output, "alerts", poll_seconds)
 
 
 def stream_forest_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Score each report with the history's isolation forest and append it to ``scored_reports``.
 
@@ -62,5 +72,6 @@ def stream_forest_alerts(
 
     reports = first_deliveries(usable_reports(stream_feed(spark, data_dir, files_per_batch)).select(*_REPORT_COLUMNS))
     described = timeline.attach(reports.join(encode_stores(read_stores(spark, data_dir)), "store", "left"))
-    scored = model.flag(model.score(described)).withColumnRenamed("anomaly_forest", "is_alert")
-    return keep_appending(scored.select(*_REPORT_COLUMNS, "anomaly_score", "is_alert"), output, "scored_reports")
+    flagged = model.flag(model.score(described))
+    scored = flagged.select(*_REPORT_COLUMNS, "anomaly_score", F.col("anomaly_forest").alias("is_alert"))
+    return keep_appending(scored, output, "scored_reports", poll_seconds)

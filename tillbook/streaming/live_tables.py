@@ -12,7 +12,7 @@ from tillbook.operators.features import LAG_DEPTH, with_lag_features
 from tillbook.plans.inputs import load_sales
 from tillbook.sources.storage import Output
 from tillbook.sources.tables import stream_feed
-from tillbook.streaming.runner import FILES_PER_BATCH, LiveTable, append_to, drain, in_changed_periods
+from tillbook.streaming.runner import FILES_PER_BATCH, LiveTable, append_to, in_changed_periods, run_streams
 
 
 def _follow_standing_reports(output: Output, data_dir: str, files_per_batch: int) -> LiveTable:
@@ -24,7 +24,12 @@ def _follow_standing_reports(output: Output, data_dir: str, files_per_batch: int
 
 
 def stream_current_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep ``current_sales``: the latest reported amount per store, department and day.
 
@@ -35,12 +40,17 @@ def stream_current_sales(
     reports = feed.first_deliveries(feed.usable_reports(deliveries))
     standing = feed.standing_reports(reports, F.count("*").alias("n_reports"))
     current = LiveTable(standing, output, "current_sales", SALES_KEY)
-    drain(current.writer, append_to(rejected_rows(deliveries), output, "quarantine"))
+    run_streams([current.writer, append_to(rejected_rows(deliveries), output, "quarantine")], poll_seconds)
     return current.table.read()
 
 
 def stream_weekly_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep ``weekly_totals`` per department, with corrections replacing what was reported before."""
     output = Output.for_job(spark, "stream_weekly_totals", out_dir)
@@ -55,12 +65,17 @@ def stream_weekly_totals(
         )
 
     totals = reports.derive("weekly_totals", ["dept", "week_date"], total_changed_weeks)
-    drain(reports.writer)
+    run_streams([reports.writer], poll_seconds)
     return totals.read()
 
 
 def stream_lag_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep ``lag_features`` current from each reported series' earliest reported date on.
 
@@ -78,7 +93,7 @@ def stream_lag_features(
         return revised.select(*SALES_KEY, "weekly_sales", *LAG_FEATURES)
 
     features = reports.derive("lag_features", SALES_KEY, revise_changed_series)
-    drain(reports.writer)
+    run_streams([reports.writer], poll_seconds)
     return features.read()
 
 
@@ -90,7 +105,12 @@ def _frozen_forecasts(sales: DataFrame) -> DataFrame:
 
 
 def stream_forecast_drift(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep ``weekly_errors`` of a benchmark frozen at the end of the history, to time retraining.
 
@@ -113,12 +133,17 @@ def stream_forecast_drift(
         )
 
     weekly_errors = reports.derive("weekly_errors", ["week_date"], score_changed_weeks)
-    drain(reports.writer)
+    run_streams([reports.writer], poll_seconds)
     return weekly_errors.read()
 
 
 def stream_feed_quality(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep ``daily_quality``: deliveries and unusable, negative and late reports per day of sending."""
     output = Output.for_job(spark, "stream_feed_quality", out_dir)
@@ -129,5 +154,5 @@ def stream_feed_quality(
         return feed.daily_quality(in_changed_periods(current, changed, "sent_day"))
 
     days = tallies.derive("daily_quality", ["sent_day"], count_changed_days)
-    drain(tallies.writer)
+    run_streams([tallies.writer], poll_seconds)
     return days.read()

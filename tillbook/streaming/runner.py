@@ -1,4 +1,4 @@
-"""Running streams to the end of the available input, into sinks that survive a restart."""
+"""Running streams into sinks that survive a restart."""
 
 from collections.abc import Callable, Sequence
 
@@ -16,8 +16,7 @@ Recompute = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def _writer(stream: DataFrame, output: Output, name: str) -> DataStreamWriter:
-    checkpoint = output.path(f"_checkpoints/{name}")
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return stream.writeStream.option("checkpointLocation", output.path(f"_checkpoints/{name}"))
 
 
 def append_to(stream: DataFrame, output: Output, name: str) -> DataStreamWriter:
@@ -25,22 +24,26 @@ def append_to(stream: DataFrame, output: Output, name: str) -> DataStreamWriter:
     return _writer(stream, output, name).format("parquet").option("path", output.path(name))
 
 
-def drain(*writers: DataStreamWriter) -> None:
-    """Run streams side by side until they have caught up. If one fails, none is left running."""
-    queries = []
+def run_streams(writers: Sequence[DataStreamWriter], poll_seconds: int | None) -> None:
+    """Run streams side by side until they have caught up or, with ``poll_seconds``, are stopped.
+
+    If one fails, its error is raised and none is left running.
+    """
+    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
+    running = []
     try:
         for writer in writers:
-            queries.append(writer.start())
-        for query in queries:
-            query.awaitTermination()
+            running.append(writer.trigger(**trigger).start())
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
 
 
-def keep_appending(stream: DataFrame, output: Output, name: str) -> DataFrame:
+def keep_appending(stream: DataFrame, output: Output, name: str, poll_seconds: int | None) -> DataFrame:
     """Append what is new in the stream to a table and return that table."""
-    drain(append_to(stream, output, name))
+    run_streams([append_to(stream, output, name)], poll_seconds)
     return output.spark.read.schema(stream.schema).parquet(output.path(name))
 
 
