@@ -47,9 +47,9 @@ def clean(raw_sales: DataFrame, floor: float = 0.0) -> DataFrame:
 
 
 def trading_days(raw_sales: DataFrame) -> DataFrame:
-    """The stores and dates that ``clean`` keeps, with repeats and null dates, but without its shuffle."""
+    """The stores and dates that ``clean`` keeps, plus null dates, at a fraction of its cost."""
     has_amount = raw_sales.where(F.col("dept").isNotNull() & finite("weekly_sales").isNotNull())
-    return with_week_date(has_amount).select(*STORE_WEEK)
+    return with_week_date(has_amount.select("store", "date_text").distinct()).select(*STORE_WEEK)
 
 
 def greatest_factors() -> list[Column]:

@@ -35,9 +35,18 @@ def load_store_weeks(spark: SparkSession, data_dir: str, days: DataFrame) -> Dat
     return store_week_features(days, read_stores(spark, data_dir), read_features(spark, data_dir))
 
 
-def panel_of(spark: SparkSession, data_dir: str, sales: DataFrame) -> DataFrame:
-    """The modelling panel of stored clean sales; cheap to read again as long as no lags are used."""
-    return assemble_panel(with_lag_features(sales), load_store_weeks(spark, data_dir, sales))
+def panel_of(spark: SparkSession, data_dir: str, sales: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """The modelling panel of clean sales. Only the store-weeks are computed up front.
+
+    They need the stores and dates of the sales; unless those are stored, pass a cheaper ``days``.
+    """
+    return assemble_panel(with_lag_features(sales), load_store_weeks(spark, data_dir, sales if days is None else days))
+
+
+def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling panel of the history for jobs that read it once, paying just for the columns they use."""
+    raw_sales = read_sales(spark, data_dir)
+    return panel_of(spark, data_dir, clean(raw_sales), trading_days(raw_sales))
 
 
 def stored_panel_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -54,16 +63,6 @@ def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_panel(*stored_panel_parts(spark, data_dir))
 
 
-def load_panel(spark: SparkSession, data_dir: str, floor: float = 0.0) -> DataFrame:
-    """The modelling panel of the history as a lazy plan, for jobs that read it once.
-
-    Only the store-weeks are computed up front, and a job pays just for the columns it uses.
-    """
-    raw_sales = read_sales(spark, data_dir)
-    store_weeks = load_store_weeks(spark, data_dir, trading_days(raw_sales))
-    return assemble_panel(with_lag_features(clean(raw_sales, floor)), store_weeks)
-
-
 def load_typed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete store profiles with their ``store_type``."""
     store_type = lookup("type_encoded", {code: name for name, code in TYPE_CODES.items()})

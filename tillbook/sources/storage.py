@@ -15,6 +15,7 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMMIT_MARKER = "_SUCCESS"
+COMMIT_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 LOGGED_ROWS = 40
 
 
@@ -91,7 +92,7 @@ class Output:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a table in place of an earlier one of that name and return the stored rows."""
-        frame.write.mode("overwrite").parquet(self.path(name))
+        frame.write.mode("overwrite").option(COMMIT_MARKER_OPTION, True).parquet(self.path(name))
         return self._reread(name, frame)
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
