@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import CLEAN_SCHEMA, frame, week
 from tests.comparing import assert_same_rows, run_sql
-from tillbook.operators import association, co_movement
+from tillbook.operators.market_basket import association, co_movement
 from tillbook.plans import baskets_sql
 from tillbook.plans.baskets import analyze_market_basket
 from tillbook.sources.storage import Output

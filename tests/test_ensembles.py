@@ -8,11 +8,11 @@ import pytest
 
 from tests import brute_force
 from tests.builders import CLEAN_SCHEMA, frame, series, week
-from tillbook.operators.ensembles import BoostedTrees, RandomForest
-from tillbook.operators.fine_tuning import adjust_forecasts, fit_store_adjustments
-from tillbook.operators.learning import MISSING, train
-from tillbook.operators.shapley import explain_predictions, tree_contributions
-from tillbook.operators.spark_ml import InSparkMl
+from tillbook.operators.forecasting.ensembles import BoostedTrees, RandomForest
+from tillbook.operators.forecasting.fine_tuning import adjust_forecasts, fit_store_adjustments
+from tillbook.operators.forecasting.learning import MISSING, train
+from tillbook.operators.forecasting.shapley import explain_predictions, tree_contributions
+from tillbook.operators.forecasting.spark_ml import InSparkMl
 from tillbook.operators.trees import grow_regression_tree, leaf_of_rows, node_totals, sum_of_leaves
 from tillbook.session import map_concurrently
 from tillbook.sources.storage import Output, materialize

@@ -8,8 +8,8 @@ from tests.builders import frame
 from tests.comparing import run_sql
 from tests.running import Results
 from tillbook.columns import SALES_KEY
-from tillbook.operators import factors
-from tillbook.operators.factors import REGRESSION_FEATURES
+from tillbook.operators.influences import factors
+from tillbook.operators.influences.factors import REGRESSION_FEATURES
 from tillbook.operators.sampling import sample_rows
 from tillbook.plans.factors import factor_regression, regression_sample
 from tillbook.plans.preparation_sql import PREPROCESS_PANEL

@@ -11,11 +11,11 @@ from tests.builders import CLEAN_SCHEMA, features_row, frame, series, week, week
 from tests.comparing import assert_same_rows, run_sql
 from tests.running import Results
 from tillbook.columns import SALES_KEY, SERIES
-from tillbook.operators import holdout, outlook
 from tillbook.operators.as_of import FactorTimeline
-from tillbook.operators.ensembles import RandomForest, TreeModel
-from tillbook.operators.features import encode_stores
-from tillbook.operators.learning import FORECAST_FEATURES, with_forecast
+from tillbook.operators.forecasting import holdout, outlook
+from tillbook.operators.forecasting.ensembles import RandomForest, TreeModel
+from tillbook.operators.forecasting.learning import FORECAST_FEATURES, with_forecast
+from tillbook.operators.preparation.features import encode_stores
 from tillbook.plans import factors_sql, feed_sql, forecasting, forecasting_sql, time_series_sql
 from tillbook.plans.reports import kpi_summary
 from tillbook.plans.segmentation import evaluate_segmentation

@@ -7,7 +7,7 @@ from tests.builders import BAD_DATES, CLEAN_SCHEMA, features_row, frame, series,
 from tests.comparing import assert_same_rows, run_sql
 from tests.running import Results
 from tillbook.functions.dates import parse_day_first
-from tillbook.operators import cleaning, features
+from tillbook.operators.preparation import cleaning, features
 from tillbook.plans import preparation, preparation_sql
 from tillbook.sources.schemas import FEATURES, SALES, STORES
 from tillbook.sources.storage import Output

@@ -3,7 +3,7 @@ import pytest
 
 from tests.builders import frame
 from tests.comparing import run_sql
-from tillbook.operators.distributions import SKETCH_QUANTILES
+from tillbook.operators.preparation.distributions import SKETCH_QUANTILES
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.plans.preparation_sql import CLEAN_SALES
 from tillbook.plans.reports import approx_sales_quantiles

@@ -9,8 +9,8 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
 from tests.running import Results
 from tillbook.columns import PROFILE_FIGURES
-from tillbook.operators.factors import EXTERNAL_FACTORS
-from tillbook.operators.profiles import SEGMENT_NAMES
+from tillbook.operators.influences.factors import EXTERNAL_FACTORS
+from tillbook.operators.segmentation.profiles import SEGMENT_NAMES
 from tillbook.plans import segmentation, segmentation_sql
 from tillbook.plans.factors import factor_correlation_by_segment
 from tillbook.plans.feed_sql import MERGE_SALES_FEED

@@ -4,9 +4,9 @@ import pytest
 from tests import brute_force
 from tests.builders import frame
 from tillbook.columns import PROFILE_FIGURES
-from tillbook.operators import clustering, profiles, validity
-from tillbook.operators.segments import learn_segments, locate_stores
-from tillbook.operators.silhouette import silhouette_report, store_silhouettes
+from tillbook.operators.segmentation import clustering, profiles, validity
+from tillbook.operators.segmentation.segments import learn_segments, locate_stores
+from tillbook.operators.segmentation.silhouette import silhouette_report, store_silhouettes
 
 
 def points_frame(spark, points, labels=None):
@@ -62,6 +62,11 @@ class TestWard:
         assert set(self.labels_of(spark, np.ones((20, 2)), max_leaves=8)) == {0, 1, 2, 3}
 
 
+def test_kmeans_tells_nearly_equal_profiles_apart(spark):
+    points = points_frame(spark, np.array([[0.0], [1e-4], [1e-2], [1.0], [100.0]]))
+    assert clustering.best_kmeans(points, [5], n_starts=2)[5].summary.clusterSizes == [1] * 5
+
+
 @pytest.mark.parametrize("pairs", [["ax", "ax", "by", "cz"], ["ax", "ax"], ["ax", "by"], ["ax"]])
 def test_equal_groupings_agree_fully_whatever_their_names(spark, pairs):
     stores = frame(spark, [tuple(pair) for pair in pairs], "first string, second string")

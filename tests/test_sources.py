@@ -85,7 +85,8 @@ class TestKeyedTable:
     def test_replayed_batch_changes_nothing_even_if_it_was_compacted(self, spark, table):
         for batch in (8, 9, 10, 10):
             table.upsert(frame(spark, [(0, str(batch)), (batch, "x")], PAIRS), version=batch)
-        assert rows_of(table.read()) == [(0, "10"), (8, "x"), (9, "x"), (10, "x")]
+        reopened = KeyedTable.open(table.output, ["key"])
+        assert rows_of(reopened.read()) == [(0, "10"), (8, "x"), (9, "x"), (10, "x")]
 
     def test_unfinished_write_is_invisible(self, spark, table, tmp_path):
         table.replace(frame(spark, [(1, "a")], PAIRS))

@@ -4,8 +4,8 @@ import pytest
 from tests.builders import CLEAN_SCHEMA, frame, series, week
 from tests.comparing import assert_same_rows, run_sql
 from tillbook.columns import SERIES
-from tillbook.operators.decomposition import decompose, flag_residuals
-from tillbook.operators.weekly_calendar import interpolate_fridays, resample_to_weeks
+from tillbook.operators.time_series.decomposition import decompose, flag_residuals
+from tillbook.operators.time_series.weekly_calendar import interpolate_fridays, resample_to_weeks
 from tillbook.plans import time_series_sql
 from tillbook.plans.time_series import analyze_time_series, weekly_series
 from tillbook.sources.storage import Output

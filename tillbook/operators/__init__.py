@@ -1 +1,4 @@
-"""The analytics themselves: functions and models that take DataFrames and return DataFrames."""
+"""The analytics themselves: functions and models that take DataFrames and return DataFrames.
+
+There is a package per subject; the modules at this level are building blocks that several share.
+"""

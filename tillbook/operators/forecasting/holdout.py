@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.columns import SALES_KEY, SERIES
 from tillbook.functions.aggregates import SMALL_AMOUNT, mae, mape, rmse
-from tillbook.operators.features import with_lag_features
+from tillbook.operators.preparation.features import with_lag_features
 from tillbook.sources.storage import materialize
 
 TEST_WEEKS = 8

@@ -12,8 +12,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.ensembles import BoostedTrees, RandomForest
-from tillbook.operators.learning import feature_values, training_examples, with_forecast
+from tillbook.operators.forecasting.ensembles import BoostedTrees, RandomForest
+from tillbook.operators.forecasting.learning import feature_values, training_examples, with_forecast
 from tillbook.sources.storage import Output, checkpoint
 
 ROWS_PER_TASK = 50_000

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.columns import STORE_WEEK
-from tillbook.operators.baskets import is_active
-from tillbook.operators.co_movement import product_sums
+from tillbook.operators.market_basket.baskets import is_active
+from tillbook.operators.market_basket.co_movement import product_sums
 from tillbook.operators.ranking import top_ranked
 from tillbook.sources.storage import materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.columns import SERIES
 from tillbook.functions.labels import chain_and_own_scope
 from tillbook.functions.numbers import TOLERANCE, percent
-from tillbook.operators.anomalies import IQR_FACTOR
+from tillbook.operators.outliers.anomalies import IQR_FACTOR
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.sources.storage import materialize
 

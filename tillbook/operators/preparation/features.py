@@ -9,8 +9,13 @@ from tillbook.columns import MARKDOWNS, PANEL_COLUMNS, SERIES, STORE_WEEK
 from tillbook.functions.dates import calendar_features
 from tillbook.functions.labels import lookup
 from tillbook.functions.numbers import add_up
-from tillbook.operators.cleaning import reported_factors
-from tillbook.operators.imputation import factor_calendar, fill_from_chain, fill_from_own_store, fill_markdowns
+from tillbook.operators.preparation.cleaning import reported_factors
+from tillbook.operators.preparation.imputation import (
+    factor_calendar,
+    fill_from_chain,
+    fill_from_own_store,
+    fill_markdowns,
+)
 
 # Tier codes of the store types; A is the largest format.
 TYPE_CODES = {"A": 2, "B": 1, "C": 0}

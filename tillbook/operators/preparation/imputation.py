@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.columns import MARKDOWNS, STORE_FACTORS, STORE_WEEK
-from tillbook.operators.cleaning import greatest_factors, with_week_date
+from tillbook.operators.preparation.cleaning import greatest_factors, with_week_date
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.sources.storage import materialize
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.points import mean_point, squared_distance
-from tillbook.operators.features import TYPE_CODES
-from tillbook.operators.silhouette import silhouette_report
+from tillbook.operators.preparation.features import TYPE_CODES
+from tillbook.operators.segmentation.silhouette import silhouette_report
 from tillbook.session import local_frame, run_concurrently
 from tillbook.sources.storage import materialize
 

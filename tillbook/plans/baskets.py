@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import association, baskets, co_movement
-from tillbook.operators.association import MAX_DEPARTMENTS, MIN_CONFIDENCE, MIN_SUPPORT
+from tillbook.operators.market_basket import association, baskets, co_movement
+from tillbook.operators.market_basket.association import MAX_DEPARTMENTS, MIN_CONFIDENCE, MIN_SUPPORT
 from tillbook.plans.inputs import stored_sales
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output

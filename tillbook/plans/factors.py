@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.columns import SALES_KEY, STORE_WEEK
 from tillbook.functions.dates import friday_on_or_after
-from tillbook.operators import factors, promotions
-from tillbook.operators.factors import EXTERNAL_FACTORS, REGRESSION_FEATURES
-from tillbook.operators.features import with_markdowns
+from tillbook.operators.influences import factors, promotions
+from tillbook.operators.influences.factors import EXTERNAL_FACTORS, REGRESSION_FEATURES
+from tillbook.operators.preparation.features import with_markdowns
 from tillbook.operators.sampling import SEED, sample_rows
-from tillbook.operators.segments import segmented_stores
+from tillbook.operators.segmentation.segments import segmented_stores
 from tillbook.plans.inputs import load_panel, load_sales, panel_of, stored_sales, with_store_type
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output, materialize

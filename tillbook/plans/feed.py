@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.columns import SALES_KEY, SERIES
-from tillbook.operators.anomalies import series_statistics
-from tillbook.operators.cleaning import rejected_rows
-from tillbook.operators.feed import classify_reports, standing_reports, upsert_reports, usable_reports
+from tillbook.operators.outliers.anomalies import series_statistics
+from tillbook.operators.preparation.cleaning import rejected_rows
+from tillbook.operators.preparation.feed import classify_reports, standing_reports, upsert_reports, usable_reports
 from tillbook.plans.inputs import load_sales, stored_sales
 from tillbook.session import run_concurrently
 from tillbook.sources.keyed_table import KeyedTable

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from tillbook.columns import SALES_KEY, SERIES
 from tillbook.functions.aggregates import mae, mape, rmse
-from tillbook.operators import fine_tuning, holdout, outlook
 from tillbook.operators.as_of import FactorTimeline
-from tillbook.operators.ensembles import BoostedTrees, RandomForest, TreeModel
-from tillbook.operators.features import assemble_panel, encode_stores
-from tillbook.operators.holdout import TEST_WEEKS
-from tillbook.operators.learning import Learner, Model, train
-from tillbook.operators.quality import extent
-from tillbook.operators.sarima import Sarima, forecast_holdout
-from tillbook.operators.shapley import explain_predictions
-from tillbook.operators.weekly_calendar import resample_to_weeks
+from tillbook.operators.forecasting import fine_tuning, holdout, outlook
+from tillbook.operators.forecasting.ensembles import BoostedTrees, RandomForest, TreeModel
+from tillbook.operators.forecasting.holdout import TEST_WEEKS
+from tillbook.operators.forecasting.learning import Learner, Model, train
+from tillbook.operators.forecasting.sarima import Sarima, forecast_holdout
+from tillbook.operators.forecasting.shapley import explain_predictions
+from tillbook.operators.preparation.features import assemble_panel, encode_stores
+from tillbook.operators.preparation.quality import extent
+from tillbook.operators.time_series.weekly_calendar import resample_to_weeks
 from tillbook.plans.anomalies import anomaly_stage
 from tillbook.plans.inputs import load_panel, load_sales, panel_of, stored_panel, stored_panel_parts, stored_sales
 from tillbook.session import local_frame, map_concurrently, run_concurrently

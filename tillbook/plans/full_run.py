@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import __version__
-from tillbook.operators.anomalies import require_treatment
-from tillbook.operators.association import TOP_RECOMMENDATIONS
-from tillbook.operators.learning import Learner
-from tillbook.operators.validity import evaluate_grouping
+from tillbook.operators.forecasting.learning import Learner
+from tillbook.operators.market_basket.association import TOP_RECOMMENDATIONS
+from tillbook.operators.outliers.anomalies import require_treatment
+from tillbook.operators.segmentation.validity import evaluate_grouping
 from tillbook.plans.anomalies import anomaly_stage
 from tillbook.plans.baskets import basket_stage
 from tillbook.plans.factors import factor_stage

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import lookup
-from tillbook.operators.cleaning import clean, trading_days
-from tillbook.operators.features import TYPE_CODES, assemble_panel, store_week_features, with_lag_features
-from tillbook.operators.profiles import complete_profiles, store_profiles
+from tillbook.operators.preparation.cleaning import clean, trading_days
+from tillbook.operators.preparation.features import TYPE_CODES, assemble_panel, store_week_features, with_lag_features
+from tillbook.operators.segmentation.profiles import complete_profiles, store_profiles
 from tillbook.sources.storage import materialize
 from tillbook.sources.tables import read_features, read_sales, read_stores
 

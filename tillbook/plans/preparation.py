@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.columns import FACTOR_CHANGES, LAG_FEATURES, MARKDOWNS, SALES_KEY, STORE_WEEK
-from tillbook.operators import cleaning, features, imputation, quality
+from tillbook.operators.preparation import cleaning, features, imputation, quality
 from tillbook.operators.sampling import first_stores
 from tillbook.plans.inputs import load_panel, load_sales, panel_of
 from tillbook.sources import uploads

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tillbook.columns import STORE_WEEK
 from tillbook.functions.aggregates import SMALL_AMOUNT, mape
 from tillbook.functions.labels import CHAIN
-from tillbook.operators import distributions, holdout
-from tillbook.operators.ensembles import RandomForest
-from tillbook.operators.learning import Learner, train
-from tillbook.operators.promotions import markdown_effect
-from tillbook.operators.seasonality import holiday_lift
-from tillbook.operators.segments import segmented_stores
-from tillbook.operators.silhouette import silhouette_report
+from tillbook.operators.forecasting import holdout
+from tillbook.operators.forecasting.ensembles import RandomForest
+from tillbook.operators.forecasting.learning import Learner, train
+from tillbook.operators.influences.promotions import markdown_effect
+from tillbook.operators.preparation import distributions
+from tillbook.operators.segmentation.segments import segmented_stores
+from tillbook.operators.segmentation.silhouette import silhouette_report
+from tillbook.operators.time_series.seasonality import holiday_lift
 from tillbook.plans.inputs import load_sales, stored_panel, stored_sales, with_store_type
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import materialize

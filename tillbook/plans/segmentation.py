@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tillbook.columns import PROFILE_FIGURES
 from tillbook.functions.labels import lookup
-from tillbook.operators import clustering, profiles, validity
-from tillbook.operators.features import SIZE_BUCKETS, encode_stores
-from tillbook.operators.feed import standing_reports, upsert_reports, usable_reports
+from tillbook.operators.preparation.features import SIZE_BUCKETS, encode_stores
+from tillbook.operators.preparation.feed import standing_reports, upsert_reports, usable_reports
 from tillbook.operators.ranking import top_ranked
-from tillbook.operators.segments import N_SEGMENTS, SegmentModel, learn_segments, locate_stores
-from tillbook.operators.silhouette import silhouette_report, store_silhouettes
+from tillbook.operators.segmentation import clustering, profiles, validity
+from tillbook.operators.segmentation.segments import N_SEGMENTS, SegmentModel, learn_segments, locate_stores
+from tillbook.operators.segmentation.silhouette import silhouette_report, store_silhouettes
 from tillbook.plans.inputs import load_panel, load_typed_profiles, panel_of, stored_sales
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output, materialize

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.profiles import mean_profiles
-from tillbook.operators.segments import segmented_stores
-from tillbook.operators.strategy import (
+from tillbook.operators.segmentation.profiles import mean_profiles
+from tillbook.operators.segmentation.segments import segmented_stores
+from tillbook.operators.segmentation.strategy import (
     ADVICE_COLUMNS,
     INVENTORY_COLUMNS,
     MARKETING_COLUMNS,

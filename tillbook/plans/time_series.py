@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.columns import SERIES
-from tillbook.operators import seasonality
-from tillbook.operators.decomposition import RESIDUAL_THRESHOLD, WEEKS_PER_YEAR, decompose, flag_residuals
-from tillbook.operators.weekly_calendar import (
+from tillbook.operators.time_series import seasonality
+from tillbook.operators.time_series.decomposition import RESIDUAL_THRESHOLD, WEEKS_PER_YEAR, decompose, flag_residuals
+from tillbook.operators.time_series.weekly_calendar import (
     daily_totals,
     interpolate_fridays,
     resample_to_weeks,

@@ -29,6 +29,14 @@ class KeyedTable:
     schema: StructType
     compact_after: int = 32
 
+    @classmethod
+    def open(cls, output: Output, key: Sequence[str]) -> "KeyedTable":
+        """The table that a job has stored in ``output``, with the schema found there."""
+        markers = files.matching(output.spark, output.path(f"*/{COMMIT_MARKER}"))
+        if not markers:
+            raise FileNotFoundError(f"{output.folder} holds no keyed table")
+        return cls(output, key, output.read(markers[0].split("/")[-2]).schema)
+
     def _versions(self, kind: str) -> list[int]:
         markers = files.matching(self.output.spark, self.output.path(f"{kind}-*/{COMMIT_MARKER}"))
         return sorted(int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)

@@ -105,7 +105,7 @@ class Output:
         return dict(zip(tables, stored))
 
     def report(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Store small summary tables and show them in the log."""
+        """Store summary tables and show their first rows in the log."""
         stored = self.write_all(**tables)
         if log.isEnabledFor(logging.INFO):
             for name, table in stored.items():

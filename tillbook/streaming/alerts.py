@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.columns import SALES_KEY, SERIES, STORE_WEEK
-from tillbook.operators.anomalies import check_limits, series_statistics
 from tillbook.operators.as_of import FactorTimeline
-from tillbook.operators.factors import EXTERNAL_FACTORS
-from tillbook.operators.features import assemble_panel, encode_stores, with_lag_features
-from tillbook.operators.feed import first_deliveries, usable_reports
-from tillbook.operators.isolation_forest import ANOMALY_FEATURES, IsolationForest, IsolationModel
+from tillbook.operators.influences.factors import EXTERNAL_FACTORS
+from tillbook.operators.outliers.anomalies import check_limits, series_statistics
+from tillbook.operators.outliers.isolation_forest import ANOMALY_FEATURES, IsolationForest, IsolationModel
+from tillbook.operators.preparation.features import assemble_panel, encode_stores, with_lag_features
+from tillbook.operators.preparation.feed import first_deliveries, usable_reports
 from tillbook.plans.inputs import load_sales, load_store_weeks, stored_sales
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output, materialize

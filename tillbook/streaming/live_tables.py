@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.columns import LAG_FEATURES, SALES_KEY, SERIES
 from tillbook.functions.aggregates import bias, mae, mape, rmse
 from tillbook.functions.dates import friday_on_or_after
-from tillbook.operators import feed
-from tillbook.operators.cleaning import rejected_rows
-from tillbook.operators.features import LAG_DEPTH, with_lag_features
+from tillbook.operators.preparation import feed
+from tillbook.operators.preparation.cleaning import rejected_rows
+from tillbook.operators.preparation.features import LAG_DEPTH, with_lag_features
 from tillbook.plans.inputs import load_sales
 from tillbook.sources.storage import Output
 from tillbook.sources.tables import stream_feed
