@@ -60,6 +60,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("name", ["notes", "notes/plan.txt"])
+def test_only_tables_are_ever_replaced(spark, tmp_path, name):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "plan.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        Output(spark, str(tmp_path)).write(name, spark.range(1))
+    assert (tmp_path / "notes" / "plan.txt").read_text() == "keep me"
+
+
 def test_partitions_are_replaced_one_by_one(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     output.replace_partitions("table", frame(spark, [(1, "old"), (2, "kept")], PAIRS), "key")

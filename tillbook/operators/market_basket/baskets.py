@@ -32,10 +32,15 @@ def _list_departments(sales: DataFrame) -> list[int]:
 def sales_matrix(sales: DataFrame) -> DataFrame:
     """One row per basket: ``n_depts`` with a row in it, and ``dept_<number>`` in ascending order."""
     # Unlike ``pivot``, this shuffles each basket's few amounts once and widens them only afterwards.
+    departments = _list_departments(sales)
     sold = F.map_from_entries(F.collect_list(F.struct("dept", "weekly_sales")))
-    baskets = sales.groupBy(*STORE_WEEK).agg(sold.alias("sold"))
-    amounts = [f"coalesce(sold[{dept}], 0D) AS `{DEPARTMENT_PREFIX}{dept}`" for dept in _list_departments(sales)]
-    return baskets.selectExpr(*STORE_WEEK, "size(sold) AS n_depts", *amounts)
+    amounts = F.transform(
+        F.lit(departments).cast("array<bigint>"), lambda dept: F.coalesce(F.col("sold")[dept], F.lit(0.0))
+    )
+    baskets = sales.groupBy(*STORE_WEEK).agg(sold.alias("sold")).withColumn("amounts", amounts)
+    # A map lookup per column would generate a method too long for the JVM to compile.
+    columns = [f"get(amounts, {place}) AS `{DEPARTMENT_PREFIX}{dept}`" for place, dept in enumerate(departments)]
+    return baskets.selectExpr(*STORE_WEEK, "size(sold) AS n_depts", *columns)
 
 
 def pack_amounts(matrix: DataFrame) -> DataFrame:

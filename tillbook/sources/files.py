@@ -25,6 +25,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def is_free_or_table(spark: SparkSession, path: str) -> bool:
+    """Whether nothing is at the path, or only a folder of files as Spark names them."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return True
+    spark_files = file_system.globStatus(hadoop_path.suffix("/{part-*,_SUCCESS,_temporary,.*.crc}")) or []
+    return len(file_system.listStatus(hadoop_path)) == len(spark_files)
+
+
 def remove_on_exit(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = _resolve(spark, path)
     file_system.deleteOnExit(hadoop_path)

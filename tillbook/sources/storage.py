@@ -92,6 +92,8 @@ class Output:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a table in place of an earlier one of that name and return the stored rows."""
+        if not files.is_free_or_table(self.spark, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} holds something other than a table and will not be replaced")
         frame.write.mode("overwrite").option(COMMIT_MARKER_OPTION, True).parquet(self.path(name))
         return self._reread(name, frame)
 
