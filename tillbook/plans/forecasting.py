@@ -19,8 +19,8 @@ from tillbook.operators.forecasting.shapley import explain_predictions
 from tillbook.operators.preparation.features import assemble_panel, encode_stores
 from tillbook.operators.preparation.quality import extent
 from tillbook.operators.time_series.weekly_calendar import resample_to_weeks
-from tillbook.plans.anomalies import anomaly_stage
-from tillbook.plans.inputs import load_panel, load_sales, panel_of, stored_panel, stored_panel_parts, stored_sales
+from tillbook.plans.anomalies import detect_anomalies
+from tillbook.plans.inputs import load_panel, load_sales, stored_panel_parts, stored_sales
 from tillbook.session import local_frame, map_concurrently, run_concurrently
 from tillbook.sources.storage import Output, materialize
 from tillbook.sources.tables import read_features, read_stores
@@ -38,8 +38,8 @@ def _beside_actuals(forecasts: DataFrame, *further_columns: str) -> DataFrame:
 
 
 def _split_panel(spark: SparkSession, data_dir: str, test_weeks: int) -> tuple[DataFrame, DataFrame]:
-    panel = stored_panel(spark, data_dir)
-    return holdout.split_at(panel, holdout.cutoff_date(panel, test_weeks))
+    sales, store_weeks = stored_panel_parts(spark, data_dir)
+    return holdout.split_at(assemble_panel(sales, store_weeks), holdout.cutoff_date(sales, test_weeks))
 
 
 def _top_features(spark: SparkSession, models: Mapping[str, Model], top_n: int) -> DataFrame:
@@ -295,7 +295,6 @@ def forecast_demand(
     ``split``, the ``feature_importance`` and the ``model_comparison``.
     """
     output = Output.for_job(spark, "forecast_demand", out_dir)
-    anomalies = output.child("anomalies")
-    anomaly_stage(panel_of(spark, data_dir, stored_sales(spark, data_dir)), anomalies, "cap")
-    comparison = forecast_stage(anomalies.read("treated_panel"), output, test_weeks, learners)
+    detect_anomalies(spark, data_dir, output.path("anomalies"), strategy="cap")
+    comparison = forecast_stage(output.read("anomalies/treated_panel"), output, test_weeks, learners)
     return comparison.select("model", "n_rows", "rmse", "mae", "mape")

@@ -50,17 +50,12 @@ def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_panel_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The sales with their lags and the store-weeks, both computed up front."""
-    lagged_sales = materialize(with_lag_features(load_sales(spark, data_dir)))
-    return lagged_sales, materialize(load_store_weeks(spark, data_dir, lagged_sales))
-
+    """The sales with their lags and the store-weeks, both computed up front, for ``assemble_panel``.
 
-def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling panel for jobs that make several passes over it.
-
-    Joining its two parts again for each pass costs less than writing the wide rows out.
+    Training needs the wide rows only once, so joining these parts costs less than writing those out.
     """
-    return assemble_panel(*stored_panel_parts(spark, data_dir))
+    lagged_sales = materialize(with_lag_features(load_sales(spark, data_dir)))
+    return lagged_sales, materialize(load_store_weeks(spark, data_dir, lagged_sales))
 
 
 def load_typed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Creating a Spark session and submitting independent work to it side by side."""
+"""Creating a Spark session, and keeping its cores busy with small or independent pieces of work."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -52,9 +52,7 @@ def spread_over_cores(stored: DataFrame) -> DataFrame:
     return stored.repartition(n_cores) if stored.count() < n_cores * ROWS_WORTH_A_TASK else stored
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a Spark action per item from several threads and return the results in item order.
 
     Small writes and model fits are bound by scheduling latency, so overlapping them keeps the
