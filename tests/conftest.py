@@ -8,12 +8,13 @@ from tillbook.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "tillbook tests",
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",

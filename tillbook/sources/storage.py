@@ -1,7 +1,6 @@
 """Where jobs put their results and their intermediate tables."""
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,6 +13,7 @@ from tillbook.sources import files
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 COMMIT_MARKER = "_SUCCESS"
 COMMIT_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 LOGGED_ROWS = 40
@@ -22,14 +22,12 @@ LOGGED_ROWS = 40
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    A session without that setting gets a folder in its warehouse, which the executors share as well.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tillbook-")
+        folder = files.join(spark.conf.get(WAREHOUSE_SETTING), "tillbook-checkpoints")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -54,6 +52,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so only when its JVM collects garbage, which a job that merely submits steps rarely causes.
+    """
+    spark._jvm.System.gc()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration's state in the shared folder, keeping its partitions."""
     shared_folder(frame.sparkSession)
