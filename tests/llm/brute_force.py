@@ -36,7 +36,9 @@ def without_common_lines(rows: list[tuple]) -> list[tuple]:
     def stays(doc_id: int | None, line: str) -> bool:
         return len(key(line)) < 20 or len(holders[key(line)]) < 3 or doc_id == max(holders[key(line)])
 
-    return [(doc_id, "\n".join(line for line in (text or "").split("\n") if stays(doc_id, line))) for doc_id, text in rows]
+    return [
+        (doc_id, "\n".join(line for line in (text or "").split("\n") if stays(doc_id, line))) for doc_id, text in rows
+    ]
 
 
 def simhash(text: str | None) -> int:

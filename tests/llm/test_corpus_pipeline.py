@@ -26,7 +26,9 @@ def data_dir(spark, tmp_path_factory) -> str:
 
 def test_every_stage_works_on_what_the_one_before_kept(spark, data_dir, tmp_path, monkeypatch):
     packed = corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()
-    stored = [spark.read.parquet(str(tmp_path / name)).orderBy("doc_id").collect() for name, _ in corpus_pipeline.STAGES]
+    stored = [
+        spark.read.parquet(str(tmp_path / name)).orderBy("doc_id").collect() for name, _ in corpus_pipeline.STAGES
+    ]
     survivors = [[1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 6], [1, 2, 3, 4], [1, 2, 3, 4]]
     assert [[row.doc_id for row in rows] for rows in stored] == survivors
     assert [row.doc_id for row in stored[3] if FOOTER in row.text] == [3]
@@ -39,7 +41,9 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, data_dir, tmp_path
 @pytest.mark.parametrize("rows, n_kept", [([], [0, 0, 0, 0]), (ODD_ROWS, [7, 14, 10, 14])])
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, data_dir, rows, n_kept):
     docs = _table(spark, rows)
-    results = Results({name: lambda stage=stage: stage(spark, docs, data_dir) for name, stage in corpus_pipeline.STAGES})
+    results = Results(
+        {name: lambda stage=stage: stage(spark, docs, data_dir) for name, stage in corpus_pipeline.STAGES}
+    )
     *filtered, packed = [results.table(name) for name, _ in corpus_pipeline.STAGES]
     assert [table.num_rows for table in filtered] == n_kept
     assert all(table.column_names == docs.columns for table in filtered)

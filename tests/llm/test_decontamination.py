@@ -26,7 +26,9 @@ def test_leaks_equal_brute_force_wherever_words_are_replaced(spark, benchmark):
     texts += [ITEMS[1], f"{prose(WORDS_PER_BLOCK - 6, 4)} {ITEMS[0]}", " ".join(ITEMS[1].split()[5:16]), prose(300, 5)]
 
     found = find_contamination(documents(spark, list(enumerate(texts))), benchmark).collect()
-    expected = {doc_id: leaked for doc_id, text in enumerate(texts) if (leaked := brute_force.leaked_words(text, ITEMS))}
+    expected = {
+        doc_id: leaked for doc_id, text in enumerate(texts) if (leaked := brute_force.leaked_words(text, ITEMS))
+    }
     assert {row.doc_id: {at for leak in row.leaked_spans for at in range(*leak)} for row in found} == expected
     assert all(row.n_leaked_words == len(expected[row.doc_id]) for row in found)
     assert set(range(1 + 13 + 78)) < expected.keys() and 1 + 13 + 78 not in expected

@@ -38,7 +38,9 @@ def _expected(rows: list[tuple], order: int) -> list[tuple]:
 def test_scores_equal_brute_force_however_much_is_broadcast(spark, order, max_broadcast):
     scored = score_documents(documents(spark, ROWS), F.col("doc_id") % 3 != 0, order, max_broadcast).collect()
     assert len(scored) == len(ROWS)
-    for found, expected in zip(*(sorted(rows, key=lambda row: repr(row[:4])) for rows in (scored, _expected(ROWS, order)))):
+    for found, expected in zip(
+        *(sorted(rows, key=lambda row: repr(row[:4])) for rows in (scored, _expected(ROWS, order)))
+    ):
         assert found[:5] == expected[:5]
         assert found[5:7] == pytest.approx(expected[5:], rel=1e-9)
         assert found.bits == pytest.approx(-found.score / math.log10(2))
@@ -60,7 +62,9 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_job_compresses_held_out_documents(spark, medium_dir):
-    scored = jobs.lm_scoring(spark, medium_dir).join(jobs.read_table(spark, "documents", medium_dir), "doc_id").toPandas()
+    scored = jobs.lm_scoring(spark, medium_dir).join(
+        jobs.read_table(spark, "documents", medium_dir), "doc_id"
+    ).toPandas()
     assert list(scored.held_out) == [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in scored.doc_id]
     held_out = scored[scored.held_out]
     assert held_out.bits.sum() < 3 * sum(len(text.encode()) for text in held_out.text)

@@ -31,7 +31,9 @@ def test_items_take_the_tightest_bin_and_bins_open_at_least_cost_and_shrink():
 
 
 def test_every_odd_row_is_packed_alike_under_any_partitioning(spark):
-    rows = [*ODD_ROWS, *[(doc_id, "y" * (doc_id % 50 * 3)) for doc_id in range(300)], (1, "z" * 511), *[(2, "hot")] * 200]
+    rows = [
+        *ODD_ROWS, *[(doc_id, "y" * (doc_id % 50 * 3)) for doc_id in range(300)], (1, "z" * 511), *[(2, "hot")] * 200
+    ]
     docs = documents(spark, rows)
     packed = pack_documents(docs, COSTS, F.length, pieces_per_group=100)
     _assert_sound(packed.toPandas(), COSTS)
@@ -45,7 +47,9 @@ def test_token_counts_equal_those_of_another_library(spark):
     tokenizer.encode_special_tokens = True
     rows = [*ODD_ROWS, (1, "it's <|endoftext|>"), (2, prose(9000, 1).replace(" the ", " \n\n  the "))]
     counted = documents(spark, rows).select("text", token_count(F.col("text"))).collect()
-    assert [n for _, n in counted] == [len(tokenizer.encode(text or "", add_special_tokens=False)) for text, _ in counted]
+    assert [n for _, n in counted] == [
+        len(tokenizer.encode(text or "", add_special_tokens=False)) for text, _ in counted
+    ]
 
 
 def test_an_empty_table_gives_no_rows_and_no_lengths_are_refused(spark):

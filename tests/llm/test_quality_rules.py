@@ -10,7 +10,9 @@ LINES = [prose(12, seed) for seed in range(10)]
 # Junk that is made up for the test, by the rule that it has to fail.
 JUNK = {
     "length": prose(49, 1),
-    "word_length": "the " * 5 + " ".join(f"unpronounceable{letter * 2}{other}" for letter in "abcdefgh" for other in "stuvwxyz"),
+    "word_length": "the " * 5 + " ".join(
+        f"unpronounceable{letter * 2}{other}" for letter in "abcdefgh" for other in "stuvwxyz"
+    ),
     "symbols": prose(80, 2).replace(" ", " | ", 20),
     "digits": " ".join(f"the {number}" for number in range(10_000, 10_040)),
     "stop_words": " ".join(f"item{letter}{other}" for letter in "abcdefgh" for other in "stuvwxyz"),

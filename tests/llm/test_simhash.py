@@ -36,7 +36,9 @@ def test_no_link_is_lost_among_skewed_codes(spark, max_distance, tile_rows):
     draw = random.Random(max_distance)
     codes = [draw.getrandbits(64) | 0xFFFFF for _ in range(200)]
     while len(codes) < 900:
-        codes.append(draw.choice(codes) ^ sum(1 << bit for bit in draw.sample(range(64), max_distance + len(codes) % 2)))
+        codes.append(
+            draw.choice(codes) ^ sum(1 << bit for bit in draw.sample(range(64), max_distance + len(codes) % 2))
+        )
     codes = sorted(set(codes))
     table = frame(spark, [(code - 2**63, node) for node, code in enumerate(codes)], "code long, node long")
 
@@ -66,7 +68,17 @@ def test_correlated_bits_share_a_part():
 
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = prose(80, 1), prose(80, 2), prose(80, 3)
-    rows = [(5, first), (5, first), (7, first), (None, first), (None, second), (None, second), (5, third), (8, None), (9, "")]
+    rows = [
+        (5, first),
+        (5, first),
+        (7, first),
+        (None, first),
+        (None, second),
+        (None, second),
+        (5, third),
+        (8, None),
+        (9, ""),
+    ]
     expected = documents(spark, [(5, first), (None, second), (5, third), (8, None)])
     assert in_order(drop_near_duplicates(documents(spark, rows)).collect()) == in_order(expected.collect())
 

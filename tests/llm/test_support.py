@@ -30,7 +30,9 @@ def test_match_spans_count_code_points(spark):
 
 def test_touching_and_nested_spans_merge(spark):
     spans = [{"start": start, "end": end} for start, end in [(12, 13), (0, 9), (2, 3), (4, 5), (9, 11)]]
-    merged = frame(spark, [(spans,), ([],)], "spans array<struct<start: int, end: int>>").select(merge_spans(F.col("spans")))
+    merged = frame(
+        spark, [(spans,), ([],)], "spans array<struct<start: int, end: int>>"
+    ).select(merge_spans(F.col("spans")))
     assert sorted(list(map(tuple, row[0])) for row in merged.collect()) == [[], [(0, 11), (12, 13)]]
 
 

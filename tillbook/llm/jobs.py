@@ -38,7 +38,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read_table(spark, "documents", data_dir))
     base_failed = F.arrays_overlap("failed_rules", F.lit(["length", "repeated_words"])).alias("base_failed")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, base_failed, "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, base_failed, "kept", failed_rules)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column, start: str = "start") -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one[start], one["end"])), ",")
+        spans = F.transform(findings, lambda finding: F.concat_ws(":", finding["kind"], finding[start], finding["end"]))
+        return F.array_join(spans, ",")
 
     generic_kinds = [rule.kind for rule in GENERIC_RULES]
     return scan_secrets(read_table(spark, "documents", data_dir)).select(

@@ -83,8 +83,8 @@ def gram_probabilities(grams: DataFrame, order: int) -> DataFrame:
         if nodes is None:
             nodes = level.withColumns(context).withColumn("after_escape", -F.log10(N_SYMBOLS - n_distinct))
             continue
-        suffixes = nodes.select(F.col("unit").alias("suffix"), F.struct(count, total, n_distinct, after_escape).alias("shorter"))
-        shorter = F.col("shorter")
+        figures, shorter = F.struct(count, total, n_distinct, after_escape), F.col("shorter")
+        suffixes = nodes.select(F.col("unit").alias("suffix"), figures.alias("shorter"))
         context["n_excluded"] = F.sum(F.when(count > 0, shorter["n_training"]).otherwise(0)).over(successors)
         with_exclusion = _log_probability(
             shorter["n_training"],

@@ -158,7 +158,8 @@ class SearchPlan:
             cell, rest = _key(bits, part[:cell_bits]) + (number << BITS // 2), _key(bits, part[cell_bits:])
             sends = [(np.arange(len(codes)), [0], np.full(len(codes), INDEXED))]
             for spent in range(threshold.max() + 1):
-                sends.append((np.flatnonzero(threshold >= spent), _flips(len(part[:cell_bits]), spent), threshold - spent))
+                slack = threshold - spent
+                sends.append((np.flatnonzero(slack >= 0), _flips(len(part[:cell_bits]), spent), slack))
             for rows, flips, slack in sends:
                 shared = {"rest": rest[rows], "slack": slack[rows].astype(np.int32), "code": codes[rows]}
                 for flip in flips:
@@ -175,7 +176,8 @@ def _in_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
 
     def tiles(side: str) -> Column:
         n_tiles = F.greatest(F.col("grid")[side], F.lit(1))
-        return F.when(sides[side], F.array(F.pmod(F.xxhash64("code"), n_tiles))).otherwise(F.sequence(F.lit(0), n_tiles - 1))
+        own_tile = F.array(F.pmod(F.xxhash64("code"), n_tiles))
+        return F.when(sides[side], own_tile).otherwise(F.sequence(F.lit(0), n_tiles - 1))
 
     for side in sides:
         tiled = tiled.withColumn(f"{side}_tile", F.explode(tiles(side)))

@@ -10,6 +10,7 @@ executors, and their number depends on the number of shards alone.
 
 import heapq
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -97,10 +98,10 @@ def _has_turn(move: Row, step: int) -> bool:
 def _propagate(
     nodes: DataFrame, edges: DataFrame, loads: list[int], capacity: float, max_steps: int
 ) -> tuple[DataFrame, list[int]]:
-    lot_key, n_idle_steps = ["shard", "target", "lot"], 0
+    lot_key, n_lots, n_idle_steps = ["shard", "target", "lot"], math.ceil(LOTS_PER_SHARD / len(loads)), 0
     for step in range(max_steps):
         if n_idle_steps == 0:
-            wishes = materialize(_with_wishes(nodes, edges).withColumn("lot", _lot(-(-LOTS_PER_SHARD // len(loads)), step)))
+            wishes = materialize(_with_wishes(nodes, edges).withColumn("lot", _lot(n_lots, step)))
             lots = wishes.where(F.col("gain") > 0).groupBy(*lot_key)
             moves = lots.agg(F.sum("size").alias("size"), F.sum("gain").alias("gain")).collect()
         granted, loads = grant_moves([move for move in moves if _has_turn(move, step)], loads, capacity)
@@ -122,7 +123,8 @@ def _with_slots(placed: DataFrame, n_shards: int) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("lot")) - F.col("count")
     firsts = in_lots.groupBy("shard", "lot").count().select("shard", "lot", before.alias("first_slot"))
     rank = F.row_number().over(Window.partitionBy("shard", "lot").orderBy("doc_id", "size", "text_crc32"))
-    return in_lots.join(firsts, ["shard", "lot"]).select(*placed.columns, (F.col("first_slot") + rank - 1).alias("slot"))
+    slot = (F.col("first_slot") + rank - 1).alias("slot")
+    return in_lots.join(firsts, ["shard", "lot"]).select(*placed.columns, slot)
 
 
 def shard_documents(

@@ -61,13 +61,14 @@ def _components(wrapped: DataFrame, shingle_words: int, max_distance: int) -> Da
     if shingle_words < 1:
         raise ValueError(f"shingle_words must be at least 1, not {shingle_words}")
     coded = materialize(_fingerprints(wrapped, shingle_words))
-    codes = materialize(coded.groupBy("code").agg(F.min("row_key.doc_id").alias("doc_id"), F.count("*").alias("n_rows")))
+    n_rows = F.count("*").alias("n_rows")
+    codes = materialize(coded.groupBy("code").agg(F.min("row_key.doc_id").alias("doc_id"), n_rows))
     linked = connected_components(link_codes(codes.withColumn("node", F.col("code")), max_distance))
 
     rooted = codes.join(linked.withColumnRenamed("node", "code"), "code", "left")
     rooted = materialize(rooted.select(*codes.columns, F.coalesce("parent", "code").alias("root")))
     component = F.struct("root", F.min("doc_id").alias("component_id"), F.sum("n_rows").alias("component_size"))
-    components = materialize(rooted.groupBy("root").agg(component.alias("component"), F.count("*").alias("n_rows")))
+    components = materialize(rooted.groupBy("root").agg(component.alias("component"), n_rows))
     by_code = materialize(look_up(rooted.drop("doc_id"), components, "root", "component"))
     return look_up(coded, by_code, "code", "component").select("row_key", "code", "component.*")
 

@@ -43,7 +43,8 @@ def count_units(docs: DataFrame, units: Units) -> DataFrame:
             n_training = n_all - np.bincount(numbers[~is_training[rows]], minlength=len(n_all))
             yield pa.record_batch({"unit": encoded.dictionary, "n_all": n_all, "n_training": n_training})
 
-    partial = docs.select("text", "is_training").mapInArrow(count, f"unit {units.sql_type}, n_all long, n_training long")
+    schema = f"unit {units.sql_type}, n_all long, n_training long"
+    partial = docs.select("text", "is_training").mapInArrow(count, schema)
     return partial.groupBy("unit").agg(F.sum("n_all").alias("n_all"), F.sum("n_training").alias("n_training"))
 
 

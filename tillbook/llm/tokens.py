@@ -40,9 +40,9 @@ def token_count(text: Column, vocabulary: str | None = None) -> Column:
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        encode = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         for texts in batches:
-            counts = [sum(len(encode(part)) for part in _slices(text.as_py() or "")) for text in texts]
+            counts = [sum(map(len, map(encoding.encode_ordinary, _slices(text.as_py() or "")))) for text in texts]
             yield pa.array(counts, pa.int64())
 
     return count_tokens(text)
