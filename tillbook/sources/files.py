@@ -30,7 +30,7 @@ def is_free_or_table(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
         return True
-    spark_files = file_system.globStatus(hadoop_path.suffix("/{part-*,_SUCCESS,_temporary,.*.crc}")) or []
+    spark_files = file_system.globStatus(hadoop_path.suffix("/{part-*,part=*,_SUCCESS,_temporary,.*.crc}")) or []
     return len(file_system.listStatus(hadoop_path)) == len(spark_files)
 
 
@@ -60,3 +60,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     with closing(file_system.open(hadoop_path)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file that is not blank, or ``None``. The file may be compressed."""
+    file_system, hadoop_path = _resolve(spark, path)
+    jvm = spark._jvm
+    codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    codec = codecs.getCodec(hadoop_path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        text = getattr(jvm, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        lines = iter(getattr(jvm, "java.io.BufferedReader")(text).readLine, None)
+        return next(filter(str.strip, (line.removeprefix("\ufeff") for line in lines)), None)

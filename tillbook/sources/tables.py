@@ -1,12 +1,16 @@
 """Reading the raw sources, as Parquet tables or CSV exports, with their declared schemas."""
 
+import csv
 import re
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from tillbook.session import map_concurrently
 from tillbook.sources import files
 from tillbook.sources.schemas import FEATURES, FEED, SALES, STORES, UPLOAD_LINES, Source
 
@@ -40,16 +44,36 @@ def _bare(name: str) -> str:
     return re.sub("[^a-z0-9]", "", name.lower())
 
 
+def _read_csv_files(spark: SparkSession, paths: list[str], header: str, source: Source) -> DataFrame:
+    """Files that share a header. Spark's own reader checks a line only in the columns that a query uses."""
+    declared = {_bare(name): name for name in source.schema.names}
+    names = [declared.get(_bare(HEADER_ALIASES.get(_bare(title), title)), "") for title in next(csv.reader([header]))]
+    _require_columns(source, names, paths[0])
+
+    schema = ", ".join([*(f"field_{place} string" for place in range(len(names))), "malformed string"])
+    fields = F.from_csv("value", schema, CSV_OPTIONS | {"columnNameOfCorruptRecord": "malformed"})
+    lines = spark.read.text(paths).where((F.col("value") != header) & (F.trim("value") != ""))
+    split = lines.select("_metadata.file_path", F.inline(F.array(fields)))
+    wording = f"%s has a line without the {len(names)} fields of its header: %s"
+    complaint = F.format_string(wording, "file_path", "malformed")
+    checked = split.where(F.when(F.col("malformed").isNull(), True).otherwise(F.raise_error(complaint)))
+    typed = [F.col(f"field_{names.index(field.name)}").try_cast(field.dataType) for field in source.schema]
+    return checked.select(*typed).toDF(*source.schema.names)
+
+
 def _read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """Columns are matched by header, in any order; empty, ``NA`` and ill-typed fields are null."""
-    declared = {_bare(field.name): field for field in source.schema}
-    fields = []
-    for position, header in enumerate(spark.read.csv(path, header=True).columns):
-        name = _bare(HEADER_ALIASES.get(_bare(header), header))
-        fields.append(declared.get(name, StructField(f"ignored_{position}", StringType())))
-    _require_columns(source, [field.name for field in fields], path)
-
-    return spark.read.options(**CSV_OPTIONS).csv(path, StructType(fields), header=True).select(*source.schema.names)
+    """Columns are matched by each file's own header; empty, ``NA`` and ill-typed fields are null.
+
+    A line with too few or too many fields stops the job, since its values cannot be told apart.
+    """
+    paths, by_header = [unquote(uri) for uri in spark.read.text(path).inputFiles()], defaultdict(list)
+    for file, header in zip(paths, map_concurrently(spark, lambda file: files.first_line(spark, file), paths)):
+        if header is not None:
+            by_header[header].append(file)
+    if not by_header:
+        _require_columns(source, [], path)
+    tables = [_read_csv_files(spark, sharing, header, source) for header, sharing in by_header.items()]
+    return reduce(DataFrame.unionByName, tables)
 
 
 def _read(spark: SparkSession, path: str, source: Source) -> DataFrame:
