@@ -1,8 +1,9 @@
+import gzip
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.builders import frame
 from tillbook.plans.preparation import load_master_panel
@@ -48,16 +49,44 @@ def test_source_without_a_required_column_is_refused(spark, tmp_path):
         read_sales(spark, str(tmp_path))
 
 
+class TestFolderOfCsvFiles:
+    HEADER = "Store,Dept,Date,Weekly_Sales,IsHoliday\n"
+
+    @pytest.fixture
+    def folder(self, tmp_path):
+        (tmp_path / "sales.csv").mkdir()
+        (tmp_path / "sales.csv" / "first.csv").write_text(self.HEADER + "1,1,05/02/2010,5.5,TRUE\n\n")
+        return tmp_path / "sales.csv"
+
+    def test_each_file_is_read_by_its_own_header(self, spark, folder):
+        reordered = b'Dept,Store,Date,IsHoliday,Weekly_Sales\r\n70,2,"05/02/2010",False,\r\n'
+        (folder / "second file.csv.gz").write_bytes(gzip.compress(reordered))
+        expected = [(1, 1, "05/02/2010", 5.5, True), (2, 70, "05/02/2010", None, False)]
+        assert rows_of(read_sales(spark, str(folder.parent))) == expected
+
+    def test_a_later_file_without_a_column_is_refused(self, spark, folder):
+        (folder / "second.csv").write_text("Store,Date,Weekly_Sales,IsHoliday\n2,05/02/2010,7,FALSE\n")
+        with pytest.raises(ValueError, match="second.csv lacks .* dept$"):
+            read_sales(spark, str(folder.parent))
+
+    # Both lines are corrupted on purpose: one by a thousands separator, one by being cut short.
+    @pytest.mark.parametrize("line", ["1,1,05/02/2010,24,924.50,TRUE", "1,1,05/02/2010,24"])
+    def test_a_line_with_other_fields_is_refused_whatever_columns_are_used(self, spark, folder, line):
+        (folder / "second.csv").write_text(f"{self.HEADER}{line}\n")
+        with pytest.raises(PySparkException, match=f"second.csv has a line without the 5 fields of its header: {line}"):
+            read_sales(spark, str(folder.parent)).select("store").collect()
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_a_session_without_a_checkpoint_folder_uses_its_warehouse():
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert [shared_folder(session)] == chosen == ["hdfs:///warehouse/tillbook-checkpoints"]
 
 
 @pytest.mark.parametrize("name", ["notes", "notes/plan.txt"])
@@ -89,7 +118,9 @@ class TestKeyedTable:
             table.upsert(frame(spark, changes, PAIRS))
             expected.update(changes)
             assert rows_of(table.read()) == sorted(expected.items())
-        assert {Path(path).parent.name for path in table.read().inputFiles()} == {"snapshot-3", "changes-4"}
+        folders = {path.partition(table.output.folder)[2].split("/")[1] for path in table.read().inputFiles()}
+        assert folders == {"snapshot-0", "compacted-3", "changes-4"}
+        assert sorted(row.key for row in table.output.read("compacted-3").collect()) == [2, 3, 4]
 
     def test_replayed_batch_changes_nothing_even_if_it_was_compacted(self, spark, table):
         for batch in (8, 9, 10, 10):

@@ -1,17 +1,22 @@
-"""Upserts on plain Parquet: a snapshot followed by numbered batches of changed rows."""
+"""Upserts on plain Parquet: a partitioned snapshot followed by numbered batches of changed rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tillbook.sources import files
 from tillbook.sources.storage import COMMIT_MARKER, Output
 
+DAYS_PER_PARTITION = 91
+HASH_PARTITIONS = 32
+
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_COMPACTED = "compacted"
+_PARTITION = "part"
 
 
 @dataclass(frozen=True)
@@ -20,14 +25,18 @@ class KeyedTable:
 
     An upsert writes only the changed rows, to a folder of their own, so its cost does not depend
     on the size of the table. Readers ignore a folder until Spark has committed it, so a stop in
-    the middle of a write leaves the table as it was. Every ``compact_after`` batches the changes
-    are folded into a new snapshot, after which the older folders are no longer read.
+    the middle of a write leaves the table as it was. Every ``compact_after`` batches the partitions
+    that have changed are written anew, after which their older folders are no longer read.
+
+    Partitions go by the key column ``partitioned_by``: a quarter each for a date, else by hash. The
+    default is the key's first date, or its first column.
     """
 
     output: Output
     key: Sequence[str]
     schema: StructType
     compact_after: int = 32
+    partitioned_by: str | None = None
 
     @classmethod
     def open(cls, output: Output, key: Sequence[str]) -> "KeyedTable":
@@ -35,37 +44,49 @@ class KeyedTable:
         markers = files.matching(output.spark, output.path(f"*/{COMMIT_MARKER}"))
         if not markers:
             raise FileNotFoundError(f"{output.folder} holds no keyed table")
-        return cls(output, key, output.read(markers[0].split("/")[-2]).schema)
+        return cls(output, key, output.read(min(markers).split("/")[-2]).drop(_PARTITION).schema)
+
+    def _partition(self) -> Column:
+        dates = [name for name in self.key if self.schema[name].dataType == DateType()]
+        name = self.partitioned_by or (dates or self.key)[0]
+        if name in dates:
+            return F.floor(F.unix_date(name) / DAYS_PER_PARTITION)
+        return F.pmod(F.xxhash64(name), F.lit(HASH_PARTITIONS))
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return [number for (number,) in rows.select(self._partition()).distinct().collect()]
 
     def _versions(self, kind: str) -> list[int]:
         markers = files.matching(self.output.spark, self.output.path(f"{kind}-*/{COMMIT_MARKER}"))
         return sorted(int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
 
-    def _live_versions(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the batches of changes that follow it."""
+    def _live_versions(self) -> tuple[list[int], list[int], list[int]]:
+        """The latest snapshot, if there is one, the compactions after it, and the changes after those."""
         snapshot = self._versions(_SNAPSHOT)[-1:]
-        start = max(snapshot, default=-1)
-        return snapshot, [version for version in self._versions(_CHANGES) if version > start]
+        compactions = [version for version in self._versions(_COMPACTED) if version > max(snapshot, default=-1)]
+        changes = [version for version in self._versions(_CHANGES) if version > max(snapshot + compactions, default=-1)]
+        return snapshot, compactions, changes
 
     def _next_version(self) -> int:
-        snapshot, changes = self._live_versions()
-        return max(snapshot + changes, default=-1) + 1
+        return max(sum(self._live_versions(), []), default=-1) + 1
 
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        paths = [self.output.path(f"{kind}-{version}") for version in versions]
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         return self.output.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        self.output.write(f"{kind}-{version}", rows.select(*self.schema.names))
+    def _scan_changes(self, versions: Sequence[int]) -> DataFrame:
+        return self._scan([self.output.path(f"{_CHANGES}-{version}") for version in versions])
+
+    def _write_partitions(self, kind: str, version: int, rows: DataFrame) -> None:
+        placed = rows.select(*self.schema.names, self._partition().alias(_PARTITION))
+        self.output.write(f"{kind}-{version}", placed.hint("rebalance", _PARTITION), _PARTITION)
 
     def exists(self) -> bool:
         return self._next_version() > 0
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Start the table afresh from ``rows`` and return them as stored."""
-        version = self._next_version()
-        self._write(_SNAPSHOT, version, rows)
-        return self._scan(_SNAPSHOT, [version])
+        self._write_partitions(_SNAPSHOT, self._next_version(), rows)
+        return self.read()
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, and return them as stored.
@@ -74,24 +95,33 @@ class KeyedTable:
         then replaces its first attempt.
         """
         version = self._next_version() if version is None else version
-        self._write(_CHANGES, version, rows)
-        if len(self._live_versions()[1]) >= self.compact_after:
-            self._write(_SNAPSHOT, version, self.read())
-        return self._scan(_CHANGES, [version])
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet scans."""
-        snapshot, changes = self._live_versions()
+        self.output.write(f"{_CHANGES}-{version}", rows.select(*self.schema.names))
+        *_, changes = self._live_versions()
+        if len(changes) >= self.compact_after:
+            self._write_partitions(_COMPACTED, version, self.read(touched_by=self._scan_changes(changes)))
+        return self._scan_changes([version])
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of the partitions into which the rows of ``touched_by`` fall."""
+        snapshot, compactions, changes = self._live_versions()
+        folders = [f"{_SNAPSHOT}-{version}" for version in snapshot]
+        folders += [f"{_COMPACTED}-{version}" for version in compactions]
+        newest = {
+            int(path.rpartition("=")[2]): path
+            for folder in folders
+            for path in files.matching(self.output.spark, self.output.path(f"{folder}/{_PARTITION}=*"))
+        }
+        wanted = list(newest) if touched_by is None else self._partitions_of(touched_by)
+        settled = self._scan([newest[number] for number in wanted if number in newest])
         if not changes:
-            return self._scan(_SNAPSHOT, snapshot)
-        current = self._newest_changes(changes)
-        if snapshot:
-            untouched = self._scan(_SNAPSHOT, snapshot).join(current, list(self.key), "left_anti")
-            current = current.unionByName(untouched)
-        return current.select(*self.schema.names)
+            return settled
+        changed = self._newest_changes(changes)
+        if touched_by is not None:
+            changed = changed.where(self._partition().isin(wanted))
+        return changed.unionByName(settled.join(changed, list(self.key), "left_anti")).select(*self.schema.names)
 
     def _newest_changes(self, versions: list[int]) -> DataFrame:
-        changes = self._scan(_CHANGES, versions)
+        changes = self._scan_changes(versions)
         if len(versions) == 1:
             return changes
         version = F.regexp_extract("_metadata.file_path", rf"/{_CHANGES}-(\d+)/[^/]+$", 1).cast("long")

@@ -1,10 +1,11 @@
-"""Declared schemas of the raw sources."""
+"""Declared schemas of the raw sources, and of the clean sales."""
 
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -71,3 +72,7 @@ UPLOAD_LINES = Source(
 )
 
 CSV_SOURCES = (SALES, STORES, FEATURES)
+
+CLEAN_SALES = _schema(
+    store=LongType(), dept=LongType(), week_date=DateType(), weekly_sales=DoubleType(), is_holiday=BooleanType()
+)

@@ -57,6 +57,8 @@ def release_shuffles(spark: SparkSession) -> None:
 
     It does so only when its JVM collects garbage, which a job that merely submits steps rarely causes.
     """
+    # Spark's listeners hold on to the latest query, so a trivial one has to take its place first.
+    spark.range(1).isEmpty()
     spark._jvm.System.gc()
 
 
@@ -96,11 +98,11 @@ class Output:
     def _reread(self, name: str, written: DataFrame) -> DataFrame:
         return self.spark.read.schema(written.schema).parquet(self.path(name))
 
-    def write(self, name: str, frame: DataFrame) -> DataFrame:
+    def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table in place of an earlier one of that name and return the stored rows."""
         if not files.is_free_or_table(self.spark, self.path(name)):
             raise FileExistsError(f"{self.path(name)} holds something other than a table and will not be replaced")
-        frame.write.mode("overwrite").option(COMMIT_MARKER_OPTION, True).parquet(self.path(name))
+        frame.write.option(COMMIT_MARKER_OPTION, True).parquet(self.path(name), "overwrite", partition_by)
         return self._reread(name, frame)
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
