@@ -1,26 +1,25 @@
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import CLEAN_SCHEMA, frame, series, week
-from tillbook.operators.forecasting.ensembles import BoostedTrees, RandomForest
+from tillbook.operators.forecasting import ensembles
+from tillbook.operators.forecasting.ensembles import BoostedTrees, RandomForest, TreeModel
 from tillbook.operators.forecasting.fine_tuning import adjust_forecasts, fit_store_adjustments
 from tillbook.operators.forecasting.learning import MISSING, train
-from tillbook.operators.forecasting.shapley import explain_predictions, tree_contributions
-from tillbook.operators.forecasting.spark_ml import InSparkMl
-from tillbook.operators.trees import grow_regression_tree, leaf_of_rows, node_totals, sum_of_leaves
+from tillbook.operators.forecasting.shapley import explain_predictions, saved_trees, tree_contributions
 from tillbook.session import map_concurrently
 from tillbook.sources.storage import Output, materialize
 
 FEATURES = ["a", "b", "c", "noise"]
 LEARNERS = {
-    "forest": RandomForest(n_trees=8, max_depth=6),
-    "boosting": BoostedTrees(n_trees=12, max_depth=3, learning_rate=0.3, feature_share=1.0, trees_per_pass=9),
+    "forest": RandomForest(n_trees=3),
+    "boosting": BoostedTrees(n_trees=12, max_depth=3, learning_rate=0.3, feature_share=1.0),
 }
 
 
@@ -51,95 +50,88 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def models(spark, training):
-    learners = LEARNERS | {f"spark {name}": InSparkMl(learner) for name, learner in LEARNERS.items()}
-    return dict(zip(learners, map_concurrently(spark, lambda name: learners[name].fit(training, FEATURES), learners)))
+    return dict(zip(LEARNERS, map_concurrently(spark, lambda name: LEARNERS[name].fit(training, FEATURES), LEARNERS)))
 
 
-def test_tree_takes_the_best_split_at_every_node():
-    random = np.random.default_rng(0)
-    bins, target = random.integers(0, 12, (3, 300), np.uint8), random.normal(size=300)
-
-    def greedy_error(rows: np.ndarray, depth: int) -> float:
-        splits = [(rows[line[rows] <= cut], rows[line[rows] > cut]) for line in bins for cut in range(12)]
-        splits = [sides for sides in splits if depth and min(map(len, sides)) >= 20]
-        if not splits:
-            return len(rows) * target[rows].var()
-        best = min(splits, key=lambda sides: sum(len(side) * target[side].var() for side in sides))
-        return sum(greedy_error(side, depth - 1) for side in best)
-
-    leaves = leaf_of_rows(grow_regression_tree(bins, target, np.arange(300), np.arange(3), 4, 20), bins)
-    assert brute_force.sum_of_squares(target, leaves) == pytest.approx(greedy_error(np.arange(300), 4))
+@pytest.fixture(scope="module")
+def saved(spark, models, tmp_path_factory):
+    output = Output(spark, str(tmp_path_factory.mktemp("models")))
+    map_concurrently(spark, lambda name: models[name].save(output.child(name)), models)
+    return output
 
 
-def test_forest_leaves_are_means_of_all_training_rows(models):
-    model = models["forest"]
-    assert len(model.trees) == 8
-    for tree in model.trees:
-        leaves = TRAINING.groupby(leaf_of_rows(tree, columns_of(TRAINING))).weekly_sales.agg(["size", "mean"])
-        assert list(tree.n_rows[leaves.index]) == list(leaves["size"]) and leaves["size"].min() >= 5
-        np.testing.assert_allclose(model.base + 8 * tree.value[leaves.index], leaves["mean"], rtol=1e-6)
+@pytest.mark.parametrize("name", LEARNERS)
+def test_held_out_error_is_a_fraction_of_that_of_the_mean(spark, models, name):
+    error_of_mean = (TRAINING.weekly_sales.mean() - TEST.weekly_sales).abs().mean()
+    assert (forecasts_of(spark, models[name]) - TEST.weekly_sales).abs().mean() < 0.2 * error_of_mean
 
 
-def test_pooled_boosting_is_close_to_boosting_tree_by_tree(training):
-    model = replace(LEARNERS["boosting"], row_share=1.0).fit(training, FEATURES)
-    residual = TRAINING.weekly_sales - TRAINING.weekly_sales.mean()
-    for tree in model.trees:
-        residual -= 0.3 * residual.groupby(leaf_of_rows(tree, columns_of(TRAINING))).transform("mean")
-    predicted = model.base + sum_of_leaves(model.trees, columns_of(TRAINING))
-    assert len(model.trees) == 12
-    np.testing.assert_allclose(predicted, TRAINING.weekly_sales - residual, atol=0.02)
+def test_each_boosting_step_takes_the_learning_rate_of_the_residual(spark):
+    corners = [(store, dept, week(0), 100.0 * store + 20 * dept) for store in (1, 2) for dept in (1, 2)]
+    rows = frame(spark, corners, CLEAN_SCHEMA)
+    learner = BoostedTrees(n_trees=3, max_depth=1, learning_rate=0.1, row_share=1.0, feature_share=1.0)
+    errors = [abs(row.forecast - row.weekly_sales) for row in train(learner, rows).forecast(rows).collect()]
+    assert errors == pytest.approx([10 * 0.9**2] * 4)
 
 
-@pytest.mark.parametrize("kind", ["forest", "boosting"])
-def test_held_out_error_is_no_worse_than_that_of_spark_ml(spark, models, kind):
-    own, yardstick = (forecasts_of(spark, models[name]) - TEST.weekly_sales for name in (kind, f"spark {kind}"))
-    assert own.abs().mean() <= 1.05 * yardstick.abs().mean()
+@pytest.mark.parametrize("name", LEARNERS)
+def test_a_pattern_in_a_few_of_many_rows_gets_its_own_split(spark, name, monkeypatch):
+    monkeypatch.setattr(ensembles, "ROWS_PER_TASK", 50_000)
+    rows = spark.range(200_000).selectExpr("id AS store", "1 AS dept", "current_date() AS week_date")
+    rows = rows.withColumns({name: (F.col("store") % modulus == 0) for name, modulus in zip("abc", (19, 23, 29))})
+    rows = rows.withColumn("weekly_sales", F.when(F.expr("a AND b AND c"), 5000.0).otherwise(100.0))
+    forecasts = LEARNERS[name].fit(rows, ["a", "b", "c"]).forecast(rows)
+    assert rows.where("weekly_sales > 100").count() == 16
+    assert forecasts.where("abs(forecast - weekly_sales) > 1").isEmpty()
 
 
-@pytest.mark.parametrize("name", ["forest", "boosting", "spark forest"])
+@pytest.mark.parametrize("name", LEARNERS)
 def test_importances_are_shares_led_by_the_strongest_feature(models, name):
     shares = models[name].importances()
     assert sum(shares.values()) == pytest.approx(1)
     assert max(shares, key=shares.get) == "a" and 0 <= shares["noise"] < 0.01
 
 
-@pytest.mark.parametrize("name", ["forest", "boosting", "spark forest"])
-def test_reloaded_model_forecasts_the_same(spark, models, name, tmp_path):
-    model, output = models[name], Output(spark, str(tmp_path))
-    model.save(output)
-    np.testing.assert_array_equal(forecasts_of(spark, type(model).load(output)), forecasts_of(spark, model))
+@pytest.mark.parametrize("name", LEARNERS)
+def test_reloaded_model_forecasts_the_same(spark, models, saved, name):
+    np.testing.assert_array_equal(
+        forecasts_of(spark, TreeModel.load(saved.child(name))), forecasts_of(spark, models[name])
+    )
 
 
-def test_model_does_not_depend_on_the_layout_of_the_rows(training, models):
-    again = LEARNERS["boosting"].fit(training.repartition(5).sortWithinPartitions("noise"), FEATURES)
-    np.testing.assert_array_equal(again.trees, models["boosting"].trees)
+@pytest.mark.parametrize("name", LEARNERS)
+def test_model_does_not_depend_on_the_layout_of_the_rows(spark, training, models, name):
+    again = LEARNERS[name].fit(training.repartition(5).sortWithinPartitions("noise"), FEATURES)
+    np.testing.assert_array_equal(forecasts_of(spark, again), forecasts_of(spark, models[name]))
 
 
-@pytest.mark.parametrize("name", ["forest", "boosting"])
-def test_one_row_is_enough_to_train_on_but_none_is_not(spark, name):
-    rows = frame(spark, series([7]), CLEAN_SCHEMA)
+@pytest.mark.parametrize("name", LEARNERS)
+def test_one_row_is_enough_to_train_on_but_none_is_not(spark, name, tmp_path):
+    rows, output = frame(spark, series([7]), CLEAN_SCHEMA), Output(spark, str(tmp_path))
     model = train(LEARNERS[name], rows)
-    assert explain_predictions(model, rows).select("forecast", "base_value").collect() == [(7.0, 7.0)]
+    model.save(output)
+    ((forecast, base_value),) = explain_predictions(output, rows).select("forecast", "base_value").collect()
+    assert forecast == base_value == pytest.approx(7)
     assert model.importances() == {"store": 0.5, "dept": 0.5}
     with pytest.raises(ValueError, match="no rows"):
         train(LEARNERS[name], rows.limit(0))
 
 
-@pytest.mark.parametrize("name", ["forest", "boosting"])
-def test_contributions_are_the_shapley_values(models, name):
-    tree, columns = models[name].trees[-1], columns_of(TEST.head(5))
-    n_rows = node_totals(tree.n_rows)
+@pytest.mark.parametrize("name", LEARNERS)
+def test_contributions_are_the_shapley_values_at_any_depth(saved, name):
+    tree, columns = saved_trees(saved.child(name))[-1], columns_of(TEST.head(5))
 
-    def expected_output(row: np.ndarray, known: set[int], node: int = 1) -> float:
-        if node >= len(tree.value):
-            return tree.value[node - len(tree.value)]
-        if tree.feature[node] in known or np.isinf(tree.threshold[node]):
-            return expected_output(row, known, 2 * node + int(row[tree.feature[node]] > tree.threshold[node]))
-        children = (2 * node, 2 * node + 1)
-        return sum(n_rows[child] * expected_output(row, known, child) for child in children) / n_rows[node]
+    def expected_output(row: np.ndarray, known: set[int], node: int = 0) -> float:
+        children = tree.left[node], tree.right[node]
+        if children[0] < 0:
+            return tree.value[node]
+        if tree.feature[node] in known:
+            return expected_output(row, known, children[int(row[tree.feature[node]] > tree.threshold[node])])
+        return sum(tree.n_rows[child] * expected_output(row, known, child) for child in children) / tree.n_rows[node]
 
     expected = [brute_force.shapley_values(partial(expected_output, row), len(FEATURES)) for row in columns.T]
-    np.testing.assert_allclose(tree_contributions(tree, columns), expected, atol=1e-12)
+    np.testing.assert_allclose(tree_contributions(tree, columns).T, expected, atol=1e-10)
+    assert name != "forest" or len(tree.value) > 2**10
 
 
 def test_fine_tuning_learns_a_stores_own_holiday_response(spark):

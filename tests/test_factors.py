@@ -11,7 +11,7 @@ from tillbook.columns import SALES_KEY
 from tillbook.operators.influences import factors
 from tillbook.operators.influences.factors import REGRESSION_FEATURES
 from tillbook.operators.sampling import sample_rows
-from tillbook.plans.factors import factor_regression, regression_sample
+from tillbook.plans.factors import explain_store_performance, factor_regression, regression_sample
 from tillbook.plans.preparation_sql import PREPROCESS_PANEL
 
 
@@ -79,3 +79,24 @@ def test_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     rows = spark.range(20_000)
     assert draw(rows) == draw(rows.repartition(7)) != draw(rows, seed=43)
     assert draw(spark.range(30)) == set(range(30))
+
+
+def test_store_gaps_split_into_the_effects_of_an_independent_regression(spark, messy_dir):
+    features = list(REGRESSION_FEATURES)
+    rows = run_sql(PREPROCESS_PANEL, messy_dir).to_pandas().dropna(subset=features)
+    scaled, gaps = (
+        rows[features] - rows[features].mean()
+    ) / rows[features].std(ddof=0), rows.weekly_sales - rows.weekly_sales.mean()
+    effects = (scaled * np.linalg.lstsq(scaled, gaps)[0]).groupby(rows.store).mean()
+    dept_gaps = (
+        rows.weekly_sales - rows.groupby("dept").weekly_sales.transform("mean")
+    ).groupby([rows.store, rows.dept]).mean()
+    lagging = dept_gaps[dept_gaps.round(6) < 0].unstack()
+
+    found = explain_store_performance(spark, messy_dir).toPandas().set_index("store").sort_index()
+    np.testing.assert_allclose(found[[f"{name}_effect" for name in features]], effects, atol=1e-4)
+    np.testing.assert_allclose(found.sales_gap, gaps.groupby(rows.store).mean(), atol=1e-6)
+    np.testing.assert_allclose(found.unexplained, found.sales_gap - effects.sum(axis=1), atol=1e-4)
+    assert found.main_drag.dropna().to_dict() == effects[effects.min(axis=1) < 0].idxmin(axis=1).to_dict()
+    assert found.weakest_dept.dropna().to_dict() == lagging.idxmin(axis=1).to_dict()
+    np.testing.assert_allclose(found.weakest_dept_gap.dropna(), lagging.min(axis=1))

@@ -1,4 +1,4 @@
-"""The forecasting jobs with their real settings, judged by their error on held-out weeks."""
+"""The forecasting jobs with fewer trees than in production, judged by their error on held-out weeks."""
 
 from datetime import timedelta
 from functools import partial
@@ -10,18 +10,24 @@ from pyspark.sql import functions as F
 from tests.builders import CLEAN_SCHEMA, features_row, frame, series, week, week_text
 from tests.comparing import assert_same_rows, run_sql
 from tests.running import Results
-from tillbook.columns import SALES_KEY, SERIES
+from tillbook.columns import LAG_FEATURES, SALES_KEY, SERIES
 from tillbook.operators.as_of import FactorTimeline
 from tillbook.operators.forecasting import holdout, outlook
-from tillbook.operators.forecasting.ensembles import RandomForest, TreeModel
+from tillbook.operators.forecasting.ensembles import BoostedTrees, RandomForest, TreeModel
 from tillbook.operators.forecasting.learning import FORECAST_FEATURES, with_forecast
+from tillbook.operators.forecasting.shapley import saved_trees
 from tillbook.operators.preparation.features import encode_stores
-from tillbook.plans import factors_sql, feed_sql, forecasting, forecasting_sql, time_series_sql
+from tillbook.plans import factors_sql, feed_sql, forecasting, forecasting_sql, model_upkeep, time_series_sql
+from tillbook.plans.planning import plan_purchase_orders
+from tillbook.plans.preparation_sql import lag_features_of
 from tillbook.plans.reports import kpi_summary
 from tillbook.plans.segmentation import evaluate_segmentation
 from tillbook.sources.schemas import FEATURES, STORES
 from tillbook.sources.storage import Output
 
+FOREST, BOOSTING = RandomForest(n_trees=8), BoostedTrees(n_trees=10)
+CANDIDATES = (BoostedTrees(n_trees=1, max_depth=1), BoostedTrees(n_trees=3, max_depth=5, learning_rate=0.3))
+
 
 @pytest.fixture(scope="module")
 def output(spark, tmp_path_factory):
@@ -31,17 +37,19 @@ def output(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, messy_dir, output):
     storing_jobs = {
-        "boosting": forecasting.boosted_trees_forecast,
-        "forest": forecasting.random_forest_forecast,
+        "boosting": partial(forecasting.boosted_trees_forecast, learner=BOOSTING),
+        "forest": partial(forecasting.random_forest_forecast, learner=FOREST),
+        "tuning": partial(model_upkeep.tune_forecast_model, candidates=CANDIDATES),
+        "orders": plan_purchase_orders,
         "rolling": forecasting.rolling_eight_week_forecast,
         "fine-tuned": forecasting.global_local_forecast,
         "sarima": forecasting.sarima_series_forecast,
     }
-    small_learners = {"random_forest": RandomForest(n_trees=12), "boosted_trees": forecasting.QUICK_LEARNER}
+    small_learners = {"random_forest": FOREST, "boosted_trees": BOOSTING}
     return Results(
         {
             **{name: partial(job, spark, messy_dir, output.path(name)) for name, job in storing_jobs.items()},
-            "kpis": partial(kpi_summary, spark, messy_dir),
+            "kpis": partial(kpi_summary, spark, messy_dir, learner=FOREST),
             "backtest": partial(forecasting.weekly_retrain_backtest, spark, messy_dir, test_weeks=3),
             "importance": partial(forecasting.forecast_feature_importance, spark, messy_dir, learners=small_learners),
             "segments": partial(evaluate_segmentation, spark, messy_dir),
@@ -68,18 +76,31 @@ def test_model_forecasts_every_test_row_far_better_than_the_mean(results, sales,
     assert mae(forecasts) <= 0.3 * mae(forecasts, sales[sales.split == "train"].weekly_sales.mean())
 
 
-@pytest.mark.parametrize("name, n_trees, depth, row_share", [("forest", 300, 12, 1.0), ("boosting", 500, 7, 0.8)])
-def test_saved_model_learned_from_the_training_rows_only(results, output, sales, name, n_trees, depth, row_share):
-    model = TreeModel.load(output.child(f"{name}/model"))
-    assert (len(model.trees), len(model.trees[0].value), model.features) == (n_trees, 2**depth, list(FORECAST_FEATURES))
-    rows_per_tree = np.mean([tree.n_rows.sum() for tree in model.trees])
-    assert rows_per_tree == pytest.approx(row_share * (sales.split == "train").sum(), rel=0.001)
+def test_production_settings():
+    assert forecasting.TREE_LEARNERS == {
+        "random_forest": RandomForest(n_trees=300, max_depth=12, min_leaf_rows=5, seed=42),
+        "boosted_trees": BoostedTrees(500, learning_rate=0.05, max_depth=7, row_share=0.8, feature_share=0.8, seed=42),
+    }
+
+
+@pytest.mark.parametrize("name, learner, row_share", [("forest", FOREST, 1.0), ("boosting", BOOSTING, 0.8)])
+def test_every_tree_searched_its_splits_on_all_training_rows_and_no_others(
+    results, output, sales, name, learner, row_share
+):
+    saved = output.child(f"{name}/model")
+    model, trees = TreeModel.load(saved), saved_trees(saved)
+    assert (len(trees), model.features) == (learner.n_trees, list(FORECAST_FEATURES))
+    assert max(tree.depth for part in model.parts for tree in part.trees) == learner.max_depth
+    rows_at_root = [tree.n_rows[0] for tree in trees]
+    assert np.mean(rows_at_root) == pytest.approx(row_share * (sales.split == "train").sum(), rel=0.01)
+    assert len(set(rows_at_root)) > len(trees) / 2
     assert output.read(f"{name}/errors").first().mae == pytest.approx(mae(results[name]))
 
 
-def test_explanations_add_up_to_the_forecasts_of_the_saved_model(spark, results, output, messy_dir):
-    explained = forecasting.explain_forecasts(spark, messy_dir, model_dir=output.path("boosting/model")).toArrow()
-    assert_same_rows(explained.select(results.table("boosting").column_names), results.table("boosting"))
+@pytest.mark.parametrize("name", ["forest", "boosting"])
+def test_explanations_add_up_to_the_forecasts_of_the_saved_model(spark, results, output, messy_dir, name):
+    explained = forecasting.explain_forecasts(spark, messy_dir, model_dir=output.path(f"{name}/model")).toArrow()
+    assert_same_rows(explained.select(results.table(name).column_names), results.table(name))
     for row in explained.to_pylist():
         amounts = [part["contribution"] for part in row["contributions"]]
         assert len(amounts) == len(FORECAST_FEATURES) and amounts == sorted(amounts, key=abs, reverse=True)
@@ -148,6 +169,58 @@ def test_scorecard_agrees_with_the_jobs_behind_it(results, sales, messy_dir):
     assert results.table("kpis").to_pylist() == [pytest.approx(expected)]
 
 
+def test_saved_models_score_the_weeks_that_the_feed_adds(spark, results, output, sales, messy_dir):
+    options = {"forest_dir": output.path("forest/model"), "learners": {"boosted_trees": CANDIDATES[1]}}
+    score = partial(model_upkeep.forecast_with_saved_models, spark, messy_dir, output.path("scoring"))
+    scored = score(**options).toArrow()
+    added = f"""SELECT store, dept, week_date, weekly_sales AS actual, {", ".join(LAG_FEATURES)}
+                FROM ({lag_features_of(feed_sql.MERGE_SALES_FEED)})
+                SEMI JOIN (FROM ({feed_sql.MERGE_SALES_FEED}) WHERE change_kind = 'inserted')
+                USING (store, dept, week_date)"""
+    for name in forecasting.TREE_LEARNERS:
+        own = scored.filter(np.array(scored["model"]) == name)
+        assert_same_rows(own.drop_columns(["model", "forecast"]), run_sql(added, messy_dir))
+        assert mae(own.to_pandas()) <= 0.35 * mae(own.to_pandas(), sales[sales.split == "train"].weekly_sales.mean())
+    assert output.read("scoring/errors").agg(F.sum("n_rows")).first()[0] == scored.num_rows
+    assert_same_rows(score(**options | {"learners": {}}).toArrow(), scored)
+
+
+def test_tuning_validates_on_the_last_training_dates_and_saves_the_best(results, output, sales):
+    trials, training = results["tuning"], sales[sales.split == "train"]
+    dates = sorted(set(training.week_date))[-24:]
+    assert sorted(zip(trials.candidate, trials.fold)) == [
+        (candidate, fold) for candidate in (1, 2) for fold in (1, 2, 3)
+    ]
+    for row in trials.itertuples():
+        fold_dates = dates[8 * row.fold - 8 : 8 * row.fold]
+        earlier, due = (
+            training.weekly_sales[rows]
+            for rows in (training.week_date < fold_dates[0], training.week_date.isin(fold_dates))
+        )
+        assert (row.fold_start, row.n_train, row.n_rows) == (fold_dates[0], len(earlier), len(due))
+        assert row.baseline_mae == pytest.approx((due - earlier.mean()).abs().mean())
+        assert row.is_best == (row.candidate == 2) == (row.mae <= 0.35 * row.baseline_mae)
+    assert output.read("tuning/model/settings").first().max_depth == 5
+    assert output.read("tuning/errors").first().n_rows == (sales.split == "test").sum()
+
+
+def test_orders_equal_stepping_through_the_weeks(results, output, sales):
+    assert_same_rows(results.table("orders").select(results.table("rolling").column_names), results.table("rolling"))
+    orders, spreads = results["orders"], sales.groupby(SERIES).weekly_sales.std().fillna(0)
+    assert orders.is_peak_week[[day.month == 11 for day in orders.week_date]].all() and not orders.is_peak_week.all()
+    assert output.read("orders/orders").count() == len(orders) and orders.drop(columns="segment").notna().all(axis=None)
+    for key, weeks in orders.sort_values("horizon").groupby(SERIES):
+        stock = 0.0
+        for row in weeks.itertuples():
+            share = {
+                "C - Low Performers": 0.8, "S - Super Performers": 1.15 if row.is_peak_week else 1
+            }.get(row.segment, 1)
+            safety_stock = share * 1.881 * spreads[key]
+            order = max(row.forecast + safety_stock - stock, 0)
+            assert row[-3:] == pytest.approx((safety_stock, stock, order), abs=1e-6)
+            stock += order - row.forecast
+
+
 def test_too_few_dates_are_refused_and_just_enough_leave_no_training_rows(spark):
     eight_weeks = frame(spark, series(range(8)), CLEAN_SCHEMA)
     with pytest.raises(ValueError, match="only 8 distinct dates"):

@@ -43,8 +43,8 @@ def test_unused_statistics_are_not_computed(spark, small_dir):
     assert "percentile" not in plan and "is_holiday" not in plan
 
 
-def test_profiles_pay_for_no_lags_and_no_changes(spark, small_dir):
-    assert "Window" not in plan_of(segmentation.store_profile(spark, small_dir))
+def test_profiles_pay_for_no_lags_and_no_changes_and_join_no_single_sales(spark, small_dir):
+    assert not re.search(r"\blag\(|dept", plan_of(segmentation.store_profile(spark, small_dir)))
 
 
 def test_store_filters_reach_the_scan(spark, small_dir):

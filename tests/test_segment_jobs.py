@@ -4,12 +4,14 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
 from tests.running import Results
 from tillbook.columns import PROFILE_FIGURES
 from tillbook.operators.influences.factors import EXTERNAL_FACTORS
+from tillbook.operators.segmentation.methods import APPROXIMATIONS
 from tillbook.operators.segmentation.profiles import SEGMENT_NAMES
 from tillbook.plans import segmentation, segmentation_sql
 from tillbook.plans.factors import factor_correlation_by_segment
@@ -29,7 +31,7 @@ def results(spark, medium_dir, output):
     return Results(
         {
             "sweep": partial(segmentation.cluster_count_sweep, spark, medium_dir, sizes=[2, 3, 5, 500]),
-            "segments": partial(segmentation.segment_stores, spark, medium_dir, output.folder),
+            "segments": partial(segmentation.segment_stores, spark, medium_dir, output.folder, sweep=True),
             "strategy": partial(formulate_segment_strategy, spark, medium_dir, output.path("strategy")),
             "correlations": partial(factor_correlation_by_segment, spark, medium_dir),
             "ward": partial(segmentation.ward_store_clusters, spark, medium_dir),
@@ -46,7 +48,10 @@ def later_results(spark, medium_dir, output, results):
     assign = partial(segmentation.assign_saved_segments, spark, medium_dir)
     return Results(
         {
-            "evaluation": evaluate,
+            "evaluation": partial(evaluate, output.path("exact")),
+            "approximation": partial(
+                evaluate, output.path("approximate"), max_ward_leaves=40, max_exact_silhouettes=40
+            ),
             "stored evaluation": partial(evaluate, clustering_path=output.path("labels_only")),
             "assigned": assign,
             "assigned by stored model": partial(assign, model_dir=output.path("model")),
@@ -114,6 +119,35 @@ def test_evaluation_follows_from_the_segments(later_results, stores, scale):
     np.testing.assert_allclose(scores.adjusted_rand, brute_force.adjusted_rand(stores.cluster, stores.ward_cluster))
 
 
+def test_the_limits_select_the_methods_and_the_jobs_say_which(later_results, output):
+    def methods(job: str) -> dict[str, str]:
+        return dict(output.read(f"{job}/methods").select("step", "method").collect())
+
+    assert methods(".") == methods("exact") == {"ward": "exact", "silhouette": "exact"}
+    assert methods("approximate") == APPROXIMATIONS
+    exact, approximate = (later_results[name].sort_values("segment") for name in ("evaluation", "approximation"))
+    np.testing.assert_allclose(approximate.mean_silhouette, exact.mean_silhouette, atol=0.02)
+
+
+def test_segmenting_reports_the_sweep_on_request(results, output):
+    sweep = output.read("cluster_count_sweep").drop("is_best")
+    assert sorted(row.k for row in sweep.collect()) == [2, 3, 4, 5, 6, 7]
+    assert_same_rows(sweep.where("k IN (2, 3, 5)").toArrow(), results.table("sweep").drop_columns(["is_best"]))
+
+
+def test_previous_segments_are_those_saved_with_the_model(spark, results, stores, output, medium_dir, tmp_path):
+    weakest, strongest = (stores.avg_weekly_sales[stores.segment == SEGMENT_NAMES[end]].idxmax() for end in (0, -1))
+    renumbered = F.when(F.col("store") == int(strongest), int(weakest)).when(F.col("store") == int(weakest), 10**6)
+    for name in ("dept_sales", "stores", "store_features", "sales_feed"):
+        source = spark.read.parquet(f"{medium_dir}/{name}.parquet")
+        source.withColumn(
+            "store", renumbered.otherwise(F.col("store"))
+        ).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assigned = segmentation.assign_saved_segments(spark, str(tmp_path), model_dir=output.path("model"))
+    changed = assigned.where(F.col("store").isin(int(weakest), 10**6)).orderBy("store")
+    assert changed.select("previous_segment", "has_moved").collect() == [(SEGMENT_NAMES[0], True), (None, False)]
+
+
 def test_stored_clustering_without_second_opinion_has_no_stability(later_results):
     stability = ["adjusted_rand", "verdict"]
     fresh, stored = later_results.table("evaluation"), later_results.table("stored evaluation")

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,8 @@ from tillbook.plans import (
     feed,
     forecasting,
     full_run,
+    model_upkeep,
+    planning,
     preparation,
     reports,
     segmentation,
@@ -35,6 +38,8 @@ JOB_MODULES = (
     baskets,
     factors,
     forecasting,
+    model_upkeep,
+    planning,
     strategy,
     reports,
     feed,
@@ -44,11 +49,11 @@ JOB_MODULES = (
 SHOWN_ROWS = 40
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """All jobs by name: the public functions of the job modules that take a session and a data folder."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -68,10 +73,10 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Analytics for weekly retail sales on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the source tables or CSV files")
@@ -82,8 +87,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, data_dir, out_dir = options.pop("job"), options.pop("data_dir"), options.pop("out_dir")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     if "out_dir" in inspect.signature(job).parameters:

@@ -5,6 +5,7 @@ The analyses are plain aggregations over the panel; only a handful of moments le
 
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -91,21 +92,35 @@ def _mean_products(rows: DataFrame) -> tuple[int, np.ndarray]:
     return n_rows, matrix + np.triu(matrix, 1).T
 
 
-def regress_sales(panel: DataFrame, features: Sequence[str] = REGRESSION_FEATURES) -> DataFrame:
+class SalesFit(NamedTuple):
+    """``coefficients`` are in dollars per standard deviation; ``scaling`` covers the features and then the sales."""
+
+    n_rows: int
+    scaling: Scaling
+    coefficients: np.ndarray
+    r_squared: float | None
+
+
+def fit_sales(panel: DataFrame, features: Sequence[str] = REGRESSION_FEATURES) -> SalesFit:
     """Least-squares effect on sales of one standard deviation of each feature, others held equal.
 
     All complete rows count. The normal equations are solved with a pseudo-inverse, so a constant
     feature gets 0 and collinear features share their effect evenly. ``panel`` is read twice.
     """
-    features = _present(panel, features)
     complete = panel.select(*features, "weekly_sales").dropna()
     scaling = Scaling.fit(complete, complete.columns)
     n_rows, correlations = _mean_products(scaling.transform(complete))
     with_sales, sales_deviation = correlations[:-1, -1], scaling.deviations[-1]
     effects = np.linalg.pinv(correlations[:-1, :-1], rcond=COLLINEARITY_LIMIT, hermitian=True) @ with_sales
     r_squared = float(effects @ with_sales) if sales_deviation > 0 else None
+    return SalesFit(n_rows, scaling, effects * sales_deviation, r_squared)
+
 
-    rows = local_frame(panel.sparkSession, feature=features, coefficient=effects * sales_deviation)
+def regress_sales(panel: DataFrame, features: Sequence[str] = REGRESSION_FEATURES) -> DataFrame:
+    """The coefficients of ``fit_sales`` for those features that the panel has, ranked by their size."""
+    features = _present(panel, features)
+    n_rows, _, coefficients, r_squared = fit_sales(panel, features)
+    rows = local_frame(panel.sparkSession, feature=features, coefficient=coefficients)
     rows = rows.where(F.lit(n_rows > 0)).withColumn("coefficient", F.bround("coefficient", 2))
     ranked = top_ranked(rows, [F.abs("coefficient").desc(), "feature"], len(features), "feature_rank")
     return ranked.withColumns({"r_squared": F.lit(r_squared).cast("double"), "n_rows": F.lit(n_rows).cast("long")})

@@ -1,5 +1,8 @@
 """What markdowns bring in, and when they bring in most."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,14 +50,22 @@ def return_per_store(store_weeks: DataFrame) -> DataFrame:
     )
 
 
-def uplift_by_holiday_distance(store_weeks: DataFrame, run_up_weeks: int = RUN_UP_WEEKS) -> DataFrame:
-    """Store-weeks with and without a markdown, compared at each distance to the next holiday.
+def chain_holidays(flagged_weeks: DataFrame) -> list[date]:
+    """The weeks in which most of the rows are flagged, so that no single wrong flag counts."""
+    weeks = flagged_weeks.groupBy("week_date").agg((2 * F.count_if("is_holiday") > F.count("*")).alias("is_holiday"))
+    return [row.week_date for row in weeks.where("is_holiday AND week_date IS NOT NULL").collect()]
+
+
+def uplift_by_holiday_distance(
+    store_weeks: DataFrame, holidays: Sequence[date], run_up_weeks: int = RUN_UP_WEEKS
+) -> DataFrame:
+    """Store-weeks with and without a markdown, compared at each distance to the next of the ``holidays``.
 
     ``weeks_to_holiday`` is 0 in a holiday week and null outside the run-up. Each week is indexed
     against the mean of its store, so that large stores do not decide the comparison.
     """
     store, day = Window.partitionBy("store"), F.col("week_date")
-    next_holiday = F.min(F.when(F.col("is_holiday"), day)).over(store.orderBy(day.desc()))
+    next_holiday = F.array_min(F.filter(F.lit(list(holidays)).cast("array<date>"), lambda holiday: holiday >= day))
     weeks = store_weeks.withColumns(
         {
             "weeks_ahead": F.ceil(F.datediff(next_holiday, day) / DAYS_PER_WEEK).cast("int"),

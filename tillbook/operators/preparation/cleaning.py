@@ -30,20 +30,32 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def clean(raw_sales: DataFrame, floor: float = 0.0) -> DataFrame:
-    """One amount per store, department and day.
+def tally_sales(raw_sales: DataFrame, floor: float = 0.0) -> DataFrame:
+    """One row per store, department and day, null keys included: its clean values and counts of its faults.
 
     Where a key repeats, the greatest amount wins, since a partial total gives way to the full one,
     and the day is a holiday if any usable row says so. Net returns are raised to ``floor``. Copies
     collapse before the shuffle, so afterwards no series is longer than the calendar.
     """
     # Masking unusable rows, rather than filtering them first, has each date parsed only once.
-    usable = rejection_reason().isNull()
-    merged = with_week_date(raw_sales).groupBy(*SALES_KEY).agg(
-        at_least(F.max(F.when(usable, F.col("weekly_sales"))), floor).alias("weekly_sales"),
+    usable, amount = rejection_reason().isNull(), F.col("weekly_sales")
+    return with_week_date(raw_sales).groupBy(*SALES_KEY).agg(
+        at_least(F.max(F.when(usable, amount)), floor).alias("weekly_sales"),
         F.bool_or(usable & F.col("is_holiday").eqNullSafe(True)).alias("is_holiday"),
+        F.count("*").alias("n_rows"),
+        F.count_if(finite(amount).isNull()).alias("n_without_amount"),
+        F.count_if(F.isnull("is_holiday")).alias("n_without_flag"),
+        F.count_if(amount < 0).alias("n_negative"),
     )
-    return merged.where(F.col("weekly_sales").isNotNull())
+
+
+def usable_sales(tallies: DataFrame) -> DataFrame:
+    return tallies.where(F.col("weekly_sales").isNotNull()).select(*SALES_KEY, "weekly_sales", "is_holiday")
+
+
+def clean(raw_sales: DataFrame, floor: float = 0.0) -> DataFrame:
+    """One amount per store, department and day, as in ``tally_sales``, whose counts are then never computed."""
+    return usable_sales(tally_sales(raw_sales, floor))
 
 
 def trading_days(raw_sales: DataFrame) -> DataFrame:

@@ -1,43 +1,72 @@
 """Store profiles, and summaries and names for groups of stores."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.columns import PROFILE_FIGURES
-from tillbook.functions.aggregates import mean_where
+from tillbook.columns import PROFILE_FIGURES, STORE_WEEK
+from tillbook.functions.aggregates import varies
 from tillbook.functions.labels import lookup
 
 # The names of four segments, by ascending average sales.
 SEGMENT_NAMES = ("C - Low Performers", "B - Mid Performers", "A - High Performers", "S - Super Performers")
 
+# What a profile needs of the columns that all rows of a store and day have in common.
+_DAY_COLUMNS = ["markdown_total", "has_markdown", "store_size", "type_encoded", "cpi", "unemployment"]
+
+
+def sum_up_days(sales: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per store and day with the sums that a profile needs, and the ``carried`` columns."""
+    amount, is_holiday = F.col("weekly_sales"), F.col("is_holiday").cast("boolean")
+    return sales.groupBy(*STORE_WEEK, *carried).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_holiday).alias("n_holiday"),
+        F.sum(amount).alias("total"),
+        F.sum(F.when(is_holiday, amount)).alias("holiday_total"),
+        F.sum(F.when(~is_holiday, amount)).alias("ordinary_total"),
+        F.when(varies(amount), F.avg(amount)).otherwise(F.min(amount)).alias("mean"),
+        F.var_pop(amount).alias("variance"),
+    )
+
 
-def _mean(column: str) -> Column:
-    """A mean that returns a constant column's value exactly.
+def _mean(column: str, over: WindowSpec | None = None) -> Column:
+    """The mean over the sales rows behind some days. It returns a constant column's value exactly.
 
     Stores that share one value, such as an imputed index, must not differ by summation noise:
     standardising would blow that noise up into a full dimension of the segmentation.
     """
-    return F.when(F.min(column) == F.max(column), F.min(column)).otherwise(F.avg(column))
-
-
-def store_profiles(panel: DataFrame) -> DataFrame:
-    """Ten figures per store, each taken over the store's panel rows."""
-    is_holiday = F.col("is_holiday").cast("boolean")
-    holiday_lift = F.try_divide(mean_where(is_holiday, "weekly_sales"), mean_where(~is_holiday, "weekly_sales"))
-    return panel.groupBy("store").agg(
-        F.sum("weekly_sales").alias("total_sales"),
-        _mean("weekly_sales").alias("avg_weekly_sales"),
-        F.stddev_samp("weekly_sales").alias("sales_std"),
+    value, weight = F.col(column), F.col("n_rows")
+    parts = F.min(value), F.max(value), F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight))
+    least, greatest, total, n_rows = (part if over is None else part.over(over) for part in parts)
+    return F.when(least == greatest, least).otherwise(total / n_rows)
+
+
+def profiles_of_days(days: DataFrame) -> DataFrame:
+    """Ten figures per store from ``sum_up_days`` with each day's factors; a day weighs as much as its rows."""
+    n_rows, n_holiday, offset = F.sum("n_rows"), F.sum("n_holiday"), F.col("mean") - F.col("store_mean")
+    sum_of_squares = F.sum(F.col("n_rows") * (F.col("variance") + offset * offset))
+    holiday_mean = F.try_divide(F.sum("holiday_total"), n_holiday)
+    ordinary_mean = F.try_divide(F.sum("ordinary_total"), n_rows - n_holiday)
+    return days.withColumn("store_mean", _mean("mean", Window.partitionBy("store"))).groupBy("store").agg(
+        F.sum("total").alias("total_sales"),
+        F.max("store_mean").alias("avg_weekly_sales"),
+        F.sqrt(F.try_divide(sum_of_squares, n_rows - 1)).alias("sales_std"),
         _mean("markdown_total").alias("avg_markdown"),
-        F.avg("has_markdown").alias("markdown_freq"),
+        _mean("has_markdown").alias("markdown_freq"),
         F.max("store_size").alias("store_size"),
         F.max("type_encoded").alias("type_encoded"),
         _mean("cpi").alias("avg_cpi"),
         _mean("unemployment").alias("avg_unemployment"),
-        F.coalesce(holiday_lift, F.lit(1.0)).alias("holiday_lift"),
+        F.coalesce(F.try_divide(holiday_mean, ordinary_mean), F.lit(1.0)).alias("holiday_lift"),
     )
 
 
+def store_profiles(panel: DataFrame) -> DataFrame:
+    """Ten figures per store, each taken over the store's panel rows."""
+    return profiles_of_days(sum_up_days(panel, _DAY_COLUMNS))
+
+
 def complete_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.dropna(subset=PROFILE_FIGURES)
 

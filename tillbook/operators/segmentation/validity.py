@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.points import mean_point, squared_distance
 from tillbook.operators.preparation.features import TYPE_CODES
-from tillbook.operators.segmentation.silhouette import silhouette_report
+from tillbook.operators.segmentation.silhouette import EXACT_UP_TO, silhouette_report
 from tillbook.session import local_frame, run_concurrently
 from tillbook.sources.storage import materialize
 
@@ -106,14 +106,17 @@ def agreement(stores: DataFrame, first: str, second: str) -> DataFrame:
     )
 
 
-def evaluate_grouping(points: DataFrame, group: str, second_opinion: str | None = None) -> DataFrame:
+def evaluate_grouping(
+    points: DataFrame, group: str, second_opinion: str | None = None, exact_up_to: int = EXACT_UP_TO
+) -> DataFrame:
     """All scores of a grouping, one row per group, with the overall figures repeated on each.
 
-    Stability is the agreement with the ``second_opinion`` column, and null without one.
+    Stability is the agreement with the ``second_opinion`` column, and null without one. Beyond
+    ``exact_up_to`` stores, the silhouettes are estimates.
     """
     silhouettes, separation, stability = run_concurrently(
         points.sparkSession,
-        lambda: materialize(silhouette_report(points, group)),
+        lambda: materialize(silhouette_report(points, group, exact_up_to)),
         lambda: separation_scores(points, group).first(),
         lambda: agreement(points, group, second_opinion).first().asDict() if second_opinion else {},
     )

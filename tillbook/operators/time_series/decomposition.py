@@ -20,13 +20,17 @@ _REMOVE = {"additive": operator.sub, "multiplicative": F.try_divide}
 
 
 def decompose(
-    weekly: DataFrame, by: Sequence[str], period: int = WEEKS_PER_YEAR, model: str = "additive"
+    weekly: DataFrame,
+    by: Sequence[str],
+    period: int = WEEKS_PER_YEAR,
+    model: str = "additive",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Split gap-free series into ``observed``, ``trend``, ``seasonal`` and ``residual``.
 
     The parts add up, or multiply, to the observed value. They are null for a series with fewer than
     two periods or with a null value, and in the multiplicative model for one that is not positive
-    throughout.
+    throughout. The ``carried`` columns are handed on as they are.
     """
     if model not in _REMOVE:
         raise ValueError(f"model must be one of {', '.join(_REMOVE)}, not {model!r}")
@@ -36,7 +40,8 @@ def decompose(
     series = Window.partitionBy(*by)
     observed, trend, week_no = F.col("observed"), F.col("trend"), F.col("week_no")
 
-    rows = _with_trend(weekly.select(*by, "week_date", F.col("weekly_sales").alias("observed")), series, period)
+    rows = weekly.select(*by, "week_date", F.col("weekly_sales").alias("observed"), *carried)
+    rows = _with_trend(rows, series, period)
     rows = rows.withColumns({"detrended": remove(observed, trend), "phase": week_no % period})
     rows = rows.withColumn("phase_mean", F.avg("detrended").over(Window.partitionBy(*by, "phase")))
     mean_of_phases = F.avg(F.when(week_no < period, F.col("phase_mean"))).over(series)
@@ -47,9 +52,8 @@ def decompose(
     rows = rows.withColumns({"seasonal": remove(F.col("phase_mean"), mean_of_phases), "decomposable": decomposable})
 
     parts = {"trend": trend, "seasonal": F.col("seasonal"), "residual": remove(F.col("detrended"), F.col("seasonal"))}
-    return rows.select(
-        *by, "week_date", observed, *[F.when(F.col("decomposable"), part).alias(name) for name, part in parts.items()]
-    )
+    known_parts = [F.when(F.col("decomposable"), part).alias(name) for name, part in parts.items()]
+    return rows.select(*by, "week_date", observed, *carried, *known_parts)
 
 
 def _with_trend(rows: DataFrame, series: WindowSpec, period: int) -> DataFrame:

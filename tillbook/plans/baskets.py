@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.columns import SALES_KEY, STORE_WEEK
 from tillbook.operators.market_basket import association, baskets, co_movement
 from tillbook.operators.market_basket.association import MAX_DEPARTMENTS, MIN_CONFIDENCE, MIN_SUPPORT
-from tillbook.plans.inputs import stored_sales
+from tillbook.plans.inputs import load_sales, stored_sales
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output
 
@@ -56,10 +57,11 @@ def dept_pair_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     max_departments: int = MAX_DEPARTMENTS,
+    top_n: int = association.TOP_RULES,
 ) -> DataFrame:
     """Rank rules of the form: when one department sells above its median, so does another."""
     judged, n_baskets = _judged_sales(spark, data_dir)
-    return association.pair_rules(judged, n_baskets, min_support, min_confidence, max_departments)
+    return association.pair_rules(judged, n_baskets, min_support, min_confidence, max_departments, top_n)
 
 
 def dept_pair_rules_store_median(
@@ -69,10 +71,11 @@ def dept_pair_rules_store_median(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     max_departments: int = MAX_DEPARTMENTS,
+    top_n: int = association.TOP_RULES,
 ) -> DataFrame:
     """Rank pair rules against each store's own medians, so that store size does not drive them."""
     judged, n_baskets = _judged_sales(spark, data_dir, per_store=True)
-    return association.pair_rules(judged, n_baskets, min_support, min_confidence, max_departments)
+    return association.pair_rules(judged, n_baskets, min_support, min_confidence, max_departments, top_n)
 
 
 def dept_frequent_itemsets(spark: SparkSession, data_dir: str, *, min_support: float = MIN_SUPPORT) -> DataFrame:
@@ -88,22 +91,33 @@ def dept_bundle_rules(
 
 
 def basket_stage(
-    sales: DataFrame, output: Output, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+    sales: DataFrame,
+    output: Output,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    top_n: int = association.TOP_RECOMMENDATIONS,
 ) -> DataFrame:
-    """Analyse stored sales, write the stage's tables and return the ``recommendations``."""
-    n_baskets = baskets.all_baskets(sales).count()
+    """Analyse clean sales, write the stage's tables and return the ``recommendations``."""
+    # A cache keeps its partitioning, so count, matrix, pairs and rules share one shuffle by basket.
+    by_basket = sales.select(*SALES_KEY, "weekly_sales").repartition(*STORE_WEEK).persist()
+    n_listed = max(top_n, association.TOP_RULES)
 
     def write_rules() -> DataFrame:
-        judged = baskets.with_medians(sales, n_baskets)
-        return output.write("pair_rules", association.pair_rules(judged, n_baskets, min_support, min_confidence))
-
-    rules, pairs, _ = run_concurrently(
-        sales.sparkSession,
-        write_rules,
-        lambda: output.write("correlated_pairs", co_movement.top_pairs(sales, n_baskets)),
-        lambda: _write_matrix(sales, output),
-    )
-    return output.write("recommendations", association.cross_selling_advice(pairs, rules))
+        judged = baskets.with_medians(by_basket, n_baskets)
+        rules = association.pair_rules(judged, n_baskets, min_support, min_confidence, top_n=n_listed)
+        return output.write("pair_rules", rules)
+
+    try:
+        n_baskets = baskets.all_baskets(by_basket).count()
+        rules, pairs, _ = run_concurrently(
+            sales.sparkSession,
+            write_rules,
+            lambda: output.write("correlated_pairs", co_movement.top_pairs(by_basket, n_baskets, n_listed)),
+            lambda: _write_matrix(by_basket, output),
+        )
+    finally:
+        by_basket.unpersist()
+    return output.write("recommendations", association.cross_selling_advice(pairs, rules, top_n))
 
 
 def analyze_market_basket(
@@ -113,10 +127,12 @@ def analyze_market_basket(
     *,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
+    top_n: int = association.TOP_RECOMMENDATIONS,
 ) -> DataFrame:
     """Derive cross-selling recommendations from correlated department pairs and pair rules.
 
-    Writes ``dept_matrix``, ``correlated_pairs``, ``pair_rules`` and the returned ``recommendations``.
+    Writes ``dept_matrix``, ``correlated_pairs``, ``pair_rules`` and the returned ``recommendations``:
+    ``top_n`` from the pairs and as many from the rules.
     """
     output = Output.for_job(spark, "analyze_market_basket", out_dir)
-    return basket_stage(stored_sales(spark, data_dir), output, min_support, min_confidence)
+    return basket_stage(load_sales(spark, data_dir), output, min_support, min_confidence, top_n)

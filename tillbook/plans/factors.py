@@ -5,14 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.columns import SALES_KEY, STORE_WEEK
+from tillbook.columns import SALES_KEY, SERIES, STORE_WEEK
 from tillbook.functions.dates import friday_on_or_after
-from tillbook.operators.influences import factors, promotions
+from tillbook.operators.influences import factors, performance, promotions
 from tillbook.operators.influences.factors import EXTERNAL_FACTORS, REGRESSION_FEATURES
+from tillbook.operators.influences.pricing import price_signals
+from tillbook.operators.preparation.cleaning import with_week_date
 from tillbook.operators.preparation.features import with_markdowns
 from tillbook.operators.sampling import SEED, sample_rows
+from tillbook.operators.segmentation.profiles import store_profiles
 from tillbook.operators.segmentation.segments import segmented_stores
 from tillbook.plans.inputs import load_panel, load_sales, panel_of, stored_sales, with_store_type
+from tillbook.plans.preparation import store_factor_changes
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output, materialize
 from tillbook.sources.tables import read_features
@@ -40,7 +44,7 @@ def factor_correlation_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_correlation_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how closely each learned segment's sales follow each external factor."""
     panel = panel_of(spark, data_dir, stored_sales(spark, data_dir))
-    segments = materialize(segmented_stores(panel).select("store", "segment"))
+    segments = materialize(segmented_stores(store_profiles(panel)).select("store", "segment"))
     sizes = segments.groupBy("segment").agg(F.count("*").alias("n_stores"))
     return sizes.join(factors.sales_correlations(panel.join(segments, "store"), ["segment"]), "segment")
 
@@ -77,8 +81,32 @@ def markdown_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def markdown_timing(spark: SparkSession, data_dir: str, *, run_up_weeks: int = promotions.RUN_UP_WEEKS) -> DataFrame:
-    """Show in which of the weeks before a holiday a markdown goes with the largest gain in sales."""
-    return promotions.uplift_by_holiday_distance(_store_week_totals(spark, data_dir), run_up_weeks)
+    """Show in which of the weeks before a holiday a markdown goes with the largest gain in sales.
+
+    Holidays are those of the whole chain, by the sales and by the features, which reach beyond them.
+    """
+    totals = materialize(_store_week_totals(spark, data_dir))
+    announced = with_week_date(read_features(spark, data_dir)).select(friday_on_or_after("week_date"), "is_holiday")
+    holidays = promotions.chain_holidays(totals.select("week_date", "is_holiday").union(announced))
+    return promotions.uplift_by_holiday_distance(totals, holidays, run_up_weeks)
+
+
+def explain_store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each store's gap to the chain's mean sales into the effects of size, type and external factors.
+
+    The effects are those of ``factor_regression``. Also names the factor that holds a store back most,
+    and its department that lags furthest behind the same department elsewhere.
+    """
+    rows = materialize(load_panel(spark, data_dir).select(*SERIES, "weekly_sales", *REGRESSION_FEATURES).dropna())
+    return performance.split_sales_gaps(rows).join(performance.weakest_departments(rows), "store", "left")
+
+
+def weekly_price_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every store each week whether prices and jobs speak for raising, holding or lowering prices.
+
+    ``is_imputed`` warns of a week for which the store lacks a published price index or unemployment rate.
+    """
+    return price_signals(store_factor_changes(spark, data_dir), read_features(spark, data_dir))
 
 
 def factor_stage(panel: DataFrame, output: Output) -> DataFrame:

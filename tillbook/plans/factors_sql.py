@@ -3,7 +3,14 @@
 from itertools import combinations
 
 from tillbook.columns import MARKDOWNS
-from tillbook.plans.preparation_sql import CLEAN_SALES, PREPROCESS_PANEL, STORE_FACTOR_CHANGES, WEEK_ENDING, in_scopes
+from tillbook.plans.preparation_sql import (
+    CLEAN_SALES,
+    PREPROCESS_PANEL,
+    STORE_FACTOR_CHANGES,
+    WEEK_DATE,
+    WEEK_ENDING,
+    in_scopes,
+)
 
 _FACTORS = ["cpi", "unemployment", "fuel_price", "temperature", "markdown_total"]
 _WITH_PANEL = f"WITH panel AS MATERIALIZED ({PREPROCESS_PANEL})"
@@ -77,9 +84,18 @@ GROUP BY store
 MARKDOWN_TIMING = f"""
 WITH weeks AS MATERIALIZED (
     SELECT *, 100 * total / nullif(avg(total) OVER (PARTITION BY store), 0) AS sales_index FROM ({_STORE_WEEK_TOTALS})
+), holidays AS (
+    SELECT week_date
+    FROM (
+        SELECT week_date, holiday FROM weeks
+        UNION ALL
+        SELECT {WEEK_ENDING}, is_holiday FROM (SELECT {WEEK_DATE} AS week_date, is_holiday FROM store_features)
+    )
+    GROUP BY week_date
+    HAVING 2 * count(*) FILTER (holiday) > count(*)
 ), timed AS (
-    SELECT *, (SELECT min(h.week_date - w.week_date) // 7 FROM weeks h
-               WHERE h.store = w.store AND h.holiday AND h.week_date - w.week_date BETWEEN 0 AND 28)::INT AS ahead
+    SELECT *, (SELECT min(h.week_date - w.week_date) // 7 FROM holidays h
+               WHERE h.week_date - w.week_date BETWEEN 0 AND 28)::INT AS ahead
     FROM weeks w
 )
 SELECT ahead AS weeks_to_holiday, count(*) FILTER (spend > 0) AS n_active, count(*) FILTER (spend <= 0) AS n_inactive,

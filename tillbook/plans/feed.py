@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.columns import SALES_KEY, SERIES
 from tillbook.operators.outliers.anomalies import series_statistics
 from tillbook.operators.preparation.cleaning import rejected_rows
-from tillbook.operators.preparation.feed import classify_reports, standing_reports, upsert_reports, usable_reports
-from tillbook.plans.inputs import load_sales, stored_sales
+from tillbook.operators.preparation.feed import classify_reports, upsert_reports
+from tillbook.plans.inputs import kept_history, load_sales, load_standing_reports
 from tillbook.session import run_concurrently
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.storage import Output, materialize
+from tillbook.sources.schemas import CLEAN_SALES
+from tillbook.sources.storage import Output
 from tillbook.sources.tables import read_feed
 
 THRESHOLD_FIGURES = ["n_weeks", "last_date", "mean_sales", "std_sales", "q1", "q3", "p99"]
@@ -23,19 +25,22 @@ def merge_sales_feed(
 
     Keeps the keyed table ``sales`` and puts unusable reports in ``quarantine``. Reports carry whole
     amounts, so applying a feed twice, or again after a stop, changes nothing. Once the history is
-    stored, ``reload_history=False`` saves writing it again.
+    stored, ``reload_history=False`` reads no raw sales, and only the stored quarters that the feed touches.
     """
     output = Output.for_job(spark, "merge_sales_feed", out_dir)
-    feed = read_feed(spark, data_dir)
-    kept = load_sales(spark, data_dir).withColumn("change_kind", F.lit("kept"))
-    table = KeyedTable(output.child("sales"), SALES_KEY, kept.schema)
+    table = KeyedTable(output.child("sales"), SALES_KEY, StructType([*CLEAN_SALES]).add("change_kind", "string"))
 
-    history, standing, _ = run_concurrently(
+    def store_history() -> None:
+        if reload_history or not table.exists():
+            table.replace(load_sales(spark, data_dir).withColumn("change_kind", F.lit("kept")))
+
+    standing, *_ = run_concurrently(
         spark,
-        lambda: table.replace(kept) if reload_history or not table.exists() else kept,
-        lambda: materialize(standing_reports(usable_reports(feed))),
-        lambda: output.write("quarantine", rejected_rows(feed)),
+        lambda: load_standing_reports(spark, data_dir),
+        store_history,
+        lambda: output.write("quarantine", rejected_rows(read_feed(spark, data_dir))),
     )
+    history = table.read(touched_by=standing).where(F.col("change_kind") != "inserted")
     table.upsert(classify_reports(history, standing))
     return table.read()
 
@@ -45,24 +50,24 @@ def refresh_series_statistics(
 ) -> DataFrame:
     """Bring the figures behind each series' anomaly limits up to date with the feed.
 
-    Keeps the keyed table ``series_statistics``. Only the series that the feed touches are computed
-    again, from their merged rows. Once the history's figures are stored, ``reload_history=False``
-    saves computing them again.
+    Keeps the keyed tables ``history`` and ``series_statistics``. Only the series that the feed touches
+    are computed again, from their merged rows. Once both are stored, ``reload_history=False`` reads no
+    raw sales, and only those partitions of the history that hold a touched series.
     """
     output = Output.for_job(spark, "refresh_series_statistics", out_dir)
     history, standing = run_concurrently(
         spark,
-        lambda: stored_sales(spark, data_dir),
-        lambda: materialize(standing_reports(usable_reports(read_feed(spark, data_dir)))),
+        lambda: kept_history(spark, data_dir, output, reload_history),
+        lambda: load_standing_reports(spark, data_dir),
     )
 
     def figures(sales: DataFrame, was_refreshed: bool) -> DataFrame:
         return series_statistics(sales).select(*SERIES, *THRESHOLD_FIGURES, F.lit(was_refreshed).alias("was_refreshed"))
 
-    of_history = figures(history, was_refreshed=False)
-    table = KeyedTable(output.child("series_statistics"), SERIES, of_history.schema)
+    touched = history.read(touched_by=standing).join(standing.select(*SERIES).distinct(), SERIES, "left_semi")
+    refreshed = figures(upsert_reports(touched, standing), was_refreshed=True)
+    table = KeyedTable(output.child("series_statistics"), SERIES, refreshed.schema)
     if reload_history or not table.exists():
-        table.replace(of_history)
-    touched = history.join(standing.select(*SERIES).distinct(), SERIES, "left_semi")
-    table.upsert(figures(upsert_reports(touched, standing), was_refreshed=True))
+        table.replace(figures(history.read(), was_refreshed=False))
+    table.upsert(refreshed)
     return table.read()

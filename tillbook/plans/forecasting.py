@@ -13,14 +13,14 @@ from tillbook.operators.as_of import FactorTimeline
 from tillbook.operators.forecasting import fine_tuning, holdout, outlook
 from tillbook.operators.forecasting.ensembles import BoostedTrees, RandomForest, TreeModel
 from tillbook.operators.forecasting.holdout import TEST_WEEKS
-from tillbook.operators.forecasting.learning import Learner, Model, train
+from tillbook.operators.forecasting.learning import Learner, Model, train, with_forecast
 from tillbook.operators.forecasting.sarima import Sarima, forecast_holdout
 from tillbook.operators.forecasting.shapley import explain_predictions
 from tillbook.operators.preparation.features import assemble_panel, encode_stores
 from tillbook.operators.preparation.quality import extent
 from tillbook.operators.time_series.weekly_calendar import resample_to_weeks
 from tillbook.plans.anomalies import detect_anomalies
-from tillbook.plans.inputs import load_panel, load_sales, stored_panel_parts, stored_sales
+from tillbook.plans.inputs import holdout_panel, load_panel, load_sales, stored_panel_parts, stored_sales
 from tillbook.session import local_frame, map_concurrently, run_concurrently
 from tillbook.sources.storage import Output, materialize
 from tillbook.sources.tables import read_features, read_stores
@@ -29,19 +29,14 @@ TOP_FEATURES = 15
 PLANNING_WEEKS = 8
 TREE_LEARNERS: Mapping[str, Learner] = {"random_forest": RandomForest(), "boosted_trees": BoostedTrees()}
 
-# For jobs that train again and again: a single pass of boosting with larger steps.
-QUICK_LEARNER = BoostedTrees(n_trees=64, learning_rate=0.12)
+# For jobs that train again and again: fewer and shallower trees, but still on all rows.
+QUICK_LEARNER = RandomForest(n_trees=16, max_depth=10)
 
 
 def _beside_actuals(forecasts: DataFrame, *further_columns: str) -> DataFrame:
     return forecasts.select(*SALES_KEY, F.col("weekly_sales").alias("actual"), "forecast", *further_columns)
 
 
-def _split_panel(spark: SparkSession, data_dir: str, test_weeks: int) -> tuple[DataFrame, DataFrame]:
-    sales, store_weeks = stored_panel_parts(spark, data_dir)
-    return holdout.split_at(assemble_panel(sales, store_weeks), holdout.cutoff_date(sales, test_weeks))
-
-
 def _top_features(spark: SparkSession, models: Mapping[str, Model], top_n: int) -> DataFrame:
     shares = [(name, *share) for name, model in models.items() for share in model.importances().items()]
     model_names, features, importances = zip(*shares)
@@ -100,7 +95,7 @@ def sarima_series_forecast(
     return forecasts
 
 
-def _train_and_test(learner: Learner, training: DataFrame, test: DataFrame, output: Output) -> tuple[Model, DataFrame]:
+def train_and_test(learner: Learner, training: DataFrame, test: DataFrame, output: Output) -> tuple[Model, DataFrame]:
     """Fit a model, save it as ``model``, write its ``forecasts`` and report their ``errors``."""
     model = train(learner, training)
     forecasts, _ = run_concurrently(
@@ -125,7 +120,7 @@ def random_forest_forecast(
     Writes the returned ``forecasts``, reports their ``errors`` and saves the ``model``.
     """
     output = Output.for_job(spark, "random_forest_forecast", out_dir)
-    _, forecasts = _train_and_test(learner, *_split_panel(spark, data_dir, test_weeks), output)
+    _, forecasts = train_and_test(learner, *holdout_panel(spark, data_dir, test_weeks), output)
     return forecasts
 
 
@@ -142,16 +137,27 @@ def boosted_trees_forecast(
     Writes the returned ``forecasts``, reports their ``errors`` and saves the ``model``.
     """
     output = Output.for_job(spark, "boosted_trees_forecast", out_dir)
-    _, forecasts = _train_and_test(learner, *_split_panel(spark, data_dir, test_weeks), output)
+    _, forecasts = train_and_test(learner, *holdout_panel(spark, data_dir, test_weeks), output)
     return forecasts
 
 
 def forecast_feature_importance(
-    spark: SparkSession, data_dir: str, *, top_n: int = TOP_FEATURES, learners: Mapping[str, Learner] = TREE_LEARNERS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    top_n: int = TOP_FEATURES,
+    models_dir: str | None = None,
+    learners: Mapping[str, Learner] = TREE_LEARNERS,
 ) -> DataFrame:
-    """Rank the features that each tree model relies on most."""
-    training, _ = _split_panel(spark, data_dir, TEST_WEEKS)
-    models = map_concurrently(spark, lambda learner: train(learner, training), learners.values())
+    """Rank the features that each tree model relies on most.
+
+    ``models_dir`` may name the ``out_dir`` of ``forecast_demand``, whose saved models then spare the training.
+    """
+    if models_dir is not None:
+        models = [TreeModel.load(Output(spark, models_dir).child(f"{name}/model")) for name in learners]
+    else:
+        training, _ = holdout_panel(spark, data_dir)
+        models = map_concurrently(spark, lambda learner: train(learner, training), learners.values())
     return _top_features(spark, dict(zip(learners, models)), top_n)
 
 
@@ -190,14 +196,18 @@ def rolling_eight_week_forecast(
 def weekly_retrain_backtest(
     spark: SparkSession, data_dir: str, *, test_weeks: int = TEST_WEEKS, learner: Learner = QUICK_LEARNER
 ) -> DataFrame:
-    """Replay weekly retraining: for each holdout date, train on all earlier rows and score that date."""
+    """Replay weekly retraining: for each holdout date, train on all earlier rows and score that date.
+
+    A date without earlier rows has ``n_train`` 0 and null errors.
+    """
     panel = materialize(load_panel(spark, data_dir))
 
     def replay(day: date) -> DataFrame:
         training, later = holdout.split_at(panel, day)
         n_train, train_mean = training.agg(F.count("*"), F.avg("weekly_sales")).first()
-        forecasts = _beside_actuals(train(learner, training).forecast(later.where(F.col("week_date") == day)))
-        errors = forecasts.groupBy("week_date").agg(
+        due, unknown = later.where(F.col("week_date") == day), F.lit(None).cast("double")
+        forecasts = train(learner, training).forecast(due) if n_train else with_forecast(due, unknown)
+        errors = _beside_actuals(forecasts).groupBy("week_date").agg(
             F.lit(n_train).cast("long").alias("n_train"),
             F.count("*").alias("n_rows"),
             F.avg(F.abs(F.col("actual") - train_mean)).alias("baseline_mae"),
@@ -224,7 +234,7 @@ def global_local_forecast(
     and reports as ``store_errors`` what each store gains.
     """
     output = Output.for_job(spark, "global_local_forecast", out_dir)
-    training, test = _split_panel(spark, data_dir, test_weeks)
+    training, test = holdout_panel(spark, data_dir, test_weeks)
     model = train(learner, training)
 
     def with_global_forecast(rows: DataFrame) -> DataFrame:
@@ -241,6 +251,7 @@ def global_local_forecast(
 def explain_forecasts(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     *,
     test_weeks: int = TEST_WEEKS,
     model_dir: str | None = None,
@@ -248,11 +259,16 @@ def explain_forecasts(
 ) -> DataFrame:
     """Break each holdout forecast into Shapley contributions per feature, and sum it up in words.
 
-    Explains the model saved in ``model_dir``, or else trains that of ``boosted_trees_forecast``.
+    Explains the forest or the boosted trees saved in ``model_dir``. Without one, it first trains the
+    model of ``boosted_trees_forecast`` and saves it as ``model``.
     """
-    training, test = _split_panel(spark, data_dir, test_weeks)
-    model = TreeModel.load(Output(spark, model_dir)) if model_dir else train(learner, training)
-    return _beside_actuals(explain_predictions(model, test), "base_value", "contributions", "summary")
+    training, test = holdout_panel(spark, data_dir, test_weeks)
+    if model_dir is None:
+        saved = Output.for_job(spark, "explain_forecasts", out_dir).child("model")
+        train(learner, training).save(saved)
+    else:
+        saved = Output(spark, model_dir)
+    return _beside_actuals(explain_predictions(saved, test), "base_value", "contributions", "summary")
 
 
 def forecast_stage(
@@ -263,7 +279,7 @@ def forecast_stage(
     cutoff = holdout.cutoff_date(panel, test_weeks)
 
     def test_learner(name: str) -> tuple[Model, DataFrame]:
-        return _train_and_test(learners[name], *holdout.split_at(panel, cutoff), output.child(name))
+        return train_and_test(learners[name], *holdout.split_at(panel, cutoff), output.child(name))
 
     tested, sarima, _ = run_concurrently(
         spark,

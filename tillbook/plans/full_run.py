@@ -11,13 +11,15 @@ from tillbook import __version__
 from tillbook.operators.forecasting.learning import Learner
 from tillbook.operators.market_basket.association import TOP_RECOMMENDATIONS
 from tillbook.operators.outliers.anomalies import require_treatment
-from tillbook.operators.segmentation.validity import evaluate_grouping
+from tillbook.operators.segmentation.clustering import MAX_WARD_LEAVES
+from tillbook.operators.segmentation.profiles import store_profiles
+from tillbook.operators.segmentation.silhouette import EXACT_UP_TO
 from tillbook.plans.anomalies import anomaly_stage
 from tillbook.plans.baskets import basket_stage
 from tillbook.plans.factors import factor_stage
 from tillbook.plans.forecasting import TREE_LEARNERS, forecast_stage
 from tillbook.plans.preparation import preprocess_panel
-from tillbook.plans.segmentation import segmentation_stage
+from tillbook.plans.segmentation import evaluation_stage, segmentation_stage
 from tillbook.plans.strategy import strategy_stage
 from tillbook.plans.time_series import time_series_stage
 from tillbook.session import run_concurrently
@@ -73,17 +75,20 @@ def full_analytics_run(
     *,
     strategy: str = "cap",
     learners: Mapping[str, Learner] = TREE_LEARNERS,
+    max_ward_leaves: int = MAX_WARD_LEAVES,
+    max_exact_silhouettes: int = EXACT_UP_TO,
 ) -> DataFrame:
     """Run every stage on the sources in ``data_dir`` and return the ``run_summary``.
 
     Each stage writes its tables and models to its own folder of ``out_dir``. Everything after the
     anomaly stage works on the treated amounts, and stages that do not need each other run side by
-    side. A restart skips the stages that were finished for the same source files and settings.
+    side. A restart skips the stages that were finished for the same source files and settings. The
+    segmentation and evaluation stages report as ``methods`` whether the stores exceed the two limits.
     """
     require_treatment(strategy)
     output = Output.for_job(spark, "full_analytics_run", out_dir)
     sources = [files.version_of(spark, locate(spark, data_dir, source)) for source in CSV_SOURCES]
-    run_id = repr([__version__, sources, strategy, dict(learners)])
+    run_id = repr([__version__, sources, strategy, dict(learners), max_ward_leaves, max_exact_silhouettes])
 
     def run(name: str, stage: Callable[[Output], object]) -> Output:
         return _run_stage(output.child(name), run_id, stage)
@@ -91,9 +96,12 @@ def full_analytics_run(
     prepared = run("preprocessing", lambda out: preprocess_panel(spark, data_dir, out.folder)).read("panel")
     panel = run("anomalies", lambda out: anomaly_stage(prepared, out, strategy)).read("treated_panel")
 
+    def segment(out: Output) -> DataFrame:
+        return segmentation_stage(store_profiles(panel), out, max_ward_leaves=max_ward_leaves)
+
     def segment_and_advise() -> None:
-        stores = run("segmentation", lambda out: segmentation_stage(panel, out)).read("store_segments")
-        run("evaluation", lambda out: out.report(segment_scores=evaluate_grouping(stores, "segment", "ward_cluster")))
+        stores = run("segmentation", segment).read("store_segments")
+        run("evaluation", lambda out: evaluation_stage(stores, out, max_exact_silhouettes))
         run("strategy", lambda out: strategy_stage(stores, out))
 
     run_concurrently(

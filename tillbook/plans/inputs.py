@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.columns import SALES_KEY, STORE_WEEK
 from tillbook.functions.labels import lookup
+from tillbook.operators.forecasting.holdout import TEST_WEEKS, cutoff_date, split_at
 from tillbook.operators.preparation.cleaning import clean, trading_days
 from tillbook.operators.preparation.features import TYPE_CODES, assemble_panel, store_week_features, with_lag_features
-from tillbook.operators.segmentation.profiles import complete_profiles, store_profiles
-from tillbook.sources.storage import materialize
-from tillbook.sources.tables import read_features, read_sales, read_stores
+from tillbook.operators.preparation.feed import standing_reports, usable_reports
+from tillbook.operators.segmentation.profiles import complete_profiles, profiles_of_days, sum_up_days
+from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.schemas import CLEAN_SALES
+from tillbook.sources.storage import Output, materialize
+from tillbook.sources.tables import read_features, read_feed, read_sales, read_stores
 
 
 def load_sales(spark: SparkSession, data_dir: str, store: int | None = None, dept: int | None = None) -> DataFrame:
@@ -25,6 +30,17 @@ def stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(load_sales(spark, data_dir))
 
 
+def kept_history(spark: SparkSession, data_dir: str, output: Output, reload: bool = False) -> KeyedTable:
+    """The clean amounts as the table ``history`` of ``output``, partitioned so that a series is read in one piece.
+
+    The raw sales are read only if the table is not there yet, or on ``reload``.
+    """
+    table = KeyedTable(output.child("history"), SALES_KEY, CLEAN_SALES, partitioned_by="store")
+    if reload or not table.exists():
+        table.replace(load_sales(spark, data_dir))
+    return table
+
+
 def with_store_type(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     """Add ``store_type``, which is null for unlisted stores."""
     return rows.join(read_stores(spark, data_dir).select("store", "store_type"), "store", "left")
@@ -58,7 +74,29 @@ def stored_panel_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return lagged_sales, materialize(load_store_weeks(spark, data_dir, lagged_sales))
 
 
+def holdout_panel(spark: SparkSession, data_dir: str, test_weeks: int = TEST_WEEKS) -> tuple[DataFrame, DataFrame]:
+    """The panel's training rows, and its test rows of the latest ``test_weeks`` dates."""
+    sales, store_weeks = stored_panel_parts(spark, data_dir)
+    return split_at(assemble_panel(sales, store_weeks), cutoff_date(sales, test_weeks))
+
+
+def load_standing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's report that counts for each key, computed up front."""
+    return materialize(standing_reports(usable_reports(read_feed(spark, data_dir))))
+
+
+def described_days(spark: SparkSession, data_dir: str, sales: DataFrame) -> DataFrame:
+    """The sales summed up per store and day, with that day's factors. No single sales row is joined."""
+    days = materialize(sum_up_days(sales))
+    return days.join(load_store_weeks(spark, data_dir, days), STORE_WEEK, "left")
+
+
+def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles of all stores of the history."""
+    return profiles_of_days(described_days(spark, data_dir, load_sales(spark, data_dir)))
+
+
 def load_typed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete store profiles with their ``store_type``."""
     store_type = lookup("type_encoded", {code: name for name, code in TYPE_CODES.items()})
-    return complete_profiles(store_profiles(load_panel(spark, data_dir))).withColumn("store_type", store_type)
+    return complete_profiles(load_profiles(spark, data_dir)).withColumn("store_type", store_type)

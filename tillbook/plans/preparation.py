@@ -7,25 +7,15 @@ from tillbook.columns import FACTOR_CHANGES, LAG_FEATURES, MARKDOWNS, SALES_KEY,
 from tillbook.operators.preparation import cleaning, features, imputation, quality
 from tillbook.operators.sampling import first_stores
 from tillbook.plans.inputs import load_panel, load_sales, panel_of
+from tillbook.session import run_concurrently
 from tillbook.sources import uploads
 from tillbook.sources.schemas import CSV_SOURCES, FEATURES, SALES
 from tillbook.sources.storage import Output, materialize
 from tillbook.sources.tables import read_features, read_sales, read_stores, read_upload_lines
 
 
-def _merge_with_sources(spark: SparkSession, data_dir: str, raw_sales: DataFrame) -> DataFrame:
-    return cleaning.merge_sources(raw_sales, read_stores(spark, data_dir), read_features(spark, data_dir))
-
-
-def _nulls_before(spark: SparkSession, data_dir: str, condensed_sales: DataFrame) -> DataFrame:
-    return quality.null_counts(_merge_with_sources(spark, data_dir, condensed_sales), "before", "frequency")
-
-
-def _panel_and_condensed_sales(spark: SparkSession, data_dir: str, floor: float = 0.0) -> tuple[DataFrame, DataFrame]:
-    """The lazy panel, and the stored digest of the raw sales that serves both it and the audits."""
-    raw_sales = read_sales(spark, data_dir)
-    condensed = materialize(quality.condense_sales(raw_sales))
-    return panel_of(spark, data_dir, cleaning.clean(raw_sales, floor), cleaning.trading_days(condensed)), condensed
+def _nulls_before(spark: SparkSession, data_dir: str, tallies: DataFrame) -> DataFrame:
+    return quality.merged_null_counts(tallies, read_stores(spark, data_dir), read_features(spark, data_dir), "before")
 
 
 def load_master_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +24,7 @@ def load_master_panel(spark: SparkSession, data_dir: str, out_dir: str | None =
     Reports the row count and the date range as ``extent``.
     """
     raw_sales = read_sales(spark, data_dir)
-    panel = _merge_with_sources(spark, data_dir, raw_sales)
+    panel = cleaning.merge_sources(raw_sales, read_stores(spark, data_dir), read_features(spark, data_dir))
     # The merge neither adds nor drops rows, so the sales alone give its extent.
     extent = quality.extent(cleaning.with_week_date(raw_sales))
     Output.for_job(spark, "load_master_panel", out_dir).report(extent=extent)
@@ -60,14 +50,20 @@ def preprocess_panel(
     negative amounts and each column's nulls before and after imputation.
     """
     output = Output.for_job(spark, "preprocess_panel", out_dir)
-    panel, condensed = _panel_and_condensed_sales(spark, data_dir, floor)
-    stored = output.write_all(panel=panel, quarantine=cleaning.rejected_rows(read_sales(spark, data_dir)))
-    output.report(
-        negative_amounts=quality.negative_amounts(condensed),
-        nulls_before=_nulls_before(spark, data_dir, condensed),
-        nulls_after=quality.null_counts(stored["panel"], "after"),
-    )
-    return stored["panel"]
+    raw_sales = read_sales(spark, data_dir)
+    tallies = materialize(cleaning.tally_sales(raw_sales, floor))
+
+    def write_panel() -> DataFrame:
+        panel = output.write("panel", panel_of(spark, data_dir, cleaning.usable_sales(tallies)))
+        output.report(nulls_after=quality.null_counts(panel, "after"))
+        return panel
+
+    def audit_sources() -> None:
+        output.write("quarantine", cleaning.rejected_rows(raw_sales))
+        nulls_before = _nulls_before(spark, data_dir, tallies)
+        output.report(negative_amounts=quality.negative_amounts(tallies), nulls_before=nulls_before)
+
+    return run_concurrently(spark, write_panel, audit_sources)[0]
 
 
 def impute_store_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +102,9 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each column's nulls in the merged sources and in the imputed panel."""
-    panel, condensed = _panel_and_condensed_sales(spark, data_dir)
-    return _nulls_before(spark, data_dir, condensed).unionByName(quality.null_counts(panel, "after"))
+    tallies = materialize(cleaning.tally_sales(read_sales(spark, data_dir)))
+    panel = panel_of(spark, data_dir, cleaning.usable_sales(tallies))
+    return _nulls_before(spark, data_dir, tallies).unionByName(quality.null_counts(panel, "after"))
 
 
 def panel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,18 @@ from tillbook.columns import STORE_WEEK
 from tillbook.functions.aggregates import SMALL_AMOUNT, mape
 from tillbook.functions.labels import CHAIN
 from tillbook.operators.forecasting import holdout
-from tillbook.operators.forecasting.ensembles import RandomForest
+from tillbook.operators.forecasting.ensembles import RandomForest, TreeModel
 from tillbook.operators.forecasting.learning import Learner, train
 from tillbook.operators.influences.promotions import markdown_effect
 from tillbook.operators.preparation import distributions
+from tillbook.operators.segmentation.methods import methods_used
+from tillbook.operators.segmentation.profiles import store_profiles
 from tillbook.operators.segmentation.segments import segmented_stores
-from tillbook.operators.segmentation.silhouette import silhouette_report
+from tillbook.operators.segmentation.silhouette import EXACT_UP_TO, silhouette_report
 from tillbook.operators.time_series.seasonality import holiday_lift
 from tillbook.plans.inputs import load_panel, load_sales, stored_sales, with_store_type
 from tillbook.session import run_concurrently
-from tillbook.sources.storage import materialize
+from tillbook.sources.storage import Output, materialize
 
 
 def sales_histogram(spark: SparkSession, data_dir: str, *, n_bins: int = distributions.HISTOGRAM_BINS) -> DataFrame:
@@ -39,26 +41,42 @@ def store_dept_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.index_against_chain(load_sales(spark, data_dir))
 
 
-def _forecast_quality(panel: DataFrame, learner: Learner) -> tuple[float | None, float | None]:
+def _forecast_quality(panel: DataFrame, learner: Learner, model_dir: str | None) -> tuple[float | None, float | None]:
     if panel.select("week_date").distinct().count() <= holdout.TEST_WEEKS:
         return None, None
     training, test = holdout.split_at(panel, holdout.cutoff_date(panel))
-    forecasts = train(learner, training).forecast(test)
-    return forecasts.withColumnRenamed("weekly_sales", "actual").agg(mape(), mape(above=SMALL_AMOUNT)).first()
-
-
-def _segment_quality(panel: DataFrame) -> float | None:
-    return silhouette_report(materialize(segmented_stores(panel)), "segment").agg(F.max("silhouette")).first()[0]
-
-
-def kpi_summary(spark: SparkSession, data_dir: str, *, learner: Learner = RandomForest()) -> DataFrame:
+    model = train(learner, training) if model_dir is None else TreeModel.load(Output(panel.sparkSession, model_dir))
+    forecasts = model.forecast(test).withColumnRenamed("weekly_sales", "actual")
+    return forecasts.agg(mape(), mape(above=SMALL_AMOUNT)).first()
+
+
+def _segment_quality(panel: DataFrame, output: Output, max_exact_silhouettes: int) -> float | None:
+    stores = materialize(segmented_stores(store_profiles(panel)))
+    output.report(methods=methods_used(stores, silhouette=max_exact_silhouettes))
+    return silhouette_report(stores, "segment", max_exact_silhouettes).agg(F.max("silhouette")).first()[0]
+
+
+def kpi_summary(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    learner: Learner = RandomForest(),
+    model_dir: str | None = None,
+    max_exact_silhouettes: int = EXACT_UP_TO,
+) -> DataFrame:
     """Put average sales, holiday and markdown lift, forecast error and segment quality in one row.
 
-    A figure is null when there is too little data for it.
+    A figure is null when there is too little data for it. ``model_dir`` may name the model saved by
+    ``random_forest_forecast``, which spares the training. Beyond ``max_exact_silhouettes`` stores, the
+    silhouette is an estimate; ``methods`` reports which.
     """
+    output = Output.for_job(spark, "kpi_summary", out_dir)
     panel = materialize(load_panel(spark, data_dir))
     (overall_mape, large_amount_mape), silhouette = run_concurrently(
-        spark, lambda: _forecast_quality(panel, learner), lambda: _segment_quality(panel)
+        spark,
+        lambda: _forecast_quality(panel, learner, model_dir),
+        lambda: _segment_quality(panel, output, max_exact_silhouettes),
     )
     is_chain = F.col("scope") == CHAIN
     holiday = holiday_lift(panel).where(is_chain).select("lift_pct")

@@ -1,4 +1,10 @@
-"""Jobs that profile the stores, group them and judge a grouping."""
+"""Jobs that profile the stores, group them and judge a grouping.
+
+Exact Ward clustering and exact silhouettes take work that grows with the square of the stores. Beyond
+``max_ward_leaves`` stores, Ward's method merges that many k-means clusters instead of single stores,
+and beyond ``max_exact_silhouettes`` stores, silhouettes are estimated. The jobs take both limits as
+parameters and report as ``methods`` which way they went.
+"""
 
 import math
 from collections.abc import Sequence
@@ -9,15 +15,17 @@ from pyspark.sql import functions as F
 from tillbook.columns import PROFILE_FIGURES
 from tillbook.functions.labels import lookup
 from tillbook.operators.preparation.features import SIZE_BUCKETS, encode_stores
-from tillbook.operators.preparation.feed import standing_reports, upsert_reports, usable_reports
+from tillbook.operators.preparation.feed import upsert_reports
 from tillbook.operators.ranking import top_ranked
 from tillbook.operators.segmentation import clustering, profiles, validity
+from tillbook.operators.segmentation.clustering import MAX_WARD_LEAVES
+from tillbook.operators.segmentation.methods import methods_used
 from tillbook.operators.segmentation.segments import N_SEGMENTS, SegmentModel, learn_segments, locate_stores
-from tillbook.operators.segmentation.silhouette import silhouette_report, store_silhouettes
-from tillbook.plans.inputs import load_panel, load_typed_profiles, panel_of, stored_sales
+from tillbook.operators.segmentation.silhouette import EXACT_UP_TO, silhouette_report, store_silhouettes
+from tillbook.plans.inputs import described_days, load_profiles, load_sales, load_standing_reports, load_typed_profiles
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output, materialize
-from tillbook.sources.tables import read_feed, read_stores
+from tillbook.sources.tables import read_stores
 
 SWEEP_SIZES = range(2, 8)
 SWEEP_STARTS = 10
@@ -25,7 +33,7 @@ SWEEP_STARTS = 10
 
 def store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense each store into the ten figures that segmentation and strategy work on."""
-    return profiles.store_profiles(load_panel(spark, data_dir))
+    return load_profiles(spark, data_dir)
 
 
 def _typed_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +54,7 @@ def scaled_store_profile(spark: SparkSession, data_dir: str, out_dir: str | None
     return scaling.transform(points).select("store", *PROFILE_FIGURES)
 
 
-def _sweep(points: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def _sweep(points: DataFrame, sizes: Sequence[int], max_exact_silhouettes: int) -> DataFrame:
     n_distinct = clustering.count_distinct_points(points)
     models = clustering.best_kmeans(points, [k for k in sizes if k < n_distinct], SWEEP_STARTS)
     if not models:
@@ -57,7 +65,7 @@ def _sweep(points: DataFrame, sizes: Sequence[int]) -> DataFrame:
     for k, model in models.items():
         labelled = clustering.assign_clusters(labelled, model).withColumnRenamed("cluster", str(k))
     scores = (
-        store_silhouettes(materialize(labelled), [str(k) for k in models])
+        store_silhouettes(materialize(labelled), [str(k) for k in models], max_exact_silhouettes)
         .groupBy(F.col("grouping").cast("int").alias("k"))
         .agg(F.count("*").alias("n_stores"), F.avg("silhouette").alias("silhouette"))
     )
@@ -67,14 +75,39 @@ def _sweep(points: DataFrame, sizes: Sequence[int]) -> DataFrame:
     )
 
 
-def cluster_count_sweep(spark: SparkSession, data_dir: str, *, sizes: Sequence[int] = SWEEP_SIZES) -> DataFrame:
-    """Compare numbers of store clusters by inertia and silhouette, and mark the best silhouette."""
-    return _sweep(_typed_points(spark, data_dir), sizes)
+def cluster_count_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    sizes: Sequence[int] = SWEEP_SIZES,
+    max_exact_silhouettes: int = EXACT_UP_TO,
+) -> DataFrame:
+    """Compare numbers of store clusters by inertia and silhouette, and mark the best silhouette.
 
+    Beyond ``max_exact_silhouettes`` stores, the silhouette is an estimate; ``methods`` reports which.
+    """
+    points = _typed_points(spark, data_dir)
+    output = Output.for_job(spark, "cluster_count_sweep", out_dir)
+    output.report(methods=methods_used(points, silhouette=max_exact_silhouettes))
+    return _sweep(points, sizes, max_exact_silhouettes)
+
+
+def ward_store_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    n_clusters: int = N_SEGMENTS,
+    max_ward_leaves: int = MAX_WARD_LEAVES,
+) -> DataFrame:
+    """Group the stores by Ward's hierarchical merging, as a second opinion on the segmentation.
 
-def ward_store_clusters(spark: SparkSession, data_dir: str, *, n_clusters: int = N_SEGMENTS) -> DataFrame:
-    """Group the stores by Ward's hierarchical merging, as a second opinion on the segmentation."""
-    return clustering.ward_clusters(_typed_points(spark, data_dir), n_clusters)
+    More than ``max_ward_leaves`` stores are first condensed by k-means; ``methods`` reports whether they were.
+    """
+    points = _typed_points(spark, data_dir)
+    Output.for_job(spark, "ward_store_clusters", out_dir).report(methods=methods_used(points, ward=max_ward_leaves))
+    return clustering.ward_clusters(points, n_clusters, max_ward_leaves)
 
 
 def name_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,63 +144,101 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return validity.agreement(encode_stores(read_stores(spark, data_dir)), "type_encoded", "size_bucket")
 
 
-def _cluster_both_ways(panel: DataFrame, n_segments: int) -> tuple[SegmentModel | None, DataFrame]:
-    scaling, points = locate_stores(materialize(profiles.store_profiles(panel)))
+def _cluster_both_ways(
+    all_profiles: DataFrame, n_segments: int, max_ward_leaves: int
+) -> tuple[SegmentModel | None, DataFrame]:
+    scaling, points = locate_stores(materialize(all_profiles))
     (model, segmented), ward = run_concurrently(
-        panel.sparkSession,
+        points.sparkSession,
         lambda: learn_segments(scaling, points, n_segments),
-        lambda: clustering.ward_clusters(points, n_segments),
+        lambda: clustering.ward_clusters(points, n_segments, max_ward_leaves),
     )
     return model, segmented.join(ward, "store")
 
 
 def segmentation_stage(
-    panel: DataFrame, output: Output, n_segments: int = N_SEGMENTS, sweep: bool = False
+    all_profiles: DataFrame,
+    output: Output,
+    n_segments: int = N_SEGMENTS,
+    sweep: bool = False,
+    max_ward_leaves: int = MAX_WARD_LEAVES,
+    max_exact_silhouettes: int = EXACT_UP_TO,
 ) -> DataFrame:
-    """Segment the stores of a panel, write the stage's tables and return ``store_segments``."""
-    model, segmented = _cluster_both_ways(panel, n_segments)
+    """Segment stores by their profiles, write the stage's tables and return ``store_segments``."""
+    model, segmented = _cluster_both_ways(all_profiles, n_segments, max_ward_leaves)
+    limits = {"ward": max_ward_leaves} | ({"silhouette": max_exact_silhouettes} if sweep else {})
 
     def write_tables() -> DataFrame:
         stores = output.write("store_segments", segmented)
-        output.report(segment_summary=profiles.name_by_sales(profiles.mean_profiles(stores, "cluster"), "cluster"))
+        summary = profiles.name_by_sales(profiles.mean_profiles(stores, "cluster"), "cluster")
+        output.report(segment_summary=summary, methods=methods_used(stores, **limits))
         if sweep:
-            output.report(cluster_count_sweep=_sweep(stores, SWEEP_SIZES))
+            output.report(cluster_count_sweep=_sweep(stores, SWEEP_SIZES, max_exact_silhouettes))
         return stores
 
     def save_model() -> None:
         if model is not None:
             model.save(output.child("model"))
 
-    return run_concurrently(panel.sparkSession, write_tables, save_model)[0]
+    return run_concurrently(output.spark, write_tables, save_model)[0]
 
 
 def segment_stores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, n_segments: int = N_SEGMENTS, sweep: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    n_segments: int = N_SEGMENTS,
+    sweep: bool = False,
+    max_ward_leaves: int = MAX_WARD_LEAVES,
+    max_exact_silhouettes: int = EXACT_UP_TO,
 ) -> DataFrame:
     """Cluster the stores by k-means and by Ward's method, and name the k-means segments by sales.
 
     Writes ``store_segments`` with the full profiles, reports ``segment_summary`` and saves the
     ``model``. With ``sweep``, it also reports inertia and silhouette for two to seven clusters.
+    ``methods`` reports whether the stores exceed the limits for exact Ward merging and silhouettes.
     """
     output = Output.for_job(spark, "segment_stores", out_dir)
-    stores = segmentation_stage(load_panel(spark, data_dir), output, n_segments, sweep)
+    all_profiles = load_profiles(spark, data_dir)
+    stores = segmentation_stage(all_profiles, output, n_segments, sweep, max_ward_leaves, max_exact_silhouettes)
     return stores.select("store", "total_sales", "avg_weekly_sales", "store_size", "cluster", "ward_cluster", "segment")
 
 
-def evaluate_segmentation(spark: SparkSession, data_dir: str, *, clustering_path: str | None = None) -> DataFrame:
+def evaluation_stage(
+    points: DataFrame, output: Output, max_exact_silhouettes: int = EXACT_UP_TO, **limits
+) -> DataFrame:
+    """Score stored, segmented points and return ``segment_scores``; ``limits`` are those of earlier steps."""
+    second_opinion = "ward_cluster" if "ward_cluster" in points.columns else None
+    return output.report(
+        segment_scores=validity.evaluate_grouping(points, "segment", second_opinion, max_exact_silhouettes),
+        methods=methods_used(points, silhouette=max_exact_silhouettes, **limits),
+    )["segment_scores"]
+
+
+def evaluate_segmentation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    clustering_path: str | None = None,
+    max_ward_leaves: int = MAX_WARD_LEAVES,
+    max_exact_silhouettes: int = EXACT_UP_TO,
+) -> DataFrame:
     """Score the segments for cohesion, for alignment with store types and for stability.
 
     ``clustering_path`` names a Parquet table with ``store`` and ``segment`` to judge instead of a
     newly learned segmentation. Unless it also has ``ward_cluster``, the stability figures are null.
+    Reports the ``segment_scores``, and as ``methods`` whether the stores exceed the limits for exact ones.
     """
+    output = Output.for_job(spark, "evaluate_segmentation", out_dir)
     if clustering_path is None:
-        _, points = _cluster_both_ways(load_panel(spark, data_dir), N_SEGMENTS)
-    else:
-        stored = spark.read.parquet(clustering_path).dropna(subset=["segment"])
-        labels = [name for name in ("segment", "ward_cluster") if name in stored.columns]
-        points = _typed_points(spark, data_dir).join(stored.select("store", *labels), "store")
-    second_opinion = "ward_cluster" if "ward_cluster" in points.columns else None
-    return validity.evaluate_grouping(materialize(points), "segment", second_opinion)
+        _, points = _cluster_both_ways(load_profiles(spark, data_dir), N_SEGMENTS, max_ward_leaves)
+        return evaluation_stage(materialize(points), output, max_exact_silhouettes, ward=max_ward_leaves)
+    stored = spark.read.parquet(clustering_path).dropna(subset=["segment"])
+    labels = [name for name in ("segment", "ward_cluster") if name in stored.columns]
+    points = _typed_points(spark, data_dir).join(stored.select("store", *labels), "store")
+    return evaluation_stage(materialize(points), output, max_exact_silhouettes)
 
 
 def assign_saved_segments(
@@ -177,30 +248,27 @@ def assign_saved_segments(
 
     The model is loaded from ``model_dir``, as saved by ``segment_stores``. Without one, the history
     is segmented and its ``model`` saved first. Nothing is ever fitted on the newer sales.
+    ``previous_segment`` is the one saved with the model, and null for a store that had none.
     """
-    history = stored_sales(spark, data_dir)
 
-    def load_model() -> tuple[SegmentModel | None, DataFrame]:
-        past_profiles = materialize(profiles.store_profiles(panel_of(spark, data_dir, history)))
+    def load_model() -> SegmentModel | None:
         if model_dir is not None:
-            return SegmentModel.load(Output(spark, model_dir)), past_profiles
-        fitted, _ = learn_segments(*locate_stores(past_profiles))
+            return SegmentModel.load(Output(spark, model_dir))
+        fitted, _ = learn_segments(*locate_stores(materialize(load_profiles(spark, data_dir))))
         if fitted is None:
-            return None, past_profiles
+            return None
         saved = Output.for_job(spark, "assign_saved_segments", out_dir).child("model")
         fitted.save(saved)
-        return SegmentModel.load(saved), past_profiles
+        return SegmentModel.load(saved)
 
     def rebuild_profiles() -> DataFrame:
-        reports = standing_reports(usable_reports(read_feed(spark, data_dir)))
-        sales = materialize(upsert_reports(history, reports))
-        return materialize(profiles.store_profiles(panel_of(spark, data_dir, sales)))
+        sales = upsert_reports(load_sales(spark, data_dir), load_standing_reports(spark, data_dir))
+        return materialize(profiles.profiles_of_days(described_days(spark, data_dir, sales)))
 
-    (model, past), current = run_concurrently(spark, load_model, rebuild_profiles)
+    model, current = run_concurrently(spark, load_model, rebuild_profiles)
     if model is None:
         schema = "store long, avg_weekly_sales double, previous_segment string, segment string, has_moved boolean"
         return spark.createDataFrame([], schema)
-    previous = model.assign(past).select("store", F.col("segment").alias("previous_segment"))
     has_moved = F.coalesce(F.col("segment") != F.col("previous_segment"), F.lit(False))
-    placed = model.assign(current).join(previous, "store", "left")
+    placed = model.assign(current).join(model.members.withColumnRenamed("segment", "previous_segment"), "store", "left")
     return placed.select("store", "avg_weekly_sales", "previous_segment", "segment", has_moved.alias("has_moved"))

@@ -12,7 +12,7 @@ from tillbook.operators.segmentation.strategy import (
     advise,
     recommendation,
 )
-from tillbook.plans.inputs import load_panel, load_typed_profiles
+from tillbook.plans.inputs import load_profiles, load_typed_profiles
 from tillbook.sources.storage import Output, materialize
 
 SEGMENT_FIGURES = [
@@ -64,4 +64,4 @@ def formulate_segment_strategy(spark: SparkSession, data_dir: str, out_dir: str
     Writes ``inventory``, ``pricing``, ``marketing`` and the returned ``segment_strategy``.
     """
     output = Output.for_job(spark, "formulate_segment_strategy", out_dir)
-    return strategy_stage(segmented_stores(load_panel(spark, data_dir)), output)
+    return strategy_stage(segmented_stores(load_profiles(spark, data_dir)), output)

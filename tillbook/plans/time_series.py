@@ -59,6 +59,30 @@ def store_residual_anomalies(spark: SparkSession, data_dir: str, *, threshold: f
     return _irregular_store_weeks(load_sales(spark, data_dir), threshold)
 
 
+def dept_residual_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = RESIDUAL_THRESHOLD,
+    store: int | None = None,
+    dept: int | None = None,
+) -> DataFrame:
+    """Flag the weeks in which a department departs from its own trend and season.
+
+    ``level`` is ``dept`` for a department's chain-wide total, which has no store, and ``store_dept``
+    for its sales in one store. ``dept`` picks one department; ``store`` picks one store and so leaves
+    out the chain-wide level. Series with less than two years of weeks are left out.
+    """
+    sales = load_sales(spark, data_dir, store, dept).drop("is_holiday")
+    totals = sales.withColumn("level", F.lit("store_dept"))
+    if store is None:
+        chain_wide = daily_totals(sales, ["dept"]).withColumn("level", F.lit("dept"))
+        totals = totals.unionByName(chain_wide, allowMissingColumns=True)
+    series = ["level", *SERIES]
+    parts = decompose(interpolate_fridays(totals, series), series, carried=["is_filled"])
+    return flag_residuals(parts.where(F.col("residual").isNotNull()), series, threshold)
+
+
 def anomaly_holiday_overlap(spark: SparkSession, data_dir: str, *, threshold: float = RESIDUAL_THRESHOLD) -> DataFrame:
     """Show for each store whether its irregular weeks are holidays more often than its other weeks."""
     sales = stored_sales(spark, data_dir)

@@ -16,6 +16,8 @@ MAX_CONCURRENT_JOBS = 8
 # From this many rows per core on, Spark splits a stored table finely enough by itself.
 ROWS_WORTH_A_TASK = 100_000
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 # These settings only affect speed: every job returns the same rows in a default session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,9 +29,7 @@ RECOMMENDED_SETTINGS = {
     # The jobs share many plan fragments, whose compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams accept reports however late they are, so their state has to spill to disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

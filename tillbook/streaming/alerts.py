@@ -23,6 +23,10 @@ from tillbook.streaming.runner import FILES_PER_BATCH, keep_appending
 _REPORT_COLUMNS = ["report_id", *SALES_KEY, "weekly_sales"]
 
 
+def _new_reports(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    return first_deliveries(usable_reports(stream_feed(spark, data_dir, files_per_batch)).select(*_REPORT_COLUMNS))
+
+
 def stream_anomaly_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -35,13 +39,14 @@ def stream_anomaly_alerts(
     output = Output.for_job(spark, "stream_anomaly_alerts", out_dir)
     limits = output.write_once("series_statistics", lambda: series_statistics(load_sales(spark, data_dir)))
 
-    judged = check_limits(usable_reports(stream_feed(spark, data_dir, files_per_batch)).join(limits, SERIES))
-    direction = F.when(F.col("weekly_sales") > F.col("mean_sales"), "spike").otherwise("drop")
-    alerts = judged.where(F.col("anomaly_zscore") | F.col("anomaly_iqr")).select(
-        *_REPORT_COLUMNS, "z_score", "anomaly_zscore", "anomaly_iqr", direction.alias("direction")
-    )
-    # Copies get the same verdict, so they are dropped last and the state holds only the alerts.
-    return keep_appending(first_deliveries(alerts), output, "alerts", poll_seconds)
+    def find_alerts(reports: DataFrame) -> DataFrame:
+        judged = check_limits(reports.join(limits, SERIES))
+        direction = F.when(F.col("weekly_sales") > F.col("mean_sales"), "spike").otherwise("drop")
+        return judged.where(F.col("anomaly_zscore") | F.col("anomaly_iqr")).select(
+            *_REPORT_COLUMNS, "z_score", "anomaly_zscore", "anomaly_iqr", direction.alias("direction")
+        )
+
+    return keep_appending(_new_reports(spark, data_dir, files_per_batch), find_alerts, output, "alerts", poll_seconds)
 
 
 def stream_forest_alerts(
@@ -70,8 +75,9 @@ def stream_forest_alerts(
         )
     model, timeline = IsolationModel.load(saved_model), FactorTimeline.load(saved_factors)
 
-    reports = first_deliveries(usable_reports(stream_feed(spark, data_dir, files_per_batch)).select(*_REPORT_COLUMNS))
-    described = timeline.attach(reports.join(encode_stores(read_stores(spark, data_dir)), "store", "left"))
-    flagged = model.flag(model.score(described))
-    scored = flagged.select(*_REPORT_COLUMNS, "anomaly_score", F.col("anomaly_forest").alias("is_alert"))
-    return keep_appending(scored, output, "scored_reports", poll_seconds)
+    def score(reports: DataFrame) -> DataFrame:
+        described = timeline.attach(reports.join(encode_stores(read_stores(spark, data_dir)), "store", "left"))
+        flagged = model.flag(model.score(described))
+        return flagged.select(*_REPORT_COLUMNS, "anomaly_score", F.col("anomaly_forest").alias("is_alert"))
+
+    return keep_appending(_new_reports(spark, data_dir, files_per_batch), score, output, "scored_reports", poll_seconds)

@@ -9,7 +9,7 @@ from tillbook.functions.dates import friday_on_or_after
 from tillbook.operators.preparation import feed
 from tillbook.operators.preparation.cleaning import rejected_rows
 from tillbook.operators.preparation.features import LAG_DEPTH, with_lag_features
-from tillbook.plans.inputs import load_sales
+from tillbook.plans.inputs import kept_history, load_sales
 from tillbook.sources.storage import Output
 from tillbook.sources.tables import stream_feed
 from tillbook.streaming.runner import FILES_PER_BATCH, LiveTable, append_to, in_changed_periods, run_streams
@@ -37,8 +37,8 @@ def stream_current_sales(
     """
     output = Output.for_job(spark, "stream_current_sales", out_dir)
     deliveries = stream_feed(spark, data_dir, files_per_batch)
-    reports = feed.first_deliveries(feed.usable_reports(deliveries))
-    standing = feed.standing_reports(reports, F.count("*").alias("n_reports"))
+    n_reports = F.size(F.collect_set("report_id")).cast("long").alias("n_reports")
+    standing = feed.standing_reports(feed.usable_reports(deliveries), n_reports)
     current = LiveTable(standing, output, "current_sales", SALES_KEY)
     run_streams([current.writer, append_to(rejected_rows(deliveries), output, "quarantine")], poll_seconds)
     return current.table.read()
@@ -80,15 +80,17 @@ def stream_lag_features(
     """Keep ``lag_features`` current from each reported series' earliest reported date on.
 
     A late or corrected week also revises the rows after it. The clean ``history`` is stored on the
-    first run, so that all runs in one ``out_dir`` build on the same one.
+    first run, so that all runs in one ``out_dir`` build on the same one. A batch reads only those
+    of its partitions that hold a changed series.
     """
     output = Output.for_job(spark, "stream_lag_features", out_dir)
-    history = output.write_once("history", lambda: load_sales(spark, data_dir).select(*SALES_KEY, "weekly_sales"))
+    history = kept_history(spark, data_dir, output)
     reports = _follow_standing_reports(output, data_dir, files_per_batch)
 
     def revise_changed_series(current: DataFrame, changed: DataFrame) -> DataFrame:
         series = changed.groupBy(*SERIES).agg(F.min("week_date").alias("first_change"))
-        merged = feed.upsert_reports(history, current).join(series, SERIES)
+        past = history.read(touched_by=changed).join(series, SERIES)
+        merged = feed.upsert_reports(past, current.join(series, SERIES))
         revised = with_lag_features(merged).where(F.col("week_date") >= F.col("first_change"))
         return revised.select(*SALES_KEY, "weekly_sales", *LAG_FEATURES)
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook.session import RECOMMENDED_SETTINGS, STATE_STORE_SETTING
+from tillbook.sources import files
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.storage import Output
+from tillbook.sources.storage import COMMIT_MARKER, Output
 
 # Bounds a micro-batch when a job has a long backlog to catch up on.
 FILES_PER_BATCH = 1000
@@ -16,6 +18,9 @@ Recompute = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def _writer(stream: DataFrame, output: Output, name: str) -> DataStreamWriter:
+    """A session that has not chosen a state store is given RocksDB, because no state is ever evicted."""
+    if output.spark.conf.get(STATE_STORE_SETTING, None) is None:
+        output.spark.conf.set(STATE_STORE_SETTING, RECOMMENDED_SETTINGS[STATE_STORE_SETTING])
     return stream.writeStream.option("checkpointLocation", output.path(f"_checkpoints/{name}"))
 
 
@@ -41,10 +46,23 @@ def run_streams(writers: Sequence[DataStreamWriter], poll_seconds: int | None) -
             query.stop()
 
 
-def keep_appending(stream: DataFrame, output: Output, name: str, poll_seconds: int | None) -> DataFrame:
-    """Append what is new in the stream to a table and return that table."""
-    run_streams([append_to(stream, output, name)], poll_seconds)
-    return output.spark.read.schema(stream.schema).parquet(output.path(name))
+def keep_appending(
+    new_rows: DataFrame, judge: Callable[[DataFrame], DataFrame], output: Output, name: str, poll_seconds: int | None
+) -> DataFrame:
+    """Append to a table what ``judge`` makes of each batch of an updating stream, and return that table.
+
+    Each batch is a partition of the table, so a replay replaces its first attempt. It is stored in
+    ``received`` first: joins with stored rows get Spark's handling of skew, which joins with a stream do not.
+    """
+    spark = output.spark
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        output.write(f"{name}/batch={batch_id}", judge(output.write(f"received/batch={batch_id}", batch)))
+
+    run_streams([_writer(new_rows, output, name).outputMode("update").foreachBatch(append)], poll_seconds)
+    committed = files.matching(spark, output.path(f"{name}/batch=*/{COMMIT_MARKER}"))
+    schema = judge(spark.createDataFrame([], new_rows.schema)).schema
+    return spark.read.schema(schema).parquet(*[marker.removesuffix(COMMIT_MARKER) for marker in committed])
 
 
 class LiveTable:
