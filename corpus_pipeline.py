@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given, further ones included. A null text counts as an
-empty one, and an empty table passes through as such.
+the last return the columns that they were given: further ones, whatever their names, and nulls in
+them pass untouched. Texts of any length are judged whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,43 @@ from tillbook.sources.storage import Output
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that pass every quality rule, each judged alone; null and empty texts fail."""
+    """Keep the rows that pass every quality rule, a value at a limit included.
+
+    Null and empty texts fail. Each row is judged alone, so repeated rows and null ids make no difference.
+    """
     return drop_low_quality(docs)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts and count ``n_chars`` anew. Every row stays, even an emptied one."""
+    """Take boilerplate lines out of the texts and count ``n_chars`` anew.
+
+    Every row stays, even a repeated or emptied one, and a null text stays null. Rows that share an id,
+    or have none, count as one holder of a line.
+    """
     return drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the smallest id. Blank texts form one group."""
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    Null, empty and blank texts form one group. Of repeated rows one stays; a null id loses to any other.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that overlaps an item of the folder's ``benchmark``; null and empty texts stay."""
+    """Drop every row that overlaps an item of the folder's ``benchmark``.
+
+    Null and empty texts stay. Repeated rows stay or go together, and a null id makes no difference.
+    """
     return drop_contaminated(docs, read_table(spark, "benchmark", sf_dir))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the tokens of every row a place in a training sequence; a null or empty text has just its end."""
+    """Give the tokens of every row a place in a training sequence.
+
+    A null or empty text has just its end token. Repeated rows and null ids are packed like any other.
+    """
     return pack_documents(docs)
 
 
