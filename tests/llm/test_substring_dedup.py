@@ -39,20 +39,31 @@ def test_matching_statistics_equal_substring_search(indexed, queries, limit):
 
 def test_copies_add_hardly_any_runs():
     once, often = (RunLengthIndex.build(*_laid_out([(0, prose(200, 1).encode())] * n)) for n in (1, 50))
-    assert len(often.symbol) < 1.05 * len(once.symbol)
+    assert len(often.first_key) < 1.05 * len(once.first_key)
 
 
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 3000])
 def test_kept_bytes_equal_brute_force_even_if_groups_outgrow_the_shards(spark, shard_bytes):
     passage, original = prose(25, 1), prose(150, 2)
-    rows = [*ODD_ROWS, (920, "x" * 3000), (921, prose(40_000, 910)[100:50_000]), (None, passage), (905, prose(60, 905)[9:])]
+    rows = [
+        *ODD_ROWS, (920, "x" * 3000), (921, prose(40_000, 910)[100:50_000]), (None, passage), (905, prose(60, 905)[9:])
+    ]
     rows += [(doc_id, f"{prose(6, 100 + doc_id)} {passage} {prose(6, 500 + doc_id)}") for doc_id in range(200)]
     rows += [(300 + place, with_replaced(original, place)) for place in range(0, 150, 5)]
-    rows += [(600, "é" * 25), (601, "é" * 24 + "e"), (602, "é" * 25), (602, "é" * 25), (603, "q" * 49 + "é"), (604, "q" * 49 + "è")]
+    rows += [
+        (600, "é" * 25),
+        (601, "é" * 24 + "e"),
+        (602, "é" * 25),
+        (602, "é" * 25),
+        (603, "q" * 49 + "é"),
+        (604, "q" * 49 + "è"),
+    ]
     found = remove_repeated_substrings(documents(spark, rows), shard_bytes=shard_bytes).collect()
     expected = brute_force.without_earlier_strings(rows, 50)
     assert in_order((row.doc_id, bytes(row.kept_bytes)) for row in found) == in_order(expected)
-    assert all(sum(end - start for start, end in row.removed_spans) == row.n_bytes - len(row.kept_bytes) for row in found)
+    assert all(
+        sum(end - start for start, end in row.removed_spans) == row.n_bytes - len(row.kept_bytes) for row in found
+    )
 
 
 def test_short_windows_on_a_tiny_alphabet(spark):

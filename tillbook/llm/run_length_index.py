@@ -53,18 +53,22 @@ def suffix_array(letters: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class RunLengthIndex:
-    """The runs by symbol and then by row, between two sentinels, and the letters for comparing samples."""
+    """The runs by symbol and then by row, between two sentinels, and the letters for comparing samples.
+
+    A key is a symbol times the number of rows, plus a row. A run covers the keys from its ``first_key``
+    up to its ``end_key``, and adding its ``shift`` to one gives the row of the suffix one letter earlier.
+    """
 
     letters: np.ndarray
-    symbol: np.ndarray
-    first_row: np.ndarray
-    length: np.ndarray
+    first_key: np.ndarray
+    end_key: np.ndarray
+    shift: np.ndarray
     first_sample: np.ndarray
     last_sample: np.ndarray
 
     @classmethod
     def build(cls, data: np.ndarray, strings: Strings) -> "RunLengthIndex":
-        """Index strings that are in order of their cells."""
+        strings = strings.take(np.argsort(strings.cells))
         content = data[ranges(strings.starts, strings.lengths)].astype(np.uint16) + FIRST_BYTE
         endings = np.where(np.diff(strings.cells, append=-1) == 0, END_OF_STRING, END_OF_CELL)
         letters = np.insert(content, np.cumsum(strings.lengths), endings)
@@ -72,51 +76,48 @@ class RunLengthIndex:
         suffixes = suffix_array(letters, cells)
         transform = ((cells << LETTER_BITS) | np.roll(letters, 1))[suffixes]
 
-        first_rows = np.flatnonzero(np.diff(transform, prepend=-1))
-        lengths = np.diff(first_rows, append=len(transform))
-        by_symbol = np.sort(transform[first_rows] * len(first_rows) + np.arange(len(first_rows))) % len(first_rows)
-        first_rows, lengths = first_rows[by_symbol], lengths[by_symbol]
-        runs = first_rows, lengths, suffixes[first_rows], suffixes[first_rows + lengths - 1]
-        return cls(letters, np.pad(transform[first_rows], 1, constant_values=-1), *(np.pad(part, 1) for part in runs))
+        keys = np.sort(transform * len(letters) + np.arange(len(letters)))
+        firsts = np.flatnonzero((np.diff(keys, prepend=-2) != 1) | (keys % len(letters) == 0))
+        first_key, last_key = keys[firsts], keys[np.roll(firsts, -1) - 1]
+        samples = [suffixes[key % len(letters)] for key in (first_key, last_key)]
+        runs = [first_key, last_key + 1, firsts - first_key, *samples]
+        return cls(letters, *(np.pad(part, 1, constant_values=-1) for part in runs))
 
     def matching_statistics(self, data: np.ndarray, queries: Strings, limit: int) -> np.ndarray:
         """For each byte of the queries, end to end: how many bytes from it on occur in its cell, up to ``limit``."""
-        n_rows = len(self.letters)
-        run_keys = (self.symbol * n_rows + self.first_row)[1:-1]
-        mapped_row = np.cumsum(self.length) - self.length
+        n_rows, run_starts = len(self.letters), self.first_key[1:-1]
         prefixes = sliding_window_view(np.pad(self.letters, (0, limit)), limit + 1)
 
         def common_length(first: np.ndarray, second: np.ndarray) -> np.ndarray:
             differs = prefixes[first] != prefixes[second]
-            differs[:, -1] = True
-            return differs.argmax(axis=1)
+            differs[..., -1] = True
+            return differs.argmax(axis=-1)
 
-        longest_first = np.argsort(-queries.lengths)
+        longest_first = np.lexsort((queries.cells, -queries.lengths))
         starts, lengths, cells = queries.take(longest_first)
-        result_ends, statistics = np.cumsum(queries.lengths)[longest_first], np.zeros(lengths.sum(), np.int32)
+        ends, result_ends = starts + lengths, np.cumsum(queries.lengths)[longest_first]
+        first_symbols, statistics = (cells << LETTER_BITS) + FIRST_BYTE, np.zeros(lengths.sum(), np.int32)
         # Each query holds a row of the transform, that row's place in the letters, and how much matches there.
-        row, place, matched = np.zeros((3, len(starts)), np.int64)
-        for step in range(1, lengths.max(initial=0) + 1):
-            n_open = np.count_nonzero(lengths >= step)
-            starts, lengths, cells = starts[:n_open], lengths[:n_open], cells[:n_open]
+        row, place, matched = (np.full(len(ends), start) for start in (run_starts[0] % n_rows, self.first_sample[1], 0))
+        for step, n_open in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))), start=1):
             row, place, matched = row[:n_open], place[:n_open], matched[:n_open]
-            symbol = (cells << LETTER_BITS) + data[starts + lengths - step] + FIRST_BYTE
-            run = np.searchsorted(run_keys, symbol * n_rows + row, "right")
-            depth = row - self.first_row[run]
+            symbol = first_symbols[:n_open] + data[ends[:n_open] - step]
+            key = symbol * n_rows + row
+            run = run_starts.searchsorted(key, "right")
+            next_row = key + self.shift[run]
 
             # Where the row has another symbol, go on from the better of the nearest run ends that have it.
-            stray = np.flatnonzero((self.symbol[run] != symbol) | (depth >= self.length[run]) | (matched == 0))
-            above, below = run[stray], run[stray] + 1
-            kept_above, kept_below = (
-                np.where(self.symbol[near] == symbol[stray], common_length(place[stray], samples[near]), -1)
-                for near, samples in ((above, self.last_sample), (below, self.first_sample))
-            )
-            goes_up = kept_above >= kept_below
-            run[stray] = np.where(goes_up, above, below)
-            depth[stray] = np.where(goes_up, self.length[above] - 1, 0)
-            place[stray] = np.where(goes_up, self.last_sample[above], self.first_sample[below])
-            matched[stray] = np.minimum(matched[stray], np.maximum(kept_above, kept_below))
-
-            row, place, matched = np.maximum(mapped_row[run] + depth, 0), place - 1, np.minimum(matched + 1, limit)
+            if len(stray := np.flatnonzero(key >= self.end_key[run])):
+                above, below = run[stray], run[stray] + 1
+                near_keys = np.array([self.end_key[above] - 1, self.first_key[below]])
+                samples = np.array([self.last_sample[above], self.first_sample[below]])
+                kept = np.where(near_keys // n_rows == symbol[stray], common_length(place[stray], samples), -1)
+                better = kept.argmax(axis=0), np.arange(len(stray))
+                is_known = kept[better] >= 0
+                next_row[stray] = np.where(is_known, near_keys[better] + self.shift[above + better[0]], row[stray])
+                place[stray] = np.where(is_known, samples[better], place[stray] + 1)
+                matched[stray] = np.minimum(matched[stray], kept[better])
+
+            row, place, matched = next_row, place - 1, matched + 1
             statistics[result_ends[:n_open] - step] = matched
-        return statistics
+        return np.minimum(statistics, limit)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.run_length_index import RunLengthIndex, Strings
+from tillbook.llm.repeat_search import find_repeats
 from tillbook.llm.shared_passages import passages_by_anchor, passages_by_owner, shared_anchors
 from tillbook.llm.support.batches import byte_strings, flat_bytes, ranges
 from tillbook.llm.support.documents import ROW_KEY_TYPE, wrap
@@ -24,59 +24,31 @@ from tillbook.sources.storage import materialize, release_shuffles
 MIN_BYTES = 50
 SHARD_BYTES = 2**20
 
-# Queries are cut into lanes of this many windows, so that a long one does not hold up the others.
-WINDOWS_PER_LANE = 256
-
 FINDING_SCHEMA = f"row_key {ROW_KEY_TYPE}, start long, end long, bytes binary"
 
 
-def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and lengths of the runs of true flags."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    return edges[::2], edges[1::2] - edges[::2]
-
+def _short_anchor(window: int) -> int:
+    """Short anchors are sparse, and so cheap to tally for the whole corpus."""
+    return math.ceil(0.5 * window)
 
-def _lanes(strings: Strings, window: int) -> Strings:
-    n_lanes = (strings.lengths - window) // WINDOWS_PER_LANE + 1
-    whole = strings.take(np.repeat(np.arange(len(n_lanes)), n_lanes))
-    skipped = ranges(np.zeros_like(n_lanes), n_lanes) * WINDOWS_PER_LANE
-    return Strings(whole.starts + skipped, np.minimum(whole.lengths - skipped, WINDOWS_PER_LANE + window - 1), whole.cells)
 
+def _long_anchor(window: int) -> int:
+    """Long anchors are seldom shared by chance."""
+    return math.ceil(0.75 * window)
 
-def first_occurrences(
-    data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, ranks: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Flags for the starts of the windows that no passage of the same group and a lower rank holds, and of the rest.
 
-    As in a merge sort, the documents are paired off, then the pairs, and so on: the earlier half of
-    each cell is indexed, and the later half is streamed against it. A repeat that has been found takes
-    no further part, because its first occurrence stands in for it.
-    """
-    is_first, is_repeat = np.zeros((2, len(data)), bool)
-    is_first[ranges(offsets[:-1], np.diff(offsets) - window + 1)] = True
-    n_levels = int(ranks.max()).bit_length()
-    for level in range(n_levels):
-        starts, n_windows = _runs(is_first)
-        passages = np.searchsorted(offsets, starts, "right") - 1
-        halves = ((groups[passages] << n_levels) + ranks[passages]) >> level
-        is_paired, is_later = np.isin(halves ^ 1, halves), halves % 2 == 1
-        if is_paired.any():
-            strings = Strings(starts, n_windows + window - 1, np.unique(halves >> 1, return_inverse=True)[1])
-            index = RunLengthIndex.build(data, strings.take(is_paired & ~is_later))
-            lanes = _lanes(strings.take(is_paired & is_later), window)
-            found = ranges(lanes.starts, lanes.lengths)[index.matching_statistics(data, lanes, window) == window]
-            is_first[found], is_repeat[found] = False, True
-    return is_first, is_repeat
+def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs of true flags."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2] - edges[::2]
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
-    passages = shard.sort_by([("group", "ascending"), ("doc_id", "ascending")]).combine_chunks().to_batches()[0]
+    passages = shard.sort_by("doc_id").combine_chunks().to_batches()[0]
     data, offsets = flat_bytes(passages["bytes"])
-    _, first_passages, groups = np.unique(passages["group"].to_numpy(), return_index=True, return_inverse=True)
-    doc_ids = passages["doc_id"].to_numpy()
-    documents = np.cumsum(doc_ids != np.roll(doc_ids, 1))
-    is_first, is_repeat = first_occurrences(data, offsets, groups, documents - documents[first_passages[groups]], window)
-    is_open = is_first & np.repeat(passages["is_part"].to_numpy(zero_copy_only=False), np.diff(offsets))
+    is_repeat = find_repeats(passages["bytes"], passages["doc_id"].to_numpy(), window, _long_anchor(window))
+    parted, in_part = np.flatnonzero(passages["is_part"].to_numpy(zero_copy_only=False)), np.zeros(len(data), bool)
+    in_part[ranges(offsets[parted], np.diff(offsets)[parted] - window + 1)] = True
 
     def findings(flags: np.ndarray, with_bytes: bool) -> pa.Table:
         starts, n_windows = _runs(flags)
@@ -86,7 +58,7 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
         row_keys = passages["row_key"].take(rows)
         return pa.table({"row_key": row_keys, "start": in_text, "end": in_text + lengths, "bytes": content})
 
-    return pa.concat_tables([findings(is_repeat, with_bytes=False), findings(is_open, with_bytes=True)])
+    return pa.concat_tables([findings(is_repeat, with_bytes=False), findings(in_part & ~is_repeat, with_bytes=True)])
 
 
 def _search(passages: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
@@ -102,7 +74,6 @@ def _search(passages: DataFrame, window: int, shard_bytes: int) -> tuple[DataFra
         "start",
         "bytes",
         F.col("n_parts").isNotNull().alias("is_part"),
-        group.alias("group"),
         F.pmod(group, F.lit(n_shards)).alias("shard"),
     )
 
@@ -131,11 +102,11 @@ def _stored(frame: DataFrame) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    short_anchor, long_anchor = math.ceil(0.45 * window), math.ceil(0.75 * window)
-    passages = passages_by_owner(texts, _stored(shared_anchors(texts, window, short_anchor)), window, short_anchor)
+    anchors = _stored(shared_anchors(texts, window, _short_anchor(window)))
+    passages = passages_by_owner(texts, anchors, window, _short_anchor(window))
     repeats, in_question = _search(_stored(passages), window, shard_bytes)
     if not in_question.isEmpty():
-        regrouped = _stored(passages_by_anchor(in_question, window, long_anchor))
+        regrouped = _stored(passages_by_anchor(in_question, window, _long_anchor(window)))
         further_repeats, in_question = _search(regrouped, window, shard_bytes)
         repeats = repeats.unionByName(further_repeats)
     if not in_question.isEmpty():
@@ -151,7 +122,9 @@ def _without(content: Column, spans: Column) -> Column:
     return F.array_join(gaps, "").cast("binary")
 
 
-def remove_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the maximal ``removed_spans`` in bytes, and the ``kept_bytes``.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that a document with a
@@ -168,10 +141,10 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES, shar
     texts = wrap(docs).select("row_key", F.col("text").cast("binary").alias("bytes"))
     removed = materialize(_repeated_spans(texts.where(F.col("row_key.doc_id").isNotNull()), min_bytes, shard_bytes))
     spans = F.col("removed_spans")
-    kept = F.when(spans.isNull(), F.col("bytes")).otherwise(let(F.col("bytes"), lambda content: _without(content, spans)))
+    shortened = let(F.col("bytes"), lambda content: _without(content, spans))
     return texts.join(removed, "row_key", "left").select(
         "row_key.doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         F.coalesce(spans, F.array()).alias("removed_spans"),
-        kept.alias("kept_bytes"),
+        F.when(spans.isNull(), F.col("bytes")).otherwise(shortened).alias("kept_bytes"),
     )
