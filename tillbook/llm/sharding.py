@@ -61,15 +61,24 @@ def _level(rows: DataFrame, loads: Sequence[int]) -> tuple[DataFrame, list[int]]
 
 
 def _with_wishes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the ``target`` shard with most of a node's neighbours, and the ``gain`` in links of moving there."""
-    neighbours = look_up(edges, nodes.withColumnRenamed("doc_id", "neighbour"), "neighbour", "shard")
-    votes = neighbours.where(F.col("shard").isNotNull()).groupBy("doc_id", "shard").agg(F.count("*").alias("n_links"))
-    vote = F.struct("n_links", F.xxhash64("doc_id", "shard").alias("tie_break"), "shard")
-    polled = nodes.join(votes.groupBy("doc_id").agg(F.collect_list(vote).alias("votes")), "doc_id")
-    at_home = F.get(F.filter("votes", lambda cast: cast["shard"] == F.col("shard"))["n_links"], 0)
+    """Add the ``target`` shard with most of a node's neighbours, and the ``gain`` in links of moving there.
+
+    A node ``follows`` if one of those neighbours outranks it, by its number of links and then by its id.
+    """
+    rank = F.struct("n_rows", "doc_id")
+    label = F.struct("shard", rank.alias("rank")).alias("label")
+    neighbours = look_up(edges, nodes.select(F.col("doc_id").alias("neighbour"), "n_rows", label), "neighbour", "label")
+    votes = neighbours.where(F.col("label").isNotNull()).groupBy("doc_id", F.col("label.shard").alias("shard"))
+    votes = votes.agg(F.count("*").alias("n_links"), F.max("label.rank").alias("top_rank"))
+    polls = votes.groupBy("doc_id").agg(F.collect_list(F.struct("n_links", "top_rank", "shard")).alias("votes"))
+    at_home = F.get(F.filter("votes", lambda vote: vote["shard"] == F.col("shard"))["n_links"], 0)
     best = F.array_max("votes")
-    gain = best["n_links"] - F.coalesce(at_home, F.lit(0))
-    return polled.select(*nodes.columns, best["shard"].alias("target"), gain.alias("gain"))
+    return nodes.join(polls, "doc_id").select(
+        *nodes.columns,
+        best["shard"].alias("target"),
+        (best["n_links"] - F.coalesce(at_home, F.lit(0))).alias("gain"),
+        (best["top_rank"] > rank).alias("follows"),
+    )
 
 
 def grant_moves(moves: Sequence[Row], loads: Sequence[int], capacity: float) -> tuple[list[Row], list[int]]:
@@ -90,21 +99,17 @@ def grant_moves(moves: Sequence[Row], loads: Sequence[int], capacity: float) ->
     return [move for granted in inbound.values() for move in granted], loads
 
 
-def _has_turn(move: Row, step: int) -> bool:
-    """Between two shards, only one direction is open in a step, or neighbours would swap places forever."""
-    return (move.shard < move.target) == ((move.shard + move.target + step) % 2 == 0)
-
-
 def _propagate(
     nodes: DataFrame, edges: DataFrame, loads: list[int], capacity: float, max_steps: int
 ) -> tuple[DataFrame, list[int]]:
-    lot_key, n_lots, n_idle_steps = ["shard", "target", "lot"], math.ceil(LOTS_PER_SHARD / len(loads)), 0
+    """Followers and the others move in turns, or two neighbours would swap places forever."""
+    lot_key, n_lots, n_idle_steps = ["shard", "target", "follows", "lot"], math.ceil(LOTS_PER_SHARD / len(loads)), 0
     for step in range(max_steps):
         if n_idle_steps == 0:
             wishes = materialize(_with_wishes(nodes, edges).withColumn("lot", _lot(n_lots, step)))
             lots = wishes.where(F.col("gain") > 0).groupBy(*lot_key)
             moves = lots.agg(F.sum("size").alias("size"), F.sum("gain").alias("gain")).collect()
-        granted, loads = grant_moves([move for move in moves if _has_turn(move, step)], loads, capacity)
+        granted, loads = grant_moves([move for move in moves if move.follows == (step % 2 == 0)], loads, capacity)
         log.info("Step %d moves %d of %d lots that would gain.", step, len(granted), len(moves))
         n_idle_steps = 0 if granted else n_idle_steps + 1
         if n_idle_steps == 2:
