@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, with_replaced
-from tillbook.llm import jobs
+from tillbook.llm import jobs, shared_passages
 from tillbook.llm.run_length_index import RunLengthIndex, Strings
 from tillbook.llm.substring_dedup import SHARD_BYTES, remove_repeated_substrings
 
@@ -66,7 +66,8 @@ def test_kept_bytes_equal_brute_force_even_if_groups_outgrow_the_shards(spark, s
     )
 
 
-def test_short_windows_on_a_tiny_alphabet(spark):
+def test_short_windows_on_a_tiny_alphabet_in_many_batches_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(shared_passages, "BYTES_PER_TALLY", 300)
     draw = random.Random(0)
     rows = [(doc_id, "".join(draw.choices("abc", k=draw.randrange(60)))) for doc_id in range(150)]
     found = remove_repeated_substrings(documents(spark, rows).repartition(4), min_bytes=7).collect()
@@ -75,8 +76,12 @@ def test_short_windows_on_a_tiny_alphabet(spark):
     assert all(left.end < right.start for row in found for left, right in zip(row.removed_spans, row.removed_spans[1:]))
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert remove_repeated_substrings(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "short"), (3, "short")]])
+def test_a_table_without_any_window_loses_nothing(spark, rows):
+    found = remove_repeated_substrings(documents(spark, rows)).collect()
+    assert in_order(
+        (row.doc_id, bytes(row.kept_bytes)) for row in found
+    ) == brute_force.without_earlier_strings(rows, 50)
 
 
 def test_the_job_equals_brute_force(spark, medium_dir):

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from tillbook.llm.run_length_index import RunLengthIndex, Strings
 from tillbook.llm.shared_passages import Stretches, anchored_stretches
-from tillbook.llm.support.batches import flat_bytes, ranges
+from tillbook.llm.support.batches import flat_bytes, ranges, stable_order
 
 # Queries are cut into lanes of this many windows, so that a long one does not hold up the others.
 WINDOWS_PER_LANE = 256
@@ -26,9 +26,8 @@ def _lanes(strings: Strings, window: int) -> Strings:
 
 def _holders(anchors: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For anchors in order of their documents: the first holder, the own rank among the holders, and the last rank."""
-    numbers = pa.array(anchors).dictionary_encode().indices.to_numpy().astype(np.int64)
-    order = np.sort(numbers << 32 | np.arange(len(numbers))) & 0xFFFFFFFF
-    counts = np.bincount(numbers)
+    numbers = pa.array(anchors).dictionary_encode().indices.to_numpy()
+    order, counts = stable_order(numbers), np.bincount(numbers)
     firsts, lasts = order[np.cumsum(counts) - counts][numbers], order[np.cumsum(counts) - 1][numbers]
     n_changes = np.empty_like(order)
     n_changes[order] = np.cumsum(np.diff(documents[order], prepend=0) != 0)

@@ -6,6 +6,7 @@ share theirs. So a window can recur in another document only if its anchor does,
 meet if they are routed by any function of the anchor. Hash collisions cost work, never a match.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.support.batches import by_bytes, byte_strings, flat_bytes
+from tillbook.llm.support.batches import by_bytes, byte_strings, flat_bytes, stable_order
 from tillbook.llm.support.documents import ROW_KEY_TYPE
 
 PASSAGE_SCHEMA = f"row_key {ROW_KEY_TYPE}, start long, route long, bytes binary"
+TALLY_SCHEMA = "bucket long, anchor array<long>, witness array<long>, doc_id array<long>, is_followed array<boolean>"
 
 ANCHOR_MASK = 2**48 - 1
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -78,36 +80,63 @@ def _as_passages(batch: pa.RecordBatch, stretches: Stretches, window: int) -> pa
     )
 
 
+def _first_holders(anchors: pa.Array, holders: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The anchors by number, and for each number its smallest holder and whether it has any other."""
+    encoded = anchors.dictionary_encode()
+    numbers, smallest = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, numbers, holders)
+    return encoded, smallest, np.bincount(numbers[holders != smallest[numbers]], minlength=len(smallest)) > 0
+
+
+def _tally(batch: pa.RecordBatch, window: int, anchor_bytes: int, n_buckets: int) -> pa.RecordBatch:
+    """A batch's anchors as one row of lists per bucket, which spares Spark a row for every anchor."""
+    steps = list(by_bytes([batch], "bytes", BYTES_PER_STEP))
+    found = [anchored_stretches(step["bytes"], window, anchor_bytes) for step in steps]
+    holders = np.concatenate([step["doc_id"].to_numpy()[part.rows] for step, part in zip(steps, found)])
+    anchors, witnesses, is_followed = _first_holders(pa.array(np.concatenate([part.keys for part in found])), holders)
+    follows = holders != witnesses[anchors.indices.to_numpy()]
+    numbers = np.concatenate([np.arange(len(witnesses)), anchors.indices.to_numpy()[follows]])
+    held = {
+        "anchor": anchors.dictionary.to_numpy()[numbers],
+        "witness": witnesses[numbers],
+        "doc_id": np.concatenate([witnesses, holders[follows]]),
+        "is_followed": is_followed[numbers],
+    }
+    buckets = (held["anchor"] + held["doc_id"] - held["witness"]) % n_buckets
+    order = stable_order(buckets)
+    firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    offsets = np.append(firsts, len(order)).astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(offsets, column[order]) for name, column in held.items()}
+    return pa.record_batch({"bucket": buckets[order[firsts]], **lists})
+
+
+def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
+    held = pa.table({name: bucket[name].combine_chunks().flatten() for name in bucket.column_names[1:]})
+    anchors, owners, has_others = _first_holders(held["anchor"].combine_chunks(), held["witness"].to_numpy())
+    numbers = anchors.indices.to_numpy()
+    is_shared = has_others[numbers] | held["is_followed"].to_numpy()
+    return held.drop_columns("is_followed").append_column("owner", [owners[numbers]]).filter(is_shared)
+
+
 def shared_anchors(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Per ``doc_id``, the ``anchors`` that other documents have too, each with its smallest holder as ``owner``.
 
-    Of the holders of an anchor within a batch, only the smallest, the ``witness``, is shuffled by the
-    anchor. The others follow it, so an anchor that a third of the corpus holds overloads no task.
+    Of the holders of an anchor within a batch, only the smallest, the ``witness``, goes to the anchor's
+    bucket. The others are scattered and learn the owner from their witness, so an anchor that a third
+    of the corpus holds overloads no task. A bucket gets about as many anchors as a batch has.
     """
+    n_buckets = math.ceil((texts.agg(F.sum(F.length("bytes"))).first()[0] or 1) / BYTES_PER_TALLY)
 
     def tally_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "bytes", BYTES_PER_TALLY):
-            steps = list(by_bytes([batch], "bytes", BYTES_PER_STEP))
-            found = [anchored_stretches(step["bytes"], window, anchor_bytes) for step in steps]
-            holders = np.concatenate([step["doc_id"].to_numpy()[part.rows] for step, part in zip(steps, found)])
-            anchors = pa.array(np.concatenate([part.keys for part in found])).dictionary_encode()
-            numbers, witnesses = anchors.indices.to_numpy(), np.full(len(anchors.dictionary), np.iinfo(np.int64).max)
-            np.minimum.at(witnesses, numbers, holders)
-            follows = holders != witnesses[numbers]
-            is_followed = np.bincount(numbers[follows], minlength=len(witnesses)) > 0
-            leading = pa.record_batch({"anchor": anchors.dictionary, "witness": witnesses, "is_followed": is_followed})
-            yield leading.append_column("follower", pa.nulls(len(leading), pa.int64()))
-            yield leading.take(numbers[follows]).append_column("follower", pa.array(holders[follows]))
-
-    held = texts.select("row_key.doc_id", "bytes").mapInArrow(
-        tally_anchors, "anchor long, witness long, is_followed boolean, follower long"
-    )
-    everywhere, in_batch = Window.partitionBy("anchor", "follower"), Window.partitionBy("anchor", "witness")
-    met = held.withColumns({"owner": F.min("witness").over(everywhere), "last": F.max("witness").over(everywhere)})
-    shared = met.where(F.col("is_followed") | (F.col("owner") < F.col("last"))).select(
-        F.coalesce("follower", "witness").alias("doc_id"), "anchor", F.min("owner").over(in_batch).alias("owner")
+            yield _tally(batch, window, anchor_bytes, n_buckets)
+
+    held = texts.select("row_key.doc_id", "bytes").mapInArrow(tally_anchors, TALLY_SCHEMA)
+    shared = held.groupBy("bucket").applyInArrow(
+        _shared_in_bucket, "anchor long, witness long, doc_id long, owner long"
     )
-    return shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "owner")).alias("anchors"))
+    owned = shared.withColumn("owner", F.min("owner").over(Window.partitionBy("anchor", "witness")))
+    return owned.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "owner")).alias("anchors"))
 
 
 def passages_by_owner(texts: DataFrame, anchors: DataFrame, window: int, anchor_bytes: int) -> DataFrame:

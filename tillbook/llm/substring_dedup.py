@@ -29,7 +29,7 @@ FINDING_SCHEMA = f"row_key {ROW_KEY_TYPE}, start long, end long, bytes binary"
 
 def _short_anchor(window: int) -> int:
     """Short anchors are sparse, and so cheap to tally for the whole corpus."""
-    return math.ceil(0.5 * window)
+    return math.ceil(0.45 * window)
 
 
 def _long_anchor(window: int) -> int:

@@ -34,6 +34,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of numbers from 0 to 2**31, several times faster by sorting them with their places."""
+    return np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers))) & 0xFFFFFFFF
+
+
 def byte_strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """The given ranges of ``data`` as a binary column."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
