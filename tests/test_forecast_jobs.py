@@ -152,7 +152,7 @@ def test_backtest_retrains_on_all_earlier_rows(results, sales):
         assert row.mae <= min(row.rmse, 0.35 * row.baseline_mae)
 
 
-def test_scorecard_agrees_with_the_jobs_behind_it(results, sales, messy_dir):
+def test_scorecard_agrees_with_the_jobs_behind_it(spark, results, output, sales, messy_dir):
     forecasts = results["forest"]
     percentage_errors = 100 * (forecasts.forecast / forecasts.actual - 1).abs()
     holiday = run_sql(time_series_sql.HOLIDAY_EFFECT, messy_dir).to_pandas().set_index("scope")
@@ -167,6 +167,8 @@ def test_scorecard_agrees_with_the_jobs_behind_it(results, sales, messy_dir):
         "silhouette": results["segments"].silhouette[0],
     }
     assert results.table("kpis").to_pylist() == [pytest.approx(expected)]
+    with_saved_model = kpi_summary(spark, messy_dir, model_dir=output.path("forest/model"))
+    assert_same_rows(with_saved_model.toArrow(), results.table("kpis"))
 
 
 def test_saved_models_score_the_weeks_that_the_feed_adds(spark, results, output, sales, messy_dir):
