@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-SOURCE_NAMES = ("dept_sales", "stores", "store_features", "sales_feed", "upload_lines")
+SOURCE_NAMES = ("dept_sales", "stores", "store_features", "sales_feed", "upload_lines", "documents")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
