@@ -9,6 +9,7 @@ from tillbook.llm import jobs
 from tillbook.llm.decontamination import WORDS_PER_BLOCK, SpacedSeeds, drop_contaminated, find_contamination
 
 ITEMS = [prose(13, 1), prose(40, 2), prose(8, 3)]
+ALL_PLANS = pytest.mark.parametrize("seeds", [SpacedSeeds(), SpacedSeeds(max_contexts=0)], ids=["sparse", "crowded"])
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +18,8 @@ def benchmark(spark):
     return frame(spark, [*enumerate(ITEMS), *odd_items], "item_id long, text string")
 
 
-def test_leaks_equal_brute_force_wherever_words_are_replaced(spark, benchmark):
+@ALL_PLANS
+def test_leaks_equal_brute_force_wherever_words_are_replaced(spark, benchmark, seeds):
     passages = [with_replaced(ITEMS[0], *places) for n in range(4) for places in combinations(range(13), n)]
     passages += [with_replaced(ITEMS[1], *range(0, 40, step)) for step in (3, 5, 6, 7)]
     passages += [with_replaced(ITEMS[1], 18, 19, 20), ITEMS[1].replace(" ", ",\n").replace("k", "K")]
@@ -25,7 +27,7 @@ def test_leaks_equal_brute_force_wherever_words_are_replaced(spark, benchmark):
     texts = [f"{prose(5, 100 + seed)} {passage} {prose(5, 1000 + seed)}" for seed, passage in enumerate(passages)]
     texts += [ITEMS[1], f"{prose(WORDS_PER_BLOCK - 6, 4)} {ITEMS[0]}", " ".join(ITEMS[1].split()[5:16]), prose(300, 5)]
 
-    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark).collect()
+    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark, seeds).collect()
     expected = {
         doc_id: leaked for doc_id, text in enumerate(texts) if (leaked := brute_force.leaked_words(text, ITEMS))
     }
@@ -34,11 +36,27 @@ def test_leaks_equal_brute_force_wherever_words_are_replaced(spark, benchmark):
     assert set(range(1 + 13 + 78)) < expected.keys() and 1 + 13 + 78 not in expected
 
 
-def test_odd_rows_stay_and_all_copies_of_a_leak_go(spark, benchmark):
+def test_a_template_of_many_items_is_no_leak_until_one_item_goes_on(spark):
+    template = prose(8, 7)
+    items = [f"{template} first{number} second{number} third{number} {prose(9, number)}" for number in range(60)]
+    starts = [" ".join(items[41].split()[:n_words]) for n_words in (8, 10, 11)]
+    texts = [*starts, f"{template} first1 second2 third3", with_replaced(items[17], 8, 9), items[59]]
+
+    templated = frame(spark, list(enumerate(items)), "item_id long, text string")
+    found = find_contamination(documents(spark, list(enumerate(texts))), templated).collect()
+    assert {row.doc_id: row.first_item for row in found} == {2: 41, 4: 17, 5: 59}
+    for row in found:
+        leaked = {at for leak in row.leaked_spans for at in range(*leak)}
+        assert leaked == brute_force.leaked_words(texts[row.doc_id], items)
+
+
+@ALL_PLANS
+def test_odd_rows_stay_and_all_copies_of_a_leak_go(spark, benchmark, seeds):
     leaks = [(1, ITEMS[1]), (1, ITEMS[1]), (None, ITEMS[0]), (905, f"{prose(30_000, 6)} {ITEMS[0]}")]
     docs = documents(spark, ODD_ROWS + leaks)
-    assert in_order(drop_contaminated(docs, benchmark).collect()) == in_order(documents(spark, ODD_ROWS).collect())
-    found = find_contamination(docs, benchmark).select("doc_id", "first_item", "n_leaked_words")
+    kept = drop_contaminated(docs, benchmark, seeds)
+    assert in_order(kept.collect()) == in_order(documents(spark, ODD_ROWS).collect())
+    found = find_contamination(docs, benchmark, seeds).select("doc_id", "first_item", "n_leaked_words")
     assert in_order(found.collect()) == in_order([(1, 1, 40), (None, 0, 13), (905, 0, 13)])
 
 

@@ -3,8 +3,13 @@
 A seed is the hash of the words under the 1s of a mask; the words under its 0s may differ. Seeds of
 both sides are joined, and the words around each hit are compared one by one. The masks are chosen so
 that no overlap can slip between them (Kucherov, Noé and Roytberg, 2005).
+
+A seed from a template that many items share would pair each hit with all of them. Around such a
+crowded seed, both sides are hashed under one mask per shape of overlap instead, and equal hashes are
+the proof. So the work per word of a document does not grow with the benchmark.
 """
 
+import json
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -27,11 +32,15 @@ SALTS = 8
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """An overlap is ``window`` aligned words of which at most ``max_substitutions`` differ."""
+    """An overlap is ``window`` aligned words of which at most ``max_substitutions`` differ.
+
+    A seed is crowded if the benchmark has it in more than ``max_contexts`` surroundings; that changes the plan only.
+    """
 
     masks: tuple[str, ...] = ("1011111", "1110001101")
     window: int = 13
     max_substitutions: int = 2
+    max_contexts: int = 32
 
     def __post_init__(self) -> None:
         if any(set(mask) - {"0", "1"} or mask[:1] + mask[-1:] != "11" for mask in self.masks):
@@ -53,6 +62,20 @@ class SpacedSeeds:
     def margin(self) -> int:
         return self.window - 1
 
+    @property
+    def n_equal(self) -> int:
+        return self.window - self.max_substitutions
+
+    @property
+    def shortest_mask(self) -> int:
+        return min(map(len, self.masks))
+
+    @property
+    def shapes(self) -> list[list[int]]:
+        """All ways in which the equal words of an overlap can lie, as offsets from the first."""
+        whole_items = [list(range(n_words)) for n_words in range(self.shortest_mask, self.n_equal)]
+        return whole_items + [[0, *further] for further in combinations(range(1, self.window), self.n_equal - 1)]
+
 
 def _seeded(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
     """A row per word ``position`` and mask: the ``seed``, and the ``context`` of hashed words on both sides."""
@@ -97,6 +120,13 @@ def _possible_hits(seeded: DataFrame, item_seeds: DataFrame) -> DataFrame:
     return seeded.join(F.broadcast(bloom), is_present, "left_semi")
 
 
+def _hits(seeded: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Join the seeds of both sides, spreading one that many documents hold over several tasks."""
+    salt = F.pmod(F.hash("row_key", "position"), F.lit(SALTS))
+    salted_items = item_seeds.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return _possible_hits(seeded, item_seeds).withColumn("salt", salt).join(salted_items, ["seed", "salt"])
+
+
 def _verified_overlap(seeds: SpacedSeeds) -> Column:
     """The span of the document's words in all overlaps that contain the hit's first word, or null."""
     is_equal = F.zip_with("context", "item_context", lambda own, other: own == other)
@@ -115,19 +145,49 @@ def _verified_overlap(seeds: SpacedSeeds) -> Column:
     return let(equal_places, overlap)
 
 
-def _contaminated(wrapped: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    items = _seeded(benchmark.select("item_id", F.col("text").cast("string")), "item_id", seeds)
-    n_needed = F.least("n_words", F.lit(seeds.window - seeds.max_substitutions)).alias("n_needed")
-    distinct_items = items.groupBy("seed", F.col("context").alias("item_context"), n_needed)
-    item_seeds = materialize(distinct_items.agg(F.min("item_id").alias("item_id")))
-
-    hits = _possible_hits(_seeded(wrapped, "row_key", seeds), item_seeds)
-    salted_hits = hits.withColumn("salt", F.pmod(F.hash("row_key", "position"), F.lit(SALTS)))
-    salted_items = item_seeds.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+def _overlaps_by_comparing(seeded: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     # Exploding rather than filtering keeps Spark from verifying every hit twice.
-    overlaps = salted_hits.join(salted_items, ["seed", "salt"]).select(
-        "row_key", "n_words", "item_id", F.explode(F.array_compact(F.array(_verified_overlap(seeds)))).alias("overlap")
+    overlap = F.explode(F.array_compact(F.array(_verified_overlap(seeds)))).alias("overlap")
+    hits = _hits(seeded, item_seeds.withColumnRenamed("context", "item_context"))
+    return hits.select("row_key", "n_words", "item_id", overlap)
+
+
+def _shape_seeds(seeded: DataFrame, carried: list[str], seeds: SpacedSeeds) -> DataFrame:
+    """For every overlap that could hold one of the seeds: its ``position``, its ``shape`` and a ``seed`` of it all."""
+    leads = seeded.withColumn("lead", F.explode(F.sequence(F.lit(0), F.lit(seeds.window - seeds.shortest_mask))))
+    words = F.slice("context", seeds.margin - F.col("lead") + 1, seeds.window).alias("words")
+    windows = leads.select(*carried, (F.col("position") - F.col("lead")).alias("position"), words).distinct()
+    return (
+        windows.withColumn("shape", F.explode(F.from_json(F.lit(json.dumps(seeds.shapes)), "array<array<int>>")))
+        .where(F.get("words", 0).isNotNull() & F.get("words", F.array_max("shape")).isNotNull())
+        .withColumn("seed", F.xxhash64("shape", F.transform("shape", lambda offset: F.get("words", offset))))
     )
+
+
+def _overlaps_by_shape(seeded: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Both joins have one row per key on the benchmark's side, however many items share it."""
+    items = _shape_seeds(item_seeds.withColumn("position", F.lit(0)), ["item_id", "n_needed"], seeds)
+    proofs = items.where(F.size("shape") == F.col("n_needed")).groupBy("seed").agg(F.min("item_id").alias("item_id"))
+    suspects = _shape_seeds(_hits(seeded, item_seeds.select("seed").distinct()), ["row_key", "n_words"], seeds)
+    spanned = suspects.withColumn("overlap", span(F.col("position"), F.col("position") + F.array_max("shape") + 1))
+    return _hits(spanned, materialize(proofs)).select("row_key", "n_words", "item_id", "overlap")
+
+
+def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each ``seed`` in each of its contexts, with the first item that has it so and whether it ``is_crowded``."""
+    items = _seeded(benchmark.select("item_id", F.col("text").cast("string")), "item_id", seeds)
+    n_needed = F.least("n_words", F.lit(seeds.n_equal)).alias("n_needed")
+    contexts = materialize(items.groupBy("seed", "context", n_needed).agg(F.min("item_id").alias("item_id")))
+    crowding = contexts.groupBy("seed").agg((F.count("*") > seeds.max_contexts).alias("is_crowded"))
+    return materialize(contexts.join(materialize(crowding), "seed"))
+
+
+def _contaminated(wrapped: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    seeded, item_seeds = _seeded(wrapped, "row_key", seeds), _item_seeds(benchmark, seeds)
+    overlaps = _overlaps_by_comparing(seeded, item_seeds.where("NOT is_crowded"), seeds)
+    crowded = item_seeds.where("is_crowded")
+    if not crowded.isEmpty():
+        overlaps = overlaps.unionByName(_overlaps_by_shape(seeded, crowded, seeds))
     return overlaps.groupBy("row_key", "n_words").agg(
         F.min("item_id").alias("first_item"), merge_spans(F.collect_set("overlap")).alias("leaked_spans")
     )
