@@ -1,21 +1,30 @@
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 from tillbook.llm import jobs
-from tillbook.llm.packing import SEQUENCE_COSTS, best_fit, pack_documents
-from tillbook.llm.tokens import token_count
+from tillbook.llm.packing import SEQUENCE_COSTS, best_fit, fill_sequences, pack_documents
+from tillbook.llm.tokens import END_TOKEN, token_count
 
 COSTS = {64: 80.0, 128: 130.0, 512: 700.0}
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    loaded = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    loaded.encode_special_tokens = True
+    return loaded
+
+
 def _assert_sound(packed, lengths) -> None:
     """Pieces tile their documents and their sequences, and no sequence could be shorter."""
-    for _, pieces in packed.sort_values("token_start").groupby(["doc_id", "doc_tokens", "copy"], dropna=False):
+    for _, pieces in packed.sort_values("token_start").groupby(["doc_id", "text_hash", "copy"], dropna=False):
         assert [*pieces.token_start, pieces.doc_tokens.iloc[0]] == [0, *pieces.n_tokens.cumsum()]
         assert (pieces.n_tokens.iloc[:-1] == max(lengths)).all()
     for _, pieces in packed.sort_values("offset").groupby("sequence_id"):
@@ -42,9 +51,7 @@ def test_every_odd_row_is_packed_alike_under_any_partitioning(spark):
     assert in_order(pack_documents(docs.repartition(5), COSTS, F.length, 100).collect()) == in_order(packed.collect())
 
 
-def test_token_counts_equal_those_of_another_library(spark):
-    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
-    tokenizer.encode_special_tokens = True
+def test_token_counts_equal_those_of_another_library(spark, tokenizer):
     rows = [*ODD_ROWS, (1, "it's <|endoftext|>"), (2, prose(9000, 1).replace(" the ", " \n\n  the "))]
     counted = documents(spark, rows).select("text", token_count(F.col("text"))).collect()
     assert [n for _, n in counted] == [
@@ -52,8 +59,31 @@ def test_token_counts_equal_those_of_another_library(spark):
     ]
 
 
+def test_the_filled_sequences_decode_to_every_odd_row(spark, tokenizer):
+    docs = documents(spark, ODD_ROWS)
+    packed = pack_documents(docs, COSTS)
+    sequences = {row.sequence_id: row for row in fill_sequences(docs, packed).collect()}
+    by_row = defaultdict(list)
+    for piece in sorted(packed.collect(), key=lambda piece: piece.token_start):
+        sequence = sequences[piece.sequence_id]
+        assert sequence.token_ids[sequence.n_tokens :] == [END_TOKEN] * (piece.sequence_length - sequence.n_tokens)
+        assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
+        by_row[piece.doc_id, piece.text_hash, piece.copy] += sequence.token_ids[piece.offset :][: piece.n_tokens]
+    assert all(tokens.index(END_TOKEN) == len(tokens) - 1 for tokens in by_row.values())
+    decoded = [(doc_id, tokenizer.decode(tokens[:-1])) for (doc_id, *_), tokens in by_row.items()]
+    assert in_order(decoded) == in_order((doc_id, text or "") for doc_id, text in ODD_ROWS)
+
+
+@pytest.mark.parametrize("text", ["another text", "the packed text"])
+def test_a_packing_of_other_texts_or_tokens_is_refused(spark, text):
+    packed = pack_documents(documents(spark, [(1, "the packed text")]), COSTS, F.length)
+    with pytest.raises(PySparkException, match="other texts"):
+        fill_sequences(documents(spark, [(1, text)]), packed).collect()
+
+
 def test_an_empty_table_gives_no_rows_and_no_lengths_are_refused(spark):
-    assert pack_documents(documents(spark, [])).collect() == []
+    packed = pack_documents(documents(spark, []))
+    assert packed.collect() == fill_sequences(documents(spark, []), packed).collect() == []
     with pytest.raises(ValueError):
         pack_documents(documents(spark, []), {})
 

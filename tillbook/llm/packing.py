@@ -15,17 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.support.documents import wrap
+from tillbook.llm.support.expressions import let
 from tillbook.llm.support.skew import repeat_rows
-from tillbook.llm.tokens import token_count
+from tillbook.llm.tokens import END_TOKEN, token_count, token_ids
 from tillbook.sources.storage import materialize
 
 # What training on a sequence costs: a fixed overhead, its tokens, and attention, which grows with their square.
 SEQUENCE_COSTS = {length: 128 + length + length**2 / 2**15 for length in (512, 1024, 2048, 4096, 8192)}
 
 PIECES_PER_GROUP = 2048
-PIECE_KEY = ("doc_id", "doc_tokens", "copy", "token_start")
+PIECE_KEY = ("doc_id", "text_hash", "doc_tokens", "copy", "token_start")
 PACKED_SCHEMA = (
-    "doc_id long, doc_tokens long, copy long, token_start long, n_tokens long, "
+    "doc_id long, text_hash long, doc_tokens long, copy long, token_start long, n_tokens long, "
     "sequence_id long, sequence_length long, offset long"
 )
 
@@ -71,7 +72,7 @@ def pack_documents(
     ``sequence_id``, which is padded to ``sequence_length``. No text is shuffled.
 
     A null or empty text is just its end token. Every row is packed: null ids like any other, and rows
-    of equal id and length under different numbers of ``copy``. Equal sizes are taken by id, so the
+    of equal id and ``text_hash`` under different numbers of ``copy``. Equal sizes are taken by id, so the
     result does not depend on the partitioning. Further columns are ignored; an empty table gives no rows.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
@@ -84,8 +85,8 @@ def pack_documents(
         places = {"sequence_id": (pieces["group"].to_numpy() << 32) + bins, "sequence_length": lengths[bins]}
         return pa.table({name: pieces[name] for name in (*PIECE_KEY, "n_tokens")} | places | {"offset": offsets})
 
-    measured = wrap(docs).select("doc_id", (count_tokens(F.col("text")) + 1).cast("long").alias("doc_tokens"))
-    distinct = materialize(measured.groupBy("doc_id", "doc_tokens").agg(F.count("*").alias("n_copies")))
+    measured = wrap(docs).select("row_key.*", (count_tokens(F.col("text")) + 1).cast("long").alias("doc_tokens"))
+    distinct = materialize(measured.groupBy(*measured.columns).agg(F.count("*").alias("n_copies")))
     n_pieces = distinct.agg(F.sum(F.col("n_copies") * F.ceil(F.col("doc_tokens") / longest))).first()[0] or 1
     pieces = (
         repeat_rows(distinct, "n_copies")
@@ -94,3 +95,42 @@ def pack_documents(
         .withColumn("group", F.pmod(F.xxhash64(*PIECE_KEY), F.lit(math.ceil(n_pieces / pieces_per_group))))
     )
     return pieces.groupBy("group").applyInArrow(pack_group, PACKED_SCHEMA)
+
+
+def fill_sequences(
+    docs: DataFrame, packed: DataFrame, tokenize: Callable[[Column], Column] = token_ids, end_token: int = END_TOKEN
+) -> DataFrame:
+    """The sequences that ``pack_documents`` laid out, or some whole ones of them, ready for training.
+
+    Per ``sequence_id``: its ``token_ids``, padded with ``end_token`` after the first ``n_tokens``, and the
+    ``doc_ids`` and ``offsets`` of its pieces, from which attention masks follow. A text is tokenised once,
+    however many pieces or copies it has, and a group never holds more than one sequence.
+
+    Null and empty texts, null ids and repeated rows stand where the packing put them. A piece fails the
+    job if its text is missing or has changed, or if ``tokenize`` finds another number of tokens than was
+    packed. Further columns are ignored, and an empty packing gives no rows.
+    """
+    places = materialize(packed).withColumn("row_key", F.struct("doc_id", "text_hash"))
+    cuts = places.groupBy("row_key").agg(F.collect_set(F.struct("token_start", "n_tokens")).alias("cuts"))
+    texts = wrap(docs).select("row_key", "text").dropDuplicates(["row_key"]).join(cuts, "row_key")
+
+    def cut_up(tokens: Column) -> Column:
+        def piece(cut: Column) -> Column:
+            own = F.slice(tokens, cut["token_start"].cast("int") + 1, cut["n_tokens"].cast("int"))
+            return cut.withField("tokens", own).withField("doc_tokens", F.size(tokens).cast("long"))
+
+        return F.transform("cuts", piece)
+
+    pieces = texts.select("row_key", F.inline(let(F.array_append(tokenize(F.col("text")), end_token), cut_up)))
+    filled = places.join(pieces, ["row_key", "doc_tokens", "token_start", "n_tokens"], "left")
+    tokens = F.coalesce("tokens", F.raise_error("The packing was made of other texts or with another tokenizer."))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", tokens.alias("tokens")))).alias("pieces")
+    sequences = filled.groupBy("sequence_id", "sequence_length").agg(in_order, F.sum("n_tokens").alias("n_tokens"))
+    padding = F.array_repeat(F.lit(end_token), (F.col("sequence_length") - F.col("n_tokens")).cast("int"))
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.concat(F.flatten("pieces.tokens"), padding).alias("token_ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )

@@ -1,10 +1,12 @@
-"""Counting the tokens of texts with a published byte-level BPE vocabulary."""
+"""Turning texts into tokens with a published byte-level BPE vocabulary."""
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
@@ -12,6 +14,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
+# The first id that this vocabulary leaves free.
+END_TOKEN = 50256
+
 # How that vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -29,20 +34,43 @@ def _slices(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _rank_file(vocabulary: str | None) -> bytes:
+    return Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+
+
+def _encoder(rank_file: bytes) -> Callable[[pa.Scalar], Iterator[list[int]]]:
+    """A function from a text to its tokens, slice by slice."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: map(encoding.encode_ordinary, _slices(text.as_py() or ""))
+
+
 def token_count(text: Column, vocabulary: str | None = None) -> Column:
     """The number of tokens of a text, 0 for null.
 
     ``vocabulary`` is a rank file on the submitting machine, by default in the folder ``TOKENIZER_DIR``.
     It travels with the tasks. The names of special tokens are ordinary text.
     """
-    rank_file = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+    rank_file = _rank_file(vocabulary)
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encode = _encoder(rank_file)
         for texts in batches:
-            counts = [sum(map(len, map(encoding.encode_ordinary, _slices(text.as_py() or "")))) for text in texts]
-            yield pa.array(counts, pa.int64())
+            yield pa.array([sum(map(len, encode(text))) for text in texts], pa.int64())
 
     return count_tokens(text)
+
+
+def token_ids(text: Column, vocabulary: str | None = None) -> Column:
+    """The ids of the tokens that ``token_count`` counts."""
+    rank_file = _rank_file(vocabulary)
+
+    @F.arrow_udf("array<int>")
+    def list_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = _encoder(rank_file)
+        for texts in batches:
+            ids = [np.fromiter(chain.from_iterable(encode(text)), np.int32) for text in texts]
+            yield pa.array(ids, pa.list_(pa.int32()))
+
+    return list_tokens(text)
