@@ -30,6 +30,7 @@ N_SHARDS = 8
 TOLERANCE = 0.01
 MAX_STEPS = 10
 LOTS_PER_SHARD = 512
+MANIFEST_KEY = ("doc_id", "size", "text_crc32")
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
@@ -40,6 +41,10 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     return linked.where(F.col("neighbour") != F.col("doc_id")).select("doc_id", "neighbour")
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    return wrap(docs).withColumns({"size": F.octet_length("text").cast("long") + 1, "text_crc32": F.crc32("text")})
+
+
 def _lot(n_lots: int, seed: int = -1) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(n_lots))
 
@@ -127,7 +132,7 @@ def _with_slots(placed: DataFrame, n_shards: int) -> DataFrame:
     in_lots = placed.withColumn("lot", _lot(LOTS_PER_SHARD * n_shards))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("lot")) - F.col("count")
     firsts = in_lots.groupBy("shard", "lot").count().select("shard", "lot", before.alias("first_slot"))
-    rank = F.row_number().over(Window.partitionBy("shard", "lot").orderBy("doc_id", "size", "text_crc32"))
+    rank = F.row_number().over(Window.partitionBy("shard", "lot").orderBy(*MANIFEST_KEY))
     slot = (F.col("first_slot") + rank - 1).alias("slot")
     return in_lots.join(firsts, ["shard", "lot"]).select(*placed.columns, slot)
 
@@ -153,12 +158,11 @@ def shard_documents(
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, not {n_shards}")
-    size = (F.octet_length("text").cast("long") + 1).alias("size")
     ends = [F.col("doc_id").cast("long"), F.col("neighbour").cast("long")]
     both_ways = F.array(*[F.struct(a.alias("doc_id"), b.alias("neighbour")) for a, b in (ends, ends[::-1])])
     rows, edges = run_concurrently(
         docs.sparkSession,
-        lambda: materialize(wrap(docs).select("doc_id", size, F.crc32("text").alias("text_crc32"))),
+        lambda: materialize(_measured(docs).select(*MANIFEST_KEY)),
         lambda: materialize(links.where(ends[0] != ends[1]).select(F.inline(both_ways)).distinct()),
     )
     sizes = rows.groupBy("doc_id").agg(F.sum("size").alias("size"))
@@ -170,3 +174,20 @@ def shard_documents(
     rows = materialize(rows.join(settled.select("doc_id", "shard"), "doc_id", "left"))
     unlinked, _ = _level(rows.where(F.col("shard").isNull()).drop("shard"), loads)
     return _with_slots(rows.where(F.col("shard").isNotNull()).unionByName(unlinked), n_shards)
+
+
+def write_shards(docs: DataFrame, manifest: DataFrame, folder: str) -> None:
+    """Store the rows in the shards of their ``manifest``, as Parquet in a ``folder`` that must not exist yet.
+
+    A shard is the subfolder ``shard=N``. Many tasks write it, and its files, taken by name, hold its rows
+    in order of ``slot``. Each row is kept whole in the struct ``document``, so no name can clash.
+
+    Null texts and ids are stored as they are. Rows that repeat both id and text all carry the first of
+    their slots. A row that the manifest lacks fails the job; an empty table gives a folder without shards.
+    """
+    key = F.struct(*MANIFEST_KEY).alias("key")
+    places = materialize(manifest.groupBy(key, "shard").agg(F.min("slot").alias("slot")))
+    shard = F.coalesce("shard", F.raise_error("The manifest was made of other documents.")).alias("shard")
+    placed = _measured(docs).select(key, "document").join(places, "key", "left").select(shard, "slot", "document")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.parquet(folder, "errorifexists", "shard")
