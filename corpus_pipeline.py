@@ -14,6 +14,7 @@ from tillbook.llm.line_dedup import drop_common_lines
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.quality_rules import drop_low_quality
 from tillbook.llm.simhash import drop_near_duplicates
+from tillbook.sources import files
 from tillbook.sources.storage import Output
 
 
@@ -26,12 +27,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts and count ``n_chars`` anew.
+    """Take boilerplate lines out of the texts and count ``n_chars``, if there is such a column, anew.
 
     Every row stays, even a repeated or emptied one, and a null text stays null. Rows that share an id,
     or have none, count as one holder of a line.
     """
-    return drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    recounted = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
+    return drop_common_lines(docs).withColumns(recounted)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,13 +69,27 @@ STAGES = [
 ]
 
 
+def _refuse_other_inputs(output: Output, sf_dir: str) -> None:
+    """Note which inputs the folder's stages are made of, so that they never stand in for those of others."""
+    tables = [files.join(sf_dir, f"{name}.parquet") for name in ("documents", "benchmark")]
+    inputs = "\n".join(files.version_of(output.spark, table) for table in tables)
+    noted = files.read_text(output.spark, output.path("_inputs"))
+    if not noted:
+        files.write_text(output.spark, output.path("_inputs"), inputs)
+    elif noted != inputs:
+        raise ValueError(f"{output.folder} holds the stages of other inputs; name a new folder.")
+
+
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the packing.
 
     Each stage's result is written as Parquet under the stage's name, and the next stage reads it from
-    there. A run with the ``out_dir`` of one that stopped goes on after its last finished stage.
+    there. A run with the ``out_dir`` of one that stopped goes on after its last finished stage, and is
+    refused if the inputs have changed since.
     """
     output = Output.for_job(spark, "corpus_pipeline", out_dir)
+    if out_dir:
+        _refuse_other_inputs(output, sf_dir)
     docs = read_table(spark, "documents", sf_dir)
     for name, stage in STAGES:
         docs = output.read(name) if output.has(name) else output.write(name, stage(spark, docs, sf_dir))
