@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,20 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, data_dir, tmp_path
     assert in_order(corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()) == in_order(packed)
 
 
+def test_a_folder_is_not_resumed_after_documents_were_added(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    growing, out_dir = shutil.copytree(data_dir, tmp_path / "corpus"), str(tmp_path / "out")
+    corpus_pipeline.run(spark, str(growing), out_dir)
+    _table(spark, [(9, prose(80, 9))]).write.parquet(str(growing / "documents.parquet"), "append")
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run(spark, str(growing), out_dir)
+
+
+def test_line_dedup_adds_no_count_that_the_documents_lack(spark, data_dir):
+    docs = documents(spark, [(1, FOOTER)])
+    assert corpus_pipeline.remove_common_lines(spark, docs, data_dir).collect() == docs.collect()
+
+
 @pytest.mark.parametrize("rows, n_kept", [([], [0, 0, 0, 0]), (ODD_ROWS, [7, 14, 10, 14])])
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, data_dir, rows, n_kept):
     docs = _table(spark, rows)
