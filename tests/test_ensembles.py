@@ -99,6 +99,18 @@ def test_reloaded_model_forecasts_the_same(spark, models, saved, name):
     )
 
 
+def test_a_model_stays_whole_if_saving_its_successor_stops_half_way(spark, models, tmp_path, monkeypatch):
+    def stop(*_) -> None:
+        raise InterruptedError
+
+    output = Output(spark, str(tmp_path))
+    models["boosting"].save(output)
+    monkeypatch.setattr(Output, "write", stop)
+    with pytest.raises(InterruptedError):
+        models["forest"].save(output)
+    np.testing.assert_array_equal(forecasts_of(spark, TreeModel.load(output)), forecasts_of(spark, models["boosting"]))
+
+
 @pytest.mark.parametrize("name", LEARNERS)
 def test_model_does_not_depend_on_the_layout_of_the_rows(spark, training, models, name):
     again = LEARNERS[name].fit(training.repartition(5).sortWithinPartitions("noise"), FEATURES)

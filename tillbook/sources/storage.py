@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import map_concurrently
@@ -105,6 +106,12 @@ class Output:
         frame.write.option(COMMIT_MARKER_OPTION, True).parquet(self.path(name), "overwrite", partition_by)
         return self._reread(name, frame)
 
+    def add_model(self, label: str, model: MLWritable) -> str:
+        """Save a Spark ML model under a new name, which it returns; nothing that is there is replaced."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        model.save(self.path(name))
+        return name
+
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table as an earlier run stored it, or else built and stored now."""
         return self.read(name) if self.has(name) else self.write(name, build())
