@@ -117,6 +117,19 @@ def test_model_does_not_depend_on_the_layout_of_the_rows(spark, training, models
     np.testing.assert_array_equal(forecasts_of(spark, again), forecasts_of(spark, models[name]))
 
 
+def test_a_small_heap_grows_the_same_forest_part_by_part(spark, training, models, monkeypatch):
+    monkeypatch.setattr(ensembles, "heap_mb", lambda _: 100)
+    again = LEARNERS["forest"].fit(training, FEATURES)
+    np.testing.assert_array_equal(forecasts_of(spark, again), forecasts_of(spark, models["forest"]))
+
+
+def test_a_large_forest_has_all_its_trees_in_small_parts(training, monkeypatch):
+    monkeypatch.setattr(ensembles, "PARTS_AT_ONCE", 2)
+    model = RandomForest(n_trees=21, max_depth=1).fit(training, FEATURES)
+    assert [part.getNumTrees for part in model.parts] == [6, 5, 5, 5]
+    assert sum(model.weights) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("name", LEARNERS)
 def test_one_row_is_enough_to_train_on_but_none_is_not(spark, name, tmp_path):
     rows, output = frame(spark, series([7]), CLEAN_SCHEMA), Output(spark, str(tmp_path))

@@ -52,13 +52,20 @@ def spread_over_cores(stored: DataFrame) -> DataFrame:
     return stored.repartition(n_cores) if stored.count() < n_cores * ROWS_WORTH_A_TASK else stored
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def heap_mb(spark: SparkSession) -> int:
+    """The most memory that the submitting JVM may take."""
+    return spark._jvm.Runtime.getRuntime().maxMemory() // 2**20
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Run a Spark action per item from several threads and return the results in item order.
 
     Small writes and model fits are bound by scheduling latency, so overlapping them keeps the
     cluster busy. The threads inherit the caller's job group and are cancelled with it.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
