@@ -8,7 +8,7 @@ from tests.builders import frame
 from tests.llm.corpora import in_order
 from tillbook.llm.support.components import connected_components
 from tillbook.llm.support.expressions import ascii_lower, match_spans, merge_spans, running
-from tillbook.llm.support.skew import look_up, repeat_rows
+from tillbook.llm.support.skew import look_up, repeat_rows, salted_join
 
 
 def test_only_a_to_z_are_lower_cased(spark):
@@ -48,8 +48,28 @@ def test_a_hot_key_is_answered_in_full_and_spread_over_the_partitions(spark):
     assert found.partition.value_counts().max() < 1500
 
 
+def test_a_hot_key_meets_all_its_partners_in_many_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(9000).withColumn("key", F.when(F.col("id") >= 6000, F.col("id")).otherwise(0))
+    table = frame(session, [(0, "a"), (0, "b"), (7000, "c"), (5, "unasked")], "key long, partner string")
+    found = salted_join(rows, table, "key").withColumn("partition", F.spark_partition_id()).toPandas()
+    expected = [(number, partner) for number in range(6000) for partner in "ab"] + [(7000, "c")]
+    assert sorted(zip(found.id, found.partner)) == expected
+    assert found.partition.value_counts().max() < len(found) / 3
+
+
+def test_the_copies_of_a_hot_row_are_made_in_many_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    repeated = repeat_rows(frame(session, [("a", 8000)], "name string, n long"), ["name"], "n", block=10)
+    found = repeated.withColumn("partition", F.spark_partition_id()).toPandas()
+    assert sorted(found["copy"]) == list(range(8000))
+    assert found.partition.value_counts().max() < 1500
+
+
 def test_rows_are_repeated_across_blocks(spark):
-    repeated = repeat_rows(frame(spark, [("a", 7), ("b", 1)], "name string, n long"), "n", block=3)
+    repeated = repeat_rows(frame(spark, [("a", 7), ("b", 1)], "name string, n long"), ["name"], "n", block=3)
     assert in_order(repeated.collect()) == [*[("a", copy) for copy in range(7)], ("b", 0)]
 
 

@@ -139,6 +139,6 @@ def score_documents(
     texts = marked.select(row_key.alias("row_key"), "text", "document.is_training")
 
     by_words = materialize(_word_scores(texts, max_broadcast))
-    scores = repeat_rows(_byte_scores(texts, order, max_broadcast).join(by_words, "row_key"), "n_copies")
+    scores = repeat_rows(_byte_scores(texts, order, max_broadcast).join(by_words, "row_key"), ["row_key"], "n_copies")
     bits = (-F.col("score") * math.log2(10)).alias("bits")
     return scores.select("row_key.doc_id", "row_key.held_out", *by_words.drop("row_key").columns, "score", bits)

@@ -89,7 +89,7 @@ def pack_documents(
     distinct = materialize(measured.groupBy(*measured.columns).agg(F.count("*").alias("n_copies")))
     n_pieces = distinct.agg(F.sum(F.col("n_copies") * F.ceil(F.col("doc_tokens") / longest))).first()[0] or 1
     pieces = (
-        repeat_rows(distinct, "n_copies")
+        repeat_rows(distinct, ["doc_id", "text_hash"], "n_copies")
         .withColumn("token_start", F.explode(F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(longest))))
         .withColumn("n_tokens", F.least(F.col("doc_tokens") - F.col("token_start"), F.lit(longest)))
         .withColumn("group", F.pmod(F.xxhash64(*PIECE_KEY), F.lit(math.ceil(n_pieces / pieces_per_group))))

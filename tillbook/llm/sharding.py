@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.support.documents import wrap
 from tillbook.llm.support.expressions import digest
-from tillbook.llm.support.skew import look_up
+from tillbook.llm.support.skew import look_up, repeat_rows
 from tillbook.session import local_frame, run_concurrently
 from tillbook.sources.storage import materialize
 
@@ -128,13 +128,17 @@ def _propagate(
 
 
 def _with_slots(placed: DataFrame, n_shards: int) -> DataFrame:
-    """Number each shard's rows lot by lot, so that no task has to sort a whole shard."""
-    in_lots = placed.withColumn("lot", _lot(LOTS_PER_SHARD * n_shards))
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("lot")) - F.col("count")
-    firsts = in_lots.groupBy("shard", "lot").count().select("shard", "lot", before.alias("first_slot"))
-    rank = F.row_number().over(Window.partitionBy("shard", "lot").orderBy(*MANIFEST_KEY))
-    slot = (F.col("first_slot") + rank - 1).alias("slot")
-    return in_lots.join(firsts, ["shard", "lot"]).select(*placed.columns, slot)
+    """Number each shard's rows lot by lot and equal rows as one run, so that no task has to sort a whole shard."""
+
+    def n_before(group: Sequence[str], order: Sequence[str]) -> Column:
+        return F.sum("count").over(Window.partitionBy(*group).orderBy(*order)) - F.col("count")
+
+    runs = placed.groupBy(*placed.columns).count().withColumn("lot", _lot(LOTS_PER_SHARD * n_shards))
+    lots = runs.groupBy("shard", "lot").agg(F.sum("count").alias("count"))
+    firsts = lots.select("shard", "lot", n_before(["shard"], ["lot"]).alias("lot_start"))
+    numbered = runs.withColumn("run_start", n_before(["shard", "lot"], MANIFEST_KEY)).join(firsts, ["shard", "lot"])
+    slot = (F.col("lot_start") + F.col("run_start") + F.col("copy")).alias("slot")
+    return repeat_rows(numbered, MANIFEST_KEY, "count").select(*placed.columns, slot)
 
 
 def shard_documents(
@@ -154,7 +158,8 @@ def shard_documents(
     A null text counts as empty. Every row gets a slot of its own, repeated ones too, and linked rows
     that share an id stay together. Links that repeat, loop, or name a null or unknown id are ignored.
     Ties are broken by hashes, the same in every run. A very long text unbalances the shards by at most
-    its own size. Further columns are ignored, and an empty table gives no rows.
+    its own size, and rows of one id and size by at most their total. Further columns are ignored, and an
+    empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, not {n_shards}")

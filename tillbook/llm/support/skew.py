@@ -1,8 +1,12 @@
 """Joins and expansions that stay even when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.storage import materialize
+
 # A key is hot if it holds more than one part in this many, so there cannot be more hot keys.
 MAX_HOT_KEYS = 2**16
 MIN_HOT_ROWS = 100
@@ -25,9 +29,27 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, value: str) -> DataFram
     return routed.join(entries, "salted_key", "left").select(*rows.columns, found.alias(value))
 
 
-def repeat_rows(rows: DataFrame, n_copies: str, block: int = 2**16) -> DataFrame:
-    """Each row as often as its column ``n_copies`` says, numbered from 0 as ``copy``, a block at a time."""
+def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The inner join of stored ``rows`` with a ``table`` of any size that has a few rows per ``key``.
+
+    The rows of a hot key are split into parts that are not hot, and each part meets its own copy of the
+    table's rows. Keys must be of fixed size, which bounds the broadcast of the hot ones.
+    """
+    least_hot = max(rows.count() / MAX_HOT_KEYS, MIN_HOT_ROWS)
+    parts = rows.groupBy(key).agg(F.ceil(F.count("*") / least_hot).alias("n_salts"))
+    hot, n_salts = F.broadcast(materialize(parts.where(F.col("n_salts") > 1))), F.coalesce("n_salts", F.lit(1))
+    scattered = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
+    copied = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # The planner's estimate of the table leaves out the copies, so it must not choose a broadcast by it.
+    return scattered.drop("n_salts").join(copied.drop("n_salts").hint("merge"), [key, "salt"]).drop("salt")
+
+
+def repeat_rows(rows: DataFrame, key: Sequence[str], n_copies: str, block: int = 2**16) -> DataFrame:
+    """Each row as often as its column ``n_copies`` says, numbered from 0 as ``copy``.
+
+    Copies are made in blocks, which are dealt out by ``key`` and number, so that many tasks share a hot row.
+    """
     last = F.col(n_copies) - 1
     blocks = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(block))))
     copies = F.sequence("copy", F.least(F.col("copy") + block - 1, last))
-    return blocks.withColumn("copy", F.explode(copies)).drop(n_copies)
+    return blocks.repartition(*key, "copy").withColumn("copy", F.explode(copies)).drop(n_copies)
