@@ -10,7 +10,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, with_replaced
 from tillbook.llm import jobs, shared_passages
 from tillbook.llm.run_length_index import RunLengthIndex, Strings
-from tillbook.llm.substring_dedup import SHARD_BYTES, remove_repeated_substrings
+from tillbook.llm.substring_dedup import SHARD_BYTES, drop_repeated_substrings, remove_repeated_substrings
 
 STRINGS_IN_CELLS = st.lists(
     st.tuples(st.integers(0, 2), st.lists(st.sampled_from(b"aaab\x00\xff"), min_size=1, max_size=40).map(bytes)),
@@ -84,6 +84,16 @@ def test_a_table_without_any_window_loses_nothing(spark, rows):
     ) == brute_force.without_earlier_strings(rows, 50)
 
 
+def test_shortened_documents_keep_their_columns_and_whole_characters(spark):
+    # The characters on both sides of the passage share some of their bytes between the documents.
+    passage = prose(25, 1)
+    rows = [(1, f"é{passage}😀"), (2, f"aĩ{passage}😁b"), (3, f"é{passage}😀"), (4, f"{passage}x{passage}😀!")]
+    kept = [rows[0], (2, "aĩ😁b"), (3, ""), (4, "x!")]
+    found = drop_repeated_substrings(documents(spark, ODD_ROWS + rows))
+    assert in_order(found.collect()) == in_order(documents(spark, ODD_ROWS + kept).collect())
+    assert drop_repeated_substrings(documents(spark, [])).collect() == []
+
+
 def test_the_job_equals_brute_force(spark, medium_dir):
     rows = jobs.read_table(spark, "documents", medium_dir).select("doc_id", "text").collect()
     kept = brute_force.without_earlier_strings(rows, 50)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.repeat_search import find_repeats
 from tillbook.llm.shared_passages import passages_by_anchor, passages_by_owner, shared_anchors
 from tillbook.llm.support.batches import byte_strings, flat_bytes, ranges
-from tillbook.llm.support.documents import ROW_KEY_TYPE, wrap
+from tillbook.llm.support.documents import ROW_KEY_TYPE, rewrite, with_verdicts, wrap
 from tillbook.llm.support.expressions import let, merge_spans, span
 from tillbook.llm.support.skew import look_up
 from tillbook.sources.storage import materialize, release_shuffles
@@ -101,7 +101,14 @@ def _stored(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def _as_bytes(docs: DataFrame) -> DataFrame:
+    return wrap(docs).select("row_key", F.col("text").cast("binary").alias("bytes"))
+
+
+def _repeated_spans(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    if window < 2:
+        raise ValueError(f"min_bytes must be at least 2, not {window}")
+    texts = _as_bytes(docs).where(F.col("row_key.doc_id").isNotNull())
     anchors = _stored(shared_anchors(texts, window, _short_anchor(window)))
     passages = passages_by_owner(texts, anchors, window, _short_anchor(window))
     repeats, in_question = _search(_stored(passages), window, shard_bytes)
@@ -112,7 +119,19 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
     if not in_question.isEmpty():
         repeats = repeats.unionByName(_later_windows(in_question, window))
     spans = F.collect_set(span(F.col("start"), F.col("end")))
-    return repeats.groupBy("row_key").agg(merge_spans(spans).alias("removed_spans"))
+    return materialize(repeats.groupBy("row_key").agg(merge_spans(spans).alias("removed_spans")))
+
+
+def _whole_characters(content: Column, spans: Column) -> Column:
+    """The spans narrowed to the characters that lie wholly within them."""
+
+    def boundary(place: Column, step: int) -> Column:
+        """In UTF-8, up to three bytes from 0x80 to 0xBF continue a character."""
+        nearby = F.sequence(place, place + 3 * step)
+        return F.get(F.filter(nearby, lambda at: ~F.substr(content, at + 1, F.lit(1)).between(b"\x80", b"\xbf")), 0)
+
+    narrowed = F.transform(spans, lambda own: span(boundary(own["start"], 1), boundary(own["end"], -1)))
+    return F.filter(narrowed, lambda own: own["start"] < own["end"])
 
 
 def _without(content: Column, spans: Column) -> Column:
@@ -136,10 +155,7 @@ def remove_repeated_substrings(
     so its row loses nothing and takes nothing away. Texts may be of any length, further columns are
     ignored, and an empty table gives no rows.
     """
-    if min_bytes < 2:
-        raise ValueError(f"min_bytes must be at least 2, not {min_bytes}")
-    texts = wrap(docs).select("row_key", F.col("text").cast("binary").alias("bytes"))
-    removed = materialize(_repeated_spans(texts.where(F.col("row_key.doc_id").isNotNull()), min_bytes, shard_bytes))
+    texts, removed = _as_bytes(docs), _repeated_spans(docs, min_bytes, shard_bytes)
     spans = F.col("removed_spans")
     shortened = let(F.col("bytes"), lambda content: _without(content, spans))
     return texts.join(removed, "row_key", "left").select(
@@ -148,3 +164,13 @@ def remove_repeated_substrings(
         F.coalesce(spans, F.array()).alias("removed_spans"),
         F.when(spans.isNull(), F.col("bytes")).otherwise(shortened).alias("kept_bytes"),
     )
+
+
+def drop_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """All rows and columns, with ``text`` as ``remove_repeated_substrings`` leaves it; a null text stays null.
+
+    A character that would lose only some of its bytes stays whole, so the texts remain valid UTF-8.
+    """
+    marked, spans = with_verdicts(wrap(docs), _repeated_spans(docs, min_bytes, shard_bytes)), F.col("removed_spans")
+    shortened = let(F.col("text").cast("binary"), lambda content: _without(content, _whole_characters(content, spans)))
+    return rewrite(marked, F.when(spans.isNull(), F.col("text")).otherwise(shortened.cast("string")))

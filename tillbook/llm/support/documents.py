@@ -1,21 +1,36 @@
 """Bringing documents into the shape that the operators work on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
+def _text_or_empty(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
 def wrap(docs: DataFrame) -> DataFrame:
     """The ``doc_id``, the ``text`` with null as empty, a ``row_key``, and the whole row as ``document``.
 
     Inside the struct, no column of the caller can clash with an operator's own; Spark prunes what
     goes unused. The key tells apart rows that share an id, and joins on it match null ids too.
     """
-    doc_id, text = F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit(""))
+    doc_id, text = F.col("doc_id").cast("long").alias("doc_id"), _text_or_empty("text")
     row_key = F.struct(doc_id, F.xxhash64(text).alias("text_hash"))
     return docs.select(doc_id, text.alias("text"), row_key.alias("row_key"), F.struct("*").alias("document"))
 
 
+def with_verdicts(wrapped: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add what ``verdicts`` has for each ``row_key``. A text passes the join only once, inside its ``document``."""
+    return wrapped.drop("text").join(verdicts, "row_key", "left").withColumn("text", _text_or_empty("document.text"))
+
+
+def rewrite(wrapped: DataFrame, text: Column) -> DataFrame:
+    """The documents with another ``text``; a null text stays null."""
+    document = F.col("document").withField("text", F.when(F.col("document.text").isNotNull(), text))
+    return unwrap(wrapped.withColumn("document", document))
+
+
 def unwrap(wrapped: DataFrame) -> DataFrame:
     return wrapped.select("document.*")
