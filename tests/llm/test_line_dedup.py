@@ -1,12 +1,15 @@
 from pathlib import Path
 
 import duckdb
+import pytest
 
+from tests.builders import frame
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 from tillbook.llm import jobs, jobs_sql
 from tillbook.llm.line_dedup import drop_common_lines, find_common_lines
+from tillbook.sources.storage import materialize
 
 FOOTER = "Subscribe to our newsletter"
 ROWS = [
@@ -37,6 +40,15 @@ def test_other_columns_and_null_texts_pass_untouched(spark):
     assert in_order(drop_common_lines(docs).collect()) == in_order(expected.collect())
 
 
+@pytest.mark.parametrize("operator, n_strings", [(find_common_lines, 1), (drop_common_lines, 2)])
+def test_a_text_enters_the_join_once_and_unused_columns_not_at_all(spark, operator, n_strings):
+    docs = materialize(frame(spark, [(1, FOOTER, "web")], "doc_id long, text string, source string"))
+    step = operator(docs)._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "Join":
+        step = step.child()
+    assert step.left().schema().catalogString().count("string") == n_strings
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_common_lines(documents(spark, [])).collect() == []
 

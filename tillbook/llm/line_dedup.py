@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.support.documents import unwrap, wrap
+from tillbook.llm.support.documents import rewrite, with_verdicts, wrap
 from tillbook.llm.support.expressions import BLANKS, ascii_lower, digest, let
 from tillbook.llm.support.skew import look_up
 from tillbook.sources.storage import materialize
@@ -35,7 +35,7 @@ def _reassembled(docs: DataFrame, min_chars: int, min_documents: int) -> DataFra
 
     wrapped = wrap(docs)
     is_untouched = F.col("dropped_lines").isNull()
-    return wrapped.join(_dropped_positions(wrapped, min_chars, min_documents), "row_key", "left").withColumns(
+    return with_verdicts(wrapped, _dropped_positions(wrapped, min_chars, min_documents)).withColumns(
         {
             "kept_text": F.when(is_untouched, F.col("text")).otherwise(let(F.split("text", "\n"), join_kept)),
             "dropped_lines": F.coalesce("dropped_lines", F.array()),
@@ -60,6 +60,4 @@ def find_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
 
 def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """All rows and columns, with ``text`` as ``find_common_lines`` leaves it; a null text stays null."""
-    text = F.when(F.col("document.text").isNotNull(), F.col("kept_text"))
-    rewritten = F.col("document").withField("text", text)
-    return unwrap(_reassembled(docs, min_chars, min_documents).withColumn("document", rewritten))
+    return rewrite(_reassembled(docs, min_chars, min_documents), F.col("kept_text"))
