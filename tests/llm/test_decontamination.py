@@ -9,7 +9,13 @@ from tillbook.llm import jobs
 from tillbook.llm.decontamination import WORDS_PER_BLOCK, SpacedSeeds, drop_contaminated, find_contamination
 
 ITEMS = [prose(13, 1), prose(40, 2), prose(8, 3)]
-ALL_PLANS = pytest.mark.parametrize("seeds", [SpacedSeeds(), SpacedSeeds(max_contexts=0)], ids=["sparse", "crowded"])
+PLANS = {
+    "sparse": SpacedSeeds(),
+    "crowded": SpacedSeeds(max_contexts=0),
+    "sparse and shuffled": SpacedSeeds(max_broadcast=0),
+    "crowded and shuffled": SpacedSeeds(max_contexts=0, max_broadcast=0),
+}
+ALL_PLANS = pytest.mark.parametrize("seeds", list(PLANS.values()), ids=list(PLANS))
 
 
 @pytest.fixture(scope="module")

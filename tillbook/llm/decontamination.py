@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.support.documents import unwrap, wrap
 from tillbook.llm.support.expressions import let, merge_spans, single_bit, span, words_of
+from tillbook.llm.support.skew import salted_join
 from tillbook.sources.storage import materialize
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
@@ -27,20 +28,21 @@ WORDS_PER_BLOCK = 1024
 
 # The Bloom filter of the benchmark has at most 2**20 rows of two longs, however large the benchmark is.
 FILTER_ADDRESS_BITS = 20
-SALTS = 8
 
 
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``max_substitutions`` differ.
 
-    A seed is crowded if the benchmark has it in more than ``max_contexts`` surroundings; that changes the plan only.
+    A seed is crowded if the benchmark has it in more than ``max_contexts`` surroundings. The benchmark's seeds
+    are broadcast if there are at most ``max_broadcast``, of some 300 bytes each. Both change the plan only.
     """
 
     masks: tuple[str, ...] = ("1011111", "1110001101")
     window: int = 13
     max_substitutions: int = 2
     max_contexts: int = 32
+    max_broadcast: int = 2**17
 
     def __post_init__(self) -> None:
         if any(set(mask) - {"0", "1"} or mask[:1] + mask[-1:] != "11" for mask in self.masks):
@@ -120,11 +122,11 @@ def _possible_hits(seeded: DataFrame, item_seeds: DataFrame) -> DataFrame:
     return seeded.join(F.broadcast(bloom), is_present, "left_semi")
 
 
-def _hits(seeded: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """Join the seeds of both sides, spreading one that many documents hold over several tasks."""
-    salt = F.pmod(F.hash("row_key", "position"), F.lit(SALTS))
-    salted_items = item_seeds.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return _possible_hits(seeded, item_seeds).withColumn("salt", salt).join(salted_items, ["seed", "salt"])
+def _hits(seeded: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Join the seeds of both sides. If that takes a shuffle, a seed gets as many tasks as its hits need."""
+    if item_seeds.count() <= seeds.max_broadcast:
+        return seeded.join(F.broadcast(item_seeds), "seed")
+    return salted_join(materialize(_possible_hits(seeded, item_seeds)), item_seeds, "seed")
 
 
 def _verified_overlap(seeds: SpacedSeeds) -> Column:
@@ -148,7 +150,7 @@ def _verified_overlap(seeds: SpacedSeeds) -> Column:
 def _overlaps_by_comparing(seeded: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     # Exploding rather than filtering keeps Spark from verifying every hit twice.
     overlap = F.explode(F.array_compact(F.array(_verified_overlap(seeds)))).alias("overlap")
-    hits = _hits(seeded, item_seeds.withColumnRenamed("context", "item_context"))
+    hits = _hits(seeded, item_seeds.withColumnRenamed("context", "item_context"), seeds)
     return hits.select("row_key", "n_words", "item_id", overlap)
 
 
@@ -168,9 +170,10 @@ def _overlaps_by_shape(seeded: DataFrame, item_seeds: DataFrame, seeds: SpacedSe
     """Both joins have one row per key on the benchmark's side, however many items share it."""
     items = _shape_seeds(item_seeds.withColumn("position", F.lit(0)), ["item_id", "n_needed"], seeds)
     proofs = items.where(F.size("shape") == F.col("n_needed")).groupBy("seed").agg(F.min("item_id").alias("item_id"))
-    suspects = _shape_seeds(_hits(seeded, item_seeds.select("seed").distinct()), ["row_key", "n_words"], seeds)
-    spanned = suspects.withColumn("overlap", span(F.col("position"), F.col("position") + F.array_max("shape") + 1))
-    return _hits(spanned, materialize(proofs)).select("row_key", "n_words", "item_id", "overlap")
+    suspects = _shape_seeds(_hits(seeded, item_seeds.select("seed").distinct(), seeds), ["row_key", "n_words"], seeds)
+    overlap = span(F.col("position"), F.col("position") + F.array_max("shape") + 1).alias("overlap")
+    spanned = suspects.select("row_key", "n_words", "seed", overlap)
+    return _hits(spanned, materialize(proofs), seeds).select("row_key", "n_words", "item_id", "overlap")
 
 
 def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
