@@ -1,10 +1,15 @@
-"""Top-n reports."""
+"""Top-n reports, and row numbers for groups of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.sources.storage import materialize
+
+# Spark's increasing ids count a partition's rows in this many low bits.
+ROW_NUMBER_BITS = 33
+
 
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], top_n: int, rank_name: str) -> DataFrame:
     """The first ``top_n`` rows in ``order``, numbered from 1.
@@ -12,3 +17,23 @@ def top_ranked(rows: DataFrame, order: Sequence[Column | str], top_n: int, rank_
     Every task keeps only its own best rows, and just the ``top_n`` winners are numbered together.
     """
     return rows.orderBy(*order).limit(top_n).withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
+
+
+def with_positions(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``position`` in its group of ``by``, from 0 in ascending ``order``, and the ``group_size``.
+
+    A window would sort a whole group in one task. Here the rows are cut into ranges of even size, each range
+    numbers its own, and only the ranges' counts are added up. ``order`` must leave no ties. ``rows`` is read
+    twice, so it should be stored.
+    """
+    ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    stretch = F.struct(F.struct(*by or [F.lit(0)]).alias("group"), F.spark_partition_id().alias("range"))
+    in_range = F.monotonically_increasing_id() % 2**ROW_NUMBER_BITS
+    numbered = materialize(ranges.withColumns({"stretch": stretch, "in_range": in_range}))
+
+    counts = numbered.groupBy("stretch").agg(F.count("*").alias("n_rows"), F.max("in_range").alias("last"))
+    group = Window.partitionBy("stretch.group")
+    shift = F.sum("n_rows").over(group.orderBy("stretch.range")) - F.col("last") - 1
+    shifts = counts.select("stretch", shift.alias("shift"), F.sum("n_rows").over(group).alias("group_size"))
+    position = (F.col("in_range") + F.col("shift")).alias("position")
+    return numbered.join(materialize(shifts), "stretch").select(*rows.columns, position, "group_size")
