@@ -1,8 +1,10 @@
 """The plainest possible versions of the corpus operators, on lists of (doc_id, text)."""
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import xxhash
 
@@ -116,3 +118,83 @@ def without_earlier_strings(rows: list[tuple], window: int) -> list[tuple]:
         return bytes(byte for byte, gone in zip(data, is_removed) if not gone)
 
     return [(doc_id, kept(doc_id, data)) for doc_id, data in encoded]
+
+
+def shingles(text: str | None, n_words: int) -> set[tuple]:
+    found = words(lower(text))
+    return {tuple(found[start : start + n_words]) for start in range(max(len(found) - n_words + 1, bool(found)))}
+
+
+def similar_components(rows: list[tuple], n_words: int, min_percent: int = 80) -> list[tuple]:
+    """Compares all pairs. Per row: its id, its number of shingles, its component's smallest id and size."""
+    sets = [shingles(text, n_words) for _, text in rows]
+    components = [{place} for place in range(len(rows))]
+    for first, second in combinations(range(len(rows)), 2):
+        n_shared = len(sets[first] & sets[second])
+        if n_shared and 100 * n_shared >= min_percent * (len(sets[first]) + len(sets[second]) - n_shared):
+            merged = components[first] | components[second]
+            for place in merged:
+                components[place] = merged
+    ids = [{rows[place][0] for place in component} - {None} for component in components]
+    return [
+        (doc_id, len(own), min(known, default=None), len(component))
+        for (doc_id, _), own, known, component in zip(rows, sets, ids, components)
+    ]
+
+
+def collocations(rows: list[tuple], min_count: int, max_words: int, absorbing_percent: int = 100) -> list[tuple]:
+    """Counts every run of words of rows with a language and a text."""
+    counts, n_words, found = Counter(), Counter(), []
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in map(words, re.split(r"[.,;:!?\x0A-\x0D]", lower(text))):
+            n_words[lang] += len(piece)
+            for size in range(1, max_words + 1):
+                counts.update((lang, *piece[start : start + size]) for start in range(len(piece) - size + 1))
+    candidates = [(lang, run, n) for (lang, *run), n in counts.items() if len(run) > 1 and n >= min_count]
+    most_around = Counter()
+    for lang, run, n in candidates:
+        for start, end in combinations(range(len(run) + 1), 2):
+            if end - start < len(run):
+                most_around[lang, *run[start:end]] = max(most_around[lang, *run[start:end]], n)
+    for lang, run, n in candidates:
+        parts = [(cut, counts[lang, *run[:cut]], counts[lang, *run[cut:]]) for cut in range(1, len(run))]
+        weakest = min((1000 * n * n_words[lang] // (first * rest), cut, first, rest) for cut, first, rest in parts)
+        if 100 * most_around[lang, *run] < absorbing_percent * n:
+            found.append((lang, " ".join(run), n, n_words[lang], *weakest))
+    return found
+
+
+def sha256(*texts: str) -> str:
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def merkle_leaf(row: tuple) -> str:
+    return sha256(*["-" if field is None else f"{len(str(field).encode())}:{field}" for field in row])
+
+
+def merkle_tree(nodes: list[str], fanout: int) -> tuple[str, list[list[tuple]]]:
+    """The top of the nodes' tree and, for each of them, the siblings before and after it on every level."""
+    proofs, span = [[] for _ in nodes], 1
+    while len(nodes) > 1:
+        runs = [nodes[start : start + fanout] for start in range(0, len(nodes), fanout)]
+        for place, proof in enumerate(proofs):
+            run, slot = divmod(place // span, fanout)
+            proof.append(("".join(runs[run][:slot]), "".join(runs[run][slot + 1 :])))
+        nodes, span = [sha256(*run) for run in runs], span * fanout
+    return nodes[0], proofs
+
+
+def merkle_manifest(rows: list[tuple], fanout: int = 8) -> list[tuple]:
+    """Per row of id, source, language, length and text: language, id, leaf, position, subroot, root and proof."""
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, merkle_leaf(row))):
+        groups[row[2]].append(row)
+    langs = sorted(groups, key=lambda lang: (lang is not None, (lang or "").encode()))
+    trees = [merkle_tree([merkle_leaf(row) for row in groups[lang]], fanout) for lang in langs]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], fanout)
+    return [
+        (lang, row[0], merkle_leaf(row), position, subroot, root, proofs[position] + upper)
+        for lang, (subroot, proofs), upper in zip(langs, trees, upper_proofs)
+        for position, row in enumerate(groups[lang])
+    ]

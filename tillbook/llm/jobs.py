@@ -6,10 +6,13 @@ The jobs report digests in place of texts, so that two runs are cheap to store a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.collocations import best_per_language, mine_collocations
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.license_scan import scan_licenses
 from tillbook.llm.line_dedup import find_common_lines
 from tillbook.llm.lm_scoring import score_documents
+from tillbook.llm.merkle import MerkleTree
+from tillbook.llm.minhash import find_similar_documents
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.quality_rules import judge_quality
 from tillbook.llm.secret_rules import GENERIC_RULES
@@ -20,6 +23,7 @@ from tillbook.llm.substring_dedup import remove_repeated_substrings
 from tillbook.sources import files
 
 HELD_OUT_ONE_IN = 10
+TOP_COLLOCATIONS = 2000
 
 
 def read_table(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -139,3 +143,25 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         _size("removed_spans").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing at least 80% of their word pairs, and keep each group's first."""
+    components = find_similar_documents(read_table(spark, "documents", data_dir), shingle_words=2)
+    kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
+    return components.select("doc_id", "n_shingles", "component_id", kept, "component_size")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, *, top_n: int = TOP_COLLOCATIONS) -> DataFrame:
+    """Rank each language's phrases of two to five words that occur at least 100 times by how far they beat chance.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` all words of the language.
+    """
+    best = best_per_language(mine_collocations(read_table(spark, "documents", data_dir)), top_n)
+    counts = {"n_phrase": "a", "n_first": "l", "n_rest": "r", "n_words": "n"}
+    return best.select("lang", "rank", "phrase", *counts, "score").withColumnsRenamed(counts)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its Merkle leaf and the proof that leads from there to the root of the whole table."""
+    return MerkleTree.build(read_table(spark, "documents", data_dir)).manifest().withColumnRenamed("group", "lang")

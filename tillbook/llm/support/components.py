@@ -11,6 +11,7 @@ from tillbook.llm.support.skew import look_up
 from tillbook.sources.storage import materialize
 
 EDGE_SCHEMA = "node long, parent long"
+EDGES_PER_TASK = 2**20
 
 
 def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
@@ -36,6 +37,16 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield star_edges(nodes, roots)
 
 
+def contract_in_bulk(edges: DataFrame) -> DataFrame:
+    """Stored edges with the same components, reduced to stars a million at a time, which spares whole passes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            yield from _contract(iter([pa.concat_batches(received)]))
+
+    return edges.repartition(edges.count() // EDGES_PER_TASK + 1).mapInArrow(contract, EDGE_SCHEMA)
+
+
 def _unsettled(edges: DataFrame) -> DataFrame:
     """The nodes that have a parent and some further edge, with their ``least`` parent."""
     ends = edges.unionByName(edges.select(F.col("parent").alias("node")), allowMissingColumns=True)
