@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
@@ -12,13 +13,14 @@ from tillbook.operators.forecasting import ensembles
 from tillbook.operators.forecasting.ensembles import BoostedTrees, RandomForest, TreeModel
 from tillbook.operators.forecasting.fine_tuning import adjust_forecasts, fit_store_adjustments
 from tillbook.operators.forecasting.learning import MISSING, train
+from tillbook.operators.forecasting.levels import find_levels, round_to_levels
 from tillbook.operators.forecasting.shapley import explain_predictions, saved_trees, tree_contributions
-from tillbook.session import map_concurrently
+from tillbook.session import CoreShare, map_concurrently
 from tillbook.sources.storage import Output, materialize
 
 FEATURES = ["a", "b", "c", "noise"]
 LEARNERS = {
-    "forest": RandomForest(n_trees=3),
+    "forest": RandomForest(n_trees=3, trees_per_part=1),
     "boosting": BoostedTrees(n_trees=12, max_depth=3, learning_rate=0.3, feature_share=1.0),
 }
 
@@ -118,14 +120,14 @@ def test_model_does_not_depend_on_the_layout_of_the_rows(spark, training, models
 
 
 def test_a_small_heap_grows_the_same_forest_part_by_part(spark, training, models, monkeypatch):
-    monkeypatch.setattr(ensembles, "heap_mb", lambda _: 100)
+    monkeypatch.setattr(ensembles, "heap_mb", lambda _: 20)
+    monkeypatch.setattr(ensembles, "STATISTICS_MB", (1, 1))
     again = LEARNERS["forest"].fit(training, FEATURES)
     np.testing.assert_array_equal(forecasts_of(spark, again), forecasts_of(spark, models["forest"]))
 
 
-def test_a_large_forest_has_all_its_trees_in_small_parts(training, monkeypatch):
-    monkeypatch.setattr(ensembles, "PARTS_AT_ONCE", 2)
-    model = RandomForest(n_trees=21, max_depth=1).fit(training, FEATURES)
+def test_a_large_forest_has_all_its_trees_in_small_parts(training):
+    model = RandomForest(n_trees=21, max_depth=1, trees_per_part=6).fit(training, FEATURES)
     assert [part.getNumTrees for part in model.parts] == [6, 5, 5, 5]
     assert sum(model.weights) == pytest.approx(1)
 
@@ -159,6 +161,36 @@ def test_contributions_are_the_shapley_values_at_any_depth(saved, name):
     assert name != "forest" or len(tree.value) > 2**10
 
 
+def test_features_are_rounded_to_their_nearest_level_and_rare_values_keep_their_own(spark):
+    number = F.col("id")
+    features = {"sales_roll4": number, "cpi": number, "cal_year": F.when(number > 1, 2021).when(number > 0, 2020)}
+    rows = spark.range(8000).withColumns(features | {"unknown": F.lit(None).cast("double")})
+    levels = find_levels(rows, [*features, "unknown"])
+    assert (levels["cal_year"], levels["unknown"]) == ([MISSING, 2020, 2021], [MISSING])
+    assert levels["cpi"][1:] == pytest.approx((np.arange(56) + 0.5) * 8000 / 56, abs=3)
+    steps = np.diff(levels["sales_roll4"][1:])
+    assert len(steps) == 55 and steps[-1] < steps[0] / 20
+
+    rounded = round_to_levels(rows.limit(5), {"cpi": [MISSING, 0.0, 4.0], "cal_year": [MISSING, 2021.0]})
+    assert [row.rounded for row in rounded.collect()] == [[0, MISSING], [0, 2021], [0, 2021], [4, 2021], [4, 2021]]
+
+
+def test_long_tasks_wait_while_their_cores_are_reserved_but_one_always_runs():
+    cores = CoreShare()
+
+    def borrow_one() -> None:
+        with cores.borrow(1, of_cores=4):
+            pass
+
+    with ThreadPoolExecutor() as pool:
+        with cores.reserve(4):
+            pool.submit(borrow_one).result(timeout=10)
+        with cores.borrow(1, of_cores=4):
+            with cores.reserve(3), pytest.raises(TimeoutError):
+                (waiting := pool.submit(borrow_one)).result(timeout=0.2)
+            waiting.result(timeout=10)
+
+
 def test_fine_tuning_learns_a_stores_own_holiday_response(spark):
     def row(store: int, is_holiday: int, amount: float) -> tuple:
         return store, is_holiday, 0, 100.0, 100.0, 100.0, amount

@@ -30,7 +30,7 @@ PLANNING_WEEKS = 8
 TREE_LEARNERS: Mapping[str, Learner] = {"random_forest": RandomForest(), "boosted_trees": BoostedTrees()}
 
 # For jobs that train again and again: fewer and shallower trees, but still on all rows.
-QUICK_LEARNER = RandomForest(n_trees=16, max_depth=10)
+QUICK_LEARNER = RandomForest(n_trees=16, max_depth=10, trees_per_part=4)
 
 
 def _beside_actuals(forecasts: DataFrame, *further_columns: str) -> DataFrame:

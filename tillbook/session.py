@@ -1,7 +1,9 @@
 """Creating a Spark session, and keeping its cores busy with small or independent pieces of work."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Condition
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -57,6 +59,50 @@ def heap_mb(spark: SparkSession) -> int:
     return spark._jvm.Runtime.getRuntime().maxMemory() // 2**20
 
 
+def task_heap_mb(spark: SparkSession) -> int:
+    """One core's share of the heap in which tasks run."""
+    context = spark.sparkContext
+    if context.master.partition("[")[0] == "local":
+        return heap_mb(spark) // context.defaultParallelism
+    return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "8"))
+
+
+class CoreShare:
+    """Keeps long tasks away from the cores that a chain of many short jobs needs.
+
+    Spark never interrupts a task. Once long tasks fill all cores, every job of the chain waits for one to end.
+    """
+
+    def __init__(self) -> None:
+        self._changed = Condition()
+        self._reserved = self._borrowed = 0
+
+    @contextmanager
+    def reserve(self, n_cores: int) -> Iterator[None]:
+        """Take cores at once, for the chain."""
+        with self._changed:
+            self._reserved += n_cores
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._reserved -= n_cores
+                self._changed.notify_all()
+
+    @contextmanager
+    def borrow(self, n_cores: int, of_cores: int) -> Iterator[None]:
+        """Wait until that many cores are free. A lone borrower never waits, so that all work goes on."""
+        with self._changed:
+            self._changed.wait_for(lambda: not self._borrowed or self._reserved + self._borrowed + n_cores <= of_cores)
+            self._borrowed += n_cores
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._borrowed -= n_cores
+                self._changed.notify_all()
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:
