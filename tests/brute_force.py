@@ -1,9 +1,11 @@
 """Slow, plain versions of the algorithms that SQL cannot state, straight from their definitions."""
 
 import math
-from itertools import combinations
+from datetime import date
+from itertools import combinations, pairwise
 
 import numpy as np
+import pandas as pd
 
 
 def isolation_scores(training: np.ndarray, scored: np.ndarray, n_trees: int = 200) -> np.ndarray:
@@ -90,3 +92,66 @@ def shapley_values(value_of, n_players: int) -> np.ndarray:
                 gain = value_of({*coalition, player}) - value_of(set(coalition))
                 values[player] += gain / (n_players * math.comb(n_players - 1, size))
     return values
+
+
+def ward_merges(points: np.ndarray) -> list[tuple]:
+    """One merge at a time, always the cheapest of all pairs: number, kept and joined cluster, size and cost."""
+    members, merges = {place: [place] for place in range(len(points))}, []
+    centres, sizes = points.astype(float), np.ones(len(points))
+    costs = np.full((len(points), len(points)), np.inf)
+
+    def price(name: int) -> None:
+        others = np.array([other for other in members if other != name], int)
+        weights = sizes[name] * sizes[others] / (sizes[name] + sizes[others])
+        added = weights * ((centres[others] - centres[name]) ** 2).sum(axis=1)
+        costs[np.minimum(others, name), np.maximum(others, name)] = added.round(10)
+
+    for name in members:
+        price(name)
+    while len(members) > 1:
+        kept, joined = divmod(int(costs.argmin()), len(points))
+        members[kept] += members.pop(joined)
+        merges.append((len(merges) + 1, kept, joined, len(members[kept]), costs[kept, joined]))
+        centres[kept], sizes[kept] = points[members[kept]].mean(axis=0), len(members[kept])
+        costs[joined] = costs[:, joined] = np.inf
+        price(kept)
+    return merges
+
+
+def stretch_bounds(values: np.ndarray, min_weeks: int, penalty_factor: float = 3.0) -> list[int]:
+    """Tries every way of cutting a series."""
+
+    def cuttings(start: int) -> list[list[int]]:
+        ends = range(start + min_weeks, len(values) - min_weeks + 1)
+        return [[start, len(values)]] + [[start, *rest] for end in ends for rest in cuttings(end)]
+
+    penalty, ways = penalty_factor * math.log(len(values)) * values.var(), cuttings(0)
+    scatter = {(a, b): (b - a) * values[a:b].var() for a, b in combinations(range(len(values) + 1), 2)}
+    costs = [sum(map(scatter.get, pairwise(way))) + penalty * (len(way) - 2) for way in ways]
+    least = min(costs)
+    return min((len(way), way) for way, cost in zip(ways, costs) if cost <= least * (1 + 1e-9) + 1e-20)[1]
+
+
+def dummy_regression(rows: pd.DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The terms' coefficients and their errors clustered by store, with a dummy for every series and date."""
+    levels = [pd.get_dummies(rows.groupby(keys).ngroup()) for keys in (["store", "dept"], ["week_date"])]
+    design = np.hstack([rows[terms], *levels]).astype(float)
+    solver = np.linalg.pinv(design, rcond=1e-11)
+    coefficients = solver @ rows.weekly_sales.to_numpy()
+    residuals = rows.weekly_sales.to_numpy() - design @ coefficients
+    influences = pd.DataFrame((solver[: len(terms)] * residuals).T).groupby(rows.store.to_numpy()).sum().to_numpy()
+    return coefficients[: len(terms)], np.sqrt((influences**2).sum(axis=0) * len(influences) / (len(influences) - 1))
+
+
+def fading_forecasts(examples: pd.DataFrame, after: date) -> pd.DataFrame:
+    """A weighted least-squares fit from scratch for every department and day after a date."""
+    forecasts = []
+    for (dept, day), due in examples[examples.week_date > after].groupby(["dept", "week_date"]):
+        earlier = examples[(examples.dept == dept) & (examples.week_date < day)]
+        design, asked = [rows.filter(like="sales_").assign(intercept=1.0).to_numpy() for rows in (earlier, due)]
+        roots = np.sqrt([0.5 ** ((day - own).days / 91) for own in earlier.week_date])
+        weights, _, rank, _ = np.linalg.lstsq(design * roots[:, None], earlier.weekly_sales * roots)
+        forecast = np.maximum(asked @ weights, 0) if len(earlier) >= 30 and rank == 4 else due.sales_roll4
+        keys = due[["store", "dept", "week_date"]]
+        forecasts.append(keys.assign(actual=due.weekly_sales, n_train=len(earlier), forecast=forecast))
+    return pd.concat(forecasts)

@@ -1,7 +1,7 @@
 """Jobs that profile the stores, group them and judge a grouping.
 
 Exact Ward clustering and exact silhouettes take work that grows with the square of the stores. Beyond
-``max_ward_leaves`` stores, Ward's method merges that many k-means clusters instead of single stores,
+``max_ward_leaves`` stores, Ward's method merges small k-means clusters instead of single stores,
 and beyond ``max_exact_silhouettes`` stores, silhouettes are estimated. The jobs take both limits as
 parameters and report as ``methods`` which way they went.
 """
@@ -22,6 +22,7 @@ from tillbook.operators.segmentation.clustering import MAX_WARD_LEAVES
 from tillbook.operators.segmentation.methods import methods_used
 from tillbook.operators.segmentation.segments import N_SEGMENTS, SegmentModel, learn_segments, locate_stores
 from tillbook.operators.segmentation.silhouette import EXACT_UP_TO, silhouette_report, store_silhouettes
+from tillbook.operators.segmentation.ward import TILE_SIZE, WardTree
 from tillbook.plans.inputs import described_days, load_profiles, load_sales, load_standing_reports, load_typed_profiles
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output, materialize
@@ -110,6 +111,31 @@ def ward_store_clusters(
     return clustering.ward_clusters(points, n_clusters, max_ward_leaves)
 
 
+def ward_merge_tree(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    n_clusters: int = N_SEGMENTS,
+    tile_size: int = TILE_SIZE,
+) -> DataFrame:
+    """Build the stores' complete Ward hierarchy, exact for a chain of any size, as one row per merge.
+
+    A cluster goes by its smallest store, and ``cost`` is what a merge adds to the sum of squares within clusters.
+    Writes the returned ``merges``, and as ``store_clusters`` each store's cluster once ``n_clusters`` remain.
+    No task holds more than twice ``tile_size`` clusters at a time.
+    """
+    output = Output.for_job(spark, "ward_merge_tree", out_dir)
+    tree = WardTree.grow(clustering.single_stores(_typed_points(spark, data_dir)), tile_size)
+    names = {"kept": "kept_cluster", "joined": "joined_cluster", "size": "n_stores"}
+    merges, _ = run_concurrently(
+        spark,
+        lambda: output.write("merges", tree.merges().withColumnsRenamed(names)),
+        lambda: output.write("store_clusters", tree.cut(n_clusters).toDF("store", "ward_cluster")),
+    )
+    return merges
+
+
 def name_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stores of each size bucket and name the buckets by their sales."""
     bucketed = encode_stores(load_typed_profiles(spark, data_dir)).dropna(subset=["size_bucket"])
