@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.columns import SALES_KEY, SERIES, STORE_WEEK
-from tillbook.functions.dates import friday_on_or_after
+from tillbook.functions.dates import friday_on_or_after, is_friday
 from tillbook.operators.influences import factors, performance, promotions
 from tillbook.operators.influences.factors import EXTERNAL_FACTORS, REGRESSION_FEATURES
+from tillbook.operators.influences.leads import MAX_LEAD_WEEKS, lead_correlations
 from tillbook.operators.influences.pricing import price_signals
 from tillbook.operators.preparation.cleaning import with_week_date
-from tillbook.operators.preparation.features import with_markdowns
+from tillbook.operators.preparation.features import with_markdown_total, with_markdowns
+from tillbook.operators.preparation.imputation import factor_calendar, fill_from_chain, fill_from_own_store
 from tillbook.operators.sampling import SEED, sample_rows
 from tillbook.operators.segmentation.profiles import store_profiles
 from tillbook.operators.segmentation.segments import segmented_stores
+from tillbook.operators.time_series.weekly_calendar import daily_totals
 from tillbook.plans.inputs import load_panel, load_sales, panel_of, stored_sales, with_store_type
 from tillbook.plans.preparation import store_factor_changes
 from tillbook.session import run_concurrently
@@ -23,6 +26,7 @@ from tillbook.sources.tables import read_features
 
 MATRIX_COLUMNS = tuple(sorted([*EXTERNAL_FACTORS, "is_holiday", "store_size", "weekly_sales"]))
 SAMPLE_SIZE = 50_000
+FORETOLD_SIGNALS = ("sales", "cpi", "unemployment")
 
 
 def _correlations_by_type(panel: DataFrame) -> DataFrame:
@@ -109,6 +113,18 @@ def weekly_price_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_signals(store_factor_changes(spark, data_dir), read_features(spark, data_dir))
 
 
+def find_leading_indicators(spark: SparkSession, data_dir: str, *, max_lead_weeks: int = MAX_LEAD_WEEKS) -> DataFrame:
+    """Find which weekly signals move ahead of sales, the price index and unemployment, and by how many weeks.
+
+    The last two are published late, so an early sign of them is worth having. The signals are each store's
+    total and its imputed factors on Fridays. Their changes are correlated, since levels share trends and seasons.
+    """
+    days = materialize(daily_totals(load_sales(spark, data_dir), ["store"]).withColumnRenamed("weekly_sales", "sales"))
+    imputed = fill_from_chain(fill_from_own_store(factor_calendar(days, read_features(spark, data_dir))))
+    weeks = days.where(is_friday("week_date")).join(with_markdown_total(imputed), STORE_WEEK)
+    return lead_correlations(weeks, FORETOLD_SIGNALS, ["sales", *EXTERNAL_FACTORS], max_lead_weeks)
+
+
 def factor_stage(panel: DataFrame, output: Output) -> DataFrame:
     """Analyse a panel, write the stage's tables and return one row per external factor."""
     correlations, regression, _ = run_concurrently(

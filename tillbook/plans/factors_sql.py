@@ -104,3 +104,33 @@ SELECT ahead AS weeks_to_holiday, count(*) FILTER (spend > 0) AS n_active, count
 FROM timed
 GROUP BY ahead
 """
+
+FIND_LEADING_INDICATORS = f"""
+WITH weeks AS (
+    SELECT store, week_date, cpi, unemployment, fuel_price, temperature, markdown_total, sum(weekly_sales) AS sales
+    FROM ({PREPROCESS_PANEL}) WHERE isodow(week_date) = 5 GROUP BY ALL
+), readings AS MATERIALIZED (
+    UNPIVOT weeks ON COLUMNS(* EXCLUDE (store, week_date)) INTO NAME signal VALUE reading
+), changes AS MATERIALIZED (
+    SELECT own.store, own.week_date, own.signal, own.reading - earlier.reading AS change
+    FROM readings own JOIN readings earlier
+      ON own.store = earlier.store AND own.signal = earlier.signal AND own.week_date = earlier.week_date + 7
+), wanted AS (
+    SELECT target, indicator, lead::INT AS lead_weeks
+    FROM unnest(['sales', 'cpi', 'unemployment']) targets(target), range(1, 14) leads(lead),
+         unnest(['sales', 'cpi', 'unemployment', 'fuel_price', 'temperature', 'markdown_total']) signals(indicator)
+    WHERE target <> indicator
+), found AS (
+    SELECT target, indicator, lead_weeks, count(*) AS n_pairs,
+           if(least(stddev_pop(early.change), stddev_pop(late.change)) >= 1e-9, corr(early.change, late.change), NULL)
+               AS correlation
+    FROM wanted JOIN changes early ON early.signal = indicator
+    JOIN changes late
+      ON late.signal = target AND late.store = early.store AND late.week_date = early.week_date + 7 * lead_weeks
+    GROUP BY ALL
+)
+SELECT target, indicator, lead_weeks, coalesce(n_pairs, 0) AS n_pairs, correlation,
+       correlation IS NOT NULL AND row_number() OVER by_strength = 1 AS is_best_lead
+FROM wanted LEFT JOIN found USING (target, indicator, lead_weeks)
+WINDOW by_strength AS (PARTITION BY target, indicator ORDER BY round(abs(correlation), 12) DESC NULLS LAST, lead_weeks)
+"""
