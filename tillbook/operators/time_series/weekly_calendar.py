@@ -18,13 +18,17 @@ def daily_totals(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     return sales.groupBy(*by, "week_date").agg(F.sum("weekly_sales").alias("weekly_sales"))
 
 
+def level_name() -> Column:
+    """A total's ``level``: the keys that it is not summed over, or ``chain`` if there are none."""
+    kept_keys = F.concat_ws("_", *[F.when(F.isnotnull(key), key) for key in SERIES])
+    return F.when(kept_keys == "", "chain").otherwise(kept_keys).alias("level")
+
+
 def totals_at_all_levels(sales: DataFrame) -> DataFrame:
     """Totals per date for the chain, each store, each department and each series, by ``level``."""
     coarser = [["week_date"], ["store", "week_date"], ["dept", "week_date"]]
     totals = sales.groupingSets(coarser, *SERIES, "week_date").agg(F.sum("weekly_sales").alias("weekly_sales"))
-    kept_keys = F.concat_ws("_", *[F.when(F.isnotnull(key), key) for key in SERIES])
-    level = F.when(kept_keys == "", "chain").otherwise(kept_keys)
-    return totals.unionByName(sales.select(*totals.columns)).select(level.alias("level"), "*")
+    return totals.unionByName(sales.select(*totals.columns)).select(level_name(), "*")
 
 
 def _repeat_weekly(rows: DataFrame, first_friday: Column, last_friday: Column) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.columns import SERIES
-from tillbook.operators.time_series import seasonality
+from tillbook.operators.time_series import level_shifts, seasonality
 from tillbook.operators.time_series.decomposition import RESIDUAL_THRESHOLD, WEEKS_PER_YEAR, decompose, flag_residuals
 from tillbook.operators.time_series.weekly_calendar import (
     daily_totals,
@@ -46,6 +46,22 @@ def decompose_multiplicative(spark: SparkSession, data_dir: str, *, period: int
     return decompose(_friday_totals(load_sales(spark, data_dir), ["dept"]), ["dept"], period, "multiplicative")
 
 
+def sales_level_shifts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_weeks: int = level_shifts.MIN_WEEKS,
+    penalty_factor: float = level_shifts.PENALTY_FACTOR,
+) -> DataFrame:
+    """Find the weeks at which a store's department moved to a lastingly higher or lower level.
+
+    Returns the stretches between such weeks, each of ``min_weeks`` or more. The season is taken out first, where
+    a series is long enough to have one. A greater ``penalty_factor`` asks for clearer shifts.
+    """
+    adjusted = F.col("observed") - F.coalesce("seasonal", F.lit(0.0))
+    return level_shifts.find_stretches(decompose_additive(spark, data_dir), SERIES, adjusted, min_weeks, penalty_factor)
+
+
 def _irregular_store_weeks(sales: DataFrame, threshold: float) -> DataFrame:
     parts = decompose(_friday_totals(sales, ["store"]), ["store"])
     return flag_residuals(parts.where(F.col("residual").isNotNull()), ["store"], threshold)
