@@ -4,12 +4,15 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import week_text, write_source
+from tests.builders import frame, week, week_text, write_source
+from tillbook.columns import SALES_KEY
 from tillbook.plans.feed import merge_sales_feed, refresh_series_statistics
 from tillbook.session import STATE_STORE_SETTING
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.keyed_table import PAGE_OPTIONS, KeyedTable
 from tillbook.sources.schemas import FEED, SALES
+from tillbook.sources.storage import Output
 from tillbook.streaming.live_tables import stream_feed_quality, stream_lag_features
 
 REPORT = (1, datetime(2021, 1, 1), 3, 1, week_text(50), 9.0, False)
@@ -38,9 +41,29 @@ def test_one_report_reads_one_partition_and_no_raw_sales(spark, tmp_path, monkey
     assert not any("dept_sales" in path for path in read_files)
 
 
+def test_a_hundred_of_many_thousand_stores_cost_a_small_share_of_the_rows(spark, tmp_path, monkeypatch):
+    # Stores and pages are both a twentieth of their usual size.
+    monkeypatch.setitem(PAGE_OPTIONS, "parquet.page.row.count.limit", 100)
+    spark, n_stores, n_rows_per_store = spark.newSession(), 6000, 75
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    day = F.date_add(F.lit(week(0)), (F.col("id") / n_stores).cast("int")).alias("week_date")
+    keys = (F.col("id") % n_stores).alias("store"), F.lit(1).alias("dept"), day
+    rows = spark.range(n_stores * n_rows_per_store).select(*keys)
+    table = KeyedTable(Output(spark, str(tmp_path)), SALES_KEY, rows.schema, partitioned_by="store")
+    table.replace(rows)
+
+    wanted = range(7, n_stores, 60)
+    counts = table.read_around(frame(spark, [(store,) for store in wanted], "store long")).groupBy("store").count()
+    assert dict(counts.collect()) == dict.fromkeys(wanted, n_rows_per_store)
+    scans = counts._jdf.queryExecution().executedPlan().collectLeaves()
+    n_read = sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+    assert n_read < 0.06 * n_stores * n_rows_per_store
+
+
 def test_streams_keep_their_state_in_rocksdb_in_any_session(spark, tmp_path):
     session = spark.newSession()
     session.conf.unset(STATE_STORE_SETTING)
     write_source(tmp_path, FEED, [REPORT])
     assert stream_feed_quality(session, str(tmp_path), str(tmp_path / "out")).count() == 1
     assert "RocksDB" in (tmp_path / "out/_checkpoints/report_tallies/offsets/0").read_text()
+    assert session.conf.get(STATE_STORE_SETTING, None) is None

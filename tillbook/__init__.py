@@ -8,7 +8,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # The few NumPy helpers travel inside the task closures, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

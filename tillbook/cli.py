@@ -18,14 +18,16 @@ from tillbook.plans import (
     model_upkeep,
     planning,
     preparation,
+    promotions,
     reports,
     segmentation,
+    series_forecasts,
     strategy,
     time_series,
 )
 from tillbook.session import build_session
 from tillbook.sources.storage import Output
-from tillbook.streaming import alerts, live_tables
+from tillbook.streaming import alerts, drift, live_tables, online_models, windows
 
 Job = Callable[..., DataFrame]
 
@@ -37,7 +39,9 @@ JOB_MODULES = (
     segmentation,
     baskets,
     factors,
+    promotions,
     forecasting,
+    series_forecasts,
     model_upkeep,
     planning,
     strategy,
@@ -45,6 +49,9 @@ JOB_MODULES = (
     feed,
     live_tables,
     alerts,
+    windows,
+    drift,
+    online_models,
 )
 SHOWN_ROWS = 40
 

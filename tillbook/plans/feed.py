@@ -6,14 +6,15 @@ from pyspark.sql.types import StructType
 
 from tillbook.columns import SALES_KEY, SERIES
 from tillbook.operators.outliers.anomalies import series_statistics
+from tillbook.operators.preparation import trading_sketches
 from tillbook.operators.preparation.cleaning import rejected_rows
-from tillbook.operators.preparation.feed import classify_reports, upsert_reports
+from tillbook.operators.preparation.feed import classify_reports, upsert_reports, usable_reports
 from tillbook.plans.inputs import kept_history, load_sales, load_standing_reports
 from tillbook.session import run_concurrently
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.schemas import CLEAN_SALES
-from tillbook.sources.storage import Output
-from tillbook.sources.tables import read_feed
+from tillbook.sources.storage import Output, materialize
+from tillbook.sources.tables import read_feed, read_sales
 
 THRESHOLD_FIGURES = ["n_weeks", "last_date", "mean_sales", "std_sales", "q1", "q3", "p99"]
 
@@ -52,7 +53,7 @@ def refresh_series_statistics(
 
     Keeps the keyed tables ``history`` and ``series_statistics``. Only the series that the feed touches
     are computed again, from their merged rows. Once both are stored, ``reload_history=False`` reads no
-    raw sales, and only those partitions of the history that hold a touched series.
+    raw sales, and of the history only the pages around the touched stores.
     """
     output = Output.for_job(spark, "refresh_series_statistics", out_dir)
     history, standing = run_concurrently(
@@ -64,10 +65,28 @@ def refresh_series_statistics(
     def figures(sales: DataFrame, was_refreshed: bool) -> DataFrame:
         return series_statistics(sales).select(*SERIES, *THRESHOLD_FIGURES, F.lit(was_refreshed).alias("was_refreshed"))
 
-    touched = history.read(touched_by=standing).join(standing.select(*SERIES).distinct(), SERIES, "left_semi")
+    touched = history.read_around(standing).join(standing.select(*SERIES).distinct(), SERIES, "left_semi")
     refreshed = figures(upsert_reports(touched, standing), was_refreshed=True)
     table = KeyedTable(output.child("series_statistics"), SERIES, refreshed.schema)
     if reload_history or not table.exists():
         table.replace(figures(history.read(), was_refreshed=False))
     table.upsert(refreshed)
     return table.read()
+
+
+def approx_trading_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, reload_history: bool = False
+) -> DataFrame:
+    """Estimate how many stores and series traded in every week, month, quarter and year, and in all.
+
+    Keeps the keyed table ``weekly_sketches``, a summary of bounded size per week, from which all periods are
+    derived. The raw sales are read only while that table is missing, or on ``reload_history``. Every run adds the
+    feed to the weeks that it touches; what a summary already holds is not counted again.
+    """
+    output = Output.for_job(spark, "approx_trading_counts", out_dir)
+    arrived = materialize(trading_sketches.sketch_weeks(usable_reports(read_feed(spark, data_dir))))
+    table = KeyedTable(output.child("weekly_sketches"), ["week_date"], arrived.schema)
+    if reload_history or not table.exists():
+        table.replace(trading_sketches.sketch_weeks(usable_reports(read_sales(spark, data_dir))))
+    table.upsert(trading_sketches.add_to_weeks(table.read(touched_by=arrived), arrived))
+    return trading_sketches.roll_up(table.read())

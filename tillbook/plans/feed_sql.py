@@ -1,6 +1,6 @@
 """The feed's batch jobs restated in DuckDB SQL, computed from scratch."""
 
-from tillbook.plans.preparation_sql import CLEAN_SALES, WEEK_DATE
+from tillbook.plans.preparation_sql import CLEAN_SALES, WEEK_DATE, WEEK_ENDING
 
 USABLE_REPORTS = f"""
 SELECT DISTINCT report_id, sent_at, store, dept, {WEEK_DATE} AS week_date,
@@ -32,3 +32,13 @@ SELECT store, dept, count(*) AS n_weeks, max(week_date) AS last_date,
 FROM ({MERGE_SALES_FEED})
 GROUP BY store, dept
 """
+
+EXACT_TRADING_COUNTS = f"""
+SELECT grain, if(grain IN ('week', 'all'), min(friday), period) AS period_date, count(DISTINCT friday) AS n_weeks,
+       count(DISTINCT store) AS n_stores, count(DISTINCT (store, dept)) AS n_series
+FROM (
+    SELECT store, dept, grain, {WEEK_ENDING} AS friday, date_trunc(nullif(grain, 'all'), friday)::DATE AS period
+    FROM ({MERGE_SALES_FEED}), unnest(['week', 'month', 'quarter', 'year', 'all']) grains(grain)
+)
+GROUP BY grain, period
+"""

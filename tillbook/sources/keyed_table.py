@@ -1,7 +1,10 @@
 """Upserts on plain Parquet: a partitioned snapshot followed by numbered batches of changed rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +16,35 @@ from tillbook.sources.storage import COMMIT_MARKER, Output
 DAYS_PER_PARTITION = 91
 HASH_PARTITIONS = 32
 
+# A sorted page of this many rows holds about one store, and Parquet skips the pages that a filter rules out.
+PAGE_OPTIONS = {"parquet.page.row.count.limit": 2000}
+
+# At most this many wanted values are fetched, and those of a partition are covered by at most this many ranges.
+MAX_WANTED_VALUES = 100_000
+MAX_RANGES = 256
+
+# If this share of the values between the extremes is wanted, hardly a page could be skipped.
+DENSE_SHARE = 0.25
+
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _COMPACTED = "compacted"
 _PARTITION = "part"
 
 
+def _within_ranges(name: str, values: Sequence[int]) -> Column:
+    """A filter that all the sorted values pass and that leaves out the widest gaps between them.
+
+    Parquet would test a page against a list of values by the list's extremes alone.
+    """
+    gaps = sorted((gap for gap in pairwise(values) if gap[1] - gap[0] > 1), key=lambda gap: gap[0] - gap[1])
+    ends = sorted([values[0], values[-1], *[end for gap in gaps[: MAX_RANGES - 1] for end in gap]])
+    tests = [f"(`{name}` >= {low} AND `{name}` <= {high})" for low, high in zip(ends[::2], ends[1::2])]
+    while len(tests) > 1:
+        tests = [f"({' OR '.join(tests[place : place + 2])})" for place in range(0, len(tests), 2)]
+    return F.expr(tests[0])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table in which the newest row of each key counts. Key columns must not be null.
@@ -78,7 +104,10 @@ class KeyedTable:
 
     def _write_partitions(self, kind: str, version: int, rows: DataFrame) -> None:
         placed = rows.select(*self.schema.names, self._partition().alias(_PARTITION))
-        self.output.write(f"{kind}-{version}", placed.hint("rebalance", _PARTITION), _PARTITION)
+        placed, options = placed.hint("rebalance", _PARTITION), {}
+        if self.partitioned_by:
+            placed, options = placed.sortWithinPartitions(_PARTITION, self.partitioned_by), PAGE_OPTIONS
+        self.output.write(f"{kind}-{version}", placed, _PARTITION, options)
 
     def exists(self) -> bool:
         return self._next_version() > 0
@@ -103,6 +132,27 @@ class KeyedTable:
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of the partitions into which the rows of ``touched_by`` fall."""
+        return self._read(None if touched_by is None else self._partitions_of(touched_by))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """At least the current rows that share the integer ``partitioned_by`` with one of ``rows``.
+
+        Partitions are sorted by that column and each is asked for just its own values, so what is read follows
+        their number. Values that lie close together share one scan.
+        """
+        name, by_partition = self.partitioned_by, defaultdict(list)
+        wanted = sorted(rows.select(name, self._partition()).distinct().take(MAX_WANTED_VALUES + 1))
+        if not 0 < len(wanted) <= MAX_WANTED_VALUES:
+            return self.read(touched_by=rows)
+        for value, number in wanted:
+            by_partition[number].append(value)
+        least, greatest = wanted[0][0], wanted[-1][0]
+        if len(wanted) > DENSE_SHARE * (greatest - least):
+            return self._read(list(by_partition)).where(F.col(name).between(least, greatest))
+        filters = {number: _within_ranges(name, values) for number, values in by_partition.items()}
+        return self._read(list(filters), filters)
+
+    def _read(self, partitions: list[int] | None, filters: Mapping[int, Column] | None = None) -> DataFrame:
         snapshot, compactions, changes = self._live_versions()
         folders = [f"{_SNAPSHOT}-{version}" for version in snapshot]
         folders += [f"{_COMPACTED}-{version}" for version in compactions]
@@ -111,13 +161,14 @@ class KeyedTable:
             for folder in folders
             for path in files.matching(self.output.spark, self.output.path(f"{folder}/{_PARTITION}=*"))
         }
-        wanted = list(newest) if touched_by is None else self._partitions_of(touched_by)
-        settled = self._scan([newest[number] for number in wanted if number in newest])
+        paths = {number: path for number, path in newest.items() if partitions is None or number in partitions}
+        scans = [self._scan([path]).where(filters[number]) for number, path in paths.items() if filters]
+        settled = reduce(DataFrame.union, scans) if scans else self._scan(list(paths.values()))
         if not changes:
             return settled
         changed = self._newest_changes(changes)
-        if touched_by is not None:
-            changed = changed.where(self._partition().isin(wanted))
+        if partitions is not None:
+            changed = changed.where(self._partition().isin(partitions))
         return changed.unionByName(settled.join(changed, list(self.key), "left_anti")).select(*self.schema.names)
 
     def _newest_changes(self, versions: list[int]) -> DataFrame:

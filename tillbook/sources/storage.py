@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.util import MLWritable
@@ -99,13 +99,25 @@ class Output:
     def _reread(self, name: str, written: DataFrame) -> DataFrame:
         return self.spark.read.schema(written.schema).parquet(self.path(name))
 
-    def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def write(
+        self, name: str, frame: DataFrame, partition_by: str | None = None, options: Mapping | None = None
+    ) -> DataFrame:
         """Store a table in place of an earlier one of that name and return the stored rows."""
         if not files.is_free_or_table(self.spark, self.path(name)):
             raise FileExistsError(f"{self.path(name)} holds something other than a table and will not be replaced")
-        frame.write.option(COMMIT_MARKER_OPTION, True).parquet(self.path(name), "overwrite", partition_by)
+        writer = frame.write.options(**options or {}).option(COMMIT_MARKER_OPTION, True)
+        writer.parquet(self.path(name), "overwrite", partition_by)
         return self._reread(name, frame)
 
+    def pin_settings(self, **settings: object) -> None:
+        """Note what the folder's state is built with, and refuse to go on from it with anything else."""
+        path, given = self.path("_settings"), repr(settings)
+        noted = files.read_text(self.spark, path)
+        if not noted:
+            files.write_text(self.spark, path, given)
+        elif noted != given:
+            raise ValueError(f"{self.folder} was built with other inputs or settings, {noted}; name a new folder.")
+
     def add_model(self, label: str, model: MLWritable) -> str:
         """Save a Spark ML model under a new name, which it returns; nothing that is there is replaced."""
         name = f"{label}-{uuid.uuid4().hex}"

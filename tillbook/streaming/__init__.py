@@ -5,5 +5,6 @@ returns the whole current table. With ``poll_seconds`` it keeps running instead
 reports that often. Offsets and state are checkpointed in ``out_dir`` too, so a job that is stopped
 at any point goes on from there without losing or repeating a report.
 
-No job sets a watermark: stores restate weeks months later, and every such report has to count.
+Stores restate weeks months later, and every such report has to count. So only the hourly windows, which go by
+the time of sending and keep what comes too late in a table of its own, set a watermark.
 """

@@ -10,6 +10,7 @@ from tillbook.operators.preparation import feed
 from tillbook.operators.preparation.cleaning import rejected_rows
 from tillbook.operators.preparation.features import LAG_DEPTH, with_lag_features
 from tillbook.plans.inputs import kept_history, load_sales
+from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.storage import Output
 from tillbook.sources.tables import stream_feed
 from tillbook.streaming.runner import FILES_PER_BATCH, LiveTable, append_to, in_changed_periods, run_streams
@@ -40,7 +41,7 @@ def stream_current_sales(
     n_reports = F.size(F.collect_set("report_id")).cast("long").alias("n_reports")
     standing = feed.standing_reports(feed.usable_reports(deliveries), n_reports)
     current = LiveTable(standing, output, "current_sales", SALES_KEY)
-    run_streams([current.writer, append_to(rejected_rows(deliveries), output, "quarantine")], poll_seconds)
+    run_streams(spark, [current.writer, append_to(rejected_rows(deliveries), output, "quarantine")], poll_seconds)
     return current.table.read()
 
 
@@ -65,10 +66,26 @@ def stream_weekly_totals(
         )
 
     totals = reports.derive("weekly_totals", ["dept", "week_date"], total_changed_weeks)
-    run_streams([reports.writer], poll_seconds)
+    run_streams(spark, [reports.writer], poll_seconds)
     return totals.read()
 
 
+def follow_lag_features(
+    output: Output, data_dir: str, history: KeyedTable, files_per_batch: int
+) -> tuple[LiveTable, KeyedTable]:
+    """The standing reports, and the table ``lag_features`` of all rows from a series' first reported date on."""
+    reports = _follow_standing_reports(output, data_dir, files_per_batch)
+
+    def revise_changed_series(current: DataFrame, changed: DataFrame) -> DataFrame:
+        series = changed.groupBy(*SERIES).agg(F.min("week_date").alias("first_change"))
+        past = history.read_around(changed).join(series, SERIES)
+        merged = feed.upsert_reports(past, current.join(series, SERIES))
+        revised = with_lag_features(merged).where(F.col("week_date") >= F.col("first_change"))
+        return revised.select(*SALES_KEY, "weekly_sales", *LAG_FEATURES)
+
+    return reports, reports.derive("lag_features", SALES_KEY, revise_changed_series)
+
+
 def stream_lag_features(
     spark: SparkSession,
     data_dir: str,
@@ -80,22 +97,12 @@ def stream_lag_features(
     """Keep ``lag_features`` current from each reported series' earliest reported date on.
 
     A late or corrected week also revises the rows after it. The clean ``history`` is stored on the
-    first run, so that all runs in one ``out_dir`` build on the same one. A batch reads only those
-    of its partitions that hold a changed series.
+    first run, so that all runs in one ``out_dir`` build on the same one. A batch reads only its
+    pages around the changed stores.
     """
     output = Output.for_job(spark, "stream_lag_features", out_dir)
-    history = kept_history(spark, data_dir, output)
-    reports = _follow_standing_reports(output, data_dir, files_per_batch)
-
-    def revise_changed_series(current: DataFrame, changed: DataFrame) -> DataFrame:
-        series = changed.groupBy(*SERIES).agg(F.min("week_date").alias("first_change"))
-        past = history.read(touched_by=changed).join(series, SERIES)
-        merged = feed.upsert_reports(past, current.join(series, SERIES))
-        revised = with_lag_features(merged).where(F.col("week_date") >= F.col("first_change"))
-        return revised.select(*SALES_KEY, "weekly_sales", *LAG_FEATURES)
-
-    features = reports.derive("lag_features", SALES_KEY, revise_changed_series)
-    run_streams([reports.writer], poll_seconds)
+    reports, features = follow_lag_features(output, data_dir, kept_history(spark, data_dir, output), files_per_batch)
+    run_streams(spark, [reports.writer], poll_seconds)
     return features.read()
 
 
@@ -135,7 +142,7 @@ def stream_forecast_drift(
         )
 
     weekly_errors = reports.derive("weekly_errors", ["week_date"], score_changed_weeks)
-    run_streams([reports.writer], poll_seconds)
+    run_streams(spark, [reports.writer], poll_seconds)
     return weekly_errors.read()
 
 
@@ -156,5 +163,5 @@ def stream_feed_quality(
         return feed.daily_quality(in_changed_periods(current, changed, "sent_day"))
 
     days = tallies.derive("daily_quality", ["sent_day"], count_changed_days)
-    run_streams([tallies.writer], poll_seconds)
+    run_streams(spark, [tallies.writer], poll_seconds)
     return days.read()

@@ -1,10 +1,13 @@
 """Running streams into sinks that survive a restart."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillbook.session import RECOMMENDED_SETTINGS, STATE_STORE_SETTING
 from tillbook.sources import files
@@ -16,20 +19,35 @@ FILES_PER_BATCH = 1000
 
 Recompute = Callable[[DataFrame, DataFrame], DataFrame]
 
+_STARTING = Lock()
 
-def _writer(stream: DataFrame, output: Output, name: str) -> DataStreamWriter:
-    """A session that has not chosen a state store is given RocksDB, because no state is ever evicted."""
-    if output.spark.conf.get(STATE_STORE_SETTING, None) is None:
-        output.spark.conf.set(STATE_STORE_SETTING, RECOMMENDED_SETTINGS[STATE_STORE_SETTING])
+
+def checkpointed(stream: DataFrame, output: Output, name: str) -> DataStreamWriter:
+    """A writer that keeps the stream's offsets and state in ``output``."""
     return stream.writeStream.option("checkpointLocation", output.path(f"_checkpoints/{name}"))
 
 
 def append_to(stream: DataFrame, output: Output, name: str) -> DataStreamWriter:
     """Append to a Parquet table, whose commit log admits every micro-batch exactly once."""
-    return _writer(stream, output, name).format("parquet").option("path", output.path(name))
+    return checkpointed(stream, output, name).format("parquet").option("path", output.path(name))
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Unless the session has chosen a state store, the stream gets RocksDB, whose state may outgrow the heap.
+
+    A stream copies the session's settings when it starts, so the session is left as it was.
+    """
+    with _STARTING:
+        if spark.conf.get(STATE_STORE_SETTING, None) is not None:
+            return writer.start()
+        spark.conf.set(STATE_STORE_SETTING, RECOMMENDED_SETTINGS[STATE_STORE_SETTING])
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)
 
 
-def run_streams(writers: Sequence[DataStreamWriter], poll_seconds: int | None) -> None:
+def run_streams(spark: SparkSession, writers: Sequence[DataStreamWriter], poll_seconds: int | None) -> None:
     """Run streams side by side until they have caught up or, with ``poll_seconds``, are stopped.
 
     If one fails, its error is raised and none is left running.
@@ -38,7 +56,7 @@ def run_streams(writers: Sequence[DataStreamWriter], poll_seconds: int | None) -
     running = []
     try:
         for writer in writers:
-            running.append(writer.trigger(**trigger).start())
+            running.append(_start(spark, writer.trigger(**trigger)))
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
@@ -46,49 +64,73 @@ def run_streams(writers: Sequence[DataStreamWriter], poll_seconds: int | None) -
             query.stop()
 
 
+@dataclass(frozen=True)
+class BatchTable:
+    """A table that grows by a partition per micro-batch, so that a replayed batch replaces its first attempt."""
+
+    output: Output
+    name: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows and return them as stored."""
+        return self.output.write(f"{self.name}/batch={batch_id}", rows.select(*self.schema.names))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches that were written to the end, or of those ``before`` one."""
+        markers = files.matching(self.output.spark, self.output.path(f"{self.name}/batch=*/{COMMIT_MARKER}"))
+        folders = [marker.removesuffix(f"/{COMMIT_MARKER}") for marker in markers]
+        wanted = [folder for folder in folders if before is None or int(folder.rpartition("=")[2]) < before]
+        return self.output.spark.read.schema(self.schema).parquet(*wanted)
+
+
 def keep_appending(
     new_rows: DataFrame, judge: Callable[[DataFrame], DataFrame], output: Output, name: str, poll_seconds: int | None
 ) -> DataFrame:
     """Append to a table what ``judge`` makes of each batch of an updating stream, and return that table.
 
-    Each batch is a partition of the table, so a replay replaces its first attempt. It is stored in
-    ``received`` first: joins with stored rows get Spark's handling of skew, which joins with a stream do not.
+    A batch is stored in ``received`` first: joins with stored rows get Spark's handling of skew, which joins
+    with a stream do not.
     """
-    spark = output.spark
+    received = BatchTable(output, "received", new_rows.schema)
+    judged = BatchTable(output, name, judge(output.spark.createDataFrame([], new_rows.schema)).schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        output.write(f"{name}/batch={batch_id}", judge(output.write(f"received/batch={batch_id}", batch)))
+        judged.write(judge(received.write(batch, batch_id)), batch_id)
 
-    run_streams([_writer(new_rows, output, name).outputMode("update").foreachBatch(append)], poll_seconds)
-    committed = files.matching(spark, output.path(f"{name}/batch=*/{COMMIT_MARKER}"))
-    schema = judge(spark.createDataFrame([], new_rows.schema)).schema
-    return spark.read.schema(schema).parquet(*[marker.removesuffix(COMMIT_MARKER) for marker in committed])
+    writer = checkpointed(new_rows, output, name).outputMode("update").foreachBatch(append)
+    run_streams(output.spark, [writer], poll_seconds)
+    return judged.read()
 
 
 class LiveTable:
-    """A keyed table that follows a streaming aggregation, and the tables derived from it in turn."""
+    """A keyed table that follows an updating stream, and the tables derived from it in turn."""
 
     def __init__(self, aggregation: DataFrame, output: Output, name: str, key: Sequence[str]) -> None:
         self.table = KeyedTable(output.child(name), key, aggregation.schema)
-        self.writer = _writer(aggregation, output, name).outputMode("update").foreachBatch(self._apply)
+        self.writer = checkpointed(aggregation, output, name).outputMode("update").foreachBatch(self._apply)
         self._output = output
-        self._derived: list[tuple[KeyedTable, Recompute]] = []
+        self._derived: list[tuple[KeyedTable, Recompute, KeyedTable]] = []
 
-    def derive(self, name: str, key: Sequence[str], recompute: Recompute) -> KeyedTable:
+    def derive(
+        self, name: str, key: Sequence[str], recompute: Recompute, source: KeyedTable | None = None
+    ) -> KeyedTable:
         """Keep another table up to date with ``recompute(current rows, rows changed by the batch)``.
 
+        The rows are those of the stream's own table, or of a ``source`` that was derived before.
         Spark cannot stack one updating aggregation on another. Computing the affected rows afresh
         also means that a correction replaces what it corrects and that a replay does no harm.
         """
-        nothing = self.table.read().limit(0)
+        source = source or self.table
+        nothing = source.read().limit(0)
         derived = KeyedTable(self._output.child(name), key, recompute(nothing, nothing).schema)
-        self._derived.append((derived, recompute))
+        self._derived.append((derived, recompute, source))
         return derived
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.table.upsert(batch, batch_id)
-        for derived, recompute in self._derived:
-            derived.upsert(recompute(self.table.read(), changed), batch_id)
+        changed = {self.table.output: self.table.upsert(batch, batch_id)}
+        for derived, recompute, source in self._derived:
+            changed[derived.output] = derived.upsert(recompute(source.read(), changed[source.output]), batch_id)
 
 
 def in_changed_periods(current: DataFrame, changed: DataFrame, period: str) -> DataFrame:
