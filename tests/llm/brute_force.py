@@ -91,19 +91,49 @@ class PartialMatching:
         return sum(n * math.log10(self.probability(*step)) for step, n in Counter(self._steps(text)).items())
 
 
-def leaked_words(text: str, items: list[str], window: int = 13, max_substitutions: int = 2) -> set[int]:
-    """Slides every item along the text and every window along each alignment."""
-    own, leaked = re.findall(r"[^\W_]+", text.lower()), set()
-    for item in (re.findall(r"[^\W_]+", item.lower()) for item in items):
+def leaked_words(text: str, items: list[str | None], min_words: int = 4) -> set[int]:
+    """Slides every item along the text and every window of 13 words along each alignment."""
+    own, *tokenised = [re.findall(r"[一-鿿]|[^\W_一-鿿]+", (one or "").lower()) for one in (text, *items)]
+    leaked = set()
+    for item in (item for item in tokenised if len(item) >= min_words):
+        n_needed = 11 if len(item) >= 13 else len(item) - 1 if len(item) >= 7 else len(item)
         for shift in range(-len(item), len(own)):
             equal = [at for at, word in enumerate(item, shift) if 0 <= at < len(own) and own[at] == word]
             for first in equal:
-                inside = [at for at in equal if first <= at < first + window]
-                if len(inside) >= min(len(item), window - max_substitutions):
+                inside = [at for at in equal if first <= at < first + 13]
+                if len(inside) >= n_needed:
                     leaked |= set(range(first, inside[-1] + 1))
     return leaked
 
 
+def best_fit(sizes: list[int], costs: dict[int, float]) -> tuple[list[int], list[int]]:
+    """Looks at every bin for every item. Each item's bin, and each bin's final length."""
+    lengths, loads, bins = [], [], []
+    for place, size in enumerate(sizes):
+        roomy = [number for number, length in enumerate(lengths) if loads[number] + size <= length]
+        if not roomy:
+            roomy, fitting = [len(loads)], [length for length in sorted(costs) if length >= size]
+            lengths.append(min(fitting, key=lambda length: costs[length] / min(length, sum(sizes[place:]))))
+            loads.append(0)
+        bins.append(min(roomy, key=lambda number: lengths[number] - loads[number]))
+        loads[bins[-1]] += size
+    return bins, [min((cost, length) for length, cost in costs.items() if length >= load)[1] for load in loads]
+
+
+def cheapest_packing(sizes: list[int], costs: dict[int, float], loads: tuple = ()) -> float:
+    """Tries every partition of the items."""
+    if not sizes:
+        return sum(min((costs[length] for length in costs if length >= load), default=math.inf) for load in loads)
+    options = [(*loads[:at], load + sizes[0], *loads[at + 1 :]) for at, load in enumerate((*loads, 0))]
+    return min(cheapest_packing(sizes[1:], costs, option) for option in options)
+
+
+def least_cut(n_nodes: int, links: list[tuple], max_nodes: int) -> int:
+    """The fewest links that any division into two shards of at most ``max_nodes`` cuts."""
+    divisions = [mask for mask in range(2**n_nodes) if n_nodes - max_nodes <= mask.bit_count() <= max_nodes]
+    return min(sum((mask >> first ^ mask >> second) & 1 for first, second in links) for mask in divisions)
+
+
 def without_earlier_strings(rows: list[tuple], window: int) -> list[tuple]:
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     first_holder = {}

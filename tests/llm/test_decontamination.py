@@ -6,9 +6,18 @@ from tests.builders import frame
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, in_order, physical_plan, prose, with_replaced
 from tillbook.llm import jobs
-from tillbook.llm.decontamination import WORDS_PER_BLOCK, SpacedSeeds, drop_contaminated, find_contamination
+from tillbook.llm.decontamination import (
+    WORDS_PER_BLOCK,
+    SpacedSeeds,
+    drop_contaminated,
+    find_contamination,
+    ignored_items,
+)
 
 ITEMS = [prose(13, 1), prose(40, 2), prose(8, 3)]
+ODD_ITEMS = [(3, None), (4, ""), (5, "the of"), (6, ITEMS[1]), (None, ITEMS[0])]
+SHORT_ITEMS = [prose(n_words, 20 + n_words) for n_words in (3, 4, 5, 6, 7, 11, 12)]
+BENCHMARK = [*enumerate(ITEMS), *ODD_ITEMS, *enumerate(SHORT_ITEMS, start=10)]
 PLANS = {
     "sparse": SpacedSeeds(),
     "crowded": SpacedSeeds(max_contexts=0),
@@ -20,8 +29,7 @@ ALL_PLANS = pytest.mark.parametrize("seeds", list(PLANS.values()), ids=list(PLAN
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    odd_items = [(3, None), (4, ""), (5, "the of"), (6, ITEMS[1]), (None, ITEMS[0])]
-    return frame(spark, [*enumerate(ITEMS), *odd_items], "item_id long, text string")
+    return frame(spark, BENCHMARK, "item_id long, text string")
 
 
 @ALL_PLANS
@@ -29,19 +37,32 @@ def test_leaks_equal_brute_force_wherever_words_are_replaced(spark, benchmark, s
     passages = [with_replaced(ITEMS[0], *places) for n in range(4) for places in combinations(range(13), n)]
     passages += [with_replaced(ITEMS[1], *range(0, 40, step)) for step in (3, 5, 6, 7)]
     passages += [with_replaced(ITEMS[1], 18, 19, 20), ITEMS[1].replace(" ", ",\n").replace("k", "K")]
-    passages += [ITEMS[2], with_replaced(ITEMS[2], 1)]
+    passages += [ITEMS[2], with_replaced(ITEMS[2], 1), with_replaced(ITEMS[2], 1, 5)]
+    passages += [with_replaced(item, place) for item in SHORT_ITEMS for place in range(len(item.split()) + 1)]
     texts = [f"{prose(5, 100 + seed)} {passage} {prose(5, 1000 + seed)}" for seed, passage in enumerate(passages)]
     texts += [ITEMS[1], f"{prose(WORDS_PER_BLOCK - 6, 4)} {ITEMS[0]}", " ".join(ITEMS[1].split()[5:16]), prose(300, 5)]
 
     found = find_contamination(documents(spark, list(enumerate(texts))), benchmark, seeds).collect()
+    items = [item for _, item in BENCHMARK]
     expected = {
-        doc_id: leaked for doc_id, text in enumerate(texts) if (leaked := brute_force.leaked_words(text, ITEMS))
+        doc_id: leaked for doc_id, text in enumerate(texts) if (leaked := brute_force.leaked_words(text, items))
     }
     assert {row.doc_id: {at for leak in row.leaked_spans for at in range(*leak)} for row in found} == expected
     assert all(row.n_leaked_words == len(expected[row.doc_id]) for row in found)
     assert set(range(1 + 13 + 78)) < expected.keys() and 1 + 13 + 78 not in expected
 
 
+def test_short_and_unspaced_items_are_found_and_ignored_ones_are_reported(spark, caplog):
+    # Made-up questions. The Chinese one asks how many apples are left.
+    items = ["Who built the red stone bridge?", "小明有十五个苹果，他送给朋友七个，请问他还剩下多少个苹果？", "Blue whale", None]
+    texts = [f"Quiz: {items[0]}", f"题目一{items[1].replace('七', '八')}答案", "A blue whale.", "Who built the old bridge?"]
+    docs = documents(spark, list(enumerate(texts)))
+    quiz = frame(spark, list(enumerate(items)), "item_id long, text string")
+    assert dict(find_contamination(docs, quiz).select("doc_id", "n_leaked_words").collect()) == {0: 6, 1: 26}
+    assert dict(ignored_items(quiz).collect()) == {2: 2, 3: 0} and "2 benchmark items" in caplog.text
+    assert [row.doc_id for row in drop_contaminated(docs, quiz, SpacedSeeds(min_words=1)).collect()] == [3]
+
+
 def test_a_template_of_many_items_is_no_leak_until_one_item_goes_on(spark):
     template = prose(8, 7)
     items = [f"{template} first{number} second{number} third{number} {prose(9, number)}" for number in range(60)]

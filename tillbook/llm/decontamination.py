@@ -10,30 +10,59 @@ the proof. So the work per word of a document does not grow with the benchmark.
 """
 
 import json
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.labels import lookup
 from tillbook.llm.support.documents import unwrap, wrap
 from tillbook.llm.support.expressions import let, merge_spans, single_bit, span, words_of
 from tillbook.llm.support.skew import salted_join
 from tillbook.sources.storage import materialize
 
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
+log = logging.getLogger(__name__)
+
+# Scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and the Han characters.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{323AF}"
+)
+
+# A run of letters and digits, of which the commonest are tested first, or one character of such a script.
+TOKEN = rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 
 # Texts are seeded in overlapping blocks, so that no row carries a whole long text.
 WORDS_PER_BLOCK = 1024
 
-# The Bloom filter of the benchmark has at most 2**20 rows of two longs, however large the benchmark is.
-FILTER_ADDRESS_BITS = 20
+# The Bloom filter of the benchmark has a row of two longs for every few seeds, and at most 2**22 such rows.
+SEEDS_PER_FILTER_ROW = 4
+MAX_FILTER_ADDRESS_BITS = 22
+
+
+def _offsets(mask: str) -> list[int]:
+    return [offset for offset, sign in enumerate(mask) if sign == "1"]
+
+
+def _require_lossless(masks: Sequence[str], window: int, n_replaced: int) -> None:
+    if any(set(mask) - {"0", "1"} or mask[:1] + mask[-1:] != "11" for mask in masks):
+        raise ValueError("A mask consists of 0 and 1, and begins and ends with 1.")
+    placements = [{shift + at for at in _offsets(mask)} for mask in masks for shift in range(window - len(mask) + 1)]
+    for replaced in combinations(range(window), n_replaced):
+        if not any(placement.isdisjoint(replaced) for placement in placements):
+            raise ValueError(f"The masks miss an overlap in which the words {replaced} are replaced.")
 
 
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``max_substitutions`` differ.
 
+    A shorter item has to occur whole, though from ``short_window`` words on one of them may differ. One of fewer
+    than ``min_words`` is ignored, as too short to tell a leak from chance; with 1, every item that has words counts.
+
     A seed is crowded if the benchmark has it in more than ``max_contexts`` surroundings. The benchmark's seeds
     are broadcast if there are at most ``max_broadcast``, of some 300 bytes each. Both change the plan only.
     """
@@ -41,48 +70,46 @@ class SpacedSeeds:
     masks: tuple[str, ...] = ("1011111", "1110001101")
     window: int = 13
     max_substitutions: int = 2
+    short_mask: str = "11011"
+    short_window: int = 7
+    min_words: int = 4
     max_contexts: int = 32
     max_broadcast: int = 2**17
 
     def __post_init__(self) -> None:
-        if any(set(mask) - {"0", "1"} or mask[:1] + mask[-1:] != "11" for mask in self.masks):
-            raise ValueError("A mask consists of 0 and 1, and begins and ends with 1.")
-        placements = [
-            {shift + offset for offset in offsets}
-            for offsets in self.offsets
-            for shift in range(self.window - offsets[-1])
-        ]
-        for replaced in combinations(range(self.window), self.max_substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"The masks miss an overlap in which the words {replaced} are replaced.")
-
-    @property
-    def offsets(self) -> list[list[int]]:
-        return [[offset for offset, sign in enumerate(mask) if sign == "1"] for mask in self.masks]
+        _require_lossless(self.masks, self.window, self.max_substitutions)
+        _require_lossless([self.short_mask], self.short_window, min(self.max_substitutions, 1))
+        if not 1 <= self.min_words <= self.window:
+            raise ValueError("min_words must lie between 1 and the window.")
 
     @property
     def margin(self) -> int:
         return self.window - 1
 
-    @property
-    def n_equal(self) -> int:
-        return self.window - self.max_substitutions
+    def n_needed(self, length: int) -> int:
+        """The equal words that prove an item of that ``length``, which is its words up to a window of them."""
+        if length == self.window:
+            return length - self.max_substitutions
+        return length - min(self.max_substitutions, int(length >= self.short_window))
 
-    @property
-    def shortest_mask(self) -> int:
-        return min(map(len, self.masks))
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        if length == self.window:
+            return self.masks
+        return (self.short_mask if length >= len(self.short_mask) else "1" * length,)
 
-    @property
-    def shapes(self) -> list[list[int]]:
+    def shapes_for(self, length: int) -> list[tuple[int, ...]]:
         """All ways in which the equal words of an overlap can lie, as offsets from the first."""
-        whole_items = [list(range(n_words)) for n_words in range(self.shortest_mask, self.n_equal)]
-        return whole_items + [[0, *further] for further in combinations(range(1, self.window), self.n_equal - 1)]
+        return [(0, *further) for further in combinations(range(1, length), self.n_needed(length) - 1)]
+
+
+def _words() -> Column:
+    return words_of(F.lower("text"), TOKEN)
 
 
-def _seeded(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
-    """A row per word ``position`` and mask: the ``seed``, and the ``context`` of hashed words on both sides."""
+def _seeded(texts: DataFrame, key: str, seeds: SpacedSeeds, masks: Sequence[str]) -> DataFrame:
+    """A row per word ``position`` and ``mask``: the ``seed``, and the ``context`` of hashed words on both sides."""
     padding = F.array_repeat(F.lit(None).cast("long"), seeds.margin)
-    hashed_words = F.transform(words_of(F.lower("text"), TOKEN), lambda word: F.xxhash64(word))
+    hashed_words = F.transform(_words(), lambda word: F.xxhash64(word))
 
     def cut(padded: Column) -> Column:
         n_words = F.size(padded) - 2 * seeds.margin
@@ -93,18 +120,19 @@ def _seeded(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
 
         return F.when(n_words > 0, F.transform(F.sequence(F.lit(0), n_words - 1, F.lit(WORDS_PER_BLOCK)), block))
 
-    def seed(number: int, offsets: list[int]) -> Column:
-        tokens = [F.get("tokens", F.col("place") + seeds.margin + offset) for offset in offsets]
+    def seed(number: int, mask: str) -> Column:
+        tokens = [F.get("tokens", F.col("place") + seeds.margin + offset) for offset in _offsets(mask)]
         return F.when(tokens[-1].isNotNull(), F.xxhash64(F.lit(number), *tokens))
 
     return (
         texts.select(key, F.inline(let(F.concat(padding, hashed_words, padding), cut)))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("tokens") - 2 * seeds.margin - 1)))
-        .withColumn("seed", F.explode(F.array(*[seed(*mask) for mask in enumerate(seeds.offsets)])))
+        .select("*", F.posexplode(F.array(*[seed(*mask) for mask in enumerate(masks)])).alias("mask", "seed"))
         .where(F.col("seed").isNotNull())
         .select(
             key,
             "n_words",
+            "mask",
             "seed",
             (F.col("first") + F.col("place")).alias("position"),
             F.slice("tokens", F.col("place") + 1, 2 * seeds.margin + 1).alias("context"),
@@ -112,9 +140,10 @@ def _seeded(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
-def _possible_hits(seeded: DataFrame, item_seeds: DataFrame) -> DataFrame:
+def _possible_hits(seeded: DataFrame, item_seeds: DataFrame, n_seeds: int) -> DataFrame:
     """Discard, before any shuffle, the seeds that a Bloom filter knows to be absent from the benchmark."""
-    address = F.shiftrightunsigned("seed", 64 - FILTER_ADDRESS_BITS)
+    address_bits = min((n_seeds // SEEDS_PER_FILTER_ROW).bit_length() + 1, MAX_FILTER_ADDRESS_BITS)
+    address = F.shiftrightunsigned("seed", 64 - address_bits)
     first, second, third = [single_bit(F.shiftrightunsigned("seed", shift)) for shift in (0, 6, 12)]
     bits = first.bitwiseOR(second).bitwiseOR(third)
     bloom = item_seeds.groupBy(address.alias("address")).agg(F.bit_or(bits).alias("set_bits"))
@@ -124,9 +153,9 @@ def _possible_hits(seeded: DataFrame, item_seeds: DataFrame) -> DataFrame:
 
 def _hits(seeded: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Join the seeds of both sides. If that takes a shuffle, a seed gets as many tasks as its hits need."""
-    if item_seeds.count() <= seeds.max_broadcast:
+    if (n_seeds := item_seeds.count()) <= seeds.max_broadcast:
         return seeded.join(F.broadcast(item_seeds), "seed")
-    return salted_join(materialize(_possible_hits(seeded, item_seeds)), item_seeds, "seed")
+    return salted_join(materialize(_possible_hits(seeded, item_seeds, n_seeds)), item_seeds, "seed")
 
 
 def _verified_overlap(seeds: SpacedSeeds) -> Column:
@@ -154,43 +183,65 @@ def _overlaps_by_comparing(seeded: DataFrame, item_seeds: DataFrame, seeds: Spac
     return hits.select("row_key", "n_words", "item_id", overlap)
 
 
-def _shape_seeds(seeded: DataFrame, carried: list[str], seeds: SpacedSeeds) -> DataFrame:
+def _shape_seeds(seeded: DataFrame, carried: list[str], seeds: SpacedSeeds, lengths: Sequence[int]) -> DataFrame:
     """For every overlap that could hold one of the seeds: its ``position``, its ``shape`` and a ``seed`` of it all."""
-    leads = seeded.withColumn("lead", F.explode(F.sequence(F.lit(0), F.lit(seeds.window - seeds.shortest_mask))))
+    shapes = sorted({shape for length in lengths for shape in seeds.shapes_for(length)})
+    longest_lead = max(length - len(mask) for length in lengths for mask in seeds.masks_for(length))
+    leads = seeded.withColumn("lead", F.explode(F.sequence(F.lit(0), F.lit(longest_lead))))
     words = F.slice("context", seeds.margin - F.col("lead") + 1, seeds.window).alias("words")
     windows = leads.select(*carried, (F.col("position") - F.col("lead")).alias("position"), words).distinct()
     return (
-        windows.withColumn("shape", F.explode(F.from_json(F.lit(json.dumps(seeds.shapes)), "array<array<int>>")))
+        windows.withColumn("shape", F.explode(F.from_json(F.lit(json.dumps(shapes)), "array<array<int>>")))
         .where(F.get("words", 0).isNotNull() & F.get("words", F.array_max("shape")).isNotNull())
         .withColumn("seed", F.xxhash64("shape", F.transform("shape", lambda offset: F.get("words", offset))))
     )
 
 
-def _overlaps_by_shape(seeded: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _overlaps_by_shape(seeded: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds, lengths: list[int]) -> DataFrame:
     """Both joins have one row per key on the benchmark's side, however many items share it."""
-    items = _shape_seeds(item_seeds.withColumn("position", F.lit(0)), ["item_id", "n_needed"], seeds)
+    items = _shape_seeds(item_seeds.withColumn("position", F.lit(0)), ["item_id", "n_needed"], seeds, lengths)
     proofs = items.where(F.size("shape") == F.col("n_needed")).groupBy("seed").agg(F.min("item_id").alias("item_id"))
-    suspects = _shape_seeds(_hits(seeded, item_seeds.select("seed").distinct(), seeds), ["row_key", "n_words"], seeds)
+    hits = _hits(seeded, item_seeds.select("seed").distinct(), seeds)
+    suspects = _shape_seeds(hits, ["row_key", "n_words"], seeds, lengths)
     overlap = span(F.col("position"), F.col("position") + F.array_max("shape") + 1).alias("overlap")
     spanned = suspects.select("row_key", "n_words", "seed", overlap)
     return _hits(spanned, materialize(proofs), seeds).select("row_key", "n_words", "item_id", "overlap")
 
 
-def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds, lengths: Sequence[int], masks: list[str]) -> DataFrame:
     """Each ``seed`` in each of its contexts, with the first item that has it so and whether it ``is_crowded``."""
-    items = _seeded(benchmark.select("item_id", F.col("text").cast("string")), "item_id", seeds)
-    n_needed = F.least("n_words", F.lit(seeds.n_equal)).alias("n_needed")
+    items = _seeded(benchmark.select("item_id", F.col("text").cast("string")), "item_id", seeds, masks)
+    length = F.least("n_words", F.lit(seeds.window))
+    own_masks = lookup(length, {own: [masks.index(mask) for mask in seeds.masks_for(own)] for own in lengths})
+    n_needed = lookup(length, {own: seeds.n_needed(own) for own in lengths}).alias("n_needed")
+    items = items.where(F.array_contains(own_masks, F.col("mask")))
     contexts = materialize(items.groupBy("seed", "context", n_needed).agg(F.min("item_id").alias("item_id")))
     crowding = contexts.groupBy("seed").agg((F.count("*") > seeds.max_contexts).alias("is_crowded"))
     return materialize(contexts.join(materialize(crowding), "seed"))
 
 
+def _item_lengths(benchmark: DataFrame) -> DataFrame:
+    items = benchmark.select("item_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return items.select("item_id", F.size(_words()).alias("n_words"))
+
+
+def ignored_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that are too short to be searched for, null and empty ones too."""
+    return _item_lengths(benchmark).where(F.col("n_words") < seeds.min_words)
+
+
 def _contaminated(wrapped: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    seeded, item_seeds = _seeded(wrapped, "row_key", seeds), _item_seeds(benchmark, seeds)
+    """The documents are seeded with just those masks that the lengths of the items call for."""
+    n_items = dict(_item_lengths(benchmark).groupBy(F.least("n_words", F.lit(seeds.window))).count().collect())
+    if n_ignored := sum(count for length, count in n_items.items() if length < seeds.min_words):
+        log.warning("%d benchmark items have fewer than %d words and are ignored.", n_ignored, seeds.min_words)
+    lengths = [length for length in sorted(n_items) if length >= seeds.min_words] or [seeds.window]
+    masks = sorted({mask for length in lengths for mask in seeds.masks_for(length)})
+    seeded, item_seeds = _seeded(wrapped, "row_key", seeds, masks), _item_seeds(benchmark, seeds, lengths, masks)
     overlaps = _overlaps_by_comparing(seeded, item_seeds.where("NOT is_crowded"), seeds)
     crowded = item_seeds.where("is_crowded")
     if not crowded.isEmpty():
-        overlaps = overlaps.unionByName(_overlaps_by_shape(seeded, crowded, seeds))
+        overlaps = overlaps.unionByName(_overlaps_by_shape(seeded, crowded, seeds, lengths))
     return overlaps.groupBy("row_key", "n_words").agg(
         F.min("item_id").alias("first_item"), merge_spans(F.collect_set("overlap")).alias("leaked_spans")
     )
@@ -201,8 +252,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
     Returns ``doc_id``, ``n_words``, ``n_leaked_words``, the ``leaked_spans`` in words, and as
     ``first_item`` the smallest id among the items found. Words are runs of letters and digits, in any
-    case. Places beyond the end of a text count as replaced. An item with fewer words than an overlap
-    needs has to occur whole; one shorter than every mask is too short to tell a leak from chance.
+    case; in scripts without spaces, each character is a word. Places beyond the end of a text count as
+    replaced. ``SpacedSeeds`` says what finds a short item. Those that are too short are counted in a
+    warning, and ``ignored_items`` lists them.
 
     Null and empty texts overlap nothing, so empty tables give no rows. Rows with equal id and text
     are reported once, null ids like any other. Texts may be of any length; further columns are ignored.

@@ -119,7 +119,10 @@ def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the documents that share 13 words in a row, up to two of them replaced, with an item of ``benchmark``."""
+    """List the documents that share 13 words in a row, up to two of them replaced, with an item of ``benchmark``.
+
+    Items of 4 to 12 words count if they occur whole, from 7 words on also with one replaced.
+    """
     leaks = find_contamination(read_table(spark, "documents", data_dir), read_table(spark, "benchmark", data_dir))
     spans = F.transform("leaked_spans", lambda leak: F.concat_ws(":", leak["start"], leak["end"]))
     return leaks.withColumn("leaked_spans", F.array_join(spans, ","))
