@@ -1,4 +1,5 @@
 import os
+import random
 from collections import defaultdict
 from pathlib import Path
 
@@ -7,10 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
-from tillbook.llm import jobs
+from tillbook.llm import jobs, tokens
 from tillbook.llm.packing import SEQUENCE_COSTS, best_fit, fill_sequences, pack_documents
-from tillbook.llm.tokens import END_TOKEN, token_count
+from tillbook.llm.tokens import END_TOKEN, token_count, token_ids
 
 COSTS = {64: 80.0, 128: 130.0, 512: 700.0}
 
@@ -39,6 +41,31 @@ def test_items_take_the_tightest_bin_and_bins_open_at_least_cost_and_shrink():
     assert best_fit([60, 60], {64: 80.0, 100: 100.0}) == ([0, 1], [0, 0], [64, 64])
 
 
+def test_best_fit_equals_a_search_of_all_bins_and_comes_close_to_the_cheapest_packing():
+    draw, ratios = random.Random(0), []
+    for n_items in [*range(1, 8)] * 20 + [300] * 5:
+        sizes = sorted((draw.randint(1, draw.choice([40, 128, 512])) for _ in range(n_items)), reverse=True)
+        bins, _, lengths = best_fit(sizes, COSTS)
+        assert (bins, lengths) == brute_force.best_fit(sizes, COSTS)
+        if n_items < 8:
+            ratios.append(sum(map(COSTS.get, lengths)) / brute_force.cheapest_packing(sizes, COSTS))
+    assert min(ratios) == 1 and max(ratios) < 1.25 and sum(ratios) / len(ratios) < 1.02
+
+
+def test_long_texts_get_the_tokenizers_own_ids_whatever_separates_their_words(spark, tokenizer):
+    texts = [prose(9000, 1).replace(" ", gap) for gap in (",", "\t", "", "'s", "  \n", "7")] + ["ab" * 20_001]
+    for text, ids in documents(spark, list(enumerate(texts))).select("text", token_ids(F.col("text"))).collect():
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    assert documents(spark, [(1, " " * 1_500_000)]).select(token_count(F.col("text"))).first()[0] == 1_500_000
+
+
+def test_no_cut_changes_a_token(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "CHARS_PER_CALL", 1)
+    text = "".join(random.Random(0).choices([*"ast'' 1²,\n\t\x1c\x85\xa0é\u0301語😀", "ll", "  "], k=20_000))
+    whole, *parts = tokenizer.encode_batch([text, *tokens._slices(text)], add_special_tokens=False)
+    assert len(parts) > 4000 and [token for part in parts for token in part.ids] == whole.ids
+
+
 def test_every_odd_row_is_packed_alike_under_any_partitioning(spark):
     rows = [
         *ODD_ROWS, *[(doc_id, "y" * (doc_id % 50 * 3)) for doc_id in range(300)], (1, "z" * 511), *[(2, "hot")] * 200
@@ -69,8 +96,8 @@ def test_the_filled_sequences_decode_to_every_odd_row(spark, tokenizer):
         assert sequence.token_ids[sequence.n_tokens :] == [END_TOKEN] * (piece.sequence_length - sequence.n_tokens)
         assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
         by_row[piece.doc_id, piece.text_hash, piece.copy] += sequence.token_ids[piece.offset :][: piece.n_tokens]
-    assert all(tokens.index(END_TOKEN) == len(tokens) - 1 for tokens in by_row.values())
-    decoded = [(doc_id, tokenizer.decode(tokens[:-1])) for (doc_id, *_), tokens in by_row.items()]
+    assert all(ids.index(END_TOKEN) == len(ids) - 1 for ids in by_row.values())
+    decoded = [(doc_id, tokenizer.decode(ids[:-1])) for (doc_id, *_), ids in by_row.items()]
     assert in_order(decoded) == in_order((doc_id, text or "") for doc_id, text in ODD_ROWS)
 
 

@@ -73,7 +73,8 @@ def pack_documents(
 
     A null or empty text is just its end token. Every row is packed: null ids like any other, and rows
     of equal id and ``text_hash`` under different numbers of ``copy``. Equal sizes are taken by id, so the
-    result does not depend on the partitioning. Further columns are ignored; an empty table gives no rows.
+    result does not depend on the partitioning. Very long texts are tokenised as ``token_count`` says.
+    Further columns are ignored; an empty table gives no rows.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("costs needs at least one sequence length, and lengths and costs must be positive.")

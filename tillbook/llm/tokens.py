@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,19 +24,33 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHARS_PER_CALL = 2**14
 
 
+# A place at which that split ends a piece, whatever stands further off: after letters, digits or other signs.
+_PIECE_END = regex.compile(r"\p{L}(?!\p{L})|\p{N}(?!\p{N})|\P{White_Space}(?=\p{White_Space})")
+
+# The tokenizer's own split overflows its stack on about a million blanks in a row.
+MAX_BLANKS = 2**19
+_ENDLESS_BLANKS = regex.compile(rf"\p{{White_Space}}{{1,{MAX_BLANKS + 1}}}")
+
+
 def _slices(text: str) -> Iterator[str]:
-    """Cut a long text between words, where no token can reach across; an endless word is cut where it must be."""
+    """Cut a long text where no token can reach across, and otherwise only in more than ``MAX_BLANKS`` blanks."""
     start = 0
     while len(text) - start > CHARS_PER_CALL:
-        head = text[start : start + CHARS_PER_CALL]
-        head = head[: max(head.rfind(" "), head.rfind("\n"), 0)].rstrip() or head
-        yield head
-        start += len(head)
+        middle = start + CHARS_PER_CALL
+        blanks = _ENDLESS_BLANKS.match(text, middle)
+        found = blanks if blanks and len(blanks[0]) > MAX_BLANKS else _PIECE_END.search(text, middle)
+        if found is None:
+            break
+        yield text[start : found.end()]
+        start = found.end()
     yield text[start:]
 
 
-def _rank_file(vocabulary: str | None) -> bytes:
-    return Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+def vocabulary_path(vocabulary: str | None = None) -> Path:
+    """The given rank file, or else the default one in the folder ``TOKENIZER_DIR``."""
+    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a rank file, or set TOKENIZER_DIR to a folder that holds {DEFAULT_VOCABULARY}.")
+    return Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
 
 
 def _encoder(rank_file: bytes) -> Callable[[pa.Scalar], Iterator[list[int]]]:
@@ -49,9 +64,10 @@ def token_count(text: Column, vocabulary: str | None = None) -> Column:
     """The number of tokens of a text, 0 for null.
 
     ``vocabulary`` is a rank file on the submitting machine, by default in the folder ``TOKENIZER_DIR``.
-    It travels with the tasks. The names of special tokens are ordinary text.
+    It travels with the tasks. The names of special tokens are ordinary text. A text of any length gets the
+    tokenizer's own tokens, except that half a million blanks in a row, which can crash it, are taken in parts.
     """
-    rank_file = _rank_file(vocabulary)
+    rank_file = vocabulary_path(vocabulary).read_bytes()
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -64,7 +80,7 @@ def token_count(text: Column, vocabulary: str | None = None) -> Column:
 
 def token_ids(text: Column, vocabulary: str | None = None) -> Column:
     """The ids of the tokens that ``token_count`` counts."""
-    rank_file = _rank_file(vocabulary)
+    rank_file = vocabulary_path(vocabulary).read_bytes()
 
     @F.arrow_udf("array<int>")
     def list_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
