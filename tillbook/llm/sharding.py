@@ -2,6 +2,8 @@
 
 Balanced label propagation (Ugander and Backstrom, 2013): linked documents start out evenly spread and
 move, step by step, to the shard that holds most of their neighbours, as far as its capacity allows.
+Two heavy hubs in one shard would compete for its quota, and neither would gain by leaving. So such a hub
+starts in a shard that has room for all documents that hang on it alone, and takes them along.
 Documents without links cut no edge anywhere, so they are placed last and level the shards.
 
 Decisions are taken for lots, which are hash buckets of documents. Only their totals leave the
@@ -65,6 +67,23 @@ def _level(rows: DataFrame, loads: Sequence[int]) -> tuple[DataFrame, list[int]]
     return in_lots.join(F.broadcast(placed), "lot").drop("lot"), loads
 
 
+def _spread(nodes: DataFrame, n_shards: int, capacity: float) -> tuple[DataFrame, list[int]]:
+    """The nodes' first ``shard``, and the loads. Heavy stars go first, each whole into the lightest shard if it fits.
+
+    A star is heavy if it weighs more than a lot does on average, so there are no more of them than lots.
+    """
+    stars = nodes.groupBy("hub").agg(F.sum("size").alias("size")).where(F.col("size") > capacity / LOTS_PER_SHARD)
+    loads, homes = [0] * n_shards, {}
+    for size, hub in sorted(stars.select("size", "hub").collect(), reverse=True):
+        if min(loads) + size <= capacity:
+            homes[hub] = loads.index(min(loads))
+            loads[homes[hub]] += size
+    hubs, shards = pa.array(homes, pa.int64()), pa.array(homes.values(), pa.int32())
+    housed = nodes.join(F.broadcast(local_frame(nodes.sparkSession, hub=hubs, shard=shards)), "hub", "left").drop("hub")
+    others, loads = _level(housed.where(F.col("shard").isNull()).drop("shard"), loads)
+    return others.unionByName(housed.where(F.col("shard").isNotNull())), loads
+
+
 def _with_wishes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add the ``target`` shard with most of a node's neighbours, and the ``gain`` in links of moving there.
 
@@ -124,6 +143,8 @@ def _propagate(
             permits = local_frame(nodes.sparkSession, **columns).withColumn("is_granted", F.lit(True))
             shard = F.when(F.col("is_granted") & (F.col("gain") > 0), F.col("target")).otherwise(F.col("shard"))
             nodes = wishes.join(F.broadcast(permits), lot_key, "left").withColumn("shard", shard).select(*nodes.columns)
+    else:
+        log.warning("Propagation was not seen to settle in %d steps; more may cut fewer links.", max_steps)
     return nodes, loads
 
 
@@ -153,7 +174,8 @@ def shard_documents(
     ``links`` has ``doc_id`` and ``neighbour``, in either direction. ``size`` is the text's UTF-8 bytes
     plus one for a separator, and ``slot`` numbers a shard's rows from 0 without gaps. No move takes a
     shard more than ``tolerance`` above the mean size, so a group that outgrows a shard is split.
-    Propagation ends when no allowed move gains a link, or after ``max_steps``.
+    Propagation ends when no allowed move gains a link, or with a warning after ``max_steps``;
+    ``cut_links`` lists what is left.
 
     A null text counts as empty. Every row gets a slot of its own, repeated ones too, and linked rows
     that share an id stay together. Links that repeat, loop, or name a null or unknown id are ignored.
@@ -171,16 +193,28 @@ def shard_documents(
         lambda: materialize(links.where(ends[0] != ends[1]).select(F.inline(both_ways)).distinct()),
     )
     sizes = rows.groupBy("doc_id").agg(F.sum("size").alias("size"))
-    nodes = materialize(edges.groupBy("doc_id").agg(F.count("*").alias("n_rows")).join(sizes, "doc_id"))
+    hub = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(F.col("doc_id")).alias("hub")
+    nodes = materialize(edges.groupBy("doc_id").agg(F.count("*").alias("n_rows"), hub).join(sizes, "doc_id"))
     capacity = (1 + tolerance) * (rows.agg(F.sum("size")).first()[0] or 0) / n_shards
 
-    spread, loads = _level(nodes, [0] * n_shards)
+    spread, loads = _spread(nodes, n_shards, capacity)
     settled, loads = _propagate(spread, edges, loads, capacity, max_steps)
     rows = materialize(rows.join(settled.select("doc_id", "shard"), "doc_id", "left"))
     unlinked, _ = _level(rows.where(F.col("shard").isNull()).drop("shard"), loads)
     return _with_slots(rows.where(F.col("shard").isNotNull()).unionByName(unlinked), n_shards)
 
 
+def cut_links(manifest: DataFrame, links: DataFrame) -> DataFrame:
+    """The links whose ``doc_id`` and ``neighbour`` lie in different shards, with ``shard`` and ``other_shard``."""
+    links = links.select(F.col("doc_id").cast("long"), F.col("neighbour").cast("long")).dropna()
+    ends = links.select(F.explode(F.array("doc_id", "neighbour")).alias("doc_id"))
+    homes = ends.unionByName(manifest.select("doc_id", "shard"), allowMissingColumns=True).groupBy("doc_id")
+    homes = materialize(homes.agg(F.min("shard").alias("shard"), F.count("*").alias("n_rows")))
+    other_homes = homes.withColumnsRenamed({"doc_id": "neighbour", "shard": "other_shard"})
+    placed = look_up(look_up(links, homes, "doc_id", "shard"), other_homes, "neighbour", "other_shard")
+    return placed.where(F.col("shard") != F.col("other_shard"))
+
+
 def write_shards(docs: DataFrame, manifest: DataFrame, folder: str) -> None:
     """Store the rows in the shards of their ``manifest``, as Parquet in a ``folder`` that must not exist yet.
 
