@@ -5,15 +5,19 @@ the last return the columns that they were given: further ones, whatever their n
 them pass untouched. Texts of any length are judged whole, and an empty table stays empty.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook import __version__
 from tillbook.llm.decontamination import drop_contaminated
 from tillbook.llm.jobs import read_table
 from tillbook.llm.line_dedup import drop_common_lines
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.quality_rules import drop_low_quality
 from tillbook.llm.simhash import drop_near_duplicates
+from tillbook.llm.tokens import vocabulary_path
 from tillbook.sources import files
 from tillbook.sources.storage import Output
 
@@ -56,6 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Give the tokens of every row a place in a training sequence.
 
     A null or empty text has just its end token. Repeated rows and null ids are packed like any other.
+    Long texts get the tokenizer's own tokens; only half a million blanks in a row are taken in parts.
     """
     return pack_documents(docs)
 
@@ -70,14 +75,15 @@ STAGES = [
 
 
 def _refuse_other_inputs(output: Output, sf_dir: str) -> None:
-    """Note which inputs the folder's stages are made of, so that they never stand in for those of others."""
+    """Note what the folder's stages are made of and with, so that they never stand in for others."""
     tables = [files.join(sf_dir, f"{name}.parquet") for name in ("documents", "benchmark")]
-    inputs = "\n".join(files.version_of(output.spark, table) for table in tables)
-    noted = files.read_text(output.spark, output.path("_inputs"))
-    if not noted:
-        files.write_text(output.spark, output.path("_inputs"), inputs)
-    elif noted != inputs:
-        raise ValueError(f"{output.folder} holds the stages of other inputs; name a new folder.")
+    operators = [drop_low_quality, drop_common_lines, drop_near_duplicates, drop_contaminated, pack_documents]
+    output.pin_settings(
+        inputs=[files.version_of(output.spark, table) for table in tables],
+        version=__version__,
+        settings=[setting for operator in operators for setting in operator.__defaults__ if not callable(setting)],
+        vocabulary=hashlib.sha256(vocabulary_path().read_bytes()).hexdigest(),
+    )
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +91,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
     Each stage's result is written as Parquet under the stage's name, and the next stage reads it from
     there. A run with the ``out_dir`` of one that stopped goes on after its last finished stage, and is
-    refused if the inputs have changed since.
+    refused if the inputs, the operators' settings, the vocabulary or the library's version have changed since.
     """
     output = Output.for_job(spark, "corpus_pipeline", out_dir)
     if out_dir:
