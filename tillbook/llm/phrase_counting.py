@@ -14,6 +14,7 @@ phrases counted in its first cycle, with the same result.
 import logging
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -107,58 +108,66 @@ def _walk(chunk: dict, timetable: np.ndarray, max_words: int) -> Iterator[tuple[
         since = np.maximum(_frequent_since(timetable, keys), opened)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch[place : place + 1].to_pylist()[0] for batch in batches for place in range(len(batch)))
+def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
+    """The chunks one by one, grouped by the hash of the file that holds them."""
+    chunks = (batch[place : place + 1].to_pylist()[0] for batch in batches for place in range(len(batch)))
+    return groupby(chunks, lambda chunk: chunk["file"])
 
 
 def _count_shard(shard: DataFrame, timetable: Broadcast, open_steps: range, max_words: int) -> DataFrame:
-    """How often, ``n``, the shard holds each phrase whose counter was ``opened`` at one of the steps."""
+    """How often, ``n``, each ``file`` of the shard holds the phrases whose counters ``opened`` at one of the steps."""
 
-    def tally(pending: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    def tally(pending: dict[int, list[np.ndarray]], file: int) -> Iterator[pa.RecordBatch]:
         while pending:
             step, parts = pending.popitem()
             keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.record_batch({"key": keys.view(np.int64), "opened": np.full(len(keys), step), "n": counts})
+            constants = {"opened": np.full(len(keys), step), "file": np.full(len(keys), file)}
+            yield pa.record_batch({"key": keys.view(np.int64), "n": counts} | constants)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, n_pending = defaultdict(list), 0
-        for chunk in _chunks(batches):
-            for counted, _ in _walk(chunk, timetable.value, max_words):
+        for file, chunks in _files(batches):
+            pending, n_pending = defaultdict(list), 0
+            for counted, _ in (runs for chunk in chunks for runs in _walk(chunk, timetable.value, max_words)):
                 for step in open_steps:
                     pending[step].append(counted.keys[counted.steps == step])
                     n_pending += len(pending[step][-1])
-            if n_pending >= KEYS_PER_TALLY:
-                yield from tally(pending)
-                n_pending = 0
-        yield from tally(pending)
+                if n_pending >= KEYS_PER_TALLY:
+                    yield from tally(pending, file)
+                    n_pending = 0
+            yield from tally(pending, file)
 
-    return shard.select("hashes", "codes").mapInArrow(count, "key long, opened long, n long")
+    return shard.select("file", "hashes", "codes").mapInArrow(count, "key long, n long, opened long, file long")
 
 
-def _spell(chunks: DataFrame, timetable: Broadcast, max_words: int) -> DataFrame:
-    """The ``lang`` and ``phrase`` behind the keys that the timetable holds."""
+def _spell(chunks: DataFrame, counters: DataFrame, timetable: np.ndarray, max_words: int) -> DataFrame:
+    """Add the ``lang`` and ``phrase`` behind each frequent counter's key.
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = defaultdict(lambda: np.zeros(0, np.uint64))
-        for chunk in _chunks(batches):
+    Nearly all files hold a frequent phrase. A second table like the timetable asks just the counter's own for it.
+    """
+    roster = np.full(len(timetable), NEVER, np.uint8)
+    roster[_slots_of(counters.select(F.col("key").bitwiseXOR(F.col("file")).alias("key")), len(roster))] = 0
+    shipped = chunks.sparkSession.sparkContext.broadcast((timetable, roster))
+
+    def spell_file(file: int, chunks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        (timetable, roster), spelled = shipped.value, np.zeros(0, np.int64)
+        for chunk in chunks:
             vocabulary = pc.split_pattern(pa.scalar(chunk["vocabulary"]), b" ").values
             places = np.frombuffer(chunk["codes"], np.int32) >> 1
-            for _, frequent in _walk(chunk, timetable.value, max_words):
-                known = spelled[frequent.length][-KEYS_PER_TALLY // max_words :]
-                numbers = pa.array(np.concatenate([known, frequent.keys])).dictionary_encode().indices.to_numpy()
-                new = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1)[len(known) :])
-                spelled[frequent.length] = np.concatenate([known, frequent.keys[new]])
-                words = [vocabulary.take(places[frequent.starts[new] + step]) for step in range(frequent.length)]
-                yield pa.record_batch(
-                    {
-                        "key": frequent.keys[new].view(np.int64),
-                        "lang": pa.repeat(chunk["lang"], len(new)),
-                        "phrase": pc.binary_join_element_wise(*words, b" "),
-                    }
-                )
+            for _, frequent in _walk(chunk, timetable, max_words):
+                asked = np.flatnonzero(_frequent_since(roster, frequent.keys.view(np.int64) ^ file) != NEVER)
+                keys, firsts = np.unique(frequent.keys[asked].view(np.int64), return_index=True)
+                is_new = np.isin(keys, spelled, assume_unique=True, invert=True)
+                keys, starts = keys[is_new], frequent.starts[asked[firsts[is_new]]]
+                spelled = np.concatenate([spelled, keys])
+                words = [vocabulary.take(places[starts + step]) for step in range(frequent.length)]
+                phrases = pc.binary_join_element_wise(*words, b" ")
+                yield pa.record_batch({"key": keys, "lang": pa.repeat(chunk["lang"], len(keys)), "phrase": phrases})
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (spelled for file in _files(batches) for spelled in spell_file(*file))
 
     spelled = chunks.drop("shard").mapInArrow(spell, "key long, lang string, phrase binary")
-    return spelled.withColumn("phrase", F.col("phrase").cast("string")).distinct()
+    return spelled.withColumn("phrase", F.col("phrase").cast("string")).distinct().join(counters, "key")
 
 
 def _slots_of(counters: DataFrame, n_slots: int) -> np.ndarray:
@@ -180,6 +189,7 @@ def count_frequent_phrases(docs: DataFrame, min_count: int, max_words: int, n_sh
     if min(min_count, max_words, n_shards) < 1 or n_shards * (max_words + 1) >= NEVER:
         raise ValueError(f"All settings must be at least 1, and n_shards * (max_words + 1) below {NEVER}.")
     spark, chunks = docs.sparkSession, materialize(_encode(docs, n_shards), partition_by="shard")
+    chunks = chunks.withColumn("file", F.xxhash64("_metadata.file_path"))
     totals = materialize(chunks.groupBy("lang").agg(F.lit("").alias("phrase"), F.sum("n_words").alias("n")))
     n_wanted = SLOTS_PER_FREQUENT_WORD * (totals.agg(F.sum("n")).first()[0] or 0) // min_count
     timetable = np.full(2 ** sorted([*TIMETABLE_BITS, n_wanted.bit_length() - 1])[1], NEVER, np.uint8)
@@ -191,7 +201,9 @@ def count_frequent_phrases(docs: DataFrame, min_count: int, max_words: int, n_sh
         counts = counts.withColumn("n_before", F.lit(0).cast("long"))
         if counters is not None:
             counts = counts.unionByName(counters.withColumn("n_before", F.col("n")))
-        counts = counts.groupBy("key", "opened").agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before"))
+        counts = counts.groupBy("key", "opened").agg(
+            F.sum("n").alias("n"), F.sum("n_before").alias("n_before"), F.min("file").alias("file")
+        )
         is_frequent, stays_open = F.col("n") >= min_count, F.col("opened") + n_shards > step + 1
         counters = materialize(counts.where(is_frequent | stays_open))
         shipped.unpersist()
@@ -205,5 +217,4 @@ def count_frequent_phrases(docs: DataFrame, min_count: int, max_words: int, n_sh
             last_opening = step
         log.info("Step %d fills %d further slots of %d with frequent phrases.", step, len(slots), len(timetable))
 
-    spelled = _spell(chunks, spark.sparkContext.broadcast(timetable), max_words)
-    return spelled.join(counters.where(is_frequent), "key").select(*totals.columns).unionByName(totals)
+    return _spell(chunks, counters.where(is_frequent), timetable, max_words).select(*totals.columns).union(totals)
