@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.support.batches import by_bytes
+from tillbook.llm.support.batches import portions
 from tillbook.llm.support.words import extend_hashes, hash_words, scramble, split_words
 from tillbook.sources.storage import materialize
 
@@ -35,8 +35,8 @@ STOPS = b".,;:!?\n\x0b\x0c\r"
 
 N_SHARDS = 3
 BYTES_PER_CHUNK = 2**21
-BYTES_PER_DEAL = 2**24
-KEYS_PER_TALLY = 2**22
+KEYS_PER_TALLY = 2**21
+ROWS_PER_BATCH = 2**14
 
 # The timetable has a byte per slot, and a phrase takes two slots.
 SLOTS_PER_FREQUENT_WORD = 8
@@ -75,11 +75,12 @@ def _encode(docs: DataFrame, n_shards: int) -> DataFrame:
         }
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", BYTES_PER_DEAL):
-            batch = batch.sort_by([("shard", "ascending"), ("salt", "ascending")])
-            changes = np.flatnonzero(np.diff(batch["shard"]) | np.diff(batch["salt"])) + 1
-            alike = [batch[start:end] for start, end in zip([0, *changes], [*changes, len(batch)])]
-            yield from (pa.record_batch(encode_chunk(rows)) for rows in by_bytes(alike, "text", BYTES_PER_CHUNK))
+        for batch in batches:
+            shards, salts = batch["shard"].to_numpy(), batch["salt"].to_numpy()
+            order, sizes = np.lexsort([salts, shards]), pc.binary_length(batch["text"]).to_numpy()
+            for alike in np.split(order, np.flatnonzero(np.diff(shards[order]) | np.diff(salts[order])) + 1):
+                for some in portions(sizes[alike], BYTES_PER_CHUNK):
+                    yield pa.record_batch(encode_chunk(batch.take(alike[some])))
 
     shard = F.pmod(F.hash("text"), F.lit(n_shards)).alias("shard")
     return docs.select(shard, "lang", F.xxhash64("lang").alias("salt"), "text").mapInArrow(encode, CHUNK_SCHEMA)
@@ -121,8 +122,9 @@ def _count_shard(shard: DataFrame, timetable: Broadcast, open_steps: range, max_
         while pending:
             step, parts = pending.popitem()
             keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-            constants = {"opened": np.full(len(keys), step), "file": np.full(len(keys), file)}
-            yield pa.record_batch({"key": keys.view(np.int64), "n": counts} | constants)
+            for some in (slice(start, start + ROWS_PER_BATCH) for start in range(0, len(keys), ROWS_PER_BATCH)):
+                constants = {"opened": np.full_like(counts[some], step), "file": np.full_like(counts[some], file)}
+                yield pa.record_batch({"key": keys[some].view(np.int64), "n": counts[some]} | constants)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, chunks in _files(batches):
