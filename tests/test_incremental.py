@@ -42,16 +42,17 @@ def test_one_report_reads_one_partition_and_no_raw_sales(spark, tmp_path, monkey
 
 
 def test_a_hundred_of_many_thousand_stores_cost_a_small_share_of_the_rows(spark, tmp_path, monkeypatch):
-    # Stores and pages are both a twentieth of their usual size.
-    monkeypatch.setitem(PAGE_OPTIONS, "parquet.page.row.count.limit", 100)
-    spark, n_stores, n_rows_per_store = spark.newSession(), 6000, 75
-    spark.conf.set("spark.sql.adaptive.enabled", False)
+    # Stores and pages are both a tenth of their usual size.
+    monkeypatch.setitem(PAGE_OPTIONS, "parquet.page.row.count.limit", 200)
+    spark, n_stores, n_rows_per_store = spark.newSession(), 6000, 150
     day = F.date_add(F.lit(week(0)), (F.col("id") / n_stores).cast("int")).alias("week_date")
     keys = (F.col("id") % n_stores).alias("store"), F.lit(1).alias("dept"), day
     rows = spark.range(n_stores * n_rows_per_store).select(*keys)
     table = KeyedTable(Output(spark, str(tmp_path)), SALES_KEY, rows.schema, partitioned_by="store")
     table.replace(rows)
 
+    # An adaptive plan would hide its scans.
+    spark.conf.set("spark.sql.adaptive.enabled", False)
     wanted = range(7, n_stores, 60)
     counts = table.read_around(frame(spark, [(store,) for store in wanted], "store long")).groupBy("store").count()
     assert dict(counts.collect()) == dict.fromkeys(wanted, n_rows_per_store)

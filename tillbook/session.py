@@ -43,6 +43,19 @@ def build_session(app_name: str = "tillbook", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Let a setting hold for a while, unless the session has a value of its own, and then leave it as it was."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def local_frame(spark: SparkSession, **columns: Any) -> DataFrame:
     """A DataFrame of a few values at hand. Via Arrow, the planner knows its size and runs no job."""
     return spark.createDataFrame(pa.table(columns))

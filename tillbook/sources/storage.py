@@ -39,7 +39,7 @@ def _fresh_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None, options: Mapping | None = None) -> DataFrame:
     """Compute a frame once into the shared folder and return a scan of it.
 
     For frames that several passes read. Unlike a cache, the table survives the loss of executors,
@@ -48,7 +48,7 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = _fresh_folder(spark, "stage")
-    frame.write.parquet(path, "errorifexists", partition_by)
+    frame.write.options(**options or {}).parquet(path, "errorifexists", partition_by)
     files.remove_on_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
 

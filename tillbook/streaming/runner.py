@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillbook.session import RECOMMENDED_SETTINGS, STATE_STORE_SETTING
+from tillbook.session import RECOMMENDED_SETTINGS, STATE_STORE_SETTING, default_setting
 from tillbook.sources import files
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.storage import COMMIT_MARKER, Output
@@ -37,14 +37,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 
     A stream copies the session's settings when it starts, so the session is left as it was.
     """
-    with _STARTING:
-        if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-            return writer.start()
-        spark.conf.set(STATE_STORE_SETTING, RECOMMENDED_SETTINGS[STATE_STORE_SETTING])
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(STATE_STORE_SETTING)
+    with _STARTING, default_setting(spark, STATE_STORE_SETTING, RECOMMENDED_SETTINGS[STATE_STORE_SETTING]):
+        return writer.start()
 
 
 def run_streams(spark: SparkSession, writers: Sequence[DataStreamWriter], poll_seconds: int | None) -> None:
