@@ -75,8 +75,7 @@ def mine_collocations(
         F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED_LANGUAGE)).alias("lang"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    phrases = materialize(count_frequent_phrases(texts, min_count, max_words, n_shards))
-    phrases = phrases.withColumn("words", F.split("phrase", " "))
+    phrases = count_frequent_phrases(texts, min_count, max_words, n_shards).withColumn("words", F.split("phrase", " "))
     candidates = materialize(_outside_longer_ones(phrases.where(F.size("words") > 1), absorbing_percent))
     counted = _with_part_counts(candidates, phrases)
     weakest = F.array_min(F.transform(F.sequence(F.lit(1), F.array_max(F.map_keys("counts"))), _score_of_cut))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.support.batches import portions
 from tillbook.llm.support.words import extend_hashes, hash_words, scramble, split_words
+from tillbook.session import default_setting
 from tillbook.sources.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -34,10 +35,15 @@ log = logging.getLogger(__name__)
 STOPS = b".,;:!?\n\x0b\x0c\r"
 
 N_SHARDS = 3
-BYTES_PER_CHUNK = 2**21
+BYTES_PER_CHUNK = 2**20
 KEYS_PER_TALLY = 2**21
 ROWS_PER_BATCH = 2**14
 
+# Arrow batches and Parquet pages are sized for small rows. Dozens of chunks in one would take buffers outside
+# the heap, of which an executor keeps ever more over the many scans.
+ARROW_BATCH_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+PAGE_OPTIONS = {"parquet.page.size.row.check.min": 1}
+
 # The timetable has a byte per slot, and a phrase takes two slots.
 SLOTS_PER_FREQUENT_WORD = 8
 TIMETABLE_BITS = (12, 26)
@@ -182,16 +188,8 @@ def _slots_of(counters: DataFrame, n_slots: int) -> np.ndarray:
     return found["word"].to_numpy()[places >> 6] << 6 | places & 63
 
 
-def count_frequent_phrases(docs: DataFrame, min_count: int, max_words: int, n_shards: int = N_SHARDS) -> DataFrame:
-    """Per ``lang``, every ``phrase`` of up to ``max_words`` words whose count ``n`` reaches ``min_count``.
-
-    ``docs`` has a ``lang`` and a ``text``, neither null. The empty phrase stands for all words of its language.
-    Every step's counters are stored, so a lost executor costs a part of one step.
-    """
-    if min(min_count, max_words, n_shards) < 1 or n_shards * (max_words + 1) >= NEVER:
-        raise ValueError(f"All settings must be at least 1, and n_shards * (max_words + 1) below {NEVER}.")
-    spark, chunks = docs.sparkSession, materialize(_encode(docs, n_shards), partition_by="shard")
-    chunks = chunks.withColumn("file", F.xxhash64("_metadata.file_path"))
+def _count_in_cycles(chunks: DataFrame, min_count: int, max_words: int, n_shards: int) -> DataFrame:
+    spark, chunks = chunks.sparkSession, chunks.withColumn("file", F.xxhash64("_metadata.file_path"))
     totals = materialize(chunks.groupBy("lang").agg(F.lit("").alias("phrase"), F.sum("n_words").alias("n")))
     n_wanted = SLOTS_PER_FREQUENT_WORD * (totals.agg(F.sum("n")).first()[0] or 0) // min_count
     timetable = np.full(2 ** sorted([*TIMETABLE_BITS, n_wanted.bit_length() - 1])[1], NEVER, np.uint8)
@@ -220,3 +218,16 @@ def count_frequent_phrases(docs: DataFrame, min_count: int, max_words: int, n_sh
         log.info("Step %d fills %d further slots of %d with frequent phrases.", step, len(slots), len(timetable))
 
     return _spell(chunks, counters.where(is_frequent), timetable, max_words).select(*totals.columns).union(totals)
+
+
+def count_frequent_phrases(docs: DataFrame, min_count: int, max_words: int, n_shards: int = N_SHARDS) -> DataFrame:
+    """Per ``lang``, every ``phrase`` of up to ``max_words`` words whose count ``n`` reaches ``min_count``.
+
+    ``docs`` has a ``lang`` and a ``text``, neither null. The empty phrase stands for all words of its language.
+    The result and every step's counters are stored, so a lost executor costs a part of one step.
+    """
+    if min(min_count, max_words, n_shards) < 1 or n_shards * (max_words + 1) >= NEVER:
+        raise ValueError(f"All settings must be at least 1, and n_shards * (max_words + 1) below {NEVER}.")
+    chunks = materialize(_encode(docs, n_shards), "shard", PAGE_OPTIONS)
+    with default_setting(docs.sparkSession, *ARROW_BATCH_SETTING):
+        return materialize(_count_in_cycles(chunks, min_count, max_words, n_shards))
