@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, with_replaced
-from tillbook.llm import jobs, shared_passages
+from tillbook.llm import jobs, shared_passages, substring_dedup
 from tillbook.llm.run_length_index import RunLengthIndex, Strings
 from tillbook.llm.substring_dedup import SHARD_BYTES, drop_repeated_substrings, remove_repeated_substrings
 
@@ -66,6 +66,29 @@ def test_kept_bytes_equal_brute_force_even_if_groups_outgrow_the_shards(spark, s
     )
 
 
+def test_a_crowded_template_is_settled_by_the_index_window_by_window(spark, monkeypatch):
+    # The phrase is just shorter than a window, so many different windows share its anchors.
+    phrase, draw = "this notice is shown on each page of the site:", random.Random(0)
+
+    def framed(letters: str) -> str:
+        return "".join([*draw.choices(letters, k=4), phrase, *draw.choices(letters, k=4)])
+
+    rows = [(doc_id, framed("abcdefghijklmnop" if doc_id % 2 else "ab")) for doc_id in range(5000)]
+    rows += [(-1, f"ab{phrase}ab" * 100), (5000, f"ab{phrase}ab" * 100), (7, framed("ab")), (7, framed("ab"))]
+    search, n_repeats = substring_dedup._search, []
+
+    def counted_search(*arguments):
+        repeats, in_question = search(*arguments)
+        n_repeats.append(repeats.count())
+        return repeats, in_question
+
+    monkeypatch.setattr(substring_dedup, "_search", counted_search)
+    found = remove_repeated_substrings(documents(spark, rows), shard_bytes=3000).collect()
+    expected = brute_force.without_earlier_strings(rows, 50)
+    assert in_order((row.doc_id, bytes(row.kept_bytes)) for row in found) == in_order(expected)
+    assert len(n_repeats) >= 4 and all(n_repeats)
+
+
 def test_short_windows_on_a_tiny_alphabet_in_many_batches_and_buckets(spark, monkeypatch):
     monkeypatch.setattr(shared_passages, "BYTES_PER_TALLY", 300)
     draw = random.Random(0)

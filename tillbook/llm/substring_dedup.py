@@ -3,10 +3,11 @@
 One index of the whole corpus would fit no machine. Instead, the passages that can repeat each other
 are grouped and dealt into small shards, and each shard is searched with run-length indexes of its
 own. A group too large for a shard is searched in parts, which removes the bulk of its copies; what no
-part found repeated is regrouped by longer anchors and searched again.
+part found repeated is regrouped by longer anchors and searched again, and at last window by window.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tillbook.sources.storage import materialize, release_shuffles
 
 MIN_BYTES = 50
 SHARD_BYTES = 2**20
+MIN_SHARD_WINDOWS = 32
 
 FINDING_SCHEMA = f"row_key {ROW_KEY_TYPE}, start long, end long, bytes binary"
 
@@ -84,14 +86,25 @@ def _search(passages: DataFrame, window: int, shard_bytes: int) -> tuple[DataFra
     return findings.where(F.col("bytes").isNull()).drop("bytes"), findings.where(F.col("bytes").isNotNull())
 
 
-def _later_windows(passages: DataFrame, window: int) -> DataFrame:
-    """Settle what even the longer anchors leave crowded, by taking each window as its own anchor."""
+def _search_windows(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """The repeated spans of what even the longer anchors leave crowded, routed by a hash of each whole window.
+
+    A document sends each of its distinct windows once, and a part leaves only the window's first holder in
+    question. Every pass thus divides a crowded group by the number of windows that fit a part.
+    """
     offsets = passages.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("bytes") - window)))
     content = F.substr("bytes", F.col("offset") + 1, F.lit(window)).alias("bytes")
-    windows = offsets.select("row_key", (F.col("start") + F.col("offset")).alias("start"), content)
-    holders = windows.groupBy("bytes").agg(F.min("row_key.doc_id").alias("first_holder"), F.count("*").alias("n_rows"))
-    compared = look_up(windows, materialize(holders.where(F.col("n_rows") > 1)), "bytes", "first_holder")
-    later = compared.where(F.col("row_key.doc_id") > F.col("first_holder"))
+    windows = offsets.select("row_key", "row_key.doc_id", (F.col("start") + F.col("offset")).alias("start"), content)
+    firsts = windows.groupBy("doc_id", "bytes").agg(F.min(F.struct("row_key", "start")).alias("first"))
+    sent = _stored(firsts.select("doc_id", "bytes", "first.*"))
+
+    found, in_question = [], sent
+    while not in_question.isEmpty():
+        routed = in_question.withColumn("route", F.xxhash64("bytes"))
+        repeats, in_question = _search(routed, window, max(shard_bytes, MIN_SHARD_WINDOWS * window))
+        found.append(repeats)
+    repeated = sent.join(reduce(DataFrame.unionByName, found), ["row_key", "start"], "left_semi")
+    later = windows.join(repeated, ["doc_id", "bytes"], "left_semi")
     return later.select("row_key", "start", (F.col("start") + window).alias("end"))
 
 
@@ -117,7 +130,7 @@ def _repeated_spans(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame
         further_repeats, in_question = _search(regrouped, window, shard_bytes)
         repeats = repeats.unionByName(further_repeats)
     if not in_question.isEmpty():
-        repeats = repeats.unionByName(_later_windows(in_question, window))
+        repeats = repeats.unionByName(_search_windows(in_question, window, shard_bytes))
     spans = F.collect_set(span(F.col("start"), F.col("end")))
     return materialize(repeats.groupBy("row_key").agg(merge_spans(spans).alias("removed_spans")))
 
