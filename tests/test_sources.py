@@ -7,9 +7,10 @@ from pyspark.errors import PySparkException
 
 from tests.builders import frame
 from tillbook.plans.preparation import load_master_panel
+from tillbook.sources import files
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.schemas import SALES
-from tillbook.sources.storage import Output, materialize, shared_folder
+from tillbook.sources.storage import Output, discard, materialize, shared_folder
 from tillbook.sources.tables import read_sales
 
 PAIRS = "key long, value string"
@@ -82,6 +83,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_only_intermediate_tables_can_be_discarded(spark, tmp_path):
+    earlier = materialize(spark.range(3))
+    later, result = materialize(earlier.where("id > 0")), Output(spark, str(tmp_path)).write("result", earlier)
+    for other in (result, later.select("id"), spark.read.parquet(*later.inputFiles())):
+        with pytest.raises(ValueError, match="materialize"):
+            discard(later, other)
+    discard(earlier)
+    assert not any(files.exists(spark, path) for path in earlier.inputFiles())
+    assert (later.count(), result.count()) == (2, 3)
+
+
 def test_a_session_without_a_checkpoint_folder_uses_its_warehouse():
     chosen = []
     context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

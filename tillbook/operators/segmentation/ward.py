@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.ranking import with_positions
-from tillbook.sources.storage import materialize
+from tillbook.sources.storage import discard, materialize
 
 TILE_SIZE = 2048
 COSTS_PER_STEP = 2**15
@@ -162,7 +162,7 @@ class WardTree:
         unknown = {"height": F.lit(0.0), "nearest": F.lit(None).cast("long"), "cost": F.lit(None).cast("double")}
         clusters, rounds = materialize(distinct.withColumns(unknown)), []
         copies = leaves.join(clusters.select("centre", F.col("name").alias("kept")), "centre").where("name <> kept")
-        copies = copies.select("kept", F.col("name").alias("joined"), F.lit(0.0).alias("cost"))
+        copies = materialize(copies.select("kept", F.col("name").alias("joined"), F.lit(0.0).alias("cost")))
 
         while True:
             n_clusters, n_seekers = clusters.agg(F.count("*"), F.count_if(F.isnull("nearest"))).first()
@@ -170,7 +170,8 @@ class WardTree:
                 break
             linked = materialize(_with_neighbours(clusters, n_clusters, n_seekers, tile_size))
             rounds.append(materialize(_merge_reciprocal(linked)))
-            clusters = materialize(_after_merges(linked, rounds[-1]))
+            earlier, clusters = clusters, materialize(_after_merges(linked, rounds[-1]))
+            discard(earlier, linked)
         schema = "kept long, joined long, size long, cost double, line array<long>"
         last = clusters.select(*CLUSTER_COLUMNS).groupBy(F.lit("all").alias("tile"))
         return cls(copies, rounds, materialize(last.applyInArrow(_finish, schema)))
@@ -184,7 +185,7 @@ class WardTree:
 
         The cost is what the merge adds to the sum of squares. Equal leaves are taken to have size 1.
         """
-        copies = with_positions(materialize(self.copies), ["joined"], by=["kept"])
+        copies = with_positions(self.copies, ["joined"], by=["kept"])
         copies = copies.withColumn("size", F.col("position") + 2).select(*MERGE_COLUMNS)
         numbered = with_positions(self._unordered(copies), MERGE_ORDER)
         return numbered.select((F.col("position") + 1).alias("merge_no"), *MERGE_COLUMNS)

@@ -34,6 +34,11 @@ def is_free_or_table(spark: SparkSession, path: str) -> bool:
     return len(file_system.listStatus(hadoop_path)) == len(spark_files)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 def remove_on_exit(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = _resolve(spark, path)
     file_system.deleteOnExit(hadoop_path)

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ COMMIT_MARKER = "_SUCCESS"
 COMMIT_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 LOGGED_ROWS = 40
 
+# The folder that ``materialize`` made for each frame that it returned. No other folder can be discarded.
+_STAGE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by ``spark.checkpoint.dir``.
@@ -44,13 +48,26 @@ def materialize(frame: DataFrame, partition_by: str | None = None, options: Mapp
 
     For frames that several passes read. Unlike a cache, the table survives the loss of executors,
     holds no memory, and tells the planner its true size when it decides what to broadcast. It gets
-    a new folder of its own, which is removed when the application ends.
+    a new folder of its own, which is removed by ``discard`` or when the application ends.
     """
     spark = frame.sparkSession
     path = _fresh_folder(spark, "stage")
     frame.write.options(**options or {}).parquet(path, "errorifexists", partition_by)
     files.remove_on_exit(spark, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _STAGE_FOLDERS[stored] = path
+    return stored
+
+
+def discard(*superseded: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again, as a loop's earlier state.
+
+    Whatever was derived from them must be stored first. Any other frame is refused.
+    """
+    if not all(frame in _STAGE_FOLDERS for frame in superseded):
+        raise ValueError("Only a result of materialize can be discarded, and only once.")
+    for frame in superseded:
+        files.remove(frame.sparkSession, _STAGE_FOLDERS.pop(frame))
 
 
 def release_shuffles(spark: SparkSession) -> None:
