@@ -9,6 +9,8 @@ from tests.llm.corpora import in_order
 from tillbook.llm.support.components import connected_components
 from tillbook.llm.support.expressions import ascii_lower, match_spans, merge_spans, running
 from tillbook.llm.support.skew import look_up, repeat_rows, salted_join
+from tillbook.sources import files
+from tillbook.sources.storage import shared_folder
 
 
 def test_only_a_to_z_are_lower_cased(spark):
@@ -36,6 +38,14 @@ def test_touching_and_nested_spans_merge(spark):
     assert sorted(list(map(tuple, row[0])) for row in merged.collect()) == [[], [(0, 11), (12, 13)]]
 
 
+def test_components_keep_only_the_tables_of_their_last_pass(spark):
+    tables = files.join(shared_folder(spark), "*", "stage-*")
+    n_before = len(files.matching(spark, tables))
+    chain = spark.range(1, 40, numPartitions=8).selectExpr("id AS node", "id - 1 AS parent")
+    assert in_order(connected_components(chain).collect()) == in_order((node, 0) for node in range(1, 40))
+    assert len(files.matching(spark, tables)) == n_before + 2
+
+
 def test_a_hot_key_is_answered_in_full_and_spread_over_the_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.support.skew import look_up
-from tillbook.sources.storage import materialize
+from tillbook.sources.storage import discard, materialize
 
 EDGE_SCHEMA = "node long, parent long"
 EDGES_PER_TASK = 2**20
@@ -59,13 +59,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That node itself gets no row. Every pass keeps a node's edge to its least parent, hands its other
     edges to that parent and skips a generation, so that the number of passes grows only with the
-    logarithm of a chain's length (Liu and Tarjan, 2019). Each pass is stored.
+    logarithm of a chain's length (Liu and Tarjan, 2019). Each pass is stored in place of the one before.
     """
+    superseded = ()
     while True:
         edges = materialize(edges.mapInArrow(_contract, EDGE_SCHEMA))
+        discard(*superseded)
         unsettled = materialize(_unsettled(edges))
         if unsettled.isEmpty():
             return edges
+        superseded = edges, unsettled
         parents = unsettled.withColumnsRenamed({"node": "parent", "least": "grandparent"})
         known = look_up(look_up(edges, unsettled, "node", "least"), parents, "parent", "grandparent")
         edges = known.select(
