@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tillbook.plans import (
     anomalies,
     baskets,
+    events,
     factors,
     feed,
     forecasting,
@@ -42,6 +43,7 @@ JOB_MODULES = (
     promotions,
     forecasting,
     series_forecasts,
+    events,
     model_upkeep,
     planning,
     strategy,
