@@ -98,6 +98,7 @@ def test_masks_that_could_miss_an_overlap_are_refused(masks):
         SpacedSeeds(masks)
 
 
+@pytest.mark.usefixtures("without_python")
 def test_the_job_finds_every_quoted_item_without_python(spark, medium_dir):
     leaks = jobs.benchmark_decontamination(spark, medium_dir)
     assert "Python" not in physical_plan(leaks)

@@ -79,6 +79,7 @@ def test_every_match_of_a_rule_holds_one_of_its_keywords(evidence, data):
         assert set(rule.keywords) & set(data.draw(st.from_regex(rule.pattern, fullmatch=True)).split(" ")), rule
 
 
+@pytest.mark.usefixtures("without_python")
 def test_the_job_keeps_suppressed_base_phrases_and_needs_no_shuffle(spark, tmp_path):
     rows = [(1, "x: Lesser General Public License; MIT_license"), (2, None)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

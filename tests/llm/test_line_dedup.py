@@ -11,6 +11,8 @@ from tillbook.llm import jobs, jobs_sql
 from tillbook.llm.line_dedup import drop_common_lines, find_common_lines
 from tillbook.sources.storage import materialize
 
+pytestmark = pytest.mark.usefixtures("without_python")
+
 FOOTER = "Subscribe to our newsletter"
 ROWS = [
     *ODD_ROWS,

@@ -46,6 +46,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
 
+@pytest.mark.usefixtures("without_python")
 def test_the_job_is_one_projection_and_agrees_with_the_labels(spark, medium_dir):
     judged = jobs.quality_rules(spark, medium_dir)
     assert not any(step in physical_plan(judged) for step in ("Exchange", "Generate", "Python"))

@@ -2,6 +2,7 @@ import random
 import re
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
@@ -89,3 +90,18 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     edges = frame(spark, pairs, "node long, parent long").repartition(8)
     expected = [(node, -100) for node in range(-99, 100)] + [(node, 1000) for node in [*range(1001, 1500), 2000]]
     assert in_order(connected_components(edges).collect()) == in_order(expected)
+
+
+@pytest.mark.usefixtures("without_python")
+@pytest.mark.parametrize(
+    "step",
+    [
+        lambda rows: rows.mapInArrow(lambda batches: batches, "id long"),
+        lambda rows: rows.groupBy("id").applyInArrow(lambda table: table, "id long"),
+        lambda rows: rows.select(F.udf(lambda number: number)("id")),
+        lambda rows: rows.rdd.map(tuple),
+    ],
+)
+def test_every_way_of_running_python_is_noticed(spark, step):
+    with pytest.raises(AssertionError, match="Python function"):
+        step(spark.range(1)).collect()

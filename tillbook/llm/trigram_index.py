@@ -11,11 +11,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
-from re import _parser as syntax
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.pattern_outline import Characters, Choice, Part, Repeat, outline
 from tillbook.llm.support.expressions import ascii_lower, single_bit
 
 # A part of a pattern with more spellings than this counts as unknown text, which only widens the query.
@@ -54,45 +54,28 @@ def _as_query(known: set[str] | Query) -> Query:
     return _any_of(_all_of(text[at : at + 3] for at in range(len(text) - 2)) for text in sorted(known))
 
 
-def _characters(members: Sequence) -> set[str] | Query:
-    """The few ASCII characters of a class; others are left unknown, as their case rules vary."""
-    if any(kind not in (syntax.LITERAL, syntax.RANGE) for kind, _ in members):
-        return ANY_TEXT
-    bounds = [(member, member) if kind is syntax.LITERAL else member for kind, member in members]
-    if any(last > 0x7F for _, last in bounds):
-        return ANY_TEXT
-    characters = {chr(code).lower() for first, last in bounds for code in range(first, last + 1)}
-    return characters if len(characters) <= MAX_SPELLINGS // 2 else ANY_TEXT
-
-
-def _study_part(kind: int, content) -> set[str] | Query:
-    if kind is syntax.LITERAL:
-        return _characters([(kind, content)])
-    if kind is syntax.IN:
-        return _characters(content)
-    if kind in (syntax.AT, syntax.ASSERT, syntax.ASSERT_NOT):
-        return {""}
-    if kind is syntax.SUBPATTERN:
-        return _study(content[-1])
-    if kind is syntax.BRANCH:
-        options = [_study(option) for option in content[-1]]
+def _study_part(part: Part) -> set[str] | Query:
+    if isinstance(part, Characters):
+        characters = {member.lower() for member in part.members}
+        return characters if len(characters) <= MAX_SPELLINGS // 2 else ANY_TEXT
+    if isinstance(part, Choice):
+        options = [_study(option) for option in part.options]
         if all(isinstance(option, set) for option in options) and sum(map(len, options)) <= MAX_SPELLINGS:
             return set().union(*options)
         return _any_of(map(_as_query, options))
-    if kind in (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT):
-        least, most, repeated = content
-        once = _study(repeated)
-        if (least, most) == (0, 1) and isinstance(once, set):
+    if isinstance(part, Repeat):
+        once = _study([part.part])
+        if (part.least, part.most) == (0, 1) and isinstance(once, set):
             return once | {""}
-        return _as_query(_study(list(repeated) * min(least, 3)))
+        return _as_query(_study([part.part] * min(part.least, 3)))
     return ANY_TEXT
 
 
-def _study(parts: Iterable) -> set[str] | Query:
+def _study(parts: Iterable[Part]) -> set[str] | Query:
     """All spellings of a sequence of parts if they are few, or else a query that its matches satisfy."""
     required, spellings = [], {""}
     for part in parts:
-        known = _study_part(*part)
+        known = _study_part(part)
         if not isinstance(known, set):
             required += [_as_query(spellings), known]
             spellings = {""}
@@ -109,7 +92,7 @@ def trigram_query(pattern: str) -> Query:
 
     The pattern has to keep to the syntax that Java and Python share.
     """
-    return _as_query(_study(syntax.parse(pattern)))
+    return _as_query(_study_part(outline(pattern)))
 
 
 def trigrams_in(query: Query) -> set[str]:
