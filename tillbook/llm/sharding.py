@@ -24,7 +24,7 @@ from tillbook.llm.support.documents import wrap
 from tillbook.llm.support.expressions import digest
 from tillbook.llm.support.skew import look_up, repeat_rows
 from tillbook.session import local_frame, run_concurrently
-from tillbook.sources.storage import materialize
+from tillbook.sources.storage import discard, materialize
 
 log = logging.getLogger(__name__)
 
@@ -128,9 +128,13 @@ def _propagate(
 ) -> tuple[DataFrame, list[int]]:
     """Followers and the others move in turns, or two neighbours would swap places forever."""
     lot_key, n_lots, n_idle_steps = ["shard", "target", "follows", "lot"], math.ceil(LOTS_PER_SHARD / len(loads)), 0
+    wishes = None
     for step in range(max_steps):
         if n_idle_steps == 0:
-            wishes = materialize(_with_wishes(nodes, edges).withColumn("lot", _lot(n_lots, step)))
+            earlier, wishes = wishes, materialize(_with_wishes(nodes, edges).withColumn("lot", _lot(n_lots, step)))
+            if earlier is not None:
+                nodes = wishes.select(*nodes.columns)
+                discard(earlier)
             lots = wishes.where(F.col("gain") > 0).groupBy(*lot_key)
             moves = lots.agg(F.sum("size").alias("size"), F.sum("gain").alias("gain")).collect()
         granted, loads = grant_moves([move for move in moves if move.follows == (step % 2 == 0)], loads, capacity)
