@@ -1,16 +1,19 @@
 import gzip
+import time
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tillbook.plans.preparation import load_master_panel
 from tillbook.sources import files
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.schemas import SALES
-from tillbook.sources.storage import Output, discard, materialize, shared_folder
+from tillbook.sources.storage import Output, discard, materialize, releasing_shuffles, shared_folder
 from tillbook.sources.tables import read_sales
 
 PAIRS = "key long, value string"
@@ -94,6 +97,23 @@ def test_only_intermediate_tables_can_be_discarded(spark, tmp_path):
     assert (later.count(), result.count()) == (2, 3)
 
 
+def test_shuffle_files_of_a_stored_step_are_released_at_once(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    with releasing_shuffles(spark):
+        stored = materialize(spark.range(1000).groupBy(F.col("id") % 7).count())
+    deadline = time.monotonic() + 2
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - earlier
+    total = stored.groupBy().sum("count")
+    assert total.collect()[0][0] == 1000 and shuffle_files() - earlier
+
+
 def test_a_session_without_a_checkpoint_folder_uses_its_warehouse():
     chosen = []
     context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

@@ -3,19 +3,21 @@
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.session import map_concurrently
+from tillbook.session import default_setting, map_concurrently
 from tillbook.sources import files
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 COMMIT_MARKER = "_SUCCESS"
 COMMIT_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 LOGGED_ROWS = 40
@@ -70,14 +72,13 @@ def discard(*superseded: DataFrame) -> None:
         files.remove(frame.sparkSession, _STAGE_FOLDERS.pop(frame))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now.
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark delete each query's shuffle files as soon as the query ends, unless the session says otherwise.
 
-    It does so only when its JVM collects garbage, which a job that merely submits steps rarely causes.
+    They would else stay until its JVM happens to collect garbage. Meant for steps whose results are stored, as
+    a frame that is evaluated again has to redo its shuffles.
     """
-    # Spark's listeners hold on to the latest query, so a trivial one has to take its place first.
-    spark.range(1).isEmpty()
-    spark._jvm.System.gc()
+    return default_setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
