@@ -20,7 +20,7 @@ from tillbook.llm.support.batches import byte_strings, flat_bytes, ranges
 from tillbook.llm.support.documents import ROW_KEY_TYPE, rewrite, with_verdicts, wrap
 from tillbook.llm.support.expressions import let, merge_spans, span
 from tillbook.llm.support.skew import look_up
-from tillbook.sources.storage import materialize, release_shuffles
+from tillbook.sources.storage import materialize, releasing_shuffles
 
 MIN_BYTES = 50
 SHARD_BYTES = 2**20
@@ -82,7 +82,7 @@ def _search(passages: DataFrame, window: int, shard_bytes: int) -> tuple[DataFra
     def search_shard(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, window)
 
-    findings = _stored(dealt.groupBy("shard").applyInArrow(search_shard, FINDING_SCHEMA))
+    findings = materialize(dealt.groupBy("shard").applyInArrow(search_shard, FINDING_SCHEMA))
     return findings.where(F.col("bytes").isNull()).drop("bytes"), findings.where(F.col("bytes").isNotNull())
 
 
@@ -96,7 +96,7 @@ def _search_windows(passages: DataFrame, window: int, shard_bytes: int) -> DataF
     content = F.substr("bytes", F.col("offset") + 1, F.lit(window)).alias("bytes")
     windows = offsets.select("row_key", "row_key.doc_id", (F.col("start") + F.col("offset")).alias("start"), content)
     firsts = windows.groupBy("doc_id", "bytes").agg(F.min(F.struct("row_key", "start")).alias("first"))
-    sent = _stored(firsts.select("doc_id", "bytes", "first.*"))
+    sent = materialize(firsts.select("doc_id", "bytes", "first.*"))
 
     found, in_question = [], sent
     while not in_question.isEmpty():
@@ -108,12 +108,6 @@ def _search_windows(passages: DataFrame, window: int, shard_bytes: int) -> DataF
     return later.select("row_key", "start", (F.col("start") + window).alias("end"))
 
 
-def _stored(frame: DataFrame) -> DataFrame:
-    stored = materialize(frame)
-    release_shuffles(frame.sparkSession)
-    return stored
-
-
 def _as_bytes(docs: DataFrame) -> DataFrame:
     return wrap(docs).select("row_key", F.col("text").cast("binary").alias("bytes"))
 
@@ -122,17 +116,18 @@ def _repeated_spans(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame
     if window < 2:
         raise ValueError(f"min_bytes must be at least 2, not {window}")
     texts = _as_bytes(docs).where(F.col("row_key.doc_id").isNotNull())
-    anchors = _stored(shared_anchors(texts, window, _short_anchor(window)))
-    passages = passages_by_owner(texts, anchors, window, _short_anchor(window))
-    repeats, in_question = _search(_stored(passages), window, shard_bytes)
-    if not in_question.isEmpty():
-        regrouped = _stored(passages_by_anchor(in_question, window, _long_anchor(window)))
-        further_repeats, in_question = _search(regrouped, window, shard_bytes)
-        repeats = repeats.unionByName(further_repeats)
-    if not in_question.isEmpty():
-        repeats = repeats.unionByName(_search_windows(in_question, window, shard_bytes))
-    spans = F.collect_set(span(F.col("start"), F.col("end")))
-    return materialize(repeats.groupBy("row_key").agg(merge_spans(spans).alias("removed_spans")))
+    with releasing_shuffles(docs.sparkSession):
+        anchors = materialize(shared_anchors(texts, window, _short_anchor(window)))
+        passages = passages_by_owner(texts, anchors, window, _short_anchor(window))
+        repeats, in_question = _search(materialize(passages), window, shard_bytes)
+        if not in_question.isEmpty():
+            regrouped = materialize(passages_by_anchor(in_question, window, _long_anchor(window)))
+            further_repeats, in_question = _search(regrouped, window, shard_bytes)
+            repeats = repeats.unionByName(further_repeats)
+        if not in_question.isEmpty():
+            repeats = repeats.unionByName(_search_windows(in_question, window, shard_bytes))
+        spans = F.collect_set(span(F.col("start"), F.col("end")))
+        return materialize(repeats.groupBy("row_key").agg(merge_spans(spans).alias("removed_spans")))
 
 
 def _whole_characters(content: Column, spans: Column) -> Column:
