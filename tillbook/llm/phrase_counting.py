@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.support.batches import portions
 from tillbook.llm.support.words import extend_hashes, hash_words, scramble, split_words
 from tillbook.session import default_setting
-from tillbook.sources.storage import materialize
+from tillbook.sources.storage import discard, materialize
 
 log = logging.getLogger(__name__)
 
@@ -205,7 +205,9 @@ def _count_in_cycles(chunks: DataFrame, min_count: int, max_words: int, n_shards
             F.sum("n").alias("n"), F.sum("n_before").alias("n_before"), F.min("file").alias("file")
         )
         is_frequent, stays_open = F.col("n") >= min_count, F.col("opened") + n_shards > step + 1
-        counters = materialize(counts.where(is_frequent | stays_open))
+        earlier, counters = counters, materialize(counts.where(is_frequent | stays_open))
+        if earlier is not None:
+            discard(earlier)
         shipped.unpersist()
 
         step += 1
@@ -224,7 +226,7 @@ def count_frequent_phrases(docs: DataFrame, min_count: int, max_words: int, n_sh
     """Per ``lang``, every ``phrase`` of up to ``max_words`` words whose count ``n`` reaches ``min_count``.
 
     ``docs`` has a ``lang`` and a ``text``, neither null. The empty phrase stands for all words of its language.
-    The result and every step's counters are stored, so a lost executor costs a part of one step.
+    The result and the latest step's counters are stored, so a lost executor costs a part of one step.
     """
     if min(min_count, max_words, n_shards) < 1 or n_shards * (max_words + 1) >= NEVER:
         raise ValueError(f"All settings must be at least 1, and n_shards * (max_words + 1) below {NEVER}.")
