@@ -199,8 +199,10 @@ class WardTree:
         roots = F.lit(sorted(row.joined for row in roots.collect())).cast("array<long>")
 
         rooted = self.top.select(F.col("joined").alias("name"), F.array_intersect("line", roots)[0].alias("root"))
-        for layer in [*reversed(self.rounds), self.copies]:
+        for depth, layer in enumerate([*reversed(self.rounds), self.copies]):
             root = F.when(F.array_contains(roots, F.col("joined")), F.col("joined")).otherwise(F.col("root"))
             joiners = layer.join(rooted.withColumnRenamed("name", "kept"), "kept").select("joined", root)
-            rooted = materialize(rooted.union(joiners))
+            earlier, rooted = rooted, materialize(rooted.union(joiners))
+            if depth:
+                discard(earlier)
         return rooted.select("name", (F.array_position(roots, F.col("root")) - 1).cast("int").alias("cluster"))
