@@ -83,6 +83,12 @@ def test_a_holiday_keeps_its_name_when_its_week_ends_in_the_new_year(spark):
     assert holiday_events(spark, []).collect() == []
 
 
+def test_a_movable_feast_keeps_its_name_and_a_new_holiday_nearby_gets_its_own(spark):
+    names = {date(2020, 4, 10): "apr", date(2021, 4, 2): "apr", date(2022, 4, 15): "apr", date(2021, 5, 7): "may"}
+    weeks = holiday_events(spark, list(names)).where("event LIKE 'holiday%'").collect()
+    assert {row.last_date: row.event.removeprefix("holiday_") for row in weeks} == names
+
+
 def test_a_mild_winter_week_is_a_warm_spell_and_a_hot_summer_is_not(spark):
     def weather(store: int, n_weeks: int, departures: dict[int, float]) -> list[tuple]:
         seasons = [60 - 30 * math.cos(2 * math.pi * 7 * number / 365.25) for number in range(n_weeks)]

@@ -7,6 +7,7 @@ A calendar has a row per occurrence: the kind of ``event``, its ``store`` or nul
 import math
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,9 @@ CALENDAR_TYPES = {"event": "string", "store": "long", "first_date": "date", "las
 # The weeks that belong to a holiday, by their distance from it.
 HOLIDAY_PHASES = {"before_holiday": -1, "holiday": 0, "after_holiday": 1}
 
+# A movable feast such as Easter falls within five weeks of last year's date.
+MAX_DRIFT_DAYS = 35
+
 WEATHER_THRESHOLD = 2.0
 MIN_WEATHER_WEEKS = 52
 DAYS_PER_YEAR = 365.25
@@ -36,15 +40,31 @@ def as_calendar(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(name).cast(kind) for name, kind in CALENDAR_TYPES.items()])
 
 
+def _first_occurrences(holidays: Sequence[date]) -> dict[date, date]:
+    """Two dates are the same holiday if each is the other's best match about a year away."""
+
+    def drift(earlier: date, later: date) -> float:
+        return abs((later - earlier).days - DAYS_PER_YEAR)
+
+    firsts = {}
+    for holiday in sorted(holidays):
+        earlier = min(holidays, key=partial(drift, later=holiday))
+        recurs = drift(earlier, holiday) <= MAX_DRIFT_DAYS and min(holidays, key=partial(drift, earlier)) == holiday
+        firsts[holiday] = firsts[earlier] if recurs else holiday
+    return firsts
+
+
 def holiday_events(spark: SparkSession, holidays: Sequence[date]) -> DataFrame:
     """The calendar of the weeks that end on the ``holidays``, and of the week before and after each.
 
-    A holiday goes by the month of its week's middle, as in ``before_holiday_nov``, and so keeps its name over
-    the years.
+    A holiday goes by the month in which most of its week lay the first time, as in ``before_holiday_nov``, and
+    keeps that name over the years even if it moves into another month.
     """
     phases = [F.struct(F.lit(name).alias("phase"), F.lit(at).alias("distance")) for name, at in HOLIDAY_PHASES.items()]
-    weeks = local_frame(spark, holiday=pa.array(holidays, pa.date32())).select("holiday", F.inline(F.array(*phases)))
-    month = F.lower(F.monthname(F.date_sub("holiday", DAYS_PER_WEEK // 2)))
+    firsts, day = _first_occurrences(holidays), pa.date32()
+    weeks = local_frame(spark, holiday=pa.array(firsts, day), first=pa.array(firsts.values(), day))
+    weeks = weeks.select("*", F.inline(F.array(*phases)))
+    month = F.lower(F.monthname(F.date_sub("first", DAYS_PER_WEEK // 2)))
     last_date = F.date_add("holiday", F.col("distance") * DAYS_PER_WEEK)
     columns = {"event": F.concat_ws("_", "phase", month), "store": F.lit(None), "last_date": last_date}
     return as_calendar(weeks.withColumns(columns | {"first_date": F.date_sub(last_date, DAYS_PER_WEEK - 1)}))

@@ -3,10 +3,18 @@
 from tillbook.plans.preparation_sql import WEEK_DATE
 
 BUILD_EVENT_CALENDAR = f"""
-WITH fridays AS MATERIALIZED (
+WITH RECURSIVE fridays AS MATERIALIZED (
     SELECT store, {WEEK_DATE} AS week_date, temperature, is_holiday FROM store_features WHERE isodow(week_date) = 5
 ), holidays AS (
     SELECT week_date FROM fridays GROUP BY ALL HAVING 2 * count_if(is_holiday) > count(*)
+), recurrences AS MATERIALIZED (
+    SELECT a.week_date AS earlier, b.week_date AS later, abs(b.week_date - a.week_date - 365.25) AS drift
+    FROM holidays a, holidays b
+    QUALIFY drift <= least(35, min(drift) OVER (PARTITION BY earlier), min(drift) OVER (PARTITION BY later))
+), named(week_date, first_time) AS (
+    SELECT week_date, week_date FROM holidays WHERE week_date NOT IN (SELECT later FROM recurrences)
+    UNION ALL
+    SELECT later, first_time FROM named JOIN recurrences ON earlier = week_date
 ), weather AS (
     SELECT store, week_date, max(temperature) AS warmth, 2 * pi() * (week_date - DATE '1970-01-01') / 365.25 AS angle
     FROM fridays WHERE isfinite(temperature) AND store IS NOT NULL GROUP BY store, week_date
@@ -29,6 +37,6 @@ WITH fridays AS MATERIALIZED (
 )
 SELECT event, store, min(week_date) - 6 AS first_date, max(week_date) AS last_date FROM runs GROUP BY event, store, run
 UNION ALL
-SELECT phase || lower(strftime(week_date - 3, '%b')), NULL, week_date + shift - 6, week_date + shift
-FROM holidays, (VALUES ('before_holiday_', -7), ('holiday_', 0), ('after_holiday_', 7)) AS phases(phase, shift)
+SELECT phase || lower(strftime(first_time - 3, '%b')), NULL, week_date + shift - 6, week_date + shift
+FROM named, (VALUES ('before_holiday_', -7), ('holiday_', 0), ('after_holiday_', 7)) AS phases(phase, shift)
 """
