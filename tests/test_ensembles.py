@@ -175,6 +175,20 @@ def test_features_are_rounded_to_their_nearest_level_and_rare_values_keep_their_
     assert [row.rounded for row in rounded.collect()] == [[0, MISSING], [0, 2021], [0, 2021], [4, 2021], [4, 2021]]
 
 
+def test_rounded_rows_are_stored_in_a_few_bits_per_feature(spark):
+    levels = {f"feature_{number}": [MISSING, *map(float, range(0, 112, 2))] for number in range(27)}
+    rows = spark.range(111).withColumns({name: (F.col("id") + shift) % 111 for shift, name in enumerate(levels)})
+    stored_types = []
+
+    def store(packed):
+        stored_types.extend(kind for _, kind in packed.drop("id").dtypes)
+        return materialize(packed)
+
+    rounded = dict(round_to_levels(rows, levels, ["id"], store).collect())
+    assert stored_types == ["bigint"] * 3
+    assert rounded == {row: [(row + shift) % 111 // 2 * 2 for shift in range(27)] for row in range(111)}
+
+
 def test_long_tasks_wait_while_their_cores_are_reserved_but_one_always_runs():
     cores = CoreShare()
 
