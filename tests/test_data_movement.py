@@ -100,3 +100,17 @@ def test_a_default_setting_holds_until_its_last_user_is_done(session):
         first.__exit__(None, None, None)
         assert session.conf.get("tillbook.example", None) == "on"
     assert session.conf.get("tillbook.example", None) is None
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        inputs.stored_sales,
+        inputs.stored_profiles,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_job_shuffles_its_sales_by_store_alone(session, chain_dir, shuffles, job):
+    job(session, chain_dir)
+    keys = [key for table in shuffles for key in table]
+    assert ["store"] in keys and not any("dept" in key for key in keys)
