@@ -107,6 +107,7 @@ def test_a_default_setting_holds_until_its_last_user_is_done(session):
     [
         inputs.stored_sales,
         inputs.stored_profiles,
+        inputs.stored_panel_parts,
     ],
     ids=lambda job: job.__name__,
 )
