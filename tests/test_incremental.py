@@ -61,6 +61,17 @@ def test_a_hundred_of_many_thousand_stores_cost_a_small_share_of_the_rows(spark,
     assert n_read < 0.06 * n_stores * n_rows_per_store
 
 
+def test_many_stores_with_scattered_numbers_share_one_scan(spark, tmp_path):
+    rows = spark.range(3000).select((F.col("id") * 1000).alias("store"), F.lit(1).alias("dept"))
+    table = KeyedTable(Output(spark, str(tmp_path)), ["store", "dept"], rows.schema, partitioned_by="store")
+    table.replace(rows)
+    wanted = rows.where("store % 2000 = 0")
+    found = table.read_around(wanted)
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert set(wanted.collect()) <= set(found.collect())
+    assert table.read_around(wanted.limit(0)).isEmpty()
+
+
 def test_streams_keep_their_state_in_rocksdb_in_any_session(spark, tmp_path):
     session = spark.newSession()
     session.conf.unset(STATE_STORE_SETTING)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.columns import SALES_KEY, SERIES
+from tillbook.operators.layout import whole_stores
 from tillbook.operators.outliers.anomalies import series_statistics
 from tillbook.operators.preparation import trading_sketches
 from tillbook.operators.preparation.cleaning import rejected_rows
@@ -65,12 +66,15 @@ def refresh_series_statistics(
     def figures(sales: DataFrame, was_refreshed: bool) -> DataFrame:
         return series_statistics(sales).select(*SERIES, *THRESHOLD_FIGURES, F.lit(was_refreshed).alias("was_refreshed"))
 
-    touched = history.read_around(standing).join(standing.select(*SERIES).distinct(), SERIES, "left_semi")
-    refreshed = figures(upsert_reports(touched, standing), was_refreshed=True)
-    table = KeyedTable(output.child("series_statistics"), SERIES, refreshed.schema)
-    if reload_history or not table.exists():
-        table.replace(figures(history.read(), was_refreshed=False))
-    table.upsert(refreshed)
+    past = history.read_around(standing)
+    with whole_stores(past.select("store").union(standing.select("store"))) as deal:
+        reports = deal(standing)
+        touched = deal(past).join(reports.select(*SERIES).distinct(), SERIES, "left_semi")
+        refreshed = figures(upsert_reports(touched, reports), was_refreshed=True)
+        table = KeyedTable(output.child("series_statistics"), SERIES, refreshed.schema)
+        if reload_history or not table.exists():
+            table.replace(figures(history.read(), was_refreshed=False))
+        table.upsert(refreshed)
     return table.read()
 
 

@@ -19,9 +19,10 @@ HASH_PARTITIONS = 32
 # A sorted page of this many rows holds about one store, and Parquet skips the pages that a filter rules out.
 PAGE_OPTIONS = {"parquet.page.row.count.limit": 2000}
 
-# At most this many wanted values are fetched, and those of a partition are covered by at most this many ranges.
-MAX_WANTED_VALUES = 100_000
-MAX_RANGES = 256
+# Every row that is read is tested against its scan's ranges, and a join may be repeated for every scan. So the
+# partitions get scans of their own for at most this many wanted values, and a scan has at most this many ranges.
+MAX_WANTED_VALUES = 512
+MAX_RANGES = 32
 
 # If this share of the values between the extremes is wanted, hardly a page could be skipped.
 DENSE_SHARE = 0.25
@@ -138,12 +139,12 @@ class KeyedTable:
         """At least the current rows that share the integer ``partitioned_by`` with one of ``rows``.
 
         Partitions are sorted by that column and each is asked for just its own values, so what is read follows
-        their number. Values that lie close together share one scan.
+        their number. Values that are many, or lie close together, share one scan from the least to the greatest.
         """
         name, by_partition = self.partitioned_by, defaultdict(list)
         wanted = sorted(rows.select(name, self._partition()).distinct().take(MAX_WANTED_VALUES + 1))
         if not 0 < len(wanted) <= MAX_WANTED_VALUES:
-            return self.read(touched_by=rows)
+            return self.read(touched_by=rows).where(F.col(name).between(*rows.agg(F.min(name), F.max(name)).first()))
         for value, number in wanted:
             by_partition[number].append(value)
         least, greatest = wanted[0][0], wanted[-1][0]
