@@ -115,3 +115,9 @@ def test_job_shuffles_its_sales_by_store_alone(session, chain_dir, shuffles, job
     job(session, chain_dir)
     keys = [key for table in shuffles for key in table]
     assert ["store"] in keys and not any("dept" in key for key in keys)
+
+
+def test_the_kept_history_is_cleaned_store_by_store(session, chain_dir, shuffles, tmp_path):
+    history = inputs.kept_history(session, chain_dir, Output(session, str(tmp_path)))
+    assert shuffles == [[["store"], ["part"]]]
+    assert sorted(history.read().collect()) == sorted(inputs.load_sales(session, chain_dir).collect())
