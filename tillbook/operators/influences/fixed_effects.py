@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.columns import SALES_KEY, SERIES
 from tillbook.functions.numbers import add_up
+from tillbook.operators.layout import Deal, undealt
 from tillbook.session import local_frame, run_concurrently
 from tillbook.sources.storage import materialize
 
@@ -103,12 +104,15 @@ def _invert(products: np.ndarray, raw_squares: np.ndarray) -> tuple[np.ndarray,
     return fixed / strengths[~is_free] @ fixed.T, (directions[:, is_free] ** 2).sum(axis=1) < COLLINEAR_BELOW
 
 
-def fit_with_levels(rows: DataFrame, target: str, models: Mapping[str, Sequence[str]]) -> DataFrame:
+def fit_with_levels(
+    rows: DataFrame, target: str, models: Mapping[str, Sequence[str]], deal: Deal = undealt
+) -> DataFrame:
     """Per ``model`` and ``term``: the ``coefficient`` and its ``std_error``, with ``n_rows`` and ``n_stores``.
 
     ``rows`` has one row per series and date, without nulls. The error is the sandwich estimate over stores,
     its variance times ``n_stores / (n_stores - 1)``, and null for a single store. Both are null for a term that
-    the levels or the other terms explain fully. No rows give no result.
+    the levels or the other terms explain fully. No rows give no result. With a ``deal`` by store, each pass
+    moves the rows once, before any column is added to them.
     """
     variables = list(dict.fromkeys([target, *[term for terms in models.values() for term in terms]]))
     rows = materialize(rows.select(*SALES_KEY, *[F.col(name).cast("double") for name in variables]))
@@ -116,7 +120,7 @@ def fit_with_levels(rows: DataFrame, target: str, models: Mapping[str, Sequence[
     def product(first: str, second: str) -> str:
         return "_times_".join(sorted([first, second]))
 
-    left = remove_levels(rows.withColumn("given", F.struct(*variables)), variables)
+    left = remove_levels(deal(rows).withColumn("given", F.struct(*variables)), variables)
     pairs = combinations_with_replacement(variables, 2)
     products = [F.sum(F.col(first) * F.col(second)).alias(product(first, second)) for first, second in pairs]
     squares = [F.sum(F.col("given")[name] ** 2).alias(name) for name in variables]

@@ -8,12 +8,13 @@ from tillbook.functions.dates import is_friday
 from tillbook.operators.influences import campaigns
 from tillbook.operators.influences.campaigns import BASELINE_DAYS, CAMPAIGN_KEY, RUNUP_DAYS
 from tillbook.operators.influences.fixed_effects import fit_with_levels
-from tillbook.operators.preparation.cleaning import with_week_date
+from tillbook.operators.layout import whole_stores
+from tillbook.operators.preparation.cleaning import clean, with_week_date
 from tillbook.operators.preparation.features import with_markdowns
 from tillbook.operators.time_series.weekly_calendar import daily_totals
 from tillbook.plans.inputs import load_sales
 from tillbook.sources.storage import materialize
-from tillbook.sources.tables import read_features
+from tillbook.sources.tables import read_features, read_sales
 
 MARKDOWN_MODELS = {"any": ["has_markdown"], "channels": MARKDOWNS}
 
@@ -46,5 +47,7 @@ def markdown_net_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     ``any`` asks what having a markdown adds, and ``channels`` what a dollar in each channel adds. Standard errors
     allow for any dependence within a store. What the data cannot tell apart is null.
     """
-    rows = with_markdowns(load_sales(spark, data_dir), read_features(spark, data_dir))
-    return fit_with_levels(rows, "weekly_sales", MARKDOWN_MODELS)
+    raw_sales, raw_features = read_sales(spark, data_dir), read_features(spark, data_dir)
+    with whole_stores(raw_sales.select("store").union(raw_features.select("store"))) as deal:
+        rows = with_markdowns(clean(deal(raw_sales)), deal(raw_features))
+        return fit_with_levels(rows, "weekly_sales", MARKDOWN_MODELS, deal)
