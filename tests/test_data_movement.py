@@ -11,7 +11,7 @@ from tests.test_physical_plans import plan_of, shuffle_keys
 from tillbook.columns import STORE_WEEK
 from tillbook.operators import layout
 from tillbook.operators.outliers.anomalies import apply_verdicts
-from tillbook.plans import inputs, preparation, promotions
+from tillbook.plans import inputs, preparation, promotions, segmentation
 from tillbook.session import default_setting
 from tillbook.sources.schemas import FEATURES, FEED, SALES, STORES
 from tillbook.sources.storage import Output, materialize
@@ -123,3 +123,8 @@ def test_the_kept_history_is_cleaned_store_by_store(session, chain_dir, shuffles
     history = inputs.kept_history(session, chain_dir, Output(session, str(tmp_path)))
     assert shuffles == [[["store"], ["part"]]]
     assert sorted(history.read().collect()) == sorted(inputs.load_sales(session, chain_dir).collect())
+
+
+def test_placing_stores_in_segments_shuffles_only_the_feed_by_its_full_key(session, chain_dir, shuffles):
+    assert segmentation.assign_saved_segments(session, chain_dir).count() == 6
+    assert sum("dept" in key for table in shuffles for key in table) == 1
