@@ -1,10 +1,11 @@
 """Alarms for series whose live sales keep departing from their usual change against last year.
 
-Each series runs Page's two-sided CUSUM test in a state of its own. The test is sequential, while weeks arrive late
-and get corrected, so the state holds the series' standing scores and a batch revises the sums from its earliest
-news on. Only days with a counterpart in the history have a score, which bounds a state by the days of one year.
+Each series runs Page's two-sided CUSUM test. The test is sequential, while weeks arrive late and get corrected,
+so the state holds the series' standing scores and a batch revises the sums from its earliest news on. Only days
+with a counterpart in the history have a score, which bounds a series' state by the days of one year.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -29,9 +30,12 @@ MIN_BASELINE_CHANGES = 8
 SLACK = 0.5
 THRESHOLD = 5.0
 
+# Visiting a state costs far more than a series' sums, so up to this many departments of a store share one.
+DEPTS_PER_STATE = 128
+
 SUM_COLUMNS = ["z_score", "cusum_up", "cusum_down", "alarm"]
 SUMS_SCHEMA = "store long, dept long, day int, z_score double, cusum_up double, cusum_down double, alarm string"
-STATE_SCHEMA = "days array<int>, sent array<long>, report_ids array<long>, z_scores array<double>"
+STATE_SCHEMA = "depts array<long>, days array<int>, sent array<long>, report_ids array<long>, z_scores array<double>"
 
 
 def expected_amounts(sales: DataFrame) -> DataFrame:
@@ -75,25 +79,30 @@ def track_series(scored: DataFrame, slack: float = SLACK, threshold: float = THR
         for batch in batches:
             yield batch.filter(~pd.Index(batch["report_id"].to_numpy()).duplicated())
 
-    def revise(series: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        standing = {report[0]: report for report in zip(*state.get)} if state.exists else {}
-        changed = []
+    def revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        standing, first_change, rows = defaultdict(dict), {}, []
+        for report in zip(*state.get) if state.exists else ():
+            standing[report[0]][report[1]] = report
         for batch in batches:
-            for report in zip(*[batch[name].tolist() for name in ("day", "sent", "report_id", "z_score")]):
-                if report > standing.get(report[0], ()):
-                    standing[report[0]] = report
-                    changed.append(report[0])
-        if changed:
-            days, *_, z_scores = columns = tuple(map(list, zip(*sorted(standing.values()))))
-            state.update(columns)
-            rows = [(*series, day, *sums) for day, sums in zip(days, cumulative_sums(z_scores, slack, threshold))]
-            yield pd.DataFrame(rows[days.index(min(changed)) :], columns=[*SERIES, "day", *SUM_COLUMNS])
+            for report in zip(*[batch[name].tolist() for name in ("dept", "day", "sent", "report_id", "z_score")]):
+                dept, day = report[:2]
+                if report > standing[dept].get(day, ()):
+                    standing[dept][day] = report
+                    first_change[dept] = min(day, first_change.get(dept, day))
+        for dept, first in first_change.items():
+            _, days, *_, z_scores = zip(*sorted(standing[dept].values()))
+            by_day = zip(days, cumulative_sums(z_scores, slack, threshold))
+            rows += [(key[0], dept, day, *sums) for day, sums in by_day if day >= first]
+        if rows:
+            state.update(tuple(map(list, zip(*[report for own in standing.values() for report in own.values()]))))
+            yield pd.DataFrame(rows, columns=[*SERIES, "day", *SUM_COLUMNS])
 
     sent = F.expr("bigint(CAST(sent_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(18, 6)) * 1000000) AS sent")
     reports = scored.select(*SERIES, F.unix_date("week_date").alias("day"), sent, "report_id", "z_score")
     # Spark allows no aggregation ahead of custom state, so copies are thinned out where they are read.
-    by_series = reports.mapInArrow(without_copies, reports.schema).groupBy(*SERIES)
-    sums = by_series.applyInPandasWithState(revise, SUMS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    thinned = reports.mapInArrow(without_copies, reports.schema)
+    by_state = thinned.withColumn("dept_range", F.floor(F.col("dept") / DEPTS_PER_STATE)).groupBy("store", "dept_range")
+    sums = by_state.applyInPandasWithState(revise, SUMS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     return sums.select(*SERIES, F.date_from_unix_date("day").alias("week_date"), *SUM_COLUMNS)
 
 
