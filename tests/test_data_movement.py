@@ -11,7 +11,7 @@ from tests.test_physical_plans import plan_of, shuffle_keys
 from tillbook.columns import STORE_WEEK
 from tillbook.operators import layout
 from tillbook.operators.outliers.anomalies import apply_verdicts
-from tillbook.plans import inputs, preparation, promotions, segmentation
+from tillbook.plans import events, inputs, preparation, promotions, segmentation
 from tillbook.session import default_setting
 from tillbook.sources.schemas import FEATURES, FEED, SALES, STORES
 from tillbook.sources.storage import Output, materialize
@@ -128,3 +128,8 @@ def test_the_kept_history_is_cleaned_store_by_store(session, chain_dir, shuffles
 def test_placing_stores_in_segments_shuffles_only_the_feed_by_its_full_key(session, chain_dir, shuffles):
     assert segmentation.assign_saved_segments(session, chain_dir).count() == 6
     assert sum("dept" in key for table in shuffles for key in table) == 1
+
+
+def test_sales_meet_their_events_and_levels_without_a_shuffle_by_series(session, chain_dir, shuffles):
+    events.find_unlisted_events(session, chain_dir)
+    assert not any(key[:2] == ["store", "dept"] for table in shuffles for key in table)

@@ -37,17 +37,19 @@ MIN_SPREAD = 0.01
 LIFT_SCHEMA = "dept long, event string, n_rows long, lift double"
 
 
-def with_ordinary_level(sales: DataFrame, n_weeks: int = LEVEL_WEEKS) -> DataFrame:
+def with_ordinary_level(sales: DataFrame, n_weeks: int = LEVEL_WEEKS, is_dealt: bool = False) -> DataFrame:
     """Add the ``level``, the mean of a series' last amounts without ``events``, and the ``previous`` amount.
 
-    Both rest on earlier rows only, and are null where there are none.
+    Both rest on earlier rows only, and are null where there are none. ``is_dealt`` says that each series lies in
+    one task already.
     """
     if n_weeks < 1:
         raise ValueError(f"n_weeks must be at least 1, not {n_weeks}")
     by_date, is_ordinary = Window.partitionBy(*SERIES).orderBy("week_date"), F.size("events") == 0
     alike = Window.partitionBy(*SERIES, is_ordinary).orderBy("week_date").rowsBetween(1 - n_weeks, 0)
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    recent = sales.repartition(*SERIES).withColumn("level", F.when(is_ordinary, F.avg("weekly_sales").over(alike)))
+    together = sales if is_dealt else sales.repartition(*SERIES)
+    recent = together.withColumn("level", F.when(is_ordinary, F.avg("weekly_sales").over(alike)))
     level, previous = F.last("level", ignorenulls=True).over(earlier), F.lag("weekly_sales").over(by_date)
     return recent.withColumns({"level": level, "previous": previous})
 

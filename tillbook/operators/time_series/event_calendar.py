@@ -17,6 +17,7 @@ from tillbook.columns import STORE_WEEK
 from tillbook.functions.dates import DAYS_PER_WEEK, is_friday
 from tillbook.functions.numbers import TOLERANCE
 from tillbook.operators.intervals import join_overlapping, run_key
+from tillbook.operators.layout import Deal, undealt
 from tillbook.session import local_frame
 from tillbook.sources.storage import materialize
 
@@ -104,7 +105,7 @@ def weather_events(factors: DataFrame, threshold: float = WEATHER_THRESHOLD) ->
     return as_calendar(spells.agg(first_date, F.max("week_date").alias("last_date")))
 
 
-def with_events(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+def with_events(rows: DataFrame, calendar: DataFrame, deal: Deal = undealt) -> DataFrame:
     """Add to stored rows their ``events``: the sorted kinds that touch their store in the week up to ``week_date``.
 
     Occurrences may overlap or repeat, and reach beyond the rows' dates. One without a kind, with a null date, or
@@ -123,6 +124,6 @@ def with_events(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     everywhere = materialize(everywhere.select("week_date", "event").distinct())
     local = join_overlapping(days, week, usable.where(~is_chain_wide), span, on=["store"])
     touched = days.join(everywhere, "week_date").unionByName(local.select(*STORE_WEEK, "event"))
-    listed = touched.groupBy(*STORE_WEEK).agg(F.sort_array(F.collect_set("event")).alias("events"))
-    marked = rows.drop("events").join(listed, STORE_WEEK, "left")
+    listed = deal(touched).groupBy(*STORE_WEEK).agg(F.sort_array(F.collect_set("event")).alias("events"))
+    marked = deal(rows.drop("events")).join(listed, STORE_WEEK, "left")
     return marked.withColumn("events", F.coalesce("events", F.array()))

@@ -15,6 +15,7 @@ from tillbook.operators.forecasting.event_lifts import (
     with_ordinary_level,
 )
 from tillbook.operators.influences.promotions import chain_holidays
+from tillbook.operators.layout import undealt, whole_stores
 from tillbook.operators.preparation.cleaning import reported_factors, with_week_date
 from tillbook.operators.preparation.features import with_lag_features
 from tillbook.operators.time_series.event_calendar import as_calendar, holiday_events, weather_events, with_events
@@ -47,7 +48,9 @@ def _sales_with_events(
         lambda: stored_sales(spark, data_dir),
         lambda: output.write("calendar", build_event_calendar(spark, data_dir, own_events=own_events)),
     )
-    return materialize(with_lag_features(with_ordinary_level(with_events(sales, calendar), level_weeks)))
+    with whole_stores(sales) as deal:
+        levelled = with_ordinary_level(with_events(sales, calendar, deal), level_weeks, is_dealt=deal is not undealt)
+        return materialize(with_lag_features(levelled).drop("sales_lag1", "sales_lag4"))
 
 
 def forecast_with_events(
