@@ -111,6 +111,7 @@ def test_a_default_setting_holds_until_its_last_user_is_done(session):
         preparation.preprocess_panel,
         promotions.markdown_net_effect,
         factors.factor_regression,
+        segmentation.segment_stores,
     ],
     ids=lambda job: job.__name__,
 )
