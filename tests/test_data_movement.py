@@ -136,3 +136,8 @@ def test_placing_stores_in_segments_shuffles_only_the_feed_by_its_full_key(sessi
 def test_sales_meet_their_events_and_levels_without_a_shuffle_by_series(session, chain_dir, shuffles):
     events.find_unlisted_events(session, chain_dir)
     assert not any(key[:2] == ["store", "dept"] for table in shuffles for key in table)
+
+
+def test_panel_statistics_join_the_sales_where_they_were_cleaned(session, chain_dir, shuffles):
+    assert preparation.panel_statistics(session, chain_dir).count() == 30
+    assert [key for key in shuffles[-1] if key != ["pos"]] == [["store"], ["store"]]
