@@ -11,7 +11,7 @@ from tests.test_physical_plans import plan_of, shuffle_keys
 from tillbook.columns import STORE_WEEK
 from tillbook.operators import layout
 from tillbook.operators.outliers.anomalies import apply_verdicts
-from tillbook.plans import anomalies, events, factors, inputs, preparation, promotions, segmentation
+from tillbook.plans import anomalies, baskets, events, factors, inputs, preparation, promotions, segmentation
 from tillbook.session import default_setting
 from tillbook.sources.schemas import FEATURES, FEED, SALES, STORES
 from tillbook.sources.storage import Output, materialize
@@ -113,6 +113,7 @@ def test_a_default_setting_holds_until_its_last_user_is_done(session):
         factors.factor_regression,
         segmentation.segment_stores,
         anomalies.isolation_forest_anomalies,
+        baskets.dept_sales_matrix,
     ],
     ids=lambda job: job.__name__,
 )
