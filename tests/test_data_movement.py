@@ -114,6 +114,7 @@ def test_a_default_setting_holds_until_its_last_user_is_done(session):
         segmentation.segment_stores,
         anomalies.isolation_forest_anomalies,
         baskets.dept_sales_matrix,
+        preparation.null_audit,
     ],
     ids=lambda job: job.__name__,
 )
