@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, week, week_text, write_source
+from tests.builders import CLEAN_SCHEMA, frame, week, week_text, write_source
 from tillbook.columns import SALES_KEY
 from tillbook.plans.feed import merge_sales_feed, refresh_series_statistics
 from tillbook.session import STATE_STORE_SETTING
@@ -72,6 +72,17 @@ def test_many_stores_with_scattered_numbers_share_one_scan(spark, tmp_path):
     assert table.read_around(wanted.limit(0)).isEmpty()
 
 
+def test_only_changed_partitions_are_joined_with_the_changes(spark, tmp_path):
+    rows = frame(spark, [(1, 1, week(n), 5.0) for n in range(52)], CLEAN_SCHEMA)
+    table = KeyedTable(Output(spark, str(tmp_path)), SALES_KEY, rows.schema)
+    table.replace(rows)
+    assert sorted(table.read_all().collect()) == sorted(rows.collect())
+    table.upsert(frame(spark, [(1, 1, week(50), 9.0), (1, 1, week(99), 7.0)], CLEAN_SCHEMA))
+    assert sorted(table.read_all().collect()) == sorted(table.read().collect())
+    unjoined = table.read_all()._jdf.queryExecution().optimizedPlan().children().last()
+    assert "Join" not in unjoined.toString()
+
+
 def test_streams_keep_their_state_in_rocksdb_in_any_session(spark, tmp_path):
     session = spark.newSession()
     session.conf.unset(STATE_STORE_SETTING)

@@ -8,9 +8,9 @@ from tillbook.columns import SALES_KEY, SERIES
 from tillbook.operators.layout import whole_stores
 from tillbook.operators.outliers.anomalies import series_statistics
 from tillbook.operators.preparation import trading_sketches
-from tillbook.operators.preparation.cleaning import rejected_rows
+from tillbook.operators.preparation.cleaning import clean, rejected_rows
 from tillbook.operators.preparation.feed import classify_reports, upsert_reports, usable_reports
-from tillbook.plans.inputs import kept_history, load_sales, load_standing_reports
+from tillbook.plans.inputs import kept_history, load_standing_reports
 from tillbook.session import run_concurrently
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.schemas import CLEAN_SALES
@@ -34,7 +34,9 @@ def merge_sales_feed(
 
     def store_history() -> None:
         if reload_history or not table.exists():
-            table.replace(load_sales(spark, data_dir).withColumn("change_kind", F.lit("kept")))
+            raw_sales = read_sales(spark, data_dir)
+            with whole_stores(raw_sales) as deal:
+                table.replace(clean(deal(raw_sales)).withColumn("change_kind", F.lit("kept")))
 
     standing, *_ = run_concurrently(
         spark,
@@ -44,7 +46,7 @@ def merge_sales_feed(
     )
     history = table.read(touched_by=standing).where(F.col("change_kind") != "inserted")
     table.upsert(classify_reports(history, standing))
-    return table.read()
+    return table.read_all()
 
 
 def refresh_series_statistics(

@@ -135,6 +135,13 @@ class KeyedTable:
         """The current rows, or only those of the partitions into which the rows of ``touched_by`` fall."""
         return self._read(None if touched_by is None else self._partitions_of(touched_by))
 
+    def read_all(self) -> DataFrame:
+        """The rows of ``read``. A look at the pending changes spares the partitions without any their join."""
+        snapshot, compactions, changes = self._live_versions()
+        newest, changed = self._newest_folders(snapshot, compactions), self._partitions_of(self._scan_changes(changes))
+        unchanged = [path for number, path in newest.items() if number not in changed]
+        return self._read(changed).unionByName(self._scan(unchanged))
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """At least the current rows that share the integer ``partitioned_by`` with one of ``rows``.
 
@@ -153,15 +160,18 @@ class KeyedTable:
         filters = {number: _within_ranges(name, values) for number, values in by_partition.items()}
         return self._read(list(filters), filters)
 
-    def _read(self, partitions: list[int] | None, filters: Mapping[int, Column] | None = None) -> DataFrame:
-        snapshot, compactions, changes = self._live_versions()
+    def _newest_folders(self, snapshot: list[int], compactions: list[int]) -> dict[int, str]:
         folders = [f"{_SNAPSHOT}-{version}" for version in snapshot]
         folders += [f"{_COMPACTED}-{version}" for version in compactions]
-        newest = {
+        return {
             int(path.rpartition("=")[2]): path
             for folder in folders
             for path in files.matching(self.output.spark, self.output.path(f"{folder}/{_PARTITION}=*"))
         }
+
+    def _read(self, partitions: list[int] | None, filters: Mapping[int, Column] | None = None) -> DataFrame:
+        snapshot, compactions, changes = self._live_versions()
+        newest = self._newest_folders(snapshot, compactions)
         paths = {number: path for number, path in newest.items() if partitions is None or number in partitions}
         scans = [self._scan([path]).where(filters[number]) for number, path in paths.items() if filters]
         settled = reduce(DataFrame.union, scans) if scans else self._scan(list(paths.values()))
