@@ -5,8 +5,10 @@ import pytest
 
 from tests.builders import frame, week, week_text, write_source
 from tillbook.operators.forecasting.fading_regression import daily_moments, fit_daily_models
+from tillbook.operators.preparation import feed
 from tillbook.sources.schemas import FEED, SALES
 from tillbook.streaming.drift import stream_drift_alarms
+from tillbook.streaming.online_models import stream_online_forecast
 
 
 def test_a_late_and_a_corrected_week_move_the_alarms_after_a_restart(spark, tmp_path):
@@ -60,3 +62,24 @@ def test_models_follow_a_change_of_behaviour_and_exist_only_where_one_fit_is_bes
     assert models[1, week(600)] == (30, pytest.approx([7, 2, 0, 0], abs=1e-6))
     assert models[1, week(601)] == (40, pytest.approx([0, 0, 0, 0.5], abs=1e-6))
     assert [models[dept, week(601)] for dept in (2, 3, 4)] == [(29, None), (63, None), (50, None)]
+
+
+def test_a_batch_takes_from_the_history_just_the_rows_that_reach_its_lags(spark, tmp_path, monkeypatch):
+    # The second department last sold long before its report.
+    history = [(1, dept, week_text(n), 10.0 * n, False) for dept, n_weeks in ((1, 25), (2, 6)) for n in range(n_weeks)]
+    reports = [(1, 22, 20.0), (1, 25, 1.0), (2, 25, 2.0)]
+    sent = datetime(2022, 1, 1)
+    write_source(tmp_path, SALES, history)
+    write_source(tmp_path, FEED, [(i, sent, 1, dept, week_text(n), x, False) for i, (dept, n, x) in enumerate(reports)])
+    n_read, upsert = [], feed.upsert_reports
+
+    def count_and_upsert(past, standing):
+        n_read.append(past.count())
+        return upsert(past, standing)
+
+    monkeypatch.setattr(feed, "upsert_reports", count_and_upsert)
+    assert sorted(stream_online_forecast(spark, str(tmp_path)).collect()) == [
+        (1, 1, week(25), 1.0, 25, (210 + 20 + 230 + 240) / 4),
+        (1, 2, week(25), 2.0, 6, (20 + 30 + 40 + 50) / 4),
+    ]
+    assert sum(n_read) == 7 + 4

@@ -1,5 +1,7 @@
 """Tables that follow the live feed: current sales, totals, lag features, drift and feed quality."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,14 +73,18 @@ def stream_weekly_totals(
 
 
 def follow_lag_features(
-    output: Output, data_dir: str, history: KeyedTable, files_per_batch: int
+    output: Output, data_dir: str, history_for: Callable[[DataFrame], DataFrame], files_per_batch: int
 ) -> tuple[LiveTable, KeyedTable]:
-    """The standing reports, and the table ``lag_features`` of all rows from a series' first reported date on."""
+    """The standing reports, and the table ``lag_features`` of all rows from a series' first reported date on.
+
+    Given a batch's reports, ``history_for`` returns at least their series' clean amounts from ``LAG_DEPTH`` rows
+    before each report on.
+    """
     reports = _follow_standing_reports(output, data_dir, files_per_batch)
 
     def revise_changed_series(current: DataFrame, changed: DataFrame) -> DataFrame:
         series = changed.groupBy(*SERIES).agg(F.min("week_date").alias("first_change"))
-        past = history.read_around(changed).join(series, SERIES)
+        past = history_for(changed).join(series, SERIES)
         merged = feed.upsert_reports(past, current.join(series, SERIES))
         revised = with_lag_features(merged).where(F.col("week_date") >= F.col("first_change"))
         return revised.select(*SALES_KEY, "weekly_sales", *LAG_FEATURES)
@@ -101,7 +107,8 @@ def stream_lag_features(
     pages around the changed stores.
     """
     output = Output.for_job(spark, "stream_lag_features", out_dir)
-    reports, features = follow_lag_features(output, data_dir, kept_history(spark, data_dir, output), files_per_batch)
+    history = kept_history(spark, data_dir, output)
+    reports, features = follow_lag_features(output, data_dir, history.read_around, files_per_batch)
     run_streams(spark, [reports.writer], poll_seconds)
     return features.read()
 

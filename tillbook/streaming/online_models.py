@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.columns import SALES_KEY
 from tillbook.operators.forecasting import fading_regression
 from tillbook.operators.forecasting.fading_regression import DEPT_DAY, HALF_LIFE_DAYS, daily_moments
-from tillbook.operators.preparation.features import with_lag_features
 from tillbook.operators.preparation.feed import upsert_reports
-from tillbook.plans.inputs import kept_history
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.plans.inputs import kept_lagged_history
 from tillbook.sources.storage import Output
 from tillbook.streaming.live_tables import follow_lag_features
 from tillbook.streaming.runner import FILES_PER_BATCH, in_changed_periods, run_streams
@@ -33,16 +31,22 @@ def stream_online_forecast(
     """
     output = Output.for_job(spark, "stream_online_forecast", out_dir)
     output.pin_settings(half_life_days=float(half_life_days))
-    history = kept_history(spark, data_dir, output)
-    reports, features = follow_lag_features(output, data_dir, history, files_per_batch)
-    past = KeyedTable(output.child("past_examples"), SALES_KEY, features.schema)
-    if not past.exists():
-        past.replace(with_lag_features(history.read()))
-    past_moments = output.write_once("past_moments", lambda: daily_moments(past.read()))
+    history = kept_lagged_history(spark, data_dir, output)
+    past_moments = output.write_once("past_moments", lambda: daily_moments(history))
     end_of_history = F.lit(past_moments.agg(F.max("week_date")).first()[0])
 
+    def past_examples(changed: DataFrame) -> DataFrame:
+        """The history from the first changed day on, and the few rows of each series that lead up to it."""
+        first_change = F.lit(changed.agg(F.min("week_date")).first()[0])
+        return history.where(F.col("lag_reach") >= first_change).drop("lag_reach")
+
+    def past_amounts(changed: DataFrame) -> DataFrame:
+        return past_examples(changed).select(*SALES_KEY, "weekly_sales")
+
+    reports, features = follow_lag_features(output, data_dir, past_amounts, files_per_batch)
+
     def recount_changed_days(current: DataFrame, changed: DataFrame) -> DataFrame:
-        examples = upsert_reports(past.read(touched_by=changed), current)
+        examples = upsert_reports(past_examples(changed), current)
         return daily_moments(in_changed_periods(examples, changed, "week_date"))
 
     def refit_from_first_change(current: DataFrame, changed: DataFrame) -> DataFrame:
