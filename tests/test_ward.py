@@ -3,15 +3,18 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import frame
 from tests.running import Results
 from tillbook.columns import PROFILE_FIGURES
 from tillbook.operators.ranking import with_positions
+from tillbook.operators.segmentation import cells, ward
 from tillbook.operators.segmentation.ward import WardTree
 from tillbook.plans.segmentation import scaled_store_profile, ward_merge_tree
-from tillbook.session import map_concurrently
+from tillbook.session import local_frame, map_concurrently
+from tillbook.sources.storage import materialize
 
 RANDOM = np.random.default_rng(5)
 GRID = np.array(list(product(range(4), repeat=2)), float)
@@ -57,6 +60,50 @@ def test_merges_and_cuts_equal_those_of_merging_one_pair_at_a_time(trees, result
         assert list(results[name, n_clusters].sort_values("name").cluster) == list(_labels(expected, n_clusters))
 
 
+def _search_cells(spark, points: np.ndarray, sizes: np.ndarray, depth: int, tile_size: int) -> None:
+    """Search cell by cell, and expect the neighbours and costs of comparing all pairs."""
+    clusters = local_frame(spark, name=np.arange(len(points)), size=sizes, centre=list(points))
+    space = cells.Cells.fit(clusters, "name", "centre", depth + 1)
+    unknown = {"nearest": F.lit(None).cast("long"), "cost": F.lit(None).cast("double")}
+    clusters = materialize(clusters.withColumns(unknown | {"cell": space.of("centre")}))
+    found = ward._with_neighbours(clusters, space, depth, tile_size).toPandas().sort_values("name")
+    costs = np.square(points[:, None] - points).sum(axis=2) * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+    np.fill_diagonal(costs, np.inf)
+    assert list(found.nearest) == list(costs.argmin(axis=1))
+    np.testing.assert_allclose(found.cost, costs.min(axis=1), rtol=1e-12)
+
+
+def test_a_search_passes_over_far_cells_and_misses_no_neighbour(spark, monkeypatch):
+    random, visits, offers = np.random.default_rng(1), [], ward._offers
+
+    def count_and_offer(seekers, *arguments):
+        visits.append(seekers.count())
+        return offers(seekers, *arguments)
+
+    monkeypatch.setattr(ward, "_offers", count_and_offer)
+    _search_cells(spark, random.normal(size=(2000, 3)), np.ones(2000, int), depth=5, tile_size=60)
+    at_home, abroad = visits
+    assert at_home == 2000 and 0 < abroad < 2 * 2000
+
+
+def test_a_large_cluster_finds_a_small_one_several_cells_away(spark):
+    random = np.random.default_rng(1)
+    _search_cells(spark, random.normal(size=(2000, 3)), random.integers(1, 50, 2000), depth=5, tile_size=60)
+
+
+@pytest.mark.parametrize("offset, depth", [(0, 2), (1e7, 6)], ids=["crowded cells", "lone points far from the origin"])
+def test_equal_costs_go_to_the_smaller_name_across_cells(spark, offset, depth):
+    points = np.random.default_rng(2).permutation(list(product(range(6), repeat=2))) + float(offset)
+    _search_cells(spark, points, np.ones(36, int), depth, tile_size=4)
+
+
+def test_a_tree_grown_in_cells_equals_that_of_merging_one_pair_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(ward, "TILES_WITHOUT_CELLS", 1)
+    points = np.random.default_rng(3).normal(size=(120, 3)) + 100 * (np.arange(120) % 2)[:, None]
+    merges = _grow(spark, points, 50).merges().toPandas().sort_values("merge_no")
+    np.testing.assert_allclose(merges, brute_force.ward_merges(points), atol=1e-8)
+
+
 def test_no_points_give_no_merges_and_no_clusters(spark):
     tree = _grow(spark, np.zeros((0, 2)), 2)
     assert tree.merges().collect() == tree.cut(4).collect() == []
