@@ -112,6 +112,7 @@ def test_a_default_setting_holds_until_its_last_user_is_done(session):
         promotions.markdown_net_effect,
         factors.factor_regression,
         segmentation.segment_stores,
+        segmentation.ward_store_clusters,
         anomalies.isolation_forest_anomalies,
         baskets.dept_sales_matrix,
         preparation.null_audit,
