@@ -141,6 +141,20 @@ def test_sales_meet_their_events_and_levels_without_a_shuffle_by_series(session,
     assert not any(key[:2] == ["store", "dept"] for table in shuffles for key in table)
 
 
+def test_event_forecasts_store_the_sales_once_and_no_amount_that_goes_unused(session, chain_dir, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path, *arguments):
+        write(writer, path, *arguments)
+        if "weekly_sales" in writer._df.columns:
+            stored.append(session.read.parquet(path).toPandas())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    assert events.forecast_with_events(session, chain_dir, test_weeks=2).count() == 2 * 18
+    (sales,) = stored
+    assert sales[["weekly_sales", "sales_roll4", "previous"]].count().tolist() == [12 * 18, 2 * 18, 0]
+
+
 def test_panel_statistics_join_the_sales_where_they_were_cleaned(session, chain_dir, shuffles):
     assert preparation.panel_statistics(session, chain_dir).count() == 30
     assert [key for key in shuffles[-1] if key != ["pos"]] == [["store"], ["store"]]

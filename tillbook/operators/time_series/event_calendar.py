@@ -105,14 +105,16 @@ def weather_events(factors: DataFrame, threshold: float = WEATHER_THRESHOLD) ->
     return as_calendar(spells.agg(first_date, F.max("week_date").alias("last_date")))
 
 
-def with_events(rows: DataFrame, calendar: DataFrame, deal: Deal = undealt) -> DataFrame:
-    """Add to stored rows their ``events``: the sorted kinds that touch their store in the week up to ``week_date``.
+def with_events(rows: DataFrame, calendar: DataFrame, deal: Deal = undealt, days: DataFrame | None = None) -> DataFrame:
+    """Add to the rows their ``events``: the sorted kinds that touch their store in the week up to ``week_date``.
 
     Occurrences may overlap or repeat, and reach beyond the rows' dates. One without a kind, with a null date, or
     that ends before it starts is ignored. Chain-wide events meet the distinct dates and are never dealt to the
-    stores, and the rows themselves take part in a single join, on store and date.
+    stores, and the rows themselves take part in a single join, on store and date. They should be stored, unless
+    ``days`` is a stored table of their distinct stores and dates. ``deal`` is what they were dealt out with.
     """
-    days = materialize(rows.select(*STORE_WEEK).distinct())
+    if days is None:
+        days = materialize(rows.select(*STORE_WEEK).distinct())
     week = F.date_sub("week_date", DAYS_PER_WEEK - 1), F.col("week_date")
     # Clipping keeps an open end, such as the year 9999, from filling thousands of bins.
     earliest, latest = (F.lit(day).cast("date") for day in days.agg(F.min(week[0]), F.max(week[1])).first())
@@ -125,5 +127,5 @@ def with_events(rows: DataFrame, calendar: DataFrame, deal: Deal = undealt) -> D
     local = join_overlapping(days, week, usable.where(~is_chain_wide), span, on=["store"])
     touched = days.join(everywhere, "week_date").unionByName(local.select(*STORE_WEEK, "event"))
     listed = deal(touched).groupBy(*STORE_WEEK).agg(F.sort_array(F.collect_set("event")).alias("events"))
-    marked = deal(rows.drop("events")).join(listed, STORE_WEEK, "left")
+    marked = rows.drop("events").join(listed, STORE_WEEK, "left")
     return marked.withColumn("events", F.coalesce("events", F.array()))

@@ -1,5 +1,7 @@
 """Jobs that keep a calendar of events, forecast with it, and find the events that it lacks."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,12 @@ from tillbook.operators.forecasting.event_lifts import (
 )
 from tillbook.operators.influences.promotions import chain_holidays
 from tillbook.operators.layout import undealt, whole_stores
-from tillbook.operators.preparation.cleaning import reported_factors, with_week_date
+from tillbook.operators.preparation.cleaning import clean, reported_factors, trading_days, with_week_date
 from tillbook.operators.preparation.features import with_lag_features
 from tillbook.operators.time_series.event_calendar import as_calendar, holiday_events, weather_events, with_events
-from tillbook.plans.inputs import stored_sales
 from tillbook.session import run_concurrently
 from tillbook.sources.storage import Output, materialize
-from tillbook.sources.tables import read_features
+from tillbook.sources.tables import read_features, read_sales
 
 # A year of test weeks meets every holiday once.
 TEST_WEEKS = 52
@@ -40,17 +41,30 @@ def build_event_calendar(spark: SparkSession, data_dir: str, *, own_events: str
     return calendar if own_events is None else calendar.unionByName(as_calendar(spark.read.parquet(own_events)))
 
 
-def _sales_with_events(
-    spark: SparkSession, data_dir: str, output: Output, own_events: str | None, level_weeks: int
-) -> DataFrame:
-    sales, calendar = run_concurrently(
+def _days_and_calendar(spark: SparkSession, data_dir: str, output: Output, own_events: str | None) -> list[DataFrame]:
+    """The distinct stores and dates of the clean sales, and the ``calendar``, both stored."""
+    return run_concurrently(
         spark,
-        lambda: stored_sales(spark, data_dir),
+        lambda: materialize(trading_days(read_sales(spark, data_dir)).dropna().distinct()),
         lambda: output.write("calendar", build_event_calendar(spark, data_dir, own_events=own_events)),
     )
-    with whole_stores(sales) as deal:
-        levelled = with_ordinary_level(with_events(sales, calendar, deal), level_weeks, is_dealt=deal is not undealt)
-        return materialize(with_lag_features(levelled).drop("sales_lag1", "sales_lag4"))
+
+
+def _sales_with_events(
+    raw_sales: DataFrame, days: DataFrame, calendar: DataFrame, level_weeks: int, cutoff: date | None = None
+) -> DataFrame:
+    """The clean sales with their events and level, and from ``cutoff`` on with ``sales_roll4``, stored.
+
+    Amounts hardly compress, so the ``previous`` one is kept only where it has to stand in for the level.
+    """
+    needed = {
+        "previous": F.when(F.isnull("level"), F.col("previous")),
+        "sales_roll4": F.when(F.col("week_date") >= F.lit(cutoff), F.col("sales_roll4")),
+    }
+    with whole_stores(raw_sales) as deal:
+        marked = with_events(clean(deal(raw_sales)), calendar, deal, days)
+        levelled = with_ordinary_level(marked, level_weeks, is_dealt=deal is not undealt)
+        return materialize(with_lag_features(levelled).drop("sales_lag1", "sales_lag4").withColumns(needed))
 
 
 def forecast_with_events(
@@ -71,8 +85,10 @@ def forecast_with_events(
     of the plain four-week mean, for the weeks with and without an event and, where that is null, for all.
     """
     output = Output.for_job(spark, "forecast_with_events", out_dir)
-    rows = _sales_with_events(spark, data_dir, output, own_events, level_weeks)
-    training, test = holdout.split_at(rows, holdout.cutoff_date(rows.where(is_friday("week_date")), test_weeks))
+    days, calendar = _days_and_calendar(spark, data_dir, output, own_events)
+    cutoff = holdout.cutoff_date(days.where(is_friday("week_date")), test_weeks)
+    rows = _sales_with_events(read_sales(spark, data_dir), days, calendar, level_weeks, cutoff)
+    training, test = holdout.split_at(rows, cutoff)
     if model_dir is None:
         model = EventModel.fit(training, prior_rows)
         model.save(output.child("model"))
@@ -109,5 +125,6 @@ def find_unlisted_events(
     and the returned ``surprises``.
     """
     output = Output.for_job(spark, "find_unlisted_events", out_dir)
-    rows = _sales_with_events(spark, data_dir, output, own_events, level_weeks)
+    days, calendar = _days_and_calendar(spark, data_dir, output, own_events)
+    rows = _sales_with_events(read_sales(spark, data_dir), days, calendar, level_weeks)
     return output.write("surprises", find_surprises(EventModel.fit(rows, prior_rows).forecast(rows), threshold))
