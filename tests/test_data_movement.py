@@ -12,6 +12,7 @@ from tillbook.columns import STORE_WEEK
 from tillbook.operators import layout
 from tillbook.operators.outliers.anomalies import apply_verdicts
 from tillbook.plans import anomalies, baskets, events, factors, inputs, preparation, promotions, segmentation
+from tillbook.plans.series_forecasts import forecast_intervals
 from tillbook.session import default_setting
 from tillbook.sources.schemas import FEATURES, FEED, SALES, STORES
 from tillbook.sources.storage import Output, materialize
@@ -116,6 +117,7 @@ def test_a_default_setting_holds_until_its_last_user_is_done(session):
         anomalies.isolation_forest_anomalies,
         baskets.dept_sales_matrix,
         preparation.null_audit,
+        forecast_intervals,
     ],
     ids=lambda job: job.__name__,
 )

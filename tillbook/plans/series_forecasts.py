@@ -8,10 +8,13 @@ from tillbook.operators.forecasting import conformal, reconciliation
 from tillbook.operators.forecasting.conformal import COVERAGE, N_ORIGINS
 from tillbook.operators.forecasting.holdout import TEST_WEEKS, forecast_errors
 from tillbook.operators.forecasting.sarima import Sarima, forecast_holdout, pack_series
+from tillbook.operators.layout import undealt, whole_stores
+from tillbook.operators.preparation.cleaning import clean
 from tillbook.operators.time_series.weekly_calendar import level_name, resample_to_weeks
 from tillbook.plans.inputs import load_sales
 from tillbook.session import spread_over_cores
 from tillbook.sources.storage import Output, materialize
+from tillbook.sources.tables import read_sales
 
 
 def reconcile_forecasts(
@@ -57,8 +60,10 @@ def forecast_intervals(
     and how wide they were, per horizon and, where that is null, overall.
     """
     output = Output.for_job(spark, "forecast_intervals", out_dir)
-    series = spread_over_cores(materialize(pack_series(resample_to_weeks(load_sales(spark, data_dir)))))
-    replayed = materialize(conformal.replay_origins(series, horizon, model, n_origins))
+    raw_sales = read_sales(spark, data_dir)
+    with whole_stores(raw_sales) as deal:
+        series = materialize(pack_series(resample_to_weeks(clean(deal(raw_sales)), is_dealt=deal is not undealt)))
+    replayed = materialize(conformal.replay_origins(spread_over_cores(series), horizon, model, n_origins))
     widths = output.report(calibration=conformal.calibrate(replayed, coverage))["calibration"]
     intervals = output.write("intervals", conformal.with_bounds(replayed, widths))
     held = intervals.rollup("horizon").agg(
